@@ -29,6 +29,11 @@ ADD, REMOVE, ORDER, CLEAR, LOAD, READ, SYNC, LOOK = "add", "remove", "order", "c
 # The request columns that cart steps are made from.
 CART_ARGUMENTS = ("customer_id", "product_id", "quantity", "selections")
 
+# The schema of `last_carts`.
+LAST_CARTS = """
+    customer_id bigint, product_id bigint, quantity bigint, price decimal(10,2), total decimal(38,2),
+    expires_at timestamp_ntz"""
+
 STEP_ORDER = (*REQUEST_ORDER, "step_no")
 ITEM = ["customer_id", "product_id"]
 CART = ["customer_id", "cart_id"]

@@ -19,7 +19,7 @@ def price_lines(lines: DataFrame, products: DataFrame, discounts: DataFrame, at:
     A price that the line came with is ignored. The discount is taken once per line, not per unit.
     """
     catalogue = products.select("product_id", F.col("price").alias("unit_price"), "category_id")
-    stamped = lines.drop("unit_price", "subtotal").join(catalogue, "product_id", "left")
+    stamped = lines.drop("unit_price", "category_id").join(catalogue, "product_id", "left")
     discounted = with_line_discount(stamped, discounts, gross_amount(), at)
     return discounted.withColumn("subtotal", gross_amount() - F.col("discount_amount")).drop("category_id")
 

@@ -34,6 +34,11 @@ SESSION_FIELDS = (
     "admin_level",
 )
 
+# The schema of `session_spans`.
+SPANS = """
+    request_id bigint, user_id bigint, opened_at timestamp_ntz, ended_at timestamp_ntz, end_reason string,
+    n_lookups bigint"""
+
 _IDENTIFIERS = ("username", "email")
 
 

@@ -135,8 +135,8 @@ def shortfalls(allocation: DataFrame) -> DataFrame:
 
 
 def closing_levels(allocation: DataFrame) -> DataFrame:
-    """The `inventory` left in each stock row that was drawn on."""
-    return picks(allocation).groupBy("stock_id").agg(F.min("inventory_after").alias("inventory"))
+    """The stock rows that were drawn on, with the `inventory` that is left in them."""
+    return picks(allocation).groupBy("stock_id", "product_id", "storage_id").agg(F.min("inventory_after").alias("inventory"))
 
 
 def closing_stock(stock: DataFrame, allocation: DataFrame) -> DataFrame:

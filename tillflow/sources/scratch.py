@@ -34,13 +34,13 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_application_folder(spark.sparkContext, checkpoint_dir(spark))}/{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and read them back, in their own session unless another is given.
 
     This cuts the lineage and fixes anything non-deterministic. A Parquet table is used rather than
     `checkpoint()` because later steps can then prune its columns and plan joins on its true size.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -46,7 +46,19 @@ class Upsert:
     keys: DataFrame
 
 
-Change = DataFrame | Append | Upsert
+@dataclass(frozen=True)
+class Empty:
+    """Start a table that has no rows yet."""
+
+    schema: str
+
+    @classmethod
+    def like(cls, rows: DataFrame) -> Empty:
+        """An empty table with the columns of `rows`."""
+        return cls(_ddl(rows))
+
+
+Change = DataFrame | Append | Upsert | Empty
 
 
 @dataclass(frozen=True)
@@ -112,9 +124,9 @@ class Draft[S: Snapshot]:
         """A place inside the draft, for output that is not a Parquet table."""
         return self._folder / f"{self.version}/{name}"
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table now and return it as read back, so that everything derived from it agrees with it."""
-        self._apply(name, rows)
+    def write(self, name: str, change: Change) -> DataFrame:
+        """Change a table now and return it as read back, so that everything derived from it agrees with it."""
+        self._apply(name, change)
         return Snapshot(self._base.spark, self._tables)[name]
 
     def commit(self, **changes: Change) -> S:
@@ -126,10 +138,12 @@ class Draft[S: Snapshot]:
         return type(self._base)(spark, **manifest)
 
     def _apply(self, name: str, change: Change) -> None:
-        earlier = self._tables.get(name)
-        upserts = earlier.get("upserts", []) if earlier else []
+        earlier = self._tables.get(name, {})
+        upserts = earlier.get("upserts", [])
         match change:
-            case Append(rows) | Upsert(rows) if earlier is None:
+            case Empty(schema):
+                self._tables[name] = {"schema": schema, "paths": []}
+            case Append(rows) | Upsert(rows) if not earlier.get("paths"):
                 self._apply(name, rows)
             case Append(rows) if upserts:
                 self._apply(name, self._base[name].unionByName(rows))

@@ -1 +1,6 @@
-"""Streaming jobs."""
+"""Streaming jobs: tables kept current from a log that arrives as Parquet files.
+
+Each job takes the shop's tables from `input_dir` and commits one snapshot to `output_dir` per batch. Given an
+`inbox`, it works off the files that have arrived there and can be run again as more come. Without one, it
+backfills: the log in `input_dir` is delivered in `batches` parts, in the order in which it was logged.
+"""
