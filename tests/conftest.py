@@ -1,14 +1,20 @@
 """Fixtures: one local Spark session, and the folders of sample tables."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from tests.crowded_shop import CrowdedShop
+from tests.shops import write_shop
+from tests.support import settings
 from tillflow.operators.timeline import MIN_BLOCK_ROWS_SETTING
 from tillflow.session import build_session
 
-pytest.register_assert_rewrite("tests.support")
+
+def pytest_addoption(parser):
+    parser.addoption("--shop-seed", type=int, default=1, help="seed of the random crowded shop")
 
 
 @pytest.fixture(scope="session")
@@ -30,18 +36,40 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
 @pytest.fixture(scope="session")
-def sample(data_dir) -> str:
-    return str(data_dir / "sf0.01")
+def crowded(spark, tmp_path_factory, pytestconfig) -> str:
+    return write_shop(tmp_path_factory.mktemp("crowded"), **CrowdedShop(pytestconfig.getoption("shop_seed")).tables())
 
 
 @pytest.fixture
 def split_hot_keys(spark):
     """Treat every key that stands out as hot, however few rows it has."""
-    spark.conf.set(MIN_BLOCK_ROWS_SETTING, "4")
-    yield
-    spark.conf.unset(MIN_BLOCK_ROWS_SETTING)
+    with settings(spark, {MIN_BLOCK_ROWS_SETTING: "4"}):
+        yield
+
+
+@pytest.fixture(params=["sample", "crowded"])
+def any_shop(request) -> str:
+    """The sample tables as they are, and the crowded shop with its hot keys split."""
+    if request.param == "crowded":
+        request.getfixturevalue("split_hot_keys")
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def make_shop(spark, tmp_path):
+    return partial(write_shop, tmp_path / "export")
+
+
+@pytest.fixture
+def out(tmp_path) -> str:
+    return str(tmp_path / "out")

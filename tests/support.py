@@ -1,18 +1,31 @@
 """Helpers for comparing results."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from types import SimpleNamespace
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.model.schema import SCHEMAS
 from tillflow.statements import statement
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Set session settings that are otherwise unset, for the length of a block."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The given columns of a result, or all of them, as sorted tuples."""
     table = (frame.select(*columns) if columns else frame).toArrow()

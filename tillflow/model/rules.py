@@ -115,8 +115,3 @@ CATEGORISED_TABLES = ("products", "discounts")
 def keys_from(table: str) -> list[ForeignKey]:
     """The references that rows of `table` hold."""
     return [key for key in FOREIGN_KEYS if key.table == table]
-
-
-def keys_to(table: str) -> list[ForeignKey]:
-    """The references that point at rows of `table`."""
-    return [key for key in FOREIGN_KEYS if key.parent == table]

@@ -31,12 +31,17 @@ RESTRICT_REKEYS = tuple(key for key in rules.FOREIGN_KEYS if key.on_update is ru
 ROW = ["table_name", "row_id"]
 
 
+def movable_references(table: str) -> list[rules.ForeignKey]:
+    """A table's references to rows that can be deleted or rekeyed. Its own id counts as one that cascades."""
+    own_id = rules.ForeignKey(table, primary_key(table), table, rules.CASCADE, rules.CASCADE)
+    return [key for key in [own_id, *rules.keys_from(table)] if key.parent in TARGETS.values()]
+
+
 def _followed_keys(table: str) -> list[rules.ForeignKey]:
-    keys = [key for key in rules.keys_from(table) if key.parent in TARGETS.values()]
-    return [key for key in keys if {key.on_delete, key.on_update} != {rules.RESTRICT}]
+    return [key for key in movable_references(table) if {key.on_delete, key.on_update} != {rules.RESTRICT}]
 
 
-AFFECTED_TABLES = tuple(table for table in TABLES if table in TARGETS.values() or _followed_keys(table))
+AFFECTED_TABLES = tuple(table for table in TABLES if _followed_keys(table))
 
 
 def read_requests(calls: DataFrame) -> DataFrame:
@@ -112,9 +117,7 @@ class Propagation:
 
     def __init__(self, table: str, rows: DataFrame, fates: DataFrame):
         self._table, self._columns = table, rows.columns
-        # A row's own id behaves like a cascading reference to itself.
-        own_id = rules.ForeignKey(table, primary_key(table), table, rules.CASCADE, rules.CASCADE)
-        self._keys = [own_id] * (table in TARGETS.values()) + _followed_keys(table)
+        self._keys = _followed_keys(table)
         for key in self._keys:
             fate = F.struct("new_id").alias(f"_fate_{key.column}")
             parents = fates.where(F.col("table_name") == key.parent).select(F.col("row_id").alias(key.column), fate)

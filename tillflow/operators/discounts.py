@@ -11,7 +11,9 @@ from tillflow.functions.checks import is_one_of
 from tillflow.model.rules import CATEGORY_CODE, DELIVERY_CODE, ORDER_CODE
 from tillflow.operators.timeline import Timeline, running_count
 
+# The struct that holds a row's code while it is tested, and the fields that the test needs.
 _CODE = "_code"
+_TERMS = ("start_date", "end_date", "min_value_apply", "max_discount", "category_id", "usagecount", "usagelimit")
 
 
 def _is_open() -> Column:
@@ -25,21 +27,18 @@ def usable_codes(discounts: DataFrame, at: Column) -> DataFrame:
 
 
 def _with_discount(
-    rows: DataFrame, discounts: DataFrame, code_type: str, code_column: str, amount: Column, at: Column, also: Column
+    rows: DataFrame, discounts: DataFrame, code_type: str, code_column: str, applies: Column
 ) -> DataFrame:
     codes = discounts.where(_is_open() & is_one_of("type_discount", code_type))
-    terms = F.struct("start_date", "end_date", "min_value_apply", "max_discount", "category_id", "usagecount", "usagelimit")
-    code = F.col(_CODE)
-    applies = at.between(code["start_date"], code["end_date"]) & (code["min_value_apply"] <= amount) & also
-    worth = F.when(applies, code["max_discount"]).otherwise(F.lit(0).cast(PRICE))
-    joined = rows.join(codes.select(F.col("discount_id").alias(code_column), terms.alias(_CODE)), code_column, "left")
-    return joined.select(*rows.columns, worth.alias("discount_amount"))
+    codes = codes.select(F.col("discount_id").alias(code_column), F.struct(*_TERMS).alias(_CODE))
+    worth = F.when(applies, F.col(_CODE)["max_discount"]).otherwise(F.lit(0).cast(PRICE))
+    return rows.join(codes, code_column, "left").select(*rows.columns, worth.alias("discount_amount"))
 
 
-def with_line_discount(lines: DataFrame, discounts: DataFrame, amount: Column, at: Column) -> DataFrame:
-    """Add `discount_amount` from the line's code, which must be a code for the line's `category_id`."""
-    same_category = F.col(_CODE)["category_id"] == F.col("category_id")
-    return _with_discount(lines, discounts, CATEGORY_CODE, "discount_product_id", amount, at, same_category)
+def _applies(amount: Column, at: Column, uncounted_uses: Column | int = 0) -> Column:
+    code = F.col(_CODE)
+    below_limit = code["usagecount"] < code["usagelimit"] - uncounted_uses
+    return at.between(code["start_date"], code["end_date"]) & (code["min_value_apply"] <= amount) & below_limit
 
 
 def with_order_discount(
@@ -50,14 +49,21 @@ def with_order_discount(
     `uncounted_uses` are uses that the stored counter doesn't show yet. A new order's own use is one of them, as
     it is counted before the order is priced.
     """
-    below_limit = F.col(_CODE)["usagecount"] < F.col(_CODE)["usagelimit"] - uncounted_uses
-    return _with_discount(orders, discounts, ORDER_CODE, "discount_order_id", amount, at, below_limit)
+    return _with_discount(orders, discounts, ORDER_CODE, "discount_order_id", _applies(amount, at, uncounted_uses))
+
+
+def with_line_discount(
+    lines: DataFrame, discounts: DataFrame, amount: Column, at: Column, uncounted_uses: Column | int = 0
+) -> DataFrame:
+    """Add `discount_amount` from the line's code, which must be a code for the line's `category_id`."""
+    applies = _applies(amount, at, uncounted_uses) & (F.col(_CODE)["category_id"] == F.col("category_id"))
+    return _with_discount(lines, discounts, CATEGORY_CODE, "discount_product_id", applies)
 
 
 def with_delivery_discount(deliveries: DataFrame, discounts: DataFrame, at: Column) -> DataFrame:
     """Add `discount_amount` from the delivery's code. Its minimum is tested on the fee, not on the order."""
-    fee = F.col("price_delivery")
-    return _with_discount(deliveries, discounts, DELIVERY_CODE, "delivery_discount", fee, at, F.lit(True))
+    applies = _applies(F.col("price_delivery"), at)
+    return _with_discount(deliveries, discounts, DELIVERY_CODE, "delivery_discount", applies)
 
 
 def with_uses(discounts: DataFrame, users: DataFrame, code_column: str, name: str) -> DataFrame:

@@ -59,7 +59,7 @@ def audit_statuses(standing: DataFrame) -> DataFrame:
     return findings.where(F.col("finding").isNotNull())
 
 
-def sequence_status_changes(calls: DataFrame, key: str = "order_id") -> DataFrame:
+def sequence_status_changes(calls: DataFrame) -> DataFrame:
     """Add `outcome`, `status_before` and `status_after` to calls that carry `stored_status` and `obstacle`.
 
     Whether a call is allowed doesn't depend on the status that it finds, so an order's status at any moment is
@@ -71,7 +71,7 @@ def sequence_status_changes(calls: DataFrame, key: str = "order_id") -> DataFram
     allowed = F.when(flaw.isNull() & obstacle.isNull(), wanted)
     outcome = F.coalesce(flaw, first_of(unchanged=wanted == before), obstacle, F.lit("changed"))
     return (
-        Timeline.of(calls, [key], CALL_ORDER)
+        Timeline.of(calls, ["order_id"], CALL_ORDER)
         .running(status_before=previous(allowed))
         .rows()
         .withColumn("status_before", F.coalesce(before, "stored_status"))
@@ -89,6 +89,16 @@ def final_statuses(changes: DataFrame) -> DataFrame:
     return changes.groupBy("order_id").agg(F.max_by("status_after", F.struct(*CALL_ORDER)).alias("status"))
 
 
+def payment_outcome() -> Column:
+    """The outcome of a payment, from its order's bills and whether an earlier payment `claimed` the order."""
+    return first_of(
+        no_bill=or_zero("n_bills") == 0,
+        multiple_bills=F.col("n_bills") > 1,
+        not_payable=F.col("is_void"),
+        already_paid=holds(F.col("is_paid")) | F.col("claimed"),
+    ).otherwise("paid")
+
+
 def judge_payments(calls: DataFrame, orders: DataFrame, bills: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add each payment's `outcome` and, where it pays, `bill_id`, `paid_date` and what became of the order.
 
@@ -96,17 +106,11 @@ def judge_payments(calls: DataFrame, orders: DataFrame, bills: DataFrame, delive
     """
     ledger = _billing(bills).join(_statuses(orders), "order_id", "left").join(_shipping(deliveries), "order_id", "left")
     judged = join_summary(with_claimed(calls, ["order_id"], F.lit(True)), ledger, "order_id")
-    outcome = first_of(
-        no_bill=F.col("n_bills").isNull(),
-        multiple_bills=F.col("n_bills") > 1,
-        not_payable=F.col("is_void"),
-        already_paid=holds(F.col("is_paid")) | F.col("claimed"),
-    ).otherwise("paid")
     order_result = first_of(
         unknown_order=F.col("stored_status").isNull(),
         already_received=F.col("stored_status") == "received",
         no_delivery=F.col("n_deliveries").isNull(),
         undelivered=~F.col("has_arrived"),
     ).otherwise("received")
-    decided = judged.withColumns({"outcome": outcome, "paid_date": F.col("ts"), "order_result": order_result})
+    decided = judged.withColumns({"outcome": payment_outcome(), "paid_date": F.col("ts"), "order_result": order_result})
     return decided.select(*calls.columns, "outcome", *if_accepted("paid", "bill_id", "paid_date", "order_result"))

@@ -44,8 +44,8 @@ def _is(*actions: str) -> Column:
 
 
 def offers(products: DataFrame, stock: DataFrame) -> DataFrame:
-    """The products that have stock rows, with their name, price and `available` units."""
-    return products.select("product_id", "product_name", "price").join(stock_levels(stock), "product_id")
+    """Each product's name, price and `available` units, which are null without stock rows."""
+    return products.select("product_id", "product_name", "price").join(stock_levels(stock), "product_id", "left")
 
 
 def _add_outcome() -> Column:
@@ -335,16 +335,19 @@ def steps_rebuilding(carts: DataFrame, ttl: timedelta = CART_TTL) -> DataFrame:
     )
 
 
-def synced_items(replayed: Timeline) -> DataFrame:
+def with_last_sync(replayed: Timeline) -> DataFrame:
+    """The replayed steps with `last_sync`, which is the same from one sync up to and including the next."""
+    return replayed.running(last_sync=previous(F.when(_is(SYNC), position()))).rows().fillna(0, ["last_sync"])
+
+
+def synced_items(steps: DataFrame) -> DataFrame:
     """What syncs write: each item's `added` and `inherits` at the first sync after it changed.
 
     Later syncs would write the same again, so the result is no larger than the number of adds.
     """
-    since = replayed.running(_last_sync=previous(F.when(_is(SYNC), position()))).rows()
-    steps = materialize(since.where(_is(ADD, REMOVE, ORDER, SYNC)).withColumn("_last_sync", or_zero("_last_sync")))
-    stretch = [*CART, "_last_sync"]
+    stretch = [*CART, "last_sync"]
     last = F.max_by(F.struct("action", "added", "inherits"), F.struct(*STEP_ORDER))
-    items = steps.where(~_is(SYNC)).groupBy(*stretch, "product_id").agg(last.alias("last"))
+    items = steps.where(_is(ADD, REMOVE, ORDER)).groupBy(*stretch, "product_id").agg(last.alias("last"))
     syncs = steps.where(_is(SYNC)).select(*stretch, *REQUEST_ORDER)
     written = items.where(F.col("last.action") == ADD).join(syncs, stretch)
     return written.select(*ITEM, "cart_id", *REQUEST_ORDER, "last.added", "last.inherits")

@@ -49,13 +49,13 @@ def read_order_calls(calls: DataFrame) -> DataFrame:
     return renamed.withColumns(parsed).drop("body")
 
 
-def order_outcome() -> Column:
+def order_outcome(known_customer: Column, known_employee: Column) -> Column:
     """The outcome of an order call whose references have been looked up."""
     basket = F.col("basket")
     return first_of(
         bad_status=fails(F.col("status").isin(*ORDER_STATUSES)),
-        unknown_customer=~F.col("known_customer"),
-        unknown_employee=F.col("employee_id").isNotNull() & ~F.col("known_employee"),
+        unknown_customer=~known_customer,
+        unknown_employee=F.col("employee_id").isNotNull() & ~known_employee,
         unknown_discount=F.col("discount_order_id").isNotNull() & ~F.col("known_discount"),
         bad_json=basket.isNull(),
         bad_quantity=F.array_min(basket["quantity"]) < 1,
@@ -64,11 +64,15 @@ def order_outcome() -> Column:
     ).otherwise("created")
 
 
+def basket_items(calls: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per basket entry, with its `item_no` and the call's `columns`."""
+    return calls.select(*columns, F.posexplode("basket").alias("item_no", "item")).select(*columns, "item_no", "item.*")
+
+
 def basket_lines(calls: DataFrame, products: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per basket entry, with the call's `columns`, its `item_no`, and its price if the product is known."""
-    items = calls.select(*columns, F.posexplode("basket").alias("item_no", "item")).select(*columns, "item_no", "item.*")
-    priced = items.join(products.select("product_id", F.col("price").alias("unit_price")), "product_id", "left")
-    return priced.withColumn("subtotal", gross_amount())
+    """The `basket_items` with their price and subtotal, which are null for an unknown product."""
+    prices = products.select("product_id", F.col("price").alias("unit_price"))
+    return basket_items(calls, columns).join(prices, "product_id", "left").withColumn("subtotal", gross_amount())
 
 
 def basket_sums(lines: DataFrame) -> DataFrame:
@@ -84,7 +88,8 @@ def judge_orders(calls: DataFrame, accounts: DataFrame, products: DataFrame, dis
     judged = with_known(judged, "customer_id", customer_ids(accounts), "known_customer")
     judged = with_known(judged, "employee_id", employee_ids(accounts), "known_employee")
     judged = with_known(judged, "discount_order_id", discounts, "known_discount")
-    return judged.select(*calls.columns, "line_sum", order_outcome().alias("outcome"))
+    outcome = order_outcome(F.col("known_customer"), F.col("known_employee"))
+    return judged.select(*calls.columns, "line_sum", outcome.alias("outcome"))
 
 
 def new_order_totals(created: DataFrame, discounts: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ def replay_tokens(events: DataFrame, ttl: timedelta = SESSION_TTL) -> DataFrame:
     changes = (op == "login") | ((op == "logout") & F.col("session").isNotNull())
     return (
         Timeline.of(events, ["token"], REQUEST_ORDER)
-        .running(marker=previous(F.when(op != "lookup", F.struct("op", "request_id", "ts", "user_id"))))
+        .running(marker=previous(F.when(op.isin("login", "logout"), F.struct("op", "request_id", "ts", "user_id"))))
         .with_columns(session=F.when(is_live, marker.dropFields("op")))
         .running(last_change=previous(F.when(changes, op)))
         .rows()
@@ -164,7 +164,7 @@ def session_spans(replayed: DataFrame, ttl: timedelta = SESSION_TTL) -> DataFram
         union_all([during, openings])
         .groupBy("session.request_id", "session.user_id", F.col("session.ts").alias("opened_at"))
         .agg(
-            F.max(F.when(op != "lookup", F.col("ts"))).alias("cut_at"),
+            F.max(F.when(op.isin("login", "logout"), F.col("ts"))).alias("cut_at"),
             F.bool_or(op == "logout").alias("logged_out"),
             F.count_if(op == "lookup").alias("n_lookups"),
         )

@@ -133,7 +133,8 @@ def cart_sync(spark: SparkSession, input_dir: str, output_dir: str | None = None
     """Write live carts back to the stored carts, overwriting quantities and never deleting a line."""
     shop = open_shop(spark, input_dir)
     table = shop["customer_products"]
-    writes = live_carts.synced_items(_replay_for_customers(shop, "cart_sync")).withColumnRenamed("added", "quantity")
+    steps = materialize(live_carts.with_last_sync(_replay_for_customers(shop, "cart_sync")))
+    writes = live_carts.synced_items(steps).withColumnRenamed("added", "quantity")
     changed = materialize(stored_carts.overwritten(writes, stored_carts.cart_lines(table)))
     published = shop.publish(output_dir, customer_products=stored_carts.upsert_lines(table, changed))
     return stored_carts.cart_lines(published["customer_products"])

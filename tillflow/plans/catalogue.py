@@ -11,9 +11,6 @@ from tillflow.sources import exchange
 from tillflow.sources.scratch import materialize
 from tillflow.sources.shop import open_shop
 
-# The columns of the calls that change the catalogue.
-CHANGE_ARGUMENTS = ("product_id", "category_id", "amount", "product_args")
-
 
 def product_attributes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Open each product's free-form JSON specification into one row per attribute."""
@@ -23,7 +20,7 @@ def product_attributes(spark: SparkSession, input_dir: str) -> DataFrame:
 def merge_catalogue(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert product records and price changes into the catalogue, in the order in which they happened."""
     shop = open_shop(spark, input_dir)
-    calls = shop.calls(["put_product", "set_price"], *CHANGE_ARGUMENTS)
+    calls = shop.calls(["put_product", "set_price"], *catalogue.CHANGE_ARGUMENTS)
     judged = materialize(catalogue.judge_changes(calls, shop["products"]))
     merged = materialize(catalogue.merge(shop["products"], accepted(judged, "applied")))
     shop.publish(output_dir, products=merged.drop("effect"), refused=refusals(judged, "applied"))

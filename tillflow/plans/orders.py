@@ -12,9 +12,6 @@ from tillflow.sources.scratch import materialize
 from tillflow.sources.shop import Shop, open_shop
 from tillflow.sources.snapshots import Append, Change, Upsert
 
-# The columns of the published `order_totals` table.
-TOTALS = ("order_id", "n_lines", "line_sum", "discount_amount", "total_amount")
-
 
 def stock_changes(shop: Shop, new_lines: DataFrame) -> dict[str, Change]:
     """Take new lines from the warehouses in id order: the stock that is left, and the lines not filled."""
@@ -27,7 +24,7 @@ def stock_changes(shop: Shop, new_lines: DataFrame) -> dict[str, Change]:
 
 def totals_upsert(totals: DataFrame) -> Upsert:
     """Put the given orders' totals into the `order_totals` table, leaving other orders alone."""
-    return Upsert(totals.select(*TOTALS), totals.select("order_id"))
+    return Upsert(totals.select(*pricing.TOTALS), totals.select("order_id"))
 
 
 def create_orders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

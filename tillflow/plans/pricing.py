@@ -10,7 +10,6 @@ from tillflow.functions.clock import instant
 from tillflow.model.policy import EXPORT_TIME
 from tillflow.operators import discounts, pricing
 from tillflow.operators.changes import update_rows
-from tillflow.plans.orders import TOTALS
 from tillflow.sources.shop import Shop, open_shop
 
 
@@ -54,7 +53,7 @@ def order_totals(spark: SparkSession, input_dir: str, output_dir: str | None = N
     shop = open_shop(spark, input_dir)
     draft = shop.draft(output_dir)
     priced = draft.write("priced_orders", totals_of(shop).drop("gross"))
-    return draft.commit(order_totals=priced.select(*TOTALS))["order_totals"]
+    return draft.commit(order_totals=priced.select(*pricing.TOTALS))["order_totals"]
 
 
 def delivery_discounts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import catalogue, search
-from tillflow.plans.catalogue import CHANGE_ARGUMENTS
 from tillflow.sources.scratch import materialize
 from tillflow.sources.shop import Shop, open_shop
 
@@ -29,7 +28,7 @@ def search_index_update(spark: SparkSession, input_dir: str, output_dir: str | N
     """Merge the logged product records into the index, and return the postings that changed."""
     shop = open_shop(spark, input_dir)
     index = _index(shop)
-    puts = catalogue.read_changes(shop.calls("put_product", *CHANGE_ARGUMENTS)).where(F.col("flaw").isNull())
+    puts = catalogue.read_changes(shop.calls("put_product", *catalogue.CHANGE_ARGUMENTS)).where(F.col("flaw").isNull())
     rewritten = materialize(catalogue.last_changes(puts).select("product_id", "record.*"))
     n_products = shop["products"].count() + rewritten.join(shop["products"], "product_id", "left_anti").count()
     changes = materialize(search.posting_changes(index, rewritten))

@@ -15,7 +15,8 @@ def _logins(shop: Shop, *columns: str) -> DataFrame:
     return sessions.authenticate(shop.requests("login", *sessions.CREDENTIALS, *columns), shop["accounts"])
 
 
-def _replay(shop: Shop, *ops: str) -> DataFrame:
+def replayed_tokens(shop: Shop, *ops: str) -> DataFrame:
+    """The good logins and the requests of the given ops, each with the session that it finds."""
     requests = union_all([_logins(shop, "token"), shop.requests(ops, "token")])
     return sessions.replay_tokens(materialize(sessions.token_events(requests)))
 
@@ -46,13 +47,13 @@ def login_sessions(spark: SparkSession, input_dir: str, output_dir: str | None =
 def resolve_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find for every token lookup the session that was live at that moment, or why there was none."""
     shop = open_shop(spark, input_dir)
-    return sessions.answer_lookups(_replay(shop, "lookup", "logout"), shop.requests("lookup", "token"))
+    return sessions.answer_lookups(replayed_tokens(shop, "lookup", "logout"), shop.requests("lookup", "token"))
 
 
 def apply_logouts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report which logouts ended a session, and publish all sessions with their end times."""
     shop = open_shop(spark, input_dir)
-    replayed = _replay(shop, "logout")
+    replayed = replayed_tokens(shop, "logout")
     return shop.publish(
         output_dir,
         ended_sessions=sessions.session_spans(replayed).drop("n_lookups"),
