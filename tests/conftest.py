@@ -9,7 +9,7 @@ import pytest
 from tests.crowded_shop import CrowdedShop
 from tests.shops import write_shop
 from tests.support import settings
-from tillflow.operators.timeline import MIN_BLOCK_ROWS_SETTING
+from tillflow.operators.sizing import MIN_BLOCK_ROWS_SETTING
 from tillflow.session import build_session
 
 

@@ -1,15 +1,19 @@
 """Helpers for comparing results."""
 
 from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
+from pathlib import Path
 from types import SimpleNamespace
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.jobs import all_jobs
 from tillflow.model.schema import SCHEMAS
 from tillflow.statements import statement
 
@@ -26,9 +30,23 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+def run_side_by_side(spark: SparkSession, folder: str, jobs: Iterable[str]) -> dict[str, Future]:
+    """Run jobs to their end, several at a time, as one small job leaves most cores idle. Each gives an Arrow table."""
+    catalogue = all_jobs()
+    with ThreadPoolExecutor(5) as pool:
+        return {job: pool.submit(lambda job=job: catalogue[job](spark, folder).toArrow()) for job in jobs}
+
+
+def selected(request: pytest.FixtureRequest, parameter: str) -> list[str]:
+    """The values of a parameter among the selected tests of the requesting module."""
+    tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    return list(dict.fromkeys(item.callspec.params[parameter] for item in tests))
+
+
+def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The given columns of a result, or all of them, as sorted tuples."""
-    table = (frame.select(*columns) if columns else frame).toArrow()
+    result = result.select(list(columns)) if columns else result
+    table = result if isinstance(result, pa.Table) else result.toArrow()
     return in_order(tuple(row.values()) for row in table.to_pylist())
 
 
@@ -41,9 +59,9 @@ def in_order(tuples: Iterable[tuple]) -> list[tuple]:
     return sorted(tuples, key=key)
 
 
-def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """The result holds exactly the expected rows. Only floats may differ, in their last digits."""
-    actual, expected = rows(frame), in_order(expected)
+    actual, expected = rows(result), in_order(expected)
     for got, wanted in zip(actual, expected, strict=False):
         if got != wanted:
             assert got == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
@@ -63,13 +81,18 @@ def _database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_statement(frame: DataFrame, job: str, folder: str) -> None:
+def assert_matches_statement(result: pa.Table, job: str, folder: str) -> None:
     """The result has the columns and rows of the job's SQL statement."""
     expected = query(folder, statement(job))
-    assert frame.columns == expected.columns
-    assert_rows(frame, expected.fetchall())
+    assert result.column_names == expected.columns
+    assert_rows(result, expected.fetchall())
 
 
 def records(folder: str, table: str) -> list[SimpleNamespace]:
     """The rows of a table as plain objects."""
     return [SimpleNamespace(**row) for row in pq.read_table(f"{folder}/{table}.parquet").to_pylist()]
+
+
+def written_text(folder: str) -> str:
+    """Everything that the Parquet files under a folder hold, as one string."""
+    return "".join(str(pq.read_table(path).to_pylist()) for path in Path(folder).rglob("part-*.parquet"))

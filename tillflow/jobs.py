@@ -21,5 +21,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
     }

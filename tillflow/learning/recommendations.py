@@ -9,8 +9,7 @@ leaders of the customer's own categories and of the whole shop, without scoring
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.amounts import or_zero
-from tillflow.operators.relational import join_summary, numbered, top_per_group, union_all
+from tillflow.operators.relational import fan_out, join_summary, numbered, top_per_group, union_all
 from tillflow.operators.timeline import Timeline, running_count
 from tillflow.sources.scratch import materialize
 
@@ -32,31 +31,36 @@ class Recommender:
         self._tastes = materialize(self._bought.groupBy("customer_id", "category_id").agg(F.count("*").alias("own")))
         self._customers = self._tastes.groupBy("customer_id").agg(F.sum("own").alias("own"))
 
-    def _unbought_leaders(self, owners: DataFrame, rank: str, count: int) -> DataFrame:
-        """Going `count` ranks further than a customer owns products always yields `count` unbought ones."""
-        deep_enough = owners.withColumn(rank, F.explode(F.sequence(F.lit(1), F.col("own") + count))).drop("own")
-        leaders = join_summary(deep_enough, self._products, deep_enough.columns[1:], "inner")
-        return leaders.join(self._bought, PAIR, "left_anti").select(*PAIR, "category_id", "buyers")
+    def _leaders(self, owners: DataFrame, scope: list[str], rank: str, count: int) -> DataFrame:
+        """Scored candidates. Going `count` ranks further than a customer owns products yields enough unbought ones."""
+        ranks = F.explode(F.sequence(F.lit(1), F.col("own") + count))
+        wanted = fan_out(owners, "customer_id", *scope).withColumn(rank, ranks)
+        leaders = join_summary(wanted, self._products, [*scope, rank], "inner")
+        return leaders.select(*PAIR, (F.col("per_buyer") * F.col("buyers")).alias("score"))
+
+    def _best_unbought(self, candidates: list[DataFrame], count: int) -> DataFrame:
+        pairs = union_all([*candidates, self._bought.select(*PAIR)]).groupBy(*PAIR)
+        scored = pairs.agg(F.max("score").alias("score"), F.every(F.col("score").isNotNull()).alias("is_new"))
+        return top_per_group(scored.where("is_new"), ["customer_id"], [F.desc("score"), "product_id"], count)
 
     def popular_lists(self, count: int) -> DataFrame:
         """The baseline: each customer's unbought products that have the most buyers."""
-        candidates = self._unbought_leaders(self._customers, "shop_rank", count)
-        return top_per_group(candidates, ["customer_id"], [F.desc("buyers"), "product_id"], count)
+        everyone = self._customers.withColumn("per_buyer", F.lit(1))
+        return self._best_unbought([self._leaders(everyone, [], "shop_rank", count)], count)
 
     def recommend(self, count: int) -> DataFrame:
         """Each customer's `count` unbought products with the highest score."""
-        candidates = self._unbought_leaders(self._tastes, "category_rank", count)
-        candidates = candidates.unionByName(self._unbought_leaders(self._customers, "shop_rank", count)).distinct()
+        prior = F.lit(PRIOR_PURCHASES / max(self._bought.count(), 1))
         categories = self._tastes.groupBy("category_id").agg(F.sum("own").alias("category_buyers"))
-        known = candidates.join(self._tastes, ["customer_id", "category_id"], "left")
-        known = join_summary(known, categories, "category_id")
-        known = join_summary(known, self._customers.withColumnRenamed("own", "history"), "customer_id")
-
-        shop_mix = F.col("category_buyers") / max(self._bought.count(), 1)
-        taste = (or_zero("own") + PRIOR_PURCHASES * shop_mix) / (F.col("history") + PRIOR_PURCHASES)
-        scored = known.select(*PAIR, (taste * F.col("buyers") / F.col("category_buyers")).alias("score"))
-        best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], count)
-        return best.select("customer_id", "position", "product_id", "score")
+        tastes = join_summary(self._tastes, categories, "category_id")
+        tastes = tastes.withColumn("per_buyer", F.col("own") / F.col("category_buyers") + prior)
+        candidates = [
+            self._leaders(tastes, ["category_id"], "category_rank", count),
+            self._leaders(self._customers.withColumn("per_buyer", prior), [], "shop_rank", count),
+        ]
+        best = self._best_unbought(candidates, count).join(self._customers, "customer_id")
+        probability = F.col("score") / (F.col("own") + PRIOR_PURCHASES)
+        return best.select("customer_id", "position", "product_id", probability.alias("score"))
 
     def hit_counts(self, later_purchases: DataFrame, **lists: DataFrame) -> DataFrame:
         """Of the known customers who later bought something new to them: how many had it on each kind of list."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import or_zero
-from tillflow.operators.relational import join_summary, top_per_group, union_all
+from tillflow.operators.relational import fan_out, join_summary, top_per_group, union_all
 from tillflow.sources.scratch import materialize
 
 # The most products in a basket that is still expanded. It changes the cost, never the result.
@@ -46,7 +46,7 @@ def top_partners(
 
 def _meetings(items: DataFrame) -> DataFrame:
     """How often two products share one of the given baskets, whose size must be bounded."""
-    baskets = items.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("basket"))
+    baskets = fan_out(items, "order_id").groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("basket"))
     members = baskets.select("basket", F.posexplode("basket").alias("at", "low"))
     higher = F.slice("basket", F.col("at") + 2, F.size("basket"))
     counts = members.select("low", F.explode(higher).alias("high")).groupBy("low", "high").count()

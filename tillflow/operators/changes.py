@@ -13,8 +13,7 @@ from tillflow.sources.scratch import materialize
 def assign_ids(rows: DataFrame, table: DataFrame, order: Sequence[str]) -> DataFrame:
     """Give the rows the table's next ids: consecutive in `order`, after the largest value of its first column."""
     id_column = table.columns[0]
-    [largest] = table.agg(or_zero(F.max(id_column))).first()
-    return numbered(rows, order, id_column, first=largest + 1)
+    return numbered(rows, order, id_column, after=table.agg(or_zero(F.max(id_column))).scalar())
 
 
 def with_new_ids(calls: DataFrame, success: str, table: DataFrame) -> DataFrame:

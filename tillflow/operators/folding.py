@@ -14,9 +14,10 @@ from dataclasses import replace
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillflow.operators.timeline import BLOCK, POSITION, Timeline
+from tillflow.operators.timeline import BLOCK, POSITION, Blocks, Timeline
 from tillflow.sources.scratch import materialize
 
 State = list[int]
@@ -25,7 +26,7 @@ _STARTS_KEY = "_starts_key"
 
 
 class Machine(ABC):
-    """The state of one key. It reads some columns of each row and adds `bigint` columns to it."""
+    """The state of one key. It reads some columns of each row, which must not be null, and adds `bigint` columns."""
 
     reads: tuple[str, ...]
     writes: tuple[str, ...]
@@ -52,15 +53,14 @@ class Machine(ABC):
 
 def fold(timeline: Timeline, machine: Machine) -> Timeline:
     """Run the machine over the rows of each key, in order."""
-    whole = _fold_keys(timeline, machine)
-    split = None if timeline.split is None else _fold_blocks(timeline, machine)
-    return replace(timeline, whole=whole, split=split, split_is_stored=False)
+    split = timeline.split and _fold_blocks(timeline.split, timeline.key, machine)
+    return replace(timeline, whole=_fold_keys(timeline, machine), split=split)
 
 
 def _fold_keys(timeline: Timeline, machine: Machine) -> DataFrame:
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _advance(machine, batch, batch[_STARTS_KEY].to_pylist())
+            yield _advance(machine, batch, _as_list(batch[_STARTS_KEY]))
 
     by_key = Window.partitionBy(*timeline.key).orderBy(*timeline.order)
     rows = timeline.whole.withColumn(_STARTS_KEY, F.row_number().over(by_key) == 1)
@@ -68,28 +68,34 @@ def _fold_keys(timeline: Timeline, machine: Machine) -> DataFrame:
     return rows.mapInArrow(replay, _output_schema(rows, machine)).drop(_STARTS_KEY)
 
 
-def _fold_blocks(timeline: Timeline, machine: Machine) -> DataFrame:
+def _fold_blocks(blocks: Blocks, key: tuple[str, ...], machine: Machine) -> Blocks:
     def replay(block: pa.Table, handover: pa.Table) -> pa.Table:
         machine.restore(handover["start"][0].as_py())
         return _advance(machine, block.sort_by(POSITION), [False] * len(block))
 
-    blocks, part = timeline.stored_split(), [*timeline.key, BLOCK]
-    handovers = _settle(blocks.select(*dict.fromkeys([*part, POSITION, *machine.reads])), timeline.key, machine)
-    return blocks.groupBy(*part).cogroup(handovers.groupBy(*part)).applyInArrow(replay, _output_schema(blocks, machine))
+    blocks = blocks.holding(blocks.stored())
+    paired = _paired(blocks, _settle(blocks, key, machine), key)
+    return blocks.holding(paired.applyInArrow(replay, _output_schema(blocks.rows, machine)))
 
 
-def _settle(blocks: DataFrame, key: tuple[str, ...], machine: Machine) -> DataFrame:
-    """One row per block with its exact `start` state.
+def _paired(blocks: Blocks, handovers: DataFrame, key: tuple[str, ...]) -> PandasCogroupedOps:
+    return blocks.spread(blocks.rows).groupBy(BLOCK, *key).cogroup(blocks.spread(handovers).groupBy(BLOCK, *key))
+
+
+def _settle(blocks: Blocks, key: tuple[str, ...], machine: Machine) -> DataFrame:
+    """One row per key and block with its exact `start` state.
 
     Each row also remembers the state that the block was last `tried` from and the `result` that this gave.
     """
 
     def try_block(block: pa.Table, handover: pa.Table) -> pa.Table:
-        [row] = handover.to_pylist()
-        machine.restore(row["start"])
-        for values in _values(block.sort_by(POSITION), machine):
-            machine.step(*values)
-        return pa.Table.from_pylist([row | {"tried": row["start"], "result": machine.save()}], handover.schema)
+        rows = handover.to_pylist()
+        for row in rows:
+            machine.restore(row["start"])
+            for values in _values(block.sort_by(POSITION), machine):
+                machine.step(*values)
+            row |= {"tried": row["start"], "result": machine.save()}
+        return pa.Table.from_pylist(rows, handover.schema)
 
     def hand_over(handovers: pa.Table) -> pa.Table:
         rows, state = handovers.sort_by(BLOCK).to_pylist(), []
@@ -98,18 +104,17 @@ def _settle(blocks: DataFrame, key: tuple[str, ...], machine: Machine) -> DataFr
             state = row["result"] if state == row["tried"] else machine.estimate(state, row["tried"], row["result"])
         return pa.Table.from_pylist(rows, handovers.schema)
 
-    part = [*key, BLOCK]
+    inputs = blocks.rows.select(*dict.fromkeys([BLOCK, *key, POSITION, *machine.reads]))
     unknown, blank = F.lit(None).cast("array<bigint>"), F.array().cast("array<bigint>")
-    handovers = blocks.select(*part).distinct().withColumns({"start": blank, "tried": unknown, "result": unknown})
+    handovers = inputs.select(BLOCK, *key).distinct().withColumns({"start": blank, "tried": unknown, "result": unknown})
     is_settled = F.col("start").eqNullSafe(F.col("tried"))
     while True:
         handovers = materialize(handovers)
         doubtful = handovers.where(~is_settled)
         if doubtful.isEmpty():
             return handovers
-        inputs = blocks.join(doubtful, BLOCK, "left_semi").groupBy(*part).cogroup(doubtful.groupBy(*part))
-        tried = inputs.applyInArrow(lambda block, row: try_block(block, row) if len(row) else row, handovers.schema)
-        known = tried.unionByName(handovers.where(is_settled))
+        paired = _paired(blocks.holding(inputs.join(doubtful, BLOCK, "left_semi")), doubtful, key)
+        known = paired.applyInArrow(try_block, handovers.schema).unionByName(handovers.where(is_settled))
         handovers = known.groupBy(*key).applyInArrow(hand_over, handovers.schema)
 
 
@@ -129,7 +134,11 @@ def _advance[Rows: (pa.RecordBatch, pa.Table)](machine: Machine, rows: Rows, sta
 
 
 def _values(rows: pa.RecordBatch | pa.Table, machine: Machine) -> Iterator[tuple]:
-    return zip(*(rows[name].to_pylist() for name in machine.reads), strict=True)
+    return zip(*(_as_list(rows[name]) for name in machine.reads), strict=True)
+
+
+def _as_list(column: pa.Array | pa.ChunkedArray) -> list:
+    return column.to_numpy(zero_copy_only=False).tolist()
 
 
 def _output_schema(rows: DataFrame, machine: Machine) -> StructType:

@@ -9,7 +9,8 @@ from tillflow.functions.amounts import or_zero
 from tillflow.functions.clock import MICROSECOND, from_micros, instant, to_micros, week_of
 from tillflow.model.policy import DEFAULT_LIST_LENGTH, RANKING_SIZE, RANKING_TTL
 from tillflow.operators.relational import top_per_group, union_all
-from tillflow.operators.timeline import Timeline, latest, min_block_rows
+from tillflow.operators.sizing import is_small, min_block_rows
+from tillflow.operators.timeline import Timeline, latest
 from tillflow.sources.documents import cache_key, read_documents, to_documents
 from tillflow.sources.scratch import materialize
 
@@ -60,7 +61,7 @@ def rebuild_times(requests: DataFrame, ttl: timedelta) -> DataFrame:
     """When a cache is rebuilt, in microseconds: at the first request, then at the first one after each expiry."""
     life = ttl // MICROSECOND
     instants = requests.select(to_micros(F.col("ts")).alias("at")).distinct()
-    if instants.count() > min_block_rows(requests.sparkSession):
+    if not is_small(instants) and instants.count() > min_block_rows(requests.sparkSession):
         return _follow_expiries(materialize(instants), life)
 
     def serve(builds: Column, at: Column) -> Column:

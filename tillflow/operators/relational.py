@@ -2,11 +2,13 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.checks import holds
+from tillflow.operators.sizing import is_small, shuffle_partitions
 from tillflow.sources.scratch import materialize
 
 # Logged entries take effect in this order. Times have ties, and ids need not follow times.
@@ -28,6 +30,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], h
     return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def fan_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread rows over all shuffle partitions before a step that multiplies them.
+
+    Spark sizes tasks by their input, and would hand a small input with a large output to very few.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+
+
 def with_known(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: whether `column` holds one of `ids`, a table whose first column is unique. Null is unknown."""
     known = ids.select(F.col(ids.columns[0]).alias(column), F.lit(True).alias(flag))
@@ -54,17 +64,19 @@ def top_per_group(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
-    """Number all rows from `first` without gaps, in an order that must have no ties.
+def numbered(rows: DataFrame, order: Sequence[str], name: str, after: Column | int = 0) -> DataFrame:
+    """Number all rows without gaps from `after` + 1, in an order that must have no ties, and store them.
 
     The rows are sorted across partitions and numbered inside each. Only one count per partition is collected, to
     shift those numbers into place.
     """
-    located = {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    ranked = materialize(rows.orderBy(*order).withColumns(located))
-    shifts, next_number = [], first
-    for part, first_serial, size in sorted(ranked.groupBy("_part").agg(F.min("_serial"), F.count("*")).collect()):
-        shifts += [next_number - first_serial] * (part + 1 - len(shifts))
-        next_number += size
-    shift = F.get(F.lit(shifts).cast("array<bigint>"), "_part")
-    return ranked.withColumn(name, F.col("_serial") + shift).drop(*located)
+    # The low 33 bits of this id count the rows of a partition.
+    local_number = F.monotonically_increasing_id() % 2**33 + 1 + after
+    if is_small(rows):
+        return materialize(rows.coalesce(1).sortWithinPartitions(*order).withColumn(name, local_number))
+
+    ranked = materialize(rows.orderBy(*order).withColumns({name: local_number, "_part": F.spark_partition_id()}))
+    sizes = dict(ranked.groupBy("_part").count().collect())
+    shifts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    shift = F.get(F.lit(list(shifts)).cast("array<bigint>"), "_part")
+    return ranked.withColumn(name, F.col(name) + shift).drop("_part")

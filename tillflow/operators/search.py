@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import or_zero, sum_or_zero
 from tillflow.functions.text import signed_terms, terms
-from tillflow.operators.relational import join_summary, union_all
+from tillflow.operators.relational import fan_out, join_summary, union_all
 from tillflow.operators.timeline import Timeline, running_count
 from tillflow.sources.scratch import materialize
 from tillflow.sources.snapshots import replace_keys
@@ -21,11 +21,13 @@ SCORE_DECIMALS = 6
 
 def postings(products: DataFrame, wanted_terms: DataFrame | None = None) -> DataFrame:
     """How often each term occurs in each product's whole text, as `tf`; for `wanted_terms` only, if given."""
-    text = F.concat_ws(" ", "product_name", "description")
-    occurrences = products.select(F.explode(terms(text)).alias("term"), "product_id")
-    if wanted_terms is not None:
-        occurrences = join_summary(occurrences, wanted_terms.select("term").distinct(), "term", "left_semi")
-    return occurrences.groupBy(*POSTING).agg(F.count("*").alias("tf"))
+    texts = products.select("product_id", F.concat_ws(" ", "product_name", "description").alias("text"))
+    # Once the texts are partitioned by product, their terms are counted where they are.
+    occurrences = fan_out(texts, "product_id").select(F.explode(terms("text")).alias("term"), "product_id")
+    counts = occurrences.groupBy(*POSTING).agg(F.count("*").alias("tf"))
+    if wanted_terms is None:
+        return counts
+    return join_summary(counts, wanted_terms.select("term").distinct(), "term", "left_semi")
 
 
 def _document_frequencies(rows: DataFrame) -> DataFrame:
@@ -88,12 +90,10 @@ def boolean_terms(requests: DataFrame) -> DataFrame:
 def _hits(index: DataFrame, query_terms: DataFrame) -> DataFrame:
     """One row per query term and product holding it, with the `weight` that it adds to the score.
 
-    The join multiplies rows, so the postings are spread by product first. Where the query terms are small enough
-    for Spark to broadcast, the sums per query and product then need no further shuffle.
+    Where the query terms are few enough for Spark to broadcast, the sums per query and product need no shuffle.
     """
-    n_partitions = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     weight = F.col("tf") * F.pow(F.log10(F.col("n_products") / F.col("df")), 2)
-    return index.select(*POSTING, weight.alias("weight")).repartition(n_partitions, "product_id").join(query_terms, "term")
+    return fan_out(index.select(*POSTING, weight.alias("weight")), "product_id").join(query_terms, "term")
 
 
 def _score() -> Column:

@@ -2,7 +2,7 @@
 
 import heapq
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 from itertools import batched, chain
 from math import gcd
@@ -53,7 +53,7 @@ class FullestFirst(Machine):
     90, but one line of 120 leaves 100 and 30.
     """
 
-    reads = ("_units", "_stock_id", "_storage_id")
+    reads = ("_is_shelf", "_units", "_stock_id", "_storage_id")
     writes = ("stock_id", "storage_id", "taken", "inventory_after", "units_short")
 
     def restore(self, state: State) -> None:
@@ -64,24 +64,26 @@ class FullestFirst(Machine):
     def save(self) -> State:
         return [self.asked, self.pack_size, *chain.from_iterable(sorted(self.shelves))]
 
-    def step(self, units: int, stock_id: int | None, storage_id: int | None) -> list[tuple]:
-        if stock_id is not None:
+    def step(self, is_shelf: bool, units: int, stock_id: int, storage_id: int) -> list[tuple]:
+        if is_shelf:
             heapq.heappush(self.shelves, (-units, stock_id, storage_id))
             return []
         self.asked += units
         self.pack_size = gcd(self.pack_size, units)
-        return list(self._serve(units))
+        return self._serve(units)
 
-    def _serve(self, needed: int) -> Iterator[tuple]:
+    def _serve(self, needed: int) -> list[tuple]:
+        served = []
         while needed and self.shelves:
             negated, stock_id, storage_id = heapq.heappop(self.shelves)
             taken = min(needed, -negated)
             needed, left = needed - taken, -negated - taken
             if left:
                 heapq.heappush(self.shelves, (-left, stock_id, storage_id))
-            yield stock_id, storage_id, taken, left, None
+            served.append((stock_id, storage_id, taken, left, None))
         if needed:
-            yield None, None, None, None, needed
+            served.append((None, None, None, None, needed))
+        return served
 
     def estimate(self, start: State, tried: State, result: State) -> State:
         """Pretend that the block's demand came in equal packs, which levels the fullest rows off."""
@@ -105,7 +107,7 @@ class FullestFirst(Machine):
             levelled = ((negated + drawn(-negated, level), *ids) for negated, *ids in self.shelves)
             self.shelves = sorted(shelf for shelf in levelled if shelf[0])
             while rest > 0 and self.shelves:
-                list(self._serve(min(pack, rest)))
+                self._serve(min(pack, rest))
                 rest -= pack
         return self.save()
 
@@ -117,9 +119,10 @@ def allocate(lines: DataFrame, stock: DataFrame, order: Sequence[str]) -> DataFr
     result has `product_id`, the `order` columns and what `FullestFirst` writes.
     """
     wanted = demand_of(lines).select("product_id", *order, F.col("quantity").alias("_units"))
-    shelves = _in_stock(stock).select("product_id", "inventory", "stock_id", "storage_id")
+    shelves = _in_stock(stock).select("product_id", F.lit(True), "inventory", "stock_id", "storage_id")
     # Stock rows have null in the order columns, so each product's come before its lines.
     events = union_all([wanted, shelves.toDF("product_id", *FullestFirst.reads)])
+    events = events.fillna({"_is_shelf": False, "_stock_id": 0, "_storage_id": 0})
     timeline = Timeline.of(events, ["product_id"], [*order, "_stock_id"])
     return fold(timeline, FullestFirst()).rows().drop(*FullestFirst.reads)
 

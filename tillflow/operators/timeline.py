@@ -11,16 +11,13 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import or_zero
+from tillflow.operators.sizing import is_small, min_block_rows, shuffle_partitions
 from tillflow.sources.scratch import materialize
 
-# A key with at most this many rows is never split, however small the rest of the data is.
-MIN_BLOCK_ROWS_SETTING = "spark.tillflow.minBlockRows"
-MIN_BLOCK_ROWS = 50_000
-
 # Blocks are kept well below the size of an average shuffle partition, so that they spread evenly.
 BLOCKS_PER_PARTITION = 3
 
@@ -74,6 +71,27 @@ def position() -> Column:
     return F.col(POSITION)
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """The rows of the hot keys, each with the number of its `BLOCK`."""
+
+    rows: DataFrame
+    count: int
+    is_stored: bool = False
+
+    def stored(self) -> DataFrame:
+        """The rows in a form that is cheap to read more than once."""
+        return self.rows if self.is_stored else materialize(self.rows)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Give every block a task of its own. Hashing would put several into one."""
+        return rows.repartitionById(self.count, BLOCK)
+
+    def holding(self, rows: DataFrame) -> Blocks:
+        """The same blocks after a step."""
+        return Blocks(rows, self.count)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows in a fixed order per key. `whole` holds the ordinary keys and `split` the blocks of the hot ones."""
@@ -81,8 +99,7 @@ class Timeline:
     key: tuple[str, ...]
     order: tuple[str, ...]
     whole: DataFrame
-    split: DataFrame | None = None
-    split_is_stored: bool = False
+    split: Blocks | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -98,22 +115,24 @@ class Timeline:
             return cls(key, order, rows.withColumn(POSITION, row_number))
 
         is_hot = key_hash.isin(hot_hashes)
-        blocks = (
+        # Where the cuts fall depends on a sample, so the blocks are stored before anything relies on them.
+        blocks = materialize(
             rows.where(is_hot)
             .repartitionByRange(n_blocks, *key, *order)
             .sortWithinPartitions(*key, *order)
             .withColumns({BLOCK: F.spark_partition_id(), POSITION: F.monotonically_increasing_id() + 1})
         )
-        return cls(key, order, rows.where(~is_hot).withColumn(POSITION, row_number), materialize(blocks), True)
+        whole = rows.where(~is_hot).withColumn(POSITION, row_number)
+        return cls(key, order, whole, Blocks(blocks, n_blocks, is_stored=True))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
-        rows = self.whole if self.split is None else self.whole.unionByName(self.split.drop(BLOCK))
+        rows = self.whole.unionByName(self.split.rows.drop(BLOCK)) if self.split else self.whole
         return rows.drop(POSITION)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
-        """Apply a step that treats each row on its own and keeps its columns, such as a filter or a lookup."""
-        return Timeline(self.key, self.order, step(self.whole), None if self.split is None else step(self.split))
+        """Apply a step that treats each row on its own, such as a filter."""
+        return replace(self, whole=step(self.whole), split=self.split and self.split.holding(step(self.split.rows)))
 
     def with_columns(self, **columns: Column) -> Timeline:
         """Add or replace columns that depend on their own row only."""
@@ -124,17 +143,7 @@ class Timeline:
         group = [*self.key, *within]
         by_group = Window.partitionBy(*group).orderBy(*self.order)
         whole = self.whole.withColumns({name: value.over(by_group) for name, value in values.items()})
-        split = None if self.split is None else _running_in_blocks(self.stored_split(), group, values)
-        return Timeline(self.key, self.order, whole, split)
-
-    def stored_split(self) -> DataFrame:
-        """The blocks in a form that is cheap to read more than once."""
-        return self.split if self.split_is_stored else materialize(self.split)
-
-
-def min_block_rows(spark: SparkSession) -> int:
-    """The number of rows up to which one task does better than several."""
-    return int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
+        return replace(self, whole=whole, split=self.split and _running_in_blocks(self.split, group, values))
 
 
 def _plan_blocks(rows: DataFrame, key_hash: Column) -> tuple[list[int], int]:
@@ -142,9 +151,10 @@ def _plan_blocks(rows: DataFrame, key_hash: Column) -> tuple[list[int], int]:
 
     Both are bounded by the number of shuffle partitions, whatever the size of the data.
     """
-    spark = rows.sparkSession
-    most_blocks = BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    min_rows = min_block_rows(spark)
+    if is_small(rows):
+        return [], 0
+    most_blocks = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    min_rows = min_block_rows(rows.sparkSession)
     counts = rows.select(key_hash.alias("key")).rollup("key").count().where(F.col("count") > min_rows)
     sizes = dict(counts.orderBy(F.desc("count"), "key").limit(most_blocks + 1).collect())
     block_rows = max(min_rows, sizes.pop(None, 0) / most_blocks)
@@ -152,19 +162,21 @@ def _plan_blocks(rows: DataFrame, key_hash: Column) -> tuple[list[int], int]:
     return list(hot), math.ceil(sum(hot.values()) / block_rows)
 
 
-def _running_in_blocks(blocks: DataFrame, group: Sequence[str], values: dict[str, Running]) -> DataFrame:
-    # Structs compare equal where their fields are both null, so null keys join like any other.
-    part = F.struct(*group, BLOCK).alias("_part")
-    summaries = blocks.groupBy(*group, BLOCK).agg(*(value.of_block().alias(name) for name, value in values.items()))
+def _running_in_blocks(blocks: Blocks, group: Sequence[str], values: dict[str, Running]) -> Blocks:
+    rows = blocks.stored()
+    summaries = rows.groupBy(*group, BLOCK).agg(*(value.of_block().alias(name) for name, value in values.items()))
     across_blocks = Window.partitionBy(*group).orderBy(BLOCK)
     before_block = [
         replace(value, value=F.col(name), includes_row=False).over(across_blocks).alias(name)
         for name, value in values.items()
     ]
-    carried = summaries.select(part, F.struct(*before_block).alias("_carried"))
+    # Structs compare equal where their fields are both null, so null keys join like any other.
+    group_id = F.struct(*group).alias("_group")
+    carried = summaries.select(BLOCK, group_id, F.struct(*before_block).alias("_carried"))
 
-    inside_block = Window.partitionBy("_part").orderBy(POSITION)
+    inside_block = Window.partitionBy(BLOCK, *group).orderBy(POSITION)
     columns = {
         name: value.continued(F.col("_carried")[name], value.over(inside_block)) for name, value in values.items()
     }
-    return blocks.select("*", part).join(carried, "_part").withColumns(columns).drop("_part", "_carried")
+    handed = rows.select("*", group_id).join(carried, [BLOCK, "_group"]).drop("_group")
+    return blocks.holding(blocks.spread(handed).withColumns(columns).drop("_carried"))

@@ -20,6 +20,9 @@ def build_session(name: str = "tillflow", settings: dict[str, str] | None = None
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Iterative and streaming jobs repeat their plans. These two let them reuse the code compiled for them.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     builder = SparkSession.builder.appName(name).config(map=defaults | (settings or {}))
     return apply_defaults(builder.getOrCreate())
