@@ -112,18 +112,27 @@ class CrowdedShop(random.Random):
     def role_fields(self) -> dict[str, dict]:
         address = self.mostly(f"{self.id('order')} Road", None, "", "a" * 256)
         return {
-            "customer_info": {"address": address, "dob": self.mostly(date(1990, 1, 15)), "loyalty_points": self.mostly(5, None, -1)},
+            "customer_info": {
+                "address": address,
+                "dob": self.mostly(date(1990, 1, 15)),
+                "loyalty_points": self.mostly(5, None, -1),
+            },
             "employee_info": {
                 "department": self.enum(rules.DEPARTMENTS, None),
                 "internal_id": self.mostly(7, 0, None),
                 "hire_date": self.mostly(self.past()),
             },
-            "admin_info": {"admin_level": self.enum(rules.ADMIN_LEVELS, None), "granted_date": self.mostly(self.past())},
+            "admin_info": {
+                "admin_level": self.enum(rules.ADMIN_LEVELS, None),
+                "granted_date": self.mostly(self.past()),
+            },
         }
 
     def account(self, number: int) -> dict:
         chances = {"customer_info": 1 if number == 1 else 0.8, "employee_info": 0.7, "admin_info": 0.5}
-        records = {name: fields if self.random() < chances[name] else None for name, fields in self.role_fields().items()}
+        records = {
+            name: fields if self.random() < chances[name] else None for name, fields in self.role_fields().items()
+        }
         return records | {
             "username": self.name(number) if number > 1 else "user1",
             "email": self.email(number),
@@ -134,7 +143,14 @@ class CrowdedShop(random.Random):
         }
 
     def product(self) -> dict:
-        details = ['{"a": 1, "A": null, "a": "x y"}', '{"box": {"w": 1, "h": ["é", true]}}', "{}", "[1]", '{"a": ', None]
+        details = [
+            '{"a": 1, "A": null, "a": "x y"}',
+            '{"box": {"w": 1, "h": ["é", true]}}',
+            "{}",
+            "[1]",
+            '{"a": ',
+            None,
+        ]
         return {
             "product_name": self.text(2),
             "description": self.mostly(self.text()),
@@ -205,8 +221,17 @@ class CrowdedShop(random.Random):
         }
 
     def entry(self, kind: str, customer: int, product: int) -> dict:
-        values = {"rating": self.mostly(self.randint(0, 6)), "content": self.mostly(self.text()), "quantity": self.quantity(None)}
-        return {"kind": kind, "customer_id": customer, "product_id": product, "entry_date": self.mostly(self.past())} | values
+        values = {
+            "rating": self.mostly(self.randint(0, 6)),
+            "content": self.mostly(self.text()),
+            "quantity": self.quantity(None),
+        }
+        return {
+            "kind": kind,
+            "customer_id": customer,
+            "product_id": product,
+            "entry_date": self.mostly(self.past()),
+        } | values
 
     def log(self, id_column: str, size: int, ops: dict[str, float], arguments) -> list[dict]:
         """Rows over about six hours, in no order, some of them late and some twice."""
@@ -226,7 +251,9 @@ class CrowdedShop(random.Random):
         else:
             row["customer_id"] = self.mostly(user, user, None)
         if op == "login":
-            row |= self.choice([{"username": self.name(user)}, {"email": self.email(user), "username": self.mostly("", "user1")}])
+            row |= self.choice(
+                [{"username": self.name(user)}, {"email": self.email(user), "username": self.mostly("", "user1")}]
+            )
             row["password_hashed"] = self.choice([f"made-up-{user % 2}"] * 4 + ["wrong", None])
             row["asked_role"] = self.enum(rules.ROLES, None)
         elif op in ("cart_add", "cart_remove", "trending"):
@@ -234,7 +261,9 @@ class CrowdedShop(random.Random):
         elif op == "checkout":
             row["selections"] = self.mostly([self.mostly(self.item()) for _ in range(self.randint(0, 3))])
         elif op.startswith("search"):
-            row["search_text"] = self.mostly(" ".join(self.choice(["", "+", "-"]) + word for word in self.text(3).split(" ")))
+            row["search_text"] = self.mostly(
+                " ".join(self.choice(["", "+", "-"]) + word for word in self.text(3).split(" "))
+            )
         return row
 
     def item(self) -> dict:
@@ -242,13 +271,18 @@ class CrowdedShop(random.Random):
 
     def body(self, value: dict | list) -> str | None:
         if isinstance(value, dict):
-            value = {name: self.mostly(given, given, None, 7.5) for name, given in value.items() if self.random() < 0.95}
+            value = {
+                name: self.mostly(given, given, None, 7.5) for name, given in value.items() if self.random() < 0.95
+            }
         text = json.dumps(value)
         return self.mostly(text, text[:-1], text + " x", text.replace('"', "'"), "[3]", "{}", "", None)
 
     def call(self, op: str, _: datetime) -> dict:
         row = {f"{kind}_id": self.mostly(self.id(kind)) for kind in ("user", "order", "line", "product", "category")}
-        row |= {f"new_{kind}_id": self.mostly(self.randint(1, 2 * SIZES[kind])) for kind in ("user", "order", "product", "discount")}
+        row |= {
+            f"new_{kind}_id": self.mostly(self.randint(1, 2 * SIZES[kind]))
+            for kind in ("user", "order", "product", "discount")
+        }
         row |= {
             "employee_id": self.mostly(self.optional_id("user")),
             "discount_id": self.mostly(self.mostly(self.id("discount"))),
@@ -257,12 +291,16 @@ class CrowdedShop(random.Random):
             "amount": self.mostly(self.amount(), None, Decimal("100000000.00")),
             "rating": self.mostly(self.randint(1, 5), None, 0, 6),
             "body": self.text(),
-            "product_args": self.mostly({"product_name": self.mostly(self.text(2), None, "n" * 256), "description": self.mostly(self.text())}),
+            "product_args": self.mostly(
+                {"product_name": self.mostly(self.text(2), None, "n" * 256), "description": self.mostly(self.text())}
+            ),
         }
         if op.endswith("_user"):
             number = self.randint(1, 3 * SIZES["user"])
             fields = {name: value for record in self.role_fields().values() for name, value in record.items()}
-            row["user_args"] = self.mostly(self.account(number) | fields | {"fullname": self.mostly(self.choice(["Ann", "ann"]))})
+            row["user_args"] = self.mostly(
+                self.account(number) | fields | {"fullname": self.mostly(self.choice(["Ann", "ann"]))}
+            )
         elif op == "create_order":
             row["body"] = self.body([self.item() for _ in range(self.randint(0, 2))])
         elif op == "insert_bill":

@@ -41,11 +41,15 @@ def worth(code: SimpleNamespace | None, kind: str, amount: Decimal | None, now:
     return code.max_discount if applies else Decimal(0)
 
 
-def line_subtotal(product: SimpleNamespace | None, code: SimpleNamespace | None, call: SimpleNamespace) -> Decimal | None:
+def line_subtotal(
+    product: SimpleNamespace | None, code: SimpleNamespace | None, call: SimpleNamespace
+) -> Decimal | None:
     if product is None:
         return None
     gross = call.quantity * product.price
-    return minus(gross, worth(code if code and code.category_id == product.category_id else None, "categories", gross, call.ts))
+    return minus(
+        gross, worth(code if code and code.category_id == product.category_id else None, "categories", gross, call.ts)
+    )
 
 
 def pick(shelves: Iterable[SimpleNamespace], needed: int) -> Iterator[tuple[SimpleNamespace | None, int]]:

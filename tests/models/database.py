@@ -64,7 +64,8 @@ def choice(body: dict, name: str, listed: tuple[str, ...], default: str | None =
 class Database:
     def __init__(self, folder: str):
         self.tables = {
-            table: {getattr(row, primary_key(table)): Row(**vars(row)) for row in records(folder, table)} for table in TABLES
+            table: {getattr(row, primary_key(table)): Row(**vars(row)) for row in records(folder, table)}
+            for table in TABLES
         }
         for key in rules.FOREIGN_KEYS:
             for row in self.tables[key.table].values():
@@ -81,7 +82,9 @@ class Database:
 
         calls = ordered_log(folder, "db_calls")
         used = {table: [*rows] for table, rows in self.tables.items()}
-        used["order_detail"] += [call.line_id for call in calls if call.op == "insert_line" and call.line_id is not None]
+        used["order_detail"] += [
+            call.line_id for call in calls if call.op == "insert_line" and call.line_id is not None
+        ]
         self.ids = {table: count(max(ids, default=0) + 1) for table, ids in used.items()}
         self.shortfalls = []
         self.outcomes = [(call.call_id, call.ts, call.op, self.apply(call)) for call in calls]
@@ -153,9 +156,13 @@ class Database:
             code = order.discount_order_id if isinstance(order.discount_order_id, Row) else None
             order.total_amount = minus(line_sum, worth(code, "order", line_sum, now))
 
-    def add_line(self, call, order: Row, product: Row | None, quantity: int, line_id: int | None = None, **values) -> None:
+    def add_line(
+        self, call, order: Row, product: Row | None, quantity: int, line_id: int | None = None, **values
+    ) -> None:
         price = product and product.price
-        line = self.insert("order_detail", line_id, order_id=order, product_id=product, quantity=quantity, unit_price=price, **values)
+        line = self.insert(
+            "order_detail", line_id, order_id=order, product_id=product, quantity=quantity, unit_price=price, **values
+        )
         self.retotal(order, call.ts)
         for shelf, units in pick(self.children("product_storage", "product_id", product), quantity if product else 0):
             if shelf is None:
@@ -190,7 +197,9 @@ class Database:
         require(call.amount is not None and 0 <= call.amount <= MAX_PRICE, "bad_price")
         require(None not in (call.category_id, record.product_name), "missing_value")
         require(len(record.product_name) <= 255, "too_long")
-        vars(self.insert("products", call.product_id)).update(vars(record), price=call.amount, category_id=call.category_id)
+        vars(self.insert("products", call.product_id)).update(
+            vars(record), price=call.amount, category_id=call.category_id
+        )
         return "updated" if call.product else "inserted"
 
     def set_price(self, call) -> str:
@@ -204,12 +213,21 @@ class Database:
         given, user_id = Row(**call.user_args or {}), next(self.ids["accounts"])
         for name in ("username", "password_hashed", "fullname", "email"):
             require(getattr(given, name), f"missing_{name.removesuffix('_hashed')}")
-        require(all(other.username.lower() != given.username.lower() for other in self.tables["accounts"].values()), "username_taken")
+        require(
+            all(other.username.lower() != given.username.lower() for other in self.tables["accounts"].values()),
+            "username_taken",
+        )
         role, sex = spelled(given.user_role, rules.ROLES), spelled(given.sex, rules.SEXES)
         require(role, "bad_role")
-        needed = {"Customer": ["dob"], "Employee": ["department", "internal_id", "hire_date"], "Admin": ["admin_level", "granted_date"]}
+        needed = {
+            "Customer": ["dob"],
+            "Employee": ["department", "internal_id", "hire_date"],
+            "Admin": ["admin_level", "granted_date"],
+        }
         require(all(getattr(given, name) is not None for name in needed[role]), "missing_role_field")
-        given.department, given.admin_level = spelled(given.department, rules.DEPARTMENTS), spelled(given.admin_level, rules.ADMIN_LEVELS)
+        given.department, given.admin_level = spelled(given.department, rules.DEPARTMENTS), spelled(
+            given.admin_level, rules.ADMIN_LEVELS
+        )
         record = {name: getattr(given, name) for name in needed[role]}
         require(sex and None not in record.values() and len(given.password_hashed) <= 60, "bad_value")
         require(max(map(len, (given.username, given.fullname, given.email))) <= 30, "bad_value")
@@ -222,7 +240,11 @@ class Database:
         return "created"
 
     def update_user(self, call) -> str:
-        given = {name: value for name, value in (call.user_args or {}).items() if name in ("fullname", "email") and value is not None}
+        given = {
+            name: value
+            for name, value in (call.user_args or {}).items()
+            if name in ("fullname", "email") and value is not None
+        }
         require(call.user, "unknown_user")
         require(all(len(value) <= 30 for value in given.values()), "too_long")
         if any(getattr(call.user, name) != value for name, value in given.items()):
@@ -236,13 +258,21 @@ class Database:
         require(call.employee_id is None or employee and employee.employee_info, "unknown_employee")
         require(call.discount_id is None or call.discount, "unknown_discount")
         basket = parsed(call.body, list)
-        require(all(isinstance(item, dict) and type(item.get("product_id")) is type(item.get("quantity")) is int for item in basket), "bad_json")
+        require(
+            all(
+                isinstance(item, dict) and type(item.get("product_id")) is type(item.get("quantity")) is int
+                for item in basket
+            ),
+            "bad_json",
+        )
         require(all(item["quantity"] > 0 for item in basket), "bad_quantity")
         require(all(item["product_id"] in self.tables["products"] for item in basket), "unknown_product")
         require(len({item["product_id"] for item in basket}) == len(basket), "duplicate_product")
         require(order_id not in self.tables["shop_orders"], "id_taken")
         references = {"customer_id": call.user, "employee_id": employee, "discount_order_id": call.discount}
-        order = self.insert("shop_orders", order_id, order_date=call.ts, status=call.status.lower(), total_amount=0, **references)
+        order = self.insert(
+            "shop_orders", order_id, order_date=call.ts, status=call.status.lower(), total_amount=0, **references
+        )
         if call.discount:
             call.discount.usagecount += 1
         for item in basket:
@@ -251,7 +281,9 @@ class Database:
         return "created"
 
     def holds(self, order: Row, product) -> bool:
-        return product is not None and any(line.product_id == product for line in self.children("order_detail", "order_id", order))
+        return product is not None and any(
+            line.product_id == product for line in self.children("order_detail", "order_id", order)
+        )
 
     def insert_line(self, call) -> str:
         line_id = next(self.ids["order_detail"]) if call.line_id is None else call.line_id
@@ -262,7 +294,9 @@ class Database:
         require(not self.holds(call.order, call.product), "duplicate")
         require(line_id not in self.tables["order_detail"], "id_taken")
         subtotal = line_subtotal(call.product, call.discount, call)
-        self.add_line(call, call.order, call.product, call.quantity, line_id, discount_product_id=call.discount, subtotal=subtotal)
+        self.add_line(
+            call, call.order, call.product, call.quantity, line_id, discount_product_id=call.discount, subtotal=subtotal
+        )
         return "inserted"
 
     def update_line(self, call) -> str:
@@ -294,7 +328,10 @@ class Database:
             "payment_method": choice(body, "payment_method", rules.PAYMENT_METHODS, "cash_on_delivery"),
         }
         require(call.order, "unknown_order")
-        require(all(bill.transaction_id.lower() != transaction.lower() for bill in self.tables["bills"].values()), "duplicate")
+        require(
+            all(bill.transaction_id.lower() != transaction.lower() for bill in self.tables["bills"].values()),
+            "duplicate",
+        )
         self.insert("bills", order_id=call.order, transaction_id=transaction, create_date=call.ts, **values)
         return "inserted"
 
@@ -302,7 +339,10 @@ class Database:
         body = parsed(call.body, dict)
         address, fee, estimate = (body.get(name) for name in ("shipping_address", "price_delivery", "estimated_date"))
         require(None not in (address, fee), "missing_value")
-        require(isinstance(address, str) and len(address) <= 100 and type(fee) in (int, Decimal) and 0 <= fee <= MAX_PRICE, "bad_value")
+        require(
+            isinstance(address, str) and len(address) <= 100 and type(fee) in (int, Decimal) and 0 <= fee <= MAX_PRICE,
+            "bad_value",
+        )
         values = {
             "price_delivery": Decimal(fee).quantize(Decimal("0.01"), ROUND_HALF_UP),
             "estimated_date": None if estimate is None else moment(estimate, "%Y-%m-%d").date(),
@@ -310,7 +350,9 @@ class Database:
         }
         require(call.order, "unknown_order")
         require(call.discount_id is None or call.discount, "unknown_discount")
-        self.insert("deliveries", order_id=call.order, shipping_address=address, delivery_discount=call.discount, **values)
+        self.insert(
+            "deliveries", order_id=call.order, shipping_address=address, delivery_discount=call.discount, **values
+        )
         if call.discount:
             call.discount.usagecount += 1
         return "inserted"
@@ -332,7 +374,11 @@ class Database:
         return self.change_status(call.order, call.status.lower())
 
     def add_review(self, call) -> str:
-        orders = [order for order in self.children("shop_orders", "customer_id", call.user) if order.status.lower() in rules.CLOSED_STATUSES]
+        orders = [
+            order
+            for order in self.children("shop_orders", "customer_id", call.user)
+            if order.status.lower() in rules.CLOSED_STATUSES
+        ]
         require(any(self.holds(order, call.product) for order in orders), "not_purchased")
         require(call.rating is None or 1 <= call.rating <= 5, "bad_rating")
         require(not self.entry("review", call), "duplicate")
@@ -344,6 +390,8 @@ class Database:
         require((call.quantity or 0) > 0, "bad_quantity")
         require(call.user and call.user.customer_info, "unknown_customer")
         require(call.product, "unknown_product")
-        line = self.entry("cart", call) or self.insert("customer_products", kind="cart", customer_id=call.user, product_id=call.product)
+        line = self.entry("cart", call) or self.insert(
+            "customer_products", kind="cart", customer_id=call.user, product_id=call.product
+        )
         line.quantity, line.entry_date = (line.quantity or 0) + call.quantity, call.ts
         return "accepted"

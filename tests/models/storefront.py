@@ -34,7 +34,9 @@ class Storefront:
         self.answers = defaultdict(list)
 
     def replay(self, *ops: str, on_time_only: bool = False) -> "Storefront":
-        for request in ordered_log(self.folder, "app_requests", "cart_add", "cart_remove", *ops, on_time_only=on_time_only):
+        for request in ordered_log(
+            self.folder, "app_requests", "cart_add", "cart_remove", *ops, on_time_only=on_time_only
+        ):
             if request.customer_id is not None:
                 self.serve(request)
         return self
@@ -50,7 +52,9 @@ class Storefront:
         if cart and now >= cart.expires_at:
             del self.carts[customer]
             if cart.items:
-                self.answers["abandoned"].append((customer, cart.expires_at, len(cart.items), cart.items.total(), self.value(cart)))
+                self.answers["abandoned"].append(
+                    (customer, cart.expires_at, len(cart.items), cart.items.total(), self.value(cart))
+                )
 
     def value(self, cart: Cart | None):
         return sum(self.products[product].price * units for product, units in cart.items.items()) if cart else 0
@@ -59,13 +63,19 @@ class Storefront:
         return customer in self.accounts and self.accounts[customer].customer_info is not None
 
     def stored_items(self, customer: int) -> Counter:
-        return Counter({product: units or 0 for product, (units, _) in self.stored[customer].items() if product in self.products})
+        return Counter(
+            {product: units or 0 for product, (units, _) in self.stored[customer].items() if product in self.products}
+        )
 
     def stored_lines(self) -> list[tuple]:
-        return [(customer, product, *line) for customer, lines in self.stored.items() for product, line in lines.items()]
+        return [
+            (customer, product, *line) for customer, lines in self.stored.items() for product, line in lines.items()
+        ]
 
     def add(self, request: SimpleNamespace, product_id: int | None, quantity: int | None) -> None:
-        if product_id in self.products and 0 < (quantity or 0) <= sum(shelf.inventory for shelf in self.shelves[product_id]):
+        if product_id in self.products and 0 < (quantity or 0) <= sum(
+            shelf.inventory for shelf in self.shelves[product_id]
+        ):
             cart = self.carts.setdefault(request.customer_id, Cart(Counter(), request.ts))
             cart.items[product_id] += quantity
             cart.expires_at = request.ts + TTL
@@ -105,7 +115,11 @@ class Storefront:
                     lines[product] = (units, request.ts)
 
     def checkout(self, request, _):
-        chosen = [item for item in request.selections or [] if item and min(item["product_id"] or 0, item["quantity"] or 0) > 0]
+        chosen = [
+            item
+            for item in request.selections or []
+            if item and min(item["product_id"] or 0, item["quantity"] or 0) > 0
+        ]
         for item in chosen:
             self.add(request, **item)
         cart = self.carts.get(request.customer_id)
@@ -113,7 +127,9 @@ class Storefront:
             if cart and product in cart.items and self.is_customer(request.customer_id):
                 units, price, cart.expires_at = cart.items.pop(product), self.products[product].price, request.ts + TTL
                 if units > 0:
-                    self.answers["ordered"].append((request.request_id, product, request.customer_id, units, price, units * price))
+                    self.answers["ordered"].append(
+                        (request.request_id, product, request.customer_id, units, price, units * price)
+                    )
                 if units > 0 and self.uses_stock:
                     list(pick(self.shelves[product], units))
 
@@ -122,7 +138,9 @@ class Storefront:
         fitting = (
             account.user_id
             for account in self.accounts.values()
-            if account.password_hashed == login.password_hashed and (account.username.lower() == name or account.email.lower() == email)
+            if account.password_hashed == login.password_hashed and (
+                account.username.lower() == name or account.email.lower() == email
+            )
         )
         return min(fitting, default=None) if name else None
 

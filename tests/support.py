@@ -64,7 +64,9 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     actual, expected = rows(result), in_order(expected)
     for got, wanted in zip(actual, expected, strict=False):
         if got != wanted:
-            assert got == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
+            assert got == tuple(
+                pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted
+            )
     assert len(actual) == len(expected)
 
 

@@ -17,25 +17,40 @@ PERSON = {"password_hashed": "made-up-hash", "fullname": "New One", "email": "ne
 
 
 def login(seconds: float, **more) -> dict:
-    return {"op": "login", "ts": at(seconds), "token": "t", "username": "USER", "password_hashed": "made-up-hash"} | more
+    return {
+        "op": "login",
+        "ts": at(seconds),
+        "token": "t",
+        "username": "USER",
+        "password_hashed": "made-up-hash",
+    } | more
 
 
 def test_a_new_account_gets_exactly_its_roles_record(spark, make_shop, out):
     everything = PERSON | {"dob": date(1990, 1, 15), "department": "it", "internal_id": 7, "hire_date": LONG_AGO}
     people = [("ann", "Admin"), ("Ann", "employee"), ("ANN", "Customer"), ("bob", "customer"), ("User", "Customer")]
-    calls = [{"op": "create_user", "user_args": everything | {"username": name, "user_role": role}} for name, role in people]
+    calls = [
+        {"op": "create_user", "user_args": everything | {"username": name, "user_role": role}} for name, role in people
+    ]
     accounts.create_users(spark, make_shop(accounts=[{}], db_calls=calls), out)
     after = open_shop(spark, out)
-    assert rows(after["accounts"], "user_id", "username", "sex", "created_date", "customer_info", "employee_info", "admin_info")[1:] == [
+    role_records = ("customer_info", "employee_info", "admin_info")
+    assert rows(after["accounts"], "user_id", "username", "sex", "created_date", *role_records)[1:] == [
         (2, "Ann", "Female", at(2), None, {"department": "IT", "internal_id": 7, "hire_date": LONG_AGO}, None),
         (3, "bob", "Female", at(4), {"address": None, "dob": date(1990, 1, 15), "loyalty_points": 0}, None, None),
     ]
-    assert rows(after["refused"], "call_id", "reason") == [(1, "missing_role_field"), (3, "username_taken"), (5, "username_taken")]
+    assert rows(after["refused"], "call_id", "reason") == [
+        (1, "missing_role_field"),
+        (3, "username_taken"),
+        (5, "username_taken"),
+    ]
 
 
 def test_the_update_time_moves_only_with_a_real_change(spark, make_shop, out):
     names = ["Other", "Some One", "Some One", None, "n" * 31]
-    shop = make_shop(accounts=[{}], db_calls=[{"op": "update_user", "user_id": 1, "user_args": {"fullname": name}} for name in names])
+    shop = make_shop(
+        accounts=[{}], db_calls=[{"op": "update_user", "user_id": 1, "user_args": {"fullname": name}} for name in names]
+    )
     assert rows(accounts.update_accounts(spark, shop, out)) == [(1, "Some One", "user@example.org", at(2), 2)]
     before, after = open_shop(spark, shop), open_shop(spark, out)
     assert rows(after["accounts"].drop("updated_date")) == rows(before["accounts"].drop("updated_date"))
@@ -43,7 +58,15 @@ def test_the_update_time_moves_only_with_a_real_change(spark, make_shop, out):
 
 
 def test_lookups_do_not_extend_a_session(spark, make_shop):
-    uses = [("lookup", -1), ("lookup", 179.999), ("lookup", 180), ("logout", 181), ("lookup", 182), ("logout", 201), ("lookup", 900)]
+    uses = [
+        ("lookup", -1),
+        ("lookup", 179.999),
+        ("lookup", 180),
+        ("logout", 181),
+        ("lookup", 182),
+        ("logout", 201),
+        ("lookup", 900),
+    ]
     log = [{"op": op, "ts": at(seconds), "token": "t"} for op, seconds in uses] + [login(0), login(200)]
     answers = rows(sessions.resolve_tokens(spark, make_shop(accounts=[{}], app_requests=log)), "request_id", "outcome")
     assert answers == [(1, "unknown"), (2, "found"), (3, "expired"), (5, "expired"), (7, "logged_out")]

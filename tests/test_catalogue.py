@@ -11,13 +11,45 @@ from tillflow.sources import exchange
 from tillflow.sources.scratch import materialize
 from tillflow.sources.shop import open_shop
 
-AWKWARD = ["", " ", ",", '"', '""', "'", "\\", "\\N", "\t", "\n", "\r", "\r\n", "#", "\0", "﻿", " ", "🧺", "é", "null", "a"]
+AWKWARD = [
+    "",
+    " ",
+    ",",
+    '"',
+    '""',
+    "'",
+    "\\",
+    "\\N",
+    "\t",
+    "\n",
+    "\r",
+    "\r\n",
+    "#",
+    "\0",
+    "\ufeff",
+    "\u2028",
+    "🧺",
+    "e\u0301",
+    "null",
+    "a",
+]
 
 
 def test_attributes_come_only_from_one_complete_object(spark, make_shop):
     nested = '{"z": [1, "\\u00e9🧺", "\\\\uD83D\\\\uDE00"], "a": null}'
-    detail = f'{{"a": 1, "A": " x\\n", "\\u0062": null, "a": true, "n": {10**40}, "box": {nested}, "s": "[\\\\uD83D\\\\uDE00]"}}'
-    details = [detail, '{"a": 1} x', '{"a": 1}{"a": 2}', "{'a': 1}", '{"a": NaN}', '{"a": 1, "b":', '[{"a": 1}]', "{}", ""]
+    detail = f'{{"a": 1, "A": " x\\n", "\\u0062": null, "a": true, "n": {10**40}, '
+    detail += f'"box": {nested}, "s": "[\\\\uD83D\\\\uDE00]"}}'
+    details = [
+        detail,
+        '{"a": 1} x',
+        '{"a": 1}{"a": 2}',
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 1, "b":',
+        '[{"a": 1}]',
+        "{}",
+        "",
+    ]
     result = catalogue.product_attributes(spark, make_shop(products=[{"detail": text} for text in details]))
     assert rows(result) == [
         (1, "A", " x\n"),
@@ -33,7 +65,9 @@ def test_awkward_text_survives_both_file_formats(spark, make_shop):
     generator = random.Random(2)
     texts = [None, "long " * 100_000, *AWKWARD, *("".join(generator.choices(AWKWARD, k=4)) for _ in range(400))]
     shop = make_shop(products=[{"product_name": text or "", "description": text, "detail": text} for text in texts])
-    expected = [(file_format, *vars(row).values()) for file_format in ("csv", "json") for row in records(shop, "products")]
+    expected = [
+        (file_format, *vars(row).values()) for file_format in ("csv", "json") for row in records(shop, "products")
+    ]
     assert_rows(catalogue.catalogue_file_exchange(spark, shop), expected)
 
 
@@ -46,7 +80,9 @@ def test_awkward_text_survives_both_file_formats(spark, make_shop):
 )
 def test_damaged_records_are_set_aside(spark, tmp_path, file_format, good, bad):
     (tmp_path / "products").write_text(f"{good}\n{bad}\n")
-    loaded, damaged = exchange.split_damaged(materialize(exchange.read_files(spark, str(tmp_path), TABLES["products"], file_format)))
+    loaded, damaged = exchange.split_damaged(
+        materialize(exchange.read_files(spark, str(tmp_path), TABLES["products"], file_format))
+    )
     assert rows(loaded, "product_id", "product_name", "description") == [(1, "lamp", None)]
     assert [text.strip() for [text] in rows(damaged, exchange.RAW_RECORD)] == [bad]
 
@@ -62,7 +98,14 @@ def test_the_merged_index_equals_one_built_from_the_merged_catalogue(spark, crow
 
 @pytest.mark.parametrize(
     ("text", "found"),
-    [("+ĐIỆN -phone", [2]), ("điện-phone", [1, 2]), ("+điện +ab phone", [1, 2]), ("dien", [3]), ("-phone", []), ("+điện -điện", [])],
+    [
+        ("+ĐIỆN -phone", [2]),
+        ("điện-phone", [1, 2]),
+        ("+điện +ab phone", [1, 2]),
+        ("dien", [3]),
+        ("-phone", []),
+        ("+điện -điện", []),
+    ],
 )
 def test_a_sign_counts_only_at_the_start_of_a_word(spark, make_shop, text, found):
     shop = make_shop(products=[{"product_name": name} for name in ("điện phone", "Điện thoại", "dien")])

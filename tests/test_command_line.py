@@ -39,4 +39,6 @@ def test_views_answer_sql_and_lookups_that_ignore_case(spark, make_shop):
     )
     assert rows(views.product_inventory(spark, shop, city="HÀ NỘI"), "stock_id") == [(1,), (3,)]
     assert rows(views.product_inventory(spark, shop, product_name="đèn"), "stock_id") == [(1,), (2,)]
-    assert rows(views.sql_lookup(spark, shop, "SELECT stock_id FROM product_inventory WHERE warehouse_city = 'Town'")) == [(2,)]
+    assert rows(
+        views.sql_lookup(spark, shop, "SELECT stock_id FROM product_inventory WHERE warehouse_city = 'Town'")
+    ) == [(2,)]

@@ -36,17 +36,28 @@ def test_percentiles_are_values_of_their_group_close_to_the_right_rank(spark, an
         assert n_timed == len(values)
         for quantile, estimate in zip((0.5, 0.95, 0.99), estimates, strict=True):
             assert estimate in values
-            assert bisect_left(values, estimate) + 1 - slack <= quantile * n_timed <= bisect_right(values, estimate) + slack
+            assert bisect_left(
+                values, estimate
+            ) + 1 - slack <= quantile * n_timed <= bisect_right(values, estimate) + slack
     assert not groups
 
 
 def test_frequent_terms_stand_out_from_more_rare_ones_than_the_sketch_holds(spark, make_shop):
     counts = {"lamp": 2000, "đèn": 330, "tea": 250}
     searches = [
-        " ".join([*(f"+{term} -{term}" for term, count in counts.items() if number < count), *(f"rare{number}_{word}" for word in range(20))])
+        " ".join(
+            [
+                *(f"+{term} -{term}" for term, count in counts.items() if number < count),
+                *(f"rare{number}_{word}" for word in range(20)),
+            ]
+        )
         for number in range(3000)
     ]
     n_total = 3000 * 20 + sum(counts.values())
-    result = rows(approx_top_search_terms(spark, make_shop(app_requests=[{"op": "search", "search_text": text} for text in searches])))
+    result = rows(
+        approx_top_search_terms(
+            spark, make_shop(app_requests=[{"op": "search", "search_text": text} for text in searches])
+        )
+    )
     assert [(term, total) for term, _, total in result] == [("lamp", n_total), ("đèn", n_total)]
     assert all(abs(estimate - counts[term]) <= 0.001 * n_total for term, estimate, _ in result)

@@ -12,8 +12,13 @@ ARRIVED = date(2024, 6, 5)
 
 SHOP = {
     "shop_orders": [{}] * 4,
-    "bills": [{"order_id": number, "status": status} for number, status in enumerate(["paid", "pending", None, "canceled"], start=1)],
-    "deliveries": [{"order_id": number, "delivered_date": day} for number, day in enumerate([ARRIVED, None, ARRIVED], start=1)],
+    "bills": [
+        {"order_id": number, "status": status}
+        for number, status in enumerate(["paid", "pending", None, "canceled"], start=1)
+    ],
+    "deliveries": [
+        {"order_id": number, "delivered_date": day} for number, day in enumerate([ARRIVED, None, ARRIVED], start=1)
+    ],
 }
 
 
@@ -29,16 +34,35 @@ def test_a_bill_stays_paid_even_if_its_order_cannot_move(spark, make_shop, out):
         (6, "already_paid", None),
     ]
     after = open_shop(spark, out)
-    assert rows(after["bills"], "bill_id", "status", "paid_date") == [(1, "paid", None), (2, "paid", at(2)), (3, "paid", at(3)), (4, "canceled", None)]
+    assert rows(after["bills"], "bill_id", "status", "paid_date") == [
+        (1, "paid", None),
+        (2, "paid", at(2)),
+        (3, "paid", at(3)),
+        (4, "canceled", None),
+    ]
     assert rows(after["shop_orders"].where("status = 'received'"), "order_id") == [(3,)]
     assert rows(after["refused"], "call_id") == [(1,), (4,), (5,), (6,)]
 
 
 def test_only_paid_and_arrived_orders_close(spark, make_shop, out):
-    changes = [(1, "received"), (2, "received"), (3, "DELIVERED"), (4, "received"), (1, "processing"), (1, "processing")]
+    changes = [
+        (1, "received"),
+        (2, "received"),
+        (3, "DELIVERED"),
+        (4, "received"),
+        (1, "processing"),
+        (1, "processing"),
+    ]
     calls = [{"op": "set_status", "order_id": order, "status": status} for order, status in changes]
     result = fulfilment.update_order_status(spark, make_shop(**SHOP, db_calls=calls), out)
-    assert [outcome for _, outcome in rows(result, "call_id", "outcome")] == ["changed", "unpaid", "changed", "no_delivery", "changed", "unchanged"]
+    assert [outcome for _, outcome in rows(result, "call_id", "outcome")] == [
+        "changed",
+        "unpaid",
+        "changed",
+        "no_delivery",
+        "changed",
+        "unchanged",
+    ]
     after = open_shop(spark, out)
     assert rows(after["shop_orders"].where("status != 'processing'"), "order_id", "status") == [(3, "delivered")]
     assert rows(after["refused"], "call_id", "reason") == [(2, "unpaid"), (4, "no_delivery")]
@@ -90,9 +114,14 @@ def test_deliveries_are_rounded_respelled_and_counted(spark, make_shop, out):
 
 def test_a_refused_review_does_not_block_the_next(spark, make_shop, out):
     reviews = [(1, 9), (1, 4), (1, 5), (2, 5)]
-    calls = [{"op": "add_review", "user_id": 1, "product_id": product, "rating": rating, "body": "fine"} for product, rating in reviews]
+    calls = [
+        {"op": "add_review", "user_id": 1, "product_id": product, "rating": rating, "body": "fine"}
+        for product, rating in reviews
+    ]
     orders, lines = [{"status": "Delivered"}, {}], [{}, {"order_id": 2, "product_id": 2}]
-    fulfilment.accept_reviews(spark, make_shop(shop_orders=orders, order_detail=lines, customer_products=[{}], db_calls=calls), out)
+    fulfilment.accept_reviews(
+        spark, make_shop(shop_orders=orders, order_detail=lines, customer_products=[{}], db_calls=calls), out
+    )
     after = open_shop(spark, out)
     assert rows(after["customer_products"])[1:] == [(2, "review", 1, 1, 4, "fine", None, at(2))]
     assert rows(after["refused"], "call_id", "reason") == [(1, "bad_rating"), (3, "duplicate"), (4, "not_purchased")]

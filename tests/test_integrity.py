@@ -21,7 +21,9 @@ def test_every_row_is_either_loaded_or_quarantined(spark, crowded, out):
     after = open_shop(spark, out)
     quarantine = rows(after["quarantine"])
     assert sorted(row_ids(after) + [row[:2] for row in quarantine]) == row_ids(open_shop(spark, crowded))
-    assert all(broken and json.loads(record)[primary_key(table)] == row_id for table, row_id, broken, record in quarantine)
+    assert all(
+        broken and json.loads(record)[primary_key(table)] == row_id for table, row_id, broken, record in quarantine
+    )
     assert integrity.broken_row_rules(after).isEmpty()
     assert all(after[table].where(integrity.needs_respelling(table)).isEmpty() for table in TABLES)
 

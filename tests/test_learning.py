@@ -39,7 +39,9 @@ def test_recommendations_hit_more_often_than_the_popular_lists(spark, large_samp
     tested = {customer: new for customer in earlier if (new := later.get(customer, set()) - earlier[customer])}
     hits = sum(bool(new & lists[customer]) for customer, new in tested.items())
     popular_hits = sum(
-        not new.isdisjoint([product for product in ranked[: 10 + len(earlier[customer])] if product not in earlier[customer]][:10])
+        not new.isdisjoint(
+            [product for product in ranked[: 10 + len(earlier[customer])] if product not in earlier[customer]][:10]
+        )
         for customer, new in tested.items()
     )
     assert hits >= 1.1 * popular_hits
@@ -54,15 +56,22 @@ def test_recommendations_have_the_scores_of_scoring_every_pair(spark, crowded, s
     expected = []
     for customer, own in bought.items():
         tastes = Counter(category[product] for product in own)
-        shares = {name: (tastes[name] + PRIOR_PURCHASES * mix[name] / mix.total()) / (len(own) + PRIOR_PURCHASES) for name in mix}
-        scores = [shares[category[product]] * buyers[product] / mix[category[product]] for product in buyers.keys() - own]
+        shares = {
+            name: (tastes[name] + PRIOR_PURCHASES * mix[name] / mix.total()) / (len(own) + PRIOR_PURCHASES)
+            for name in mix
+        }
+        scores = [
+            shares[category[product]] * buyers[product] / mix[category[product]] for product in buyers.keys() - own
+        ]
         expected += [(customer, place, score) for place, score in enumerate(sorted(scores, reverse=True)[:3], start=1)]
     assert_rows(learning.recommend_products(spark, crowded, cutoff=CUTOFF, count=3).drop("product_id"), expected)
 
 
 def test_late_deliveries_are_ranked_and_calibrated_and_the_saved_model_scores_again(spark, sample, out):
     result = learning.predict_late_delivery(spark, sample, out)
-    labels = query(sample, "SELECT delivery_id, delivered_date > estimated_date AS late FROM deliveries WHERE late IS NOT NULL").df()
+    labels = query(
+        sample, "SELECT delivery_id, delivered_date > estimated_date AS late FROM deliveries WHERE late IS NOT NULL"
+    ).df()
     scored = result.toPandas().merge(labels)
     n_late = scored["late"].sum()
     area = (scored["late_probability"].rank()[scored["late"]].mean() - (n_late + 1) / 2) / (len(scored) - n_late)
@@ -83,13 +92,16 @@ def test_segments_are_tight_and_everyone_is_near_their_own(spark, sample, out):
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert distances.to_numpy()[customers.index, customers["segment"]].sum() <= 0.4 * (points**2).to_numpy().sum()
     assert (distances.idxmin(axis=1) == customers["segment"]).mean() >= 0.95
-    assert rows(open_shop(spark, out)["segment_profiles"], "segment", "n_customers") == sorted(Counter(customers["segment"]).items())
+    assert rows(open_shop(spark, out)["segment_profiles"], "segment", "n_customers") == sorted(
+        Counter(customers["segment"]).items()
+    )
 
 
 def test_segments_rest_on_exact_recency_frequency_and_spend(spark, crowded):
     habits = query(
         crowded,
-        """SELECT customer_id, DATE '2025-01-01' - max(order_date)::DATE, count(DISTINCT order_id), greatest(sum(subtotal), 0)
+        """SELECT customer_id, DATE '2025-01-01' - max(order_date)::DATE, count(DISTINCT order_id),
+            greatest(sum(subtotal), 0)
         FROM shop_orders LEFT JOIN order_detail USING (order_id)
         WHERE lower(status) = 'received' AND order_date < '2025-01-01' GROUP BY ALL""",
     )
@@ -109,7 +121,9 @@ def test_the_forecast_beats_repeating_the_last_four_weeks(spark, large_sample, o
     assert all(actual == demand[category, day] and forecast >= 0 for category, day, actual, forecast in result)
 
     error = sum(abs(actual - forecast) for *_, actual, forecast in result)
-    baseline = sum(abs(actual - sum(demand[category, day] for day in recent_days) / 28) for category, _, actual, _ in result)
+    baseline = sum(
+        abs(actual - sum(demand[category, day] for day in recent_days) / 28) for category, _, actual, _ in result
+    )
     assert error <= 0.9 * baseline
     assert_rows(open_shop(spark, out)["quality"].drop("actual_units"), [(error, baseline)])
 
@@ -120,7 +134,9 @@ def test_what_happens_after_the_cut_off_changes_no_prediction(spark, tmp_path):
     altered = tables | {
         "shop_orders": [order | {"status": "processing"} for order in tables["shop_orders"]],
         "order_detail": [line for line in tables["order_detail"] if line["order_id"] not in later],
-        "deliveries": [row | {"delivered_date": None} if row["order_id"] in later else row for row in tables["deliveries"]],
+        "deliveries": [
+            row | {"delivered_date": None} if row["order_id"] in later else row for row in tables["deliveries"]
+        ],
     }
 
     def predictions(shop: str) -> list:

@@ -12,7 +12,11 @@ from tillflow.plans import carts
 from tillflow.sources.shop import open_shop
 from tillflow.streaming.storefront import stream_cart_state
 
-CATALOGUE = {"accounts": [{}], "products": [{}, {}, {}], "product_storage": [{"product_id": product} for product in (1, 2, 3)]}
+CATALOGUE = {
+    "accounts": [{}],
+    "products": [{}, {}, {}],
+    "product_storage": [{"product_id": product} for product in (1, 2, 3)],
+}
 
 
 def request(op: str, seconds: float, product: int | None = None, quantity: int = 1, **more) -> dict:
@@ -72,7 +76,12 @@ def test_only_a_removal_that_finds_its_item_renews_the_cart(spark, make_shop):
 
 
 def test_an_emptied_cart_hides_the_stored_one_until_it_expires(spark, make_shop):
-    log = [request("cart_add", 0, 1), request("cart_remove", 10, 1), request("cart_read", 189), request("cart_read", 190)]
+    log = [
+        request("cart_add", 0, 1),
+        request("cart_remove", 10, 1),
+        request("cart_read", 189),
+        request("cart_read", 190),
+    ]
     shop = make_shop(**CATALOGUE, customer_products=[{"product_id": 2, "quantity": 3}], app_requests=log)
     assert rows(carts.cart_read_through(spark, shop)) == [(3, 1, "live", 0, 0), (4, 1, "stored", 1, Decimal("30.00"))]
 
@@ -83,7 +92,9 @@ def test_a_gap_of_exactly_the_time_to_live_starts_a_new_cart(spark, make_shop):
 
 
 @pytest.mark.usefixtures("split_hot_keys")
-@pytest.mark.parametrize("ops", [["cart_add", "cart_add", "cart_remove", "cart_read"], ["cart_read"]], ids=["shopping", "polling"])
+@pytest.mark.parametrize(
+    "ops", [["cart_add", "cart_add", "cart_remove", "cart_read"], ["cart_read"]], ids=["shopping", "polling"]
+)
 def test_a_customer_who_never_pauses_is_split_and_still_exact(spark, make_shop, ops):
     log = [request(ops[number % len(ops)], 7 * number, 1 + number % 3) for number in range(40)]
     shop = make_shop(**CATALOGUE, customer_products=[{"quantity": 2}], app_requests=log)
@@ -108,4 +119,8 @@ def test_checkout_publishes_the_order_the_stock_and_what_is_left(spark, make_sho
     assert rows(after["order_totals"], "order_id", "total_amount") == [(8, Decimal("30.00"))]
     assert rows(after["product_storage"], "product_id", "inventory") == [(1, 97), (2, 100), (3, 100)]
     assert rows(after["live_carts"], "product_id", "quantity", "expires_at") == [(2, 1, at(182))]
-    assert rows(after["refused"], "request_id", "reason") == [(4, "no_selection"), (5, "nothing_in_cart"), (6, "unknown_customer")]
+    assert rows(after["refused"], "request_id", "reason") == [
+        (4, "no_selection"),
+        (5, "nothing_in_cart"),
+        (6, "unknown_customer"),
+    ]

@@ -55,7 +55,9 @@ def test_an_order_code_needs_its_minimum_its_type_and_a_line(spark, make_shop):
     shop = make_shop(
         **SHOP,
         shop_orders=[{"discount_order_id": code_id} for _, code_id in [*cases, (None, 4)]],
-        order_detail=[{"order_id": number, "subtotal": Decimal(amount)} for number, (amount, _) in enumerate(cases, start=1)],
+        order_detail=[
+            {"order_id": number, "subtotal": Decimal(amount)} for number, (amount, _) in enumerate(cases, start=1)
+        ],
     )
     totals = rows(pricing.order_totals(spark, shop), "order_id", "total_amount")
     assert totals == [(1, 50), (2, Decimal("99.99")), (3, 500), (4, None), (5, 0)]
@@ -76,7 +78,12 @@ def test_points_are_rounded_down_per_order(spark, make_shop):
 
 def test_a_limit_of_three_serves_two_uses_and_all_uses_are_counted(spark, make_shop, out):
     shop = make_shop(**SHOP, shop_orders=[{"discount_order_id": 1}] * 4)
-    assert rows(pricing.discount_redemptions(spark, shop), "use_no", "within_limit") == [(1, True), (2, True), (3, False), (4, False)]
+    assert rows(pricing.discount_redemptions(spark, shop), "use_no", "within_limit") == [
+        (1, True),
+        (2, True),
+        (3, False),
+        (4, False),
+    ]
     for _ in range(2):
         pricing.discount_usage_counters(spark, shop, out)
     assert rows(open_shop(spark, out)["discounts"], "discount_id", "usagecount") == [(1, 4), (2, 0), (3, 0), (4, 0)]
@@ -87,12 +94,18 @@ def test_only_arrays_of_integer_pairs_are_baskets(spark):
     good = {
         "[]": [],
         ' [{"quantity": 2, "product_id": 7, "note": {"a": 1, "a": 2}}]\n': [{"product_id": 7, "quantity": 2}],
-        '[{"product_id": "x", "product_id": 9223372036854775807, "quantity": -1}]': [{"product_id": 2**63 - 1, "quantity": -1}],
+        '[{"product_id": "x", "product_id": 9223372036854775807, "quantity": -1}]': [
+            {"product_id": 2**63 - 1, "quantity": -1}
+        ],
     }
     values = ['"2"', "2.0", "2e0", "true", "null", "[2]", "2147483648", "02", "NaN"]
     bad = [f'[{{"product_id": 7, "quantity": {value}}}]' for value in values]
     bad += [None, "", "null", "[null]", "[[]]", "[{}]", "[] []", "[],[]", "[]]", '{"product_id": 7, "quantity": 2}']
-    bad += ["[{'product_id': 7, 'quantity': 2}]", '[{"product_id": 7, "quantity": 2}, 3]', '[{"product_id": 7, "quantity": 2},]']
+    bad += [
+        "[{'product_id': 7, 'quantity': 2}]",
+        '[{"product_id": 7, "quantity": 2}, 3]',
+        '[{"product_id": 7, "quantity": 2},]',
+    ]
     bodies = spark.createDataFrame([(body,) for body in [*good, *bad]], "body string")
     assert dict(rows(bodies.select("body", parse_basket(F.col("body"))))) == good | dict.fromkeys(bad)
 
@@ -116,7 +129,12 @@ def test_an_order_is_created_whole_or_not_at_all(spark, make_shop, out):
     ]
     after = open_shop(spark, out)
     assert rows(after["shop_orders"], "order_id", "status") == [(number, "processing") for number in (10, 11, 12, 13)]
-    assert rows(after["order_detail"], "line_id", "order_id", "product_id") == [(20, 1, 1), (21, 11, 1), (22, 11, 2), (23, 13, 1)]
+    assert rows(after["order_detail"], "line_id", "order_id", "product_id") == [
+        (20, 1, 1),
+        (21, 11, 1),
+        (22, 11, 2),
+        (23, 13, 1),
+    ]
     assert rows(after["product_storage"], "product_id", "inventory") == [(1, 0), (2, 49)]
     assert rows(after["shortfalls"], "line_id", "units_short") == [(23, 1)]
     assert rows(after["discounts"].where("discount_id = 1"), "usagecount") == [(3,)]
@@ -125,13 +143,21 @@ def test_an_order_is_created_whole_or_not_at_all(spark, make_shop, out):
 
 def test_a_line_too_dear_for_the_stored_type_widens_it(spark, make_shop, out):
     products, stored = [{"price": Decimal("99999999.99")}], [{"subtotal": Decimal("1.25")}]
-    orders.create_orders(spark, make_shop(accounts=[{}], products=products, order_detail=stored, db_calls=[order_call((1, 10**9))]), out)
-    assert rows(open_shop(spark, out)["order_detail"], "subtotal") == [(Decimal("1.25"),), (Decimal("99999999990000000.00"),)]
+    orders.create_orders(
+        spark, make_shop(accounts=[{}], products=products, order_detail=stored, db_calls=[order_call((1, 10**9))]), out
+    )
+    assert rows(open_shop(spark, out)["order_detail"], "subtotal") == [
+        (Decimal("1.25"),),
+        (Decimal("99999999990000000.00"),),
+    ]
 
 
 def test_inserted_lines_update_their_orders_total_and_the_stock(spark, make_shop, out):
     call = {"op": "insert_line", "order_id": 1, "product_id": 1, "quantity": 2, "discount_id": 3, "amount": Decimal(1)}
-    stored = {"shop_orders": [{"discount_order_id": 1}, {}], "order_detail": [{"product_id": 2, "subtotal": Decimal("249.99")}]}
+    stored = {
+        "shop_orders": [{"discount_order_id": 1}, {}],
+        "order_detail": [{"product_id": 2, "subtotal": Decimal("249.99")}],
+    }
     orders.insert_order_lines(spark, make_shop(**SHOP, **stored, db_calls=[call, call]), out)
     after = open_shop(spark, out)
     assert rows(after["order_detail"].where("line_id > 1")) == [(2, 1, 1, 2, Decimal("999.99"), 3, Decimal("1849.98"))]
@@ -144,7 +170,12 @@ def test_inserted_lines_update_their_orders_total_and_the_stock(spark, make_shop
     ("job", "call", "lines", "totals"),
     [
         (orders.order_totals_after_delete, {"op": "delete_line"}, [(2, 2), (3, 3)], [0, 10, 10]),
-        (orders.order_totals_after_update, {"op": "update_line", "order_id": 2, "amount": Decimal(7)}, [(1, 2), (2, 2), (3, 3)], [0, 17, 10]),
+        (
+            orders.order_totals_after_update,
+            {"op": "update_line", "order_id": 2, "amount": Decimal(7)},
+            [(1, 2), (2, 2), (3, 3)],
+            [0, 17, 10],
+        ),
     ],
 )
 def test_line_changes_are_merged_into_published_totals(spark, make_shop, tmp_path, out, job, call, lines, totals):
@@ -164,20 +195,29 @@ def test_streamed_totals_equal_one_call_at_a_time(spark, any_shop):
     for call in ordered_log(any_shop, "db_calls", "insert_line", "update_line", "delete_line"):
         before, is_placed = lines.get(call.line_id), call.order_id in stored_orders and call.line_id is not None
         if call.op == "insert_line" and is_placed and not before and (call.quantity or 0) > 0:
-            lines[call.line_id] = (call.order_id, line_subtotal(products.get(call.product_id), codes.get(call.discount_id), call))
+            lines[call.line_id] = (
+                call.order_id,
+                line_subtotal(products.get(call.product_id), codes.get(call.discount_id), call),
+            )
         elif call.op == "update_line" and is_placed and before:
             lines[call.line_id] = (call.order_id, call.amount)
         elif call.op == "delete_line" and before:
             del lines[call.line_id]
         else:
             continue
-        changed_at |= {line[0]: call.ts for line in (before, lines.get(call.line_id)) if line and line[0] in stored_orders}
+        changed_at |= {
+            line[0]: call.ts for line in (before, lines.get(call.line_id)) if line and line[0] in stored_orders
+        }
 
     sums = defaultdict(Decimal)
     for order, subtotal in lines.values():
         sums[order] += subtotal or 0
     expected = [
-        (order, sums[order], minus(sums[order], worth(codes.get(stored_orders[order].discount_order_id), "order", sums[order], ts)))
+        (
+            order,
+            sums[order],
+            minus(sums[order], worth(codes.get(stored_orders[order].discount_order_id), "order", sums[order], ts)),
+        )
         for order, ts in changed_at.items()
     ]
     assert_rows(stream_order_totals(spark, any_shop), expected)

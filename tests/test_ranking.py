@@ -18,7 +18,11 @@ from tillflow.plans.ranking import current_best_sellers
 
 def test_the_published_ranking_is_served_until_it_expires(spark, tmp_path, out):
     def leader(product: int, seconds: int) -> list[tuple]:
-        tables = {"products": [{}, {}], "shop_orders": [{"status": "received"}], "order_detail": [{"product_id": product}]}
+        tables = {
+            "products": [{}, {}],
+            "shop_orders": [{"status": "received"}],
+            "order_detail": [{"product_id": product}],
+        }
         shop = write_shop(tmp_path / str(seconds), **tables)
         return rows(current_best_sellers(spark, shop, out, at(seconds)), "product_id", "expires_at")
 
@@ -34,7 +38,9 @@ def test_a_rebuild_happens_at_the_first_request_after_each_expiry(spark, request
     for second in times:
         if not expected or second >= expected[-1] + 10:
             expected.append(second)
-    builds = rebuild_times(spark.createDataFrame([(at(second),) for second in times], "ts timestamp_ntz"), timedelta(seconds=10))
+    builds = rebuild_times(
+        spark.createDataFrame([(at(second),) for second in times], "ts timestamp_ntz"), timedelta(seconds=10)
+    )
     assert rows(builds.select(from_micros(F.col("at")))) == [(at(second),) for second in expected]
 
 
@@ -45,15 +51,21 @@ def test_top_partners_do_not_depend_on_which_baskets_count_as_large(spark, ordin
     together = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     expected = []
     for product in range(60):
-        partners = sorted((-count, partner) for (first, partner), count in together.items() if first == product and count >= 2)
-        expected += [(product, place, partner, -negated) for place, (negated, partner) in enumerate(partners[:5], start=1)]
+        partners = sorted(
+            (-count, partner) for (first, partner), count in together.items() if first == product and count >= 2
+        )
+        expected += [
+            (product, place, partner, -negated) for place, (negated, partner) in enumerate(partners[:5], start=1)
+        ]
 
     items = [(order, product) for order, basket in enumerate(baskets) for product in basket]
-    result = top_partners(spark.createDataFrame(items, "order_id bigint, product_id bigint"), 5, 2, ordinary_size)
+    result = top_partners(spark.createDataFrame(items, "order_id bigint, product_id bigint"), 5, ordinary_size)
     assert rows(result, "product_id", "position", "partner_id", "n_together") == expected
 
 
 def test_two_huge_baskets_are_never_expanded_into_pairs(spark):
-    lines = spark.range(400_000).select((F.col("id") % 2).alias("order_id"), F.floor(F.col("id") / 2).alias("product_id"))
-    partners = top_partners(lines, 5, 2).groupBy("partner_id", "n_together").count()
+    lines = spark.range(400_000).select(
+        (F.col("id") % 2).alias("order_id"), F.floor(F.col("id") / 2).alias("product_id")
+    )
+    partners = top_partners(lines, 5).groupBy("partner_id", "n_together").count()
     assert rows(partners) == [(partner, 2, 199_999) for partner in range(5)] + [(5, 2, 5)]

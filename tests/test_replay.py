@@ -32,13 +32,22 @@ def test_visit_replay_equals_one_request_at_a_time(spark, any_shop, out):
     for request, *_, subtotal in model.answers["ordered"]:
         values[request] += subtotal
 
-    result = storefront_visit_replay(spark, any_shop, out).select("visit_id", "n_cart_requests", "n_orders", "order_value")
+    result = storefront_visit_replay(spark, any_shop, out).select(
+        "visit_id", "n_cart_requests", "n_orders", "order_value"
+    )
     assert_rows(
         result,
-        [(visit, len(served), len(values.keys() & served), sum(values[request] for request in served)) for visit, served in visits.items()],
+        [
+            (visit, len(served), len(values.keys() & served), sum(values[request] for request in served))
+            for visit, served in visits.items()
+        ],
     )
     before, after = open_shop(spark, any_shop), open_shop(spark, out)
-    new_lines = after["order_detail"].join(before["order_detail"], "line_id", "left_anti").join(after["shop_orders"], "order_id")
+    new_lines = (
+        after["order_detail"]
+        .join(before["order_detail"], "line_id", "left_anti")
+        .join(after["shop_orders"], "order_id")
+    )
     assert_rows(
         new_lines.select("product_id", "customer_id", "quantity", "unit_price", "subtotal"),
         [item[1:] for item in model.answers["ordered"]],

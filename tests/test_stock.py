@@ -39,7 +39,9 @@ def test_warehouses_are_ranked_anew_for_every_line(spark, make_shop, out, quanti
 def test_allocation_equals_the_model(spark, any_shop, out):
     orders, stock = by_id(any_shop, "shop_orders"), records(any_shop, "product_storage")
     shelves, picks, shortfalls = shelves_by_product(stock), [], []
-    lines = [line for line in records(any_shop, "order_detail") if line.order_id in orders and line.product_id is not None]
+    lines = [
+        line for line in records(any_shop, "order_detail") if line.order_id in orders and line.product_id is not None
+    ]
     for line in sorted(lines, key=lambda line: (orders[line.order_id].order_date, line.line_id)):
         for shelf, units in pick(shelves[line.product_id], max(line.quantity, 0)):
             if shelf:
@@ -63,7 +65,10 @@ def test_streamed_stock_equals_the_model(spark, any_shop, out):
         for shelf, units in pick(shelves[call.product_id], max(call.quantity or 0, 0))
         if shelf is None
     ]
-    expected = [(row.stock_id, row.product_id, row.storage_id, opening[row.stock_id] - row.inventory, row.inventory) for row in stock]
+    expected = [
+        (row.stock_id, row.product_id, row.storage_id, opening[row.stock_id] - row.inventory, row.inventory)
+        for row in stock
+    ]
     assert_rows(stream_inventory(spark, any_shop, out), expected)
     assert_rows(open_shop(spark, out)["shortfalls"].select("call_id", "units_short"), shortfalls)
 
@@ -101,4 +106,9 @@ def test_the_guess_neither_makes_nor_loses_units(inventories, block):
 def test_a_check_sees_the_stock_of_all_warehouses(spark, make_shop):
     lines = [{"quantity": 250}, {"quantity": 251}, {"product_id": 99, "quantity": 0}, {"product_id": None}]
     result = inventory_check(spark, make_shop(order_detail=lines, product_storage=TWO_WAREHOUSES))
-    assert rows(result, "line_id", "available", "in_stock") == [(1, 250, True), (2, 250, False), (3, 0, True), (4, 0, False)]
+    assert rows(result, "line_id", "available", "in_stock") == [
+        (1, 250, True),
+        (2, 250, False),
+        (3, 0, True),
+        (4, 0, False),
+    ]

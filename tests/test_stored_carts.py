@@ -20,7 +20,11 @@ def test_an_add_to_cart_call_adds_to_the_stored_quantity_once(spark, make_shop,
     for _ in range(2):
         carts.cart_accumulate(spark, shop, out)
     after = open_shop(spark, out)
-    assert rows(after["customer_products"], *ENTRY) == [(1, "cart", 1, 5, at(1)), (2, "wish", 1, None, None), (3, "cart", 2, 3, at(2))]
+    assert rows(after["customer_products"], *ENTRY) == [
+        (1, "cart", 1, 5, at(1)),
+        (2, "wish", 1, None, None),
+        (3, "cart", 2, 3, at(2)),
+    ]
     assert rows(after["refused"], "call_id", "reason") == [(3, "unknown_product")]
 
 
@@ -28,7 +32,10 @@ def test_a_sync_overwrites_the_stored_quantity_and_deletes_nothing(spark, make_s
     ops = ["cart_add", "cart_sync", "cart_sync", "cart_remove", "cart_sync"]
     log = [{"op": op, "customer_id": 1, "product_id": 1, "quantity": 3} for op in ops]
     carts.cart_sync(spark, make_shop(**SHOP, app_requests=log), out)
-    assert rows(open_shop(spark, out)["customer_products"], *ENTRY) == [(1, "cart", 1, 3, at(2)), (2, "wish", 1, None, None)]
+    assert rows(open_shop(spark, out)["customer_products"], *ENTRY) == [
+        (1, "cart", 1, 3, at(2)),
+        (2, "wish", 1, None, None),
+    ]
 
 
 def test_a_document_replaces_the_one_under_its_key_and_others_live_until_they_expire(spark, tmp_path, out):

@@ -27,8 +27,12 @@ def deliver(spark, tmp_path, out):
 
 
 @pytest.mark.parametrize("stops_after_commit", [False, True])
-@pytest.mark.parametrize("job", [storefront.stream_request_ingest, storefront.stream_sessions, database.stream_trending])
-def test_a_stopped_stream_resumes_without_losing_or_repeating_a_row(spark, crowded, out, monkeypatch, job, stops_after_commit):
+@pytest.mark.parametrize(
+    "job", [storefront.stream_request_ingest, storefront.stream_sessions, database.stream_trending]
+)
+def test_a_stopped_stream_resumes_without_losing_or_repeating_a_row(
+    spark, crowded, out, monkeypatch, job, stops_after_commit
+):
     commit = Draft.commit
 
     def stop_in_second_batch(draft, **changes):
@@ -50,7 +54,9 @@ def test_a_stopped_stream_resumes_without_losing_or_repeating_a_row(spark, crowd
 
 def test_late_rows_are_set_aside_once_each(spark, crowded, out):
     storefront.stream_failed_logins(spark, crowded, out, batches=5)
-    late = query(crowded, "SELECT DISTINCT request_id FROM app_requests WHERE op = 'login' AND logged_at > ts + INTERVAL 1 HOUR")
+    late = query(
+        crowded, "SELECT DISTINCT request_id FROM app_requests WHERE op = 'login' AND logged_at > ts + INTERVAL 1 HOUR"
+    )
     after = open_shop(spark, out)
     assert rows(after["late_rows"], "request_id") == sorted(late.fetchall())
     assert_matches_statement(after["alerts"].toArrow(), "stream_failed_logins", crowded)
@@ -73,8 +79,14 @@ def test_a_file_that_comes_out_of_order_is_applied_in_its_place(spark, make_shop
 def test_a_copy_that_comes_much_later_is_landed_once(spark, make_shop, deliver):
     shop, requests = make_shop(), [{"op": "search"}, {"op": "ping"}]
     deliver(storefront.stream_request_ingest, shop, "app_requests", requests)
-    result = deliver(storefront.stream_request_ingest, shop, "app_requests", [*requests, {"op": "search", "ts": at(999 * HOUR)}])
-    assert rows(result, "hour_start", "op", "n_requests") == [(at(0), "search", 1), (at(0), "unknown", 1), (at(999 * HOUR), "search", 1)]
+    result = deliver(
+        storefront.stream_request_ingest, shop, "app_requests", [*requests, {"op": "search", "ts": at(999 * HOUR)}]
+    )
+    assert rows(result, "hour_start", "op", "n_requests") == [
+        (at(0), "search", 1),
+        (at(0), "unknown", 1),
+        (at(999 * HOUR), "search", 1),
+    ]
 
 
 def test_a_late_delete_takes_back_an_update_that_came_before_it(spark, make_shop, deliver):

@@ -23,12 +23,17 @@ def either_way(request):
 def events() -> list[tuple]:
     """Rows of (key, time, colour, value). The keys 1 and null each hold about a third."""
     pick = random.Random(3).choice
-    return [(pick([1, None, pick(range(2, 60))]), time, pick(["a", "b", None]), pick([None, None, -2, 5])) for time in range(600)]
+    return [
+        (pick([1, None, pick(range(2, 60))]), time, pick(["a", "b", None]), pick([None, None, -2, 5]))
+        for time in range(600)
+    ]
 
 
 def timeline_of(spark, events) -> Timeline:
     shuffled = random.Random(4).sample(events, len(events))
-    return Timeline.of(spark.createDataFrame(shuffled, "key int, time int, colour string, value int"), ["key"], ["time"])
+    return Timeline.of(
+        spark.createDataFrame(shuffled, "key int, time int, colour string, value int"), ["key"], ["time"]
+    )
 
 
 @pytest.mark.parametrize("within", [[], ["colour"]])

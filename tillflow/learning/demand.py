@@ -22,7 +22,12 @@ BASELINE_DAYS = 28
 def daily_demand(lines: DataFrame, products: DataFrame, first_day: date) -> DataFrame:
     """Units per category and `day`, counted from the first forecast day, so that history is negative."""
     day = F.datediff(F.col("order_date").cast("date"), F.lit(first_day))
-    return demand_of(lines).join(products, "product_id").groupBy("category_id", day.alias("day")).agg(F.sum("quantity").alias("units"))
+    return (
+        demand_of(lines)
+        .join(products, "product_id")
+        .groupBy("category_id", day.alias("day"))
+        .agg(F.sum("quantity").alias("units"))
+    )
 
 
 def _daily_weight(history: DataFrame, n_days: int) -> Column:
@@ -68,5 +73,6 @@ def errors(forecasts: DataFrame) -> DataFrame:
     actual = F.col("actual_units")
     return forecasts.agg(
         sum_or_zero(actual).alias("actual_units"),
-        *(sum_or_zero(F.abs(F.col(f"{name}_units") - actual)).alias(f"{name}_error") for name in ("forecast", "baseline")),
+        sum_or_zero(F.abs(F.col("forecast_units") - actual)).alias("forecast_error"),
+        sum_or_zero(F.abs(F.col("baseline_units") - actual)).alias("baseline_error"),
     )

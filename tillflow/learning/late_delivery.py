@@ -40,7 +40,8 @@ def train(labelled: DataFrame) -> PipelineModel:
     """Fit a logistic regression. Equal shipments are counted first, so the solver's passes run over few rows."""
     cells = labelled.groupBy(*FEATURES, "late").agg(F.count("*").alias("weight"))
     # One featureless shipment of each label keeps the model defined when the history lacks a label, or is empty.
-    prior = labelled.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double").alias("late"), F.lit(1).alias("weight"))
+    labels = labelled.sparkSession.range(2, numPartitions=1)
+    prior = labels.select(F.col("id").cast("double").alias("late"), F.lit(1).alias("weight"))
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
     classifier = LogisticRegression(labelCol="late", weightCol="weight", regParam=0.01, maxIter=30, tol=1e-4)
     return Pipeline(stages=[hasher, classifier]).fit(materialize(union_all([cells, prior])))

@@ -70,4 +70,6 @@ class Recommender:
         pairs = union_all([tested, *listed]).groupBy(*PAIR)
         flags = pairs.agg(*(F.bool_or(F.col("source") == name).alias(name) for name in ["tested", *lists]))
         customers = flags.where("tested").groupBy("customer_id").agg(*(F.bool_or(name).alias(name) for name in lists))
-        return customers.agg(F.count("*").alias("n_tested"), *(F.count_if(name).alias(f"{name}_hits") for name in lists))
+        return customers.agg(
+            F.count("*").alias("n_tested"), *(F.count_if(name).alias(f"{name}_hits") for name in lists)
+        )

@@ -32,7 +32,9 @@ def with_segments(habits: DataFrame, count: int) -> DataFrame:
     if not any(varies for *_, varies in moments):
         return habits.withColumn("segment", F.lit(0))
 
-    axes = [(x - mean) / spread if varies else F.lit(0.0) for x, (mean, spread, varies) in zip(logs, moments, strict=True)]
+    axes = [
+        (x - mean) / spread if varies else F.lit(0.0) for x, (mean, spread, varies) in zip(logs, moments, strict=True)
+    ]
     points = habits.withColumn("features", array_to_vector(F.array(*axes)))
     model = KMeans(k=count, seed=SEED, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

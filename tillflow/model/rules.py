@@ -20,8 +20,16 @@ ORDER_CODE, DELIVERY_CODE, CATEGORY_CODE = DISCOUNT_TYPES
 CLOSED_STATUSES = ("delivered", "received")
 
 # What an inserted row holds when the caller omits the column.
-DEFAULT_PAYMENT_METHOD = "cash_on_delivery"
-DEFAULT_CARRIER = "GHTK"
+DEFAULTS = {"bills": {"payment_method": "cash_on_delivery"}, "deliveries": {"carrier": "GHTK"}}
+DEFAULT_CART_QUANTITY = 1
+
+# The columns that default to the time of the insert.
+DATED_ON_INSERT = {
+    "accounts": ("created_date", "updated_date"),
+    "warehouses": ("create_at", "update_at"),
+    "discounts": ("start_date",),
+    "bills": ("create_date",),
+}
 
 ENUMS = {
     "accounts": {

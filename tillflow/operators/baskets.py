@@ -1,9 +1,12 @@
-"""Products that are bought together, counted exactly without listing all the pairs of a large basket.
+"""Products that are bought together, counted exactly without listing the pairs of a large basket.
 
 In an ordinary basket each product meets a bounded number of partners, and those meetings are summed inside the
-task before any shuffle. Large baskets are never expanded. Instead, products that lie in the same set of large
-baskets form a class. All members of a class meet any other product equally often there, so only a class's few
-lowest ids can make a top list on large baskets alone.
+task before any shuffle. Two facts keep large baskets from being expanded:
+
+- A pair needs two baskets, so it is found without looking into a product's largest one. That basket is only asked
+  afterwards whether it holds a given partner.
+- Products that lie in the same large baskets form a class whose members all meet the same partners there. One
+  member stands in for all, and only a class's few lowest ids can make a top list on large baskets alone.
 """
 
 from pyspark.sql import DataFrame
@@ -13,15 +16,17 @@ from tillflow.functions.amounts import or_zero
 from tillflow.operators.relational import fan_out, join_summary, top_per_group, union_all
 from tillflow.sources.scratch import materialize
 
+# Partners must share at least this many baskets.
+MIN_TOGETHER = 2
+
 # The most products in a basket that is still expanded. It changes the cost, never the result.
 ORDINARY_BASKET_SIZE = 200
 
 PAIR = ["product_id", "partner_id"]
+CLASS_PAIR = ["class", "partner_class"]
 
 
-def top_partners(
-    lines: DataFrame, count: int, min_together: int, ordinary_size: int = ORDINARY_BASKET_SIZE
-) -> DataFrame:
+def top_partners(lines: DataFrame, count: int, ordinary_size: int = ORDINARY_BASKET_SIZE) -> DataFrame:
     """Each product's first `count` partners by the number of orders holding both, with confidence and lift."""
     items = materialize(lines.select("order_id", "product_id").dropna().distinct())
     sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
@@ -31,22 +36,24 @@ def top_partners(
     else:
         large = materialize(sizes.where(F.col("size") > ordinary_size))
         ordinary = _meetings(items.join(large, "order_id", "left_anti"))
-        together = _add_large_baskets(ordinary, items.join(large, "order_id", "left_semi"), count, min_together)
+        together = _add_large_baskets(ordinary, items.join(large, "order_id"), count)
 
-    frequent = together.where(F.col("n_together") >= min_together)
+    frequent = together.where(F.col("n_together") >= MIN_TOGETHER)
     leaders = top_per_group(frequent, ["product_id"], [F.desc("n_together"), "partner_id"], count)
     support = items.groupBy("product_id").agg(F.count("*").alias("baskets"))
-    supported = join_summary(leaders.join(support, "product_id"), support.toDF("partner_id", "partner_baskets"), "partner_id")
+    leaders = leaders.join(support, "product_id")
+    leaders = join_summary(leaders, support.toDF("partner_id", "partner_baskets"), "partner_id")
     confidence = F.col("n_together") / F.col("baskets")
     lift = F.col("n_together") * float(n_baskets) / (F.col("baskets").cast("double") * F.col("partner_baskets"))
-    return supported.select(
+    return leaders.select(
         "product_id", "position", "partner_id", "n_together", confidence.alias("confidence"), lift.alias("lift")
     )
 
 
 def _meetings(items: DataFrame) -> DataFrame:
     """How often two products share one of the given baskets, whose size must be bounded."""
-    baskets = fan_out(items, "order_id").groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("basket"))
+    basket = F.sort_array(F.collect_list("product_id")).alias("basket")
+    baskets = fan_out(items, "order_id").groupBy("order_id").agg(basket)
     members = baskets.select("basket", F.posexplode("basket").alias("at", "low"))
     higher = F.slice("basket", F.col("at") + 2, F.size("basket"))
     counts = members.select("low", F.explode(higher).alias("high")).groupBy("low", "high").count()
@@ -54,21 +61,34 @@ def _meetings(items: DataFrame) -> DataFrame:
     return counts.select(both_ways, F.col("count").alias("n_together"))
 
 
-def _add_large_baskets(ordinary: DataFrame, items: DataFrame, count: int, min_together: int) -> DataFrame:
+def _add_large_baskets(ordinary: DataFrame, items: DataFrame, count: int) -> DataFrame:
     """Complete the counts with the large baskets' `items`, and add the partners that rank on those alone."""
-    classes = materialize(items.groupBy("product_id").agg(F.sort_array(F.collect_list("order_id")).alias("large")))
-    eligible = classes.where(F.size("large") >= min_together)
+    # A class is named by its largest basket and a 128-bit hash of all its baskets, which are never collected.
+    hashes = [F.bit_xor(F.xxhash64(F.lit(half), "order_id")).alias(half) for half in ("low", "high")]
+    largest = F.max_by("order_id", F.struct("size", "order_id")).alias("largest")
+    classes = materialize(items.groupBy("product_id").agg(F.struct(largest, *hashes).alias("class")))
+    contents = materialize(items.join(classes, "product_id").select("order_id", "class").distinct())
+    partners = contents.toDF("order_id", "partner_class")
+    lesser = contents.where(F.col("order_id") != F.col("class.largest"))
+    overlaps = materialize(lesser.join(partners, "order_id").groupBy(*CLASS_PAIR).agg(F.count("*").alias("n_large")))
+
+    def with_largest_basket(pairs: DataFrame) -> DataFrame:
+        asked = pairs.withColumn("order_id", F.col("class.largest"))
+        answered = asked.join(partners.withColumn("holds", F.lit(1)), partners.columns, "left")
+        return answered.withColumn("n_large", or_zero("n_large") + or_zero("holds"))
 
     # One more than `count` is kept throughout, as a product is not its own partner.
-    memberships = eligible.select("large").distinct().withColumn("order_id", F.explode("large"))
-    overlaps = memberships.join(memberships.toDF("partner_large", "order_id"), "order_id").groupBy("large", "partner_large")
-    delegates = top_per_group(eligible, ["large"], ["product_id"], count + 1).drop("position")
-    contenders = overlaps.count().join(delegates.toDF("partner_id", "partner_large"), "partner_large")
-    strongest = top_per_group(contenders, ["large"], [F.desc("count"), "partner_id"], count + 1)
-    candidates = join_summary(eligible, strongest.select("large", "partner_id"), "large", "inner")
+    delegates = top_per_group(classes.toDF("partner_id", "partner_class"), ["partner_class"], ["partner_id"], count + 1)
+    contenders = join_summary(with_largest_basket(overlaps), delegates, "partner_class", "inner")
+    strongest = top_per_group(contenders, ["class"], [F.desc("n_large"), "partner_id"], count + 1)
+    candidates = join_summary(classes, strongest.select("class", "partner_id"), "class", "inner")
 
     pairs = union_all([ordinary, candidates.where(F.col("product_id") != F.col("partner_id")).select(*PAIR)])
-    counted = pairs.groupBy(*PAIR).agg(F.sum("n_together").alias("n_together"))
-    classed = counted.join(classes, "product_id", "left").join(classes.toDF("partner_id", "partner_large"), "partner_id", "left")
-    in_large = F.array_size(F.array_intersect("large", "partner_large"))
-    return classed.select(*PAIR, (or_zero("n_together") + or_zero(in_large)).alias("n_together"))
+    classed = (
+        pairs.groupBy(*PAIR)
+        .agg(F.sum("n_together").alias("n_ordinary"))
+        .join(classes, "product_id", "left")
+        .join(classes.toDF("partner_id", "partner_class"), "partner_id", "left")
+        .join(overlaps, CLASS_PAIR, "left")
+    )
+    return with_largest_basket(classed).select(*PAIR, (or_zero("n_ordinary") + F.col("n_large")).alias("n_together"))

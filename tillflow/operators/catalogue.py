@@ -21,7 +21,9 @@ RECORD_FIELDS = ("product_name", "description", "category_id")
 def attributes(products: DataFrame) -> DataFrame:
     """One row per product and top-level key of its JSON specification. The last value of a repeated key counts."""
     entries = products.select("product_id", F.reverse(object_entries(F.col("detail"))).alias("entries"))
-    opened = entries.select("product_id", F.col("entries.key").alias("keys"), F.posexplode_outer("entries").alias("at", "entry"))
+    opened = entries.select(
+        "product_id", F.col("entries.key").alias("keys"), F.posexplode_outer("entries").alias("at", "entry")
+    )
     return opened.where(F.array_position("keys", F.col("entry.key")) == F.col("at") + 1).select(
         "product_id", F.col("entry.key").alias("attribute"), F.col("entry.value").alias("attribute_value")
     )

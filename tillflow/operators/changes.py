@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import or_zero
+from tillflow.model import rules
 from tillflow.operators.relational import CALL_ORDER, numbered, union_all
 from tillflow.sources.scratch import materialize
 
@@ -42,6 +43,16 @@ def refusals(calls: DataFrame, *successes: str, id_column: str = "call_id") -> D
     return refused(calls, *successes).select(id_column, "ts", F.col("outcome").alias("reason"))
 
 
+def with_defaults(table: str, rows: DataFrame, now: Column) -> DataFrame:
+    """Add the declared defaults of the columns that new rows omit. An explicit null stays null."""
+    defaults = {name: F.lit(value) for name, value in rules.DEFAULTS.get(table, {}).items()}
+    defaults |= dict.fromkeys(rules.DATED_ON_INSERT.get(table, ()), now)
+    if table == "customer_products":
+        defaults["quantity"] = F.when(F.col("kind") == "cart", rules.DEFAULT_CART_QUANTITY)
+        defaults["entry_date"] = F.when(F.col("kind") != "wish", now)
+    return rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
+
+
 def as_rows_of(table: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows in the table's columns, null where they have none, in types wide enough for both."""
     given = [name for name in table.columns if name in rows.columns]

@@ -14,19 +14,23 @@ from tillflow.operators.relational import REQUEST_ORDER, with_known
 def priced_items(items: DataFrame) -> DataFrame:
     """Ordered items, each with its whole cart `quantity`, at the catalogue price and without codes."""
     subtotal = money(F.col("quantity") * F.col("price")).alias("subtotal")
-    return items.select(*REQUEST_ORDER, "product_id", "customer_id", "quantity", F.col("price").alias("unit_price"), subtotal)
+    unit_price = F.col("price").alias("unit_price")
+    return items.select(*REQUEST_ORDER, "product_id", "customer_id", "quantity", unit_price, subtotal)
 
 
 def new_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     """One processing order with the next id for each checkout that ordered something."""
-    sums = items.groupBy(*REQUEST_ORDER, "customer_id").agg(F.count("*").alias("n_lines"), F.sum("subtotal").alias("line_sum"))
+    sums = items.groupBy(*REQUEST_ORDER, "customer_id").agg(
+        F.count("*").alias("n_lines"), F.sum("subtotal").alias("line_sum")
+    )
     fixed = {"order_date": F.col("ts"), "status": F.lit("processing"), "discount_order_id": F.lit(None).cast("bigint")}
     return assign_ids(sums, orders, REQUEST_ORDER).withColumns(fixed)
 
 
 def new_lines(items: DataFrame, placed: DataFrame, lines: DataFrame) -> DataFrame:
     """The items as lines of the `placed` orders, with the next line ids."""
-    return assign_ids(items.join(placed.select("request_id", "order_id"), "request_id"), lines, ["order_id", "product_id"])
+    in_orders = items.join(placed.select("request_id", "order_id"), "request_id")
+    return assign_ids(in_orders, lines, ["order_id", "product_id"])
 
 
 def empty_checkouts(checkouts: DataFrame, placed: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def order_standing(orders: DataFrame, bills: DataFrame, deliveries: DataFrame) -
 def audit_statuses(standing: DataFrame) -> DataFrame:
     """Closed orders that should not be closed, and open ones that are ready to close."""
     status, obstacle = F.col("stored_status"), F.col("obstacle")
-    finding = F.when(status.isin(*CLOSED_STATUSES), obstacle).when((status == "processing") & obstacle.isNull(), "ready")
+    is_ready = (status == "processing") & obstacle.isNull()
+    finding = F.when(status.isin(*CLOSED_STATUSES), obstacle).when(is_ready, "ready")
     findings = standing.select("order_id", status.alias("status"), finding.alias("finding"), "n_bills", "n_deliveries")
     return findings.where(F.col("finding").isNotNull())
 
@@ -81,7 +82,8 @@ def sequence_status_changes(calls: DataFrame) -> DataFrame:
 
 def judge_status_changes(calls: DataFrame, standing: DataFrame) -> DataFrame:
     """Apply each order's status changes in sequence."""
-    return sequence_status_changes(join_summary(calls, standing.select("order_id", "stored_status", "obstacle"), "order_id"))
+    guards = standing.select("order_id", "stored_status", "obstacle")
+    return sequence_status_changes(join_summary(calls, guards, "order_id"))
 
 
 def final_statuses(changes: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tillflow.model import rules
 from tillflow.model.policy import MAX_PRICE
 from tillflow.operators.orders import lines_of
 from tillflow.operators.relational import join_summary, with_claimed, with_known
+from tillflow.sources.scratch import materialize
 
 
 def _member(name: str) -> Column:
@@ -22,10 +23,10 @@ def _text(table: str, name: str) -> Column:
     return F.when(F.length(text) <= rules.MAX_LENGTHS[table][name], text)
 
 
-def _choice(table: str, name: str, default: str | None = None) -> Column:
+def _choice(table: str, name: str) -> Column:
     """An enum member. The default stands in for an omitted member, but not for an explicit null."""
     given = listed_spelling(as_string(_member(name)), rules.ENUMS[table][name])
-    return F.when(is_omitted(_member(name)), F.lit(default)).otherwise(given)
+    return F.when(is_omitted(_member(name)), F.lit(rules.DEFAULTS[table].get(name))).otherwise(given)
 
 
 def _read_body(calls: DataFrame, required: dict[str, Column], optional: dict[str, Column]) -> DataFrame:
@@ -48,7 +49,7 @@ def read_bills(calls: DataFrame) -> DataFrame:
     }
     optional = {
         "status": _choice("bills", "status"),
-        "payment_method": _choice("bills", "payment_method", rules.DEFAULT_PAYMENT_METHOD),
+        "payment_method": _choice("bills", "payment_method"),
     }
     return _read_body(calls, required, optional).withColumn("create_date", F.col("ts"))
 
@@ -71,7 +72,7 @@ def read_deliveries(calls: DataFrame) -> DataFrame:
         "price_delivery": F.when(fee.between(0, MAX_PRICE), fee.try_cast(PRICE)),
     }
     optional = {
-        "carrier": _choice("deliveries", "carrier", rules.DEFAULT_CARRIER),
+        "carrier": _choice("deliveries", "carrier"),
         "estimated_date": parse_date(as_string(_member("estimated_date"))),
     }
     return _read_body(calls, required, optional).withColumnRenamed("discount_id", "delivery_discount")
@@ -101,9 +102,11 @@ def judge_reviews(calls: DataFrame, reviews: DataFrame, orders: DataFrame, lines
     """Add each review's `outcome`: one per customer and product, and only from a customer who got the product."""
     pair = ["customer_id", "product_id"]
     calls = calls.withColumnRenamed("user_id", "customer_id")
-    purchases = lines_of(orders, lines, *rules.CLOSED_STATUSES).groupBy(*pair).agg(F.count("*").alias("n_lines"))
+    received = lines_of(orders, lines, *rules.CLOSED_STATUSES)
+    reviewed = join_summary(received, calls.select(*pair).distinct(), pair, "left_semi")
+    purchases = reviewed.groupBy(*pair).agg(F.count("*").alias("n_lines"))
     judged = join_summary(calls, purchases, pair).withColumn("has_bought", F.col("n_lines").isNotNull())
-    judged = with_claimed(judged, pair, review_flaw().isNull(), reviews)
+    judged = with_claimed(materialize(judged), pair, review_flaw().isNull(), reviews)
     outcome = F.coalesce(review_flaw(), first_of(duplicate=F.col("claimed")).otherwise("accepted"))
     return judged.select(*calls.columns, outcome.alias("outcome"))
 

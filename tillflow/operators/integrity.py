@@ -30,11 +30,11 @@ def _row_rules(table: str) -> Iterator[tuple[str, str, Column]]:
 def broken_row_rules(shop: Snapshot) -> DataFrame:
     """Every value that breaks a length, check or enum rule, from one scan of each table. Nulls break none."""
 
+    def finding(column: str, kind: str) -> Column:
+        return F.struct(F.lit(column.split(".")[-1]).alias("column_name"), F.lit(kind).alias("rule_name"))
+
     def findings(table: str) -> DataFrame:
-        broken = [
-            F.when(is_broken, F.struct(F.lit(column.split(".")[-1]).alias("column_name"), F.lit(kind).alias("rule_name")))
-            for column, kind, is_broken in _row_rules(table)
-        ]
+        broken = [F.when(is_broken, finding(column, kind)) for column, kind, is_broken in _row_rules(table)]
         suspects = shop[table].where(any_of(is_broken for *_, is_broken in _row_rules(table)))
         return suspects.select(*row_label(table), F.inline(F.array_compact(F.array(*broken))))
 

@@ -60,5 +60,13 @@ def account_groups(accounts: DataFrame) -> DataFrame:
     """Each account with the lowest id and the size of its group. An account without links is a group of one."""
     roots = component_roots(shared_value_edges(accounts)).toDF("user_id", "group_id")
     sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    grouped = accounts.select("user_id").join(roots, "user_id", "left").withColumn("group_id", F.coalesce("group_id", "user_id"))
-    return join_summary(grouped, sizes, "group_id").select("user_id", "group_id", "group_size").fillna(1, ["group_size"])
+    grouped = (
+        accounts.select("user_id")
+        .join(roots, "user_id", "left")
+        .withColumn("group_id", F.coalesce("group_id", "user_id"))
+    )
+    return (
+        join_summary(grouped, sizes, "group_id")
+        .select("user_id", "group_id", "group_size")
+        .fillna(1, ["group_size"])
+    )

@@ -72,7 +72,9 @@ def with_opening(writes: DataFrame, ttl: timedelta = CART_TTL) -> DataFrame:
 def lifetimes(writes: DataFrame, ttl: timedelta = CART_TTL) -> DataFrame:
     """The period in which each cart was alive, from writes that know their `opened_at`."""
     expires_at = F.max("ts") + interval(ttl)
-    return writes.groupBy("customer_id", "opened_at").agg(expires_at.alias("expires_at"), F.count("*").alias("n_writes"))
+    return writes.groupBy("customer_id", "opened_at").agg(
+        expires_at.alias("expires_at"), F.count("*").alias("n_writes")
+    )
 
 
 def items_at_first_price(adds: DataFrame, ttl: timedelta = CART_TTL) -> DataFrame:
@@ -319,7 +321,8 @@ def last_carts(steps: DataFrame) -> DataFrame:
     live = steps.groupBy("customer_id").agg(last.alias("last")).select("customer_id", "last.*").dropna()
     items = steps.groupBy(*CART, "product_id", "price").agg(F.sum(_unit_change(F.col("added"))).alias("quantity"))
     held = items.where(F.col("quantity") > 0).join(live, CART)
-    return held.select(*ITEM, "quantity", "price", money(F.col("quantity") * F.col("price")).alias("total"), "expires_at")
+    total = money(F.col("quantity") * F.col("price")).alias("total")
+    return held.select(*ITEM, "quantity", "price", total, "expires_at")
 
 
 def steps_rebuilding(carts: DataFrame, ttl: timedelta = CART_TTL) -> DataFrame:

@@ -47,7 +47,11 @@ def valid_updates(calls: DataFrame, orders: DataFrame, lines: DataFrame) -> Data
 def last_updates(updates: DataFrame) -> DataFrame:
     """The order and subtotal that each updated line ends up with. Nothing is repriced."""
     final = F.struct("order_id", F.col("amount").alias("subtotal"))
-    return updates.groupBy("line_id").agg(F.max_by(final, F.struct(*CALL_ORDER)).alias("final")).select("line_id", "final.*")
+    return (
+        updates.groupBy("line_id")
+        .agg(F.max_by(final, F.struct(*CALL_ORDER)).alias("final"))
+        .select("line_id", "final.*")
+    )
 
 
 def orders_touched_by_updates(updates: DataFrame) -> DataFrame:
@@ -65,9 +69,9 @@ def deleted_lines(calls: DataFrame, lines: DataFrame) -> DataFrame:
 def line_edits(calls: DataFrame, orders: DataFrame, products: DataFrame, discounts: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that are valid by themselves, with the `order_id` and `subtotal` they set."""
     calls, op = calls.where(F.col("line_id").isNotNull()), F.col("op")
-    placed = calls.join(orders, "order_id", "left_semi")
+    placed = calls.join(orders, "order_id", "left_semi").withColumnRenamed("discount_id", "discount_product_id")
     inserts = placed.where((op == "insert_line") & (F.col("quantity") > 0))
-    inserts = price_lines(inserts.withColumnRenamed("discount_id", "discount_product_id"), products, discounts, F.col("ts"))
+    inserts = price_lines(inserts, products, discounts, F.col("ts"))
     updates = placed.where(op == "update_line").withColumnRenamed("amount", "subtotal")
     edits = union_all([inserts, updates, calls.where(op == "delete_line").drop("order_id")])
     return edits.select("line_id", *CALL_ORDER, "op", "order_id", "subtotal")
@@ -95,4 +99,6 @@ def edit_effects(edits: DataFrame, lines: DataFrame) -> DataFrame:
         F.struct("order_id", or_zero("subtotal").alias("change")),
     )
     touches = effective.select("line_id", "ts", F.inline(sides)).where(F.col("order_id").isNotNull())
-    return touches.groupBy("line_id", "order_id").agg(sum_or_zero("change").alias("change"), F.max("ts").alias("changed_at"))
+    return touches.groupBy("line_id", "order_id").agg(
+        sum_or_zero("change").alias("change"), F.max("ts").alias("changed_at")
+    )

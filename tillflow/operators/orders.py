@@ -35,7 +35,8 @@ def parse_basket(body: Column) -> Column:
         )
 
     def if_complete(basket: Column) -> Column:
-        return F.when(F.forall(basket, lambda item: item["product_id"].isNotNull() & item["quantity"].isNotNull()), basket)
+        is_complete = F.forall(basket, lambda item: item["product_id"].isNotNull() & item["quantity"].isNotNull())
+        return F.when(is_complete, basket)
 
     basket = F.transform(strict_json.array_members(body, ["product_id", "quantity"]), typed)
     # Passing the basket through a lambda names it, so the text is parsed once and not once per mention.

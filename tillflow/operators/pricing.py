@@ -38,7 +38,8 @@ def with_total(orders: DataFrame, discounts: DataFrame, at: Column, uncounted_us
     """Add `discount_amount` and `total_amount` to orders with a `line_sum`. A null sum is 0 and earns no discount."""
     discounted = with_order_discount(orders, discounts, F.col("line_sum"), at, uncounted_uses)
     line_sum = or_zero("line_sum")
-    return discounted.withColumns({"line_sum": money(line_sum), "total_amount": money(line_sum - F.col("discount_amount"))})
+    total = line_sum - F.col("discount_amount")
+    return discounted.withColumns({"line_sum": money(line_sum), "total_amount": money(total)})
 
 
 def order_totals(orders: DataFrame, lines: DataFrame, discounts: DataFrame) -> DataFrame:

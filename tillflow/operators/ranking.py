@@ -25,7 +25,11 @@ def sales_counts(lines: DataFrame) -> DataFrame:
 def _leaders(sales: DataFrame, size: int) -> DataFrame:
     """The first `size` rows by sales, ties by lowest product id, with their `position`."""
     entry = F.struct((-F.col("sales_count")).alias("rank"), "product_id", F.struct(*sales.columns).alias("row"))
-    top = sales.orderBy(F.desc("sales_count"), "product_id").limit(size).agg(F.sort_array(F.collect_list(entry)).alias("top"))
+    top = (
+        sales.orderBy(F.desc("sales_count"), "product_id")
+        .limit(size)
+        .agg(F.sort_array(F.collect_list(entry)).alias("top"))
+    )
     return top.select(F.posexplode("top")).select("col.row.*", (F.col("pos") + 1).alias("position"))
 
 
@@ -79,7 +83,8 @@ def _follow_expiries(instants: DataFrame, life: int) -> DataFrame:
     """
     arrivals = instants.select((-F.col("at")).alias("backwards"), F.col("at").alias("arrival"))
     expiries = instants.select((-F.col("at") - life).alias("backwards"), "at")
-    timeline = Timeline.of(union_all([arrivals, expiries]).withColumn("cache", F.lit(0)), ["cache"], ["backwards", "at"])
+    moments = union_all([arrivals, expiries]).withColumn("cache", F.lit(0))
+    timeline = Timeline.of(moments, ["cache"], ["backwards", "at"])
     jumps = materialize(timeline.running(to=latest(F.col("arrival"))).rows().select("at", "to").dropna())
     builds = instants.agg(F.min("at").alias("at"))
     while not jumps.isEmpty():
@@ -108,7 +113,9 @@ def serve_requests(requests: DataFrame, ranking: DataFrame, ttl: timedelta = RAN
 
 def weekly_leaders(lines: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """Each category's best sellers per week, beside their units in the calendar week before."""
-    weekly = lines.groupBy("product_id", week_of(F.col("order_date")).alias("week_start")).agg(F.sum("quantity").alias("units"))
+    weekly = lines.groupBy("product_id", week_of(F.col("order_date")).alias("week_start")).agg(
+        F.sum("quantity").alias("units")
+    )
     by_product = Window.partitionBy("product_id").orderBy("week_start")
     follows = F.lag("week_start").over(by_product) == F.date_sub("week_start", 7)
     compared = weekly.withColumn("previous_units", or_zero(F.when(follows, F.lag("units").over(by_product))))

@@ -50,7 +50,8 @@ def with_claimed(calls: DataFrame, key: Sequence[str], claims: Column, existing:
     holders = calls.where(claims).select(*key, *CALL_ORDER)
     if existing is not None:
         # Existing rows have no time, and nulls sort first, so they come before every call.
-        holders = union_all([holders, existing.select(*key)])
+        wanted = calls.select(*key).distinct()
+        holders = union_all([holders, join_summary(existing.select(*key), wanted, key, "left_semi")])
     first = holders.dropna(subset=list(key)).groupBy(*key).agg(F.min(turn).alias("_first"))
     return join_summary(calls, first, key).select(*calls.columns, holds(F.col("_first") < turn).alias("claimed"))
 

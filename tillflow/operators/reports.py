@@ -108,14 +108,18 @@ def receivables(orders: DataFrame, bills: DataFrame, lines: DataFrame, at: Colum
     is_open = F.col("status").isNull() | is_one_of("status", "pending")
     owing = (
         bills.groupBy("order_id")
-        .agg(F.min(F.when(is_open, F.col("due_date"))).alias("due"), F.bool_or(is_one_of("status", "paid")).alias("paid"))
+        .agg(
+            F.min(F.when(is_open, F.col("due_date"))).alias("due"), F.bool_or(is_one_of("status", "paid")).alias("paid")
+        )
         .where(F.col("due").isNotNull() & fails(F.col("paid")))
     )
     age = F.datediff(at.cast("date"), F.col("due").cast("date"))
     band = first_of(**{name: age <= oldest for name, oldest in AGE_BANDS.items()}).otherwise("over_90")
     amounts = owing.join(orders, "order_id").join(line_sums(lines), "order_id", "left")
     return amounts.groupBy("customer_id", band.alias("age_band")).agg(
-        F.count("*").alias("n_orders"), money(sum_or_zero("gross")).alias("amount_owed"), F.max(age).alias("oldest_days")
+        F.count("*").alias("n_orders"),
+        money(sum_or_zero("gross")).alias("amount_owed"),
+        F.max(age).alias("oldest_days"),
     )
 
 
@@ -152,7 +156,8 @@ def carrier_months(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
 def scorecard(products: DataFrame, purchases: DataFrame, customer_products: DataFrame) -> DataFrame:
     """Each product's sales, reviews, wishes and stored-cart demand, and how many reviews and wishes are from buyers."""
     kind, bought = F.col("kind"), F.col("bought")
-    rating = F.when((kind == "review") & F.col("rating").between(*RANGES["customer_products"]["rating"]), F.col("rating"))
+    is_rated = (kind == "review") & F.col("rating").between(*RANGES["customer_products"]["rating"])
+    rating = F.when(is_rated, F.col("rating"))
     sales = purchases.select("product_id", "customer_id", F.col("quantity").alias("sold"))
     per_customer = (
         union_all([sales, customer_products])

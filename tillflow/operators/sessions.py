@@ -53,7 +53,9 @@ def authenticate(logins: DataFrame, accounts: DataFrame) -> DataFrame:
         {"username": F.lower(F.coalesce(username, email)), "email": F.lower(F.coalesce(email, username))}
     )
     for name in _IDENTIFIERS:
-        holders = accounts.groupBy(F.lower(name).alias(name), "password_hashed").agg(F.min("user_id").alias(f"by_{name}"))
+        holders = accounts.groupBy(F.lower(name).alias(name), "password_hashed").agg(
+            F.min("user_id").alias(f"by_{name}")
+        )
         matched = join_summary(matched, holders, [name, "password_hashed"])
     return matched.select(*logins.columns, F.least("by_username", "by_email").alias("user_id")).drop("password_hashed")
 
@@ -62,7 +64,8 @@ def with_login_outcome(logins: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the `outcome` of authenticated logins, which tells an unknown user from a wrong password."""
     judged = logins
     for name in _IDENTIFIERS:
-        judged = join_summary(judged, accounts.groupBy(F.lower(name).alias(name)).agg(F.count("*").alias(f"n_{name}")), name)
+        holders = accounts.groupBy(F.lower(name).alias(name)).agg(F.count("*").alias(f"n_{name}"))
+        judged = join_summary(judged, holders, name)
     outcome = first_of(
         ok=F.col("user_id").isNotNull(),
         missing_identifier=F.col("username").isNull(),
@@ -185,7 +188,9 @@ def funnel(logins: DataFrame, shopping: DataFrame, ttl: timedelta = SESSION_TTL)
         join_summary(shopping, sessions, "token", "inner")
         .where(in_time)
         .groupBy("token")
-        .agg(F.min(F.when(op == "cart_add", turn)).alias("add"), F.max(F.when(op == "checkout", turn)).alias("checkout"))
+        .agg(
+            F.min(F.when(op == "cart_add", turn)).alias("add"), F.max(F.when(op == "checkout", turn)).alias("checkout")
+        )
     )
     days = (
         sessions.join(progress, "token", "left")

@@ -139,7 +139,11 @@ def shortfalls(allocation: DataFrame) -> DataFrame:
 
 def closing_levels(allocation: DataFrame) -> DataFrame:
     """The stock rows that were drawn on, with the `inventory` that is left in them."""
-    return picks(allocation).groupBy("stock_id", "product_id", "storage_id").agg(F.min("inventory_after").alias("inventory"))
+    return (
+        picks(allocation)
+        .groupBy("stock_id", "product_id", "storage_id")
+        .agg(F.min("inventory_after").alias("inventory"))
+    )
 
 
 def closing_stock(stock: DataFrame, allocation: DataFrame) -> DataFrame:
@@ -167,7 +171,9 @@ def oversold_products(lines: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
-def restock_alerts(products: DataFrame, stock: DataFrame, lines: DataFrame, at: Column, horizon: timedelta) -> DataFrame:
+def restock_alerts(
+    products: DataFrame, stock: DataFrame, lines: DataFrame, at: Column, horizon: timedelta
+) -> DataFrame:
     """Products whose remaining stock is less than their demand in the `horizon` before `at`."""
     is_recent = F.col("order_date") >= at - interval(horizon)
     demand = (

@@ -31,7 +31,9 @@ def order_full_info(
         .join(_employee_names(accounts), "employee_id", "left")
     )
     codes = discounts.select("discount_id", "discount_code").toDF("discount_product_id", "discount_applied")
-    named = lines.join(products.select("product_id", "product_name"), "product_id").join(codes, "discount_product_id", "left")
+    named = lines.join(products.select("product_id", "product_name"), "product_id").join(
+        codes, "discount_product_id", "left"
+    )
     return named.join(orders, "order_id").select(
         "line_id",
         "order_id",
@@ -81,7 +83,9 @@ def bill_summary(bills: DataFrame, orders: DataFrame, lines: DataFrame, accounts
     billable = orders.join(line_sums(lines), "order_id").join(_employee_names(accounts), "employee_id")
     amounts = billable.select("order_id", "employee_name", money("gross").alias("total_bill_amount"))
     shown = bills.select("bill_id", "order_id", "transaction_id", "create_date", "status", "payment_method")
-    return join_summary(shown, amounts, "order_id", "inner").select(*shown.columns, "employee_name", "total_bill_amount")
+    return join_summary(shown, amounts, "order_id", "inner").select(
+        *shown.columns, "employee_name", "total_bill_amount"
+    )
 
 
 def staff_directory(accounts: DataFrame) -> DataFrame:
@@ -94,7 +98,14 @@ def staff_directory(accounts: DataFrame) -> DataFrame:
         }
     )
     return own_records.where(F.col("employee_info").isNotNull() | F.col("admin_info").isNotNull()).select(
-        "user_id", "username", "fullname", "user_role", "created_date", "updated_date", "employee_info.*", "admin_info.*"
+        "user_id",
+        "username",
+        "fullname",
+        "user_role",
+        "created_date",
+        "updated_date",
+        "employee_info.*",
+        "admin_info.*",
     )
 
 
@@ -112,4 +123,6 @@ def role_profiles(accounts: DataFrame) -> DataFrame:
         details("employee", "department", "internal_id"),
         details("admin", "admin_level"),
     )
-    return accounts.select("user_id", "email", "fullname", "sex", role.alias("user_role"), extra_info.alias("extra_info"))
+    return accounts.select(
+        "user_id", "email", "fullname", "sex", role.alias("user_role"), extra_info.alias("extra_info")
+    )

@@ -25,7 +25,8 @@ def create_users(spark: SparkSession, input_dir: str, output_dir: str | None = N
 def update_accounts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply profile updates to the accounts, moving the update time only when a value really changes."""
     shop = open_shop(spark, input_dir)
-    judged = materialize(accounts.judge_profile_updates(shop.calls("update_user", "user_id", "user_args"), shop["accounts"]))
+    calls = shop.calls("update_user", "user_id", "user_args")
+    judged = materialize(accounts.judge_profile_updates(calls, shop["accounts"]))
     merged = materialize(accounts.apply_profile_updates(shop["accounts"], accepted(judged, "applied")))
     shop.publish(output_dir, accounts=merged.drop("n_changes"), refused=refusals(judged, "applied"))
     return merged.select("user_id", "fullname", "email", "updated_date", "n_changes")

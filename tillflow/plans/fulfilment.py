@@ -17,7 +17,8 @@ def append_bills(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """Insert bills from JSON rows, with defaults, validation, unique transaction ids and new ids."""
     shop = open_shop(spark, input_dir)
     bills = intake.read_bills(shop.calls("insert_bill", "order_id", "body"))
-    judged = with_new_ids(intake.judge_bills(materialize(bills), shop["shop_orders"], shop["bills"]), "inserted", shop["bills"])
+    judged = intake.judge_bills(materialize(bills), shop["shop_orders"], shop["bills"])
+    judged = with_new_ids(judged, "inserted", shop["bills"])
     shown = if_accepted("inserted", "bill_id", "transaction_id", "create_date", "due_date", "status", "payment_method")
     return shop.publish(
         output_dir,

@@ -20,7 +20,11 @@ FORECAST_FROM = date(2024, 12, 4)
 
 
 def recommend_products(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: datetime = HOLD_OUT_FROM, count: int = 10
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = HOLD_OUT_FROM,
+    count: int = 10,
 ) -> DataFrame:
     """Recommend products that each customer hasn't bought yet, learning from the purchases before the cut-off."""
     shop = open_shop(spark, input_dir)
@@ -29,7 +33,8 @@ def recommend_products(
     model = Recommender(purchases.where(is_earlier))
     draft = shop.draft(output_dir)
     lists = draft.write("recommendations", model.recommend(count))
-    draft.commit(quality=model.hit_counts(purchases.where(~is_earlier), model=lists, popular=model.popular_lists(count)))
+    later = purchases.where(~is_earlier)
+    draft.commit(quality=model.hit_counts(later, model=lists, popular=model.popular_lists(count)))
     return lists
 
 
@@ -78,7 +83,8 @@ def forecast_category_demand(
 ) -> DataFrame:
     """Forecast each category's daily demand for stock planning, learning only from orders before the first day."""
     shop = open_shop(spark, input_dir)
-    daily = materialize(demand.daily_demand(lines_of(shop["shop_orders"], shop["order_detail"]), shop["products"], first_day))
+    lines = lines_of(shop["shop_orders"], shop["order_detail"])
+    daily = materialize(demand.daily_demand(lines, shop["products"], first_day))
     draft = shop.draft(output_dir)
     forecasts = draft.write("demand_forecast", demand.forecast(daily, first_day, days))
     draft.commit(quality=demand.errors(forecasts))

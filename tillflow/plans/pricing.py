@@ -71,7 +71,8 @@ def discount_usage_counters(spark: SparkSession, input_dir: str, output_dir: str
     """Raise each code's usage counter by the orders and deliveries that name it."""
     shop = open_shop(spark, input_dir)
     draft = shop.draft(output_dir)
-    usage = draft.write("code_usage", discounts.usage_counters(shop["discounts"], shop["shop_orders"], shop["deliveries"]))
+    usage = discounts.usage_counters(shop["discounts"], shop["shop_orders"], shop["deliveries"])
+    usage = draft.write("code_usage", usage)
     counters = usage.select("discount_id", F.col("new_usagecount").alias("usagecount"))
     draft.commit(discounts=update_rows(shop["discounts"], counters))
     return usage

@@ -30,7 +30,11 @@ def trending_products(
 
 
 def current_best_sellers(
-    spark: SparkSession, input_dir: str, output_dir: str, clock: datetime = EXPORT_TIME, count: int = DEFAULT_LIST_LENGTH
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    clock: datetime = EXPORT_TIME,
+    count: int = DEFAULT_LIST_LENGTH,
 ) -> DataFrame:
     """Read the first entries of the ranking published in the output folder, rebuilding it if missing or expired."""
     published = Snapshot.latest(spark, output_dir)
@@ -53,6 +57,6 @@ def weekly_category_best_sellers(spark: SparkSession, input_dir: str, count: int
     return ranking.weekly_leaders(sold_lines(shop), shop["products"], count)
 
 
-def bought_together(spark: SparkSession, input_dir: str, count: int = 5, min_together: int = 2) -> DataFrame:
+def bought_together(spark: SparkSession, input_dir: str, count: int = 5) -> DataFrame:
     """Find for each product the products that are most often in the same order."""
-    return baskets.top_partners(sold_lines(open_shop(spark, input_dir)), count, min_together)
+    return baskets.top_partners(sold_lines(open_shop(spark, input_dir)), count)

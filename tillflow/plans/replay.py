@@ -47,8 +47,10 @@ def storefront_visit_replay(spark: SparkSession, input_dir: str, output_dir: str
     judged = visits.authorise(shop.requests(["logout", *visits.CART_OPS], *live_carts.CART_ARGUMENTS), tokens)
     served = numbered(accepted(judged, "served"), REQUEST_ORDER, "turn")
 
-    steps = live_carts.proposed_steps(visits.as_cart_requests(served), live_carts.offers(products, shop["product_storage"]))
-    steps = live_carts.for_customers_only(steps, shop["accounts"]).join(served.select("request_id", "turn"), "request_id")
+    offered = live_carts.offers(products, shop["product_storage"])
+    steps = live_carts.proposed_steps(visits.as_cart_requests(served), offered)
+    steps = live_carts.for_customers_only(steps, shop["accounts"])
+    steps = steps.join(served.select("request_id", "turn"), "request_id")
     stored = materialize(stored_carts.cart_lines(table).join(products, "product_id", "left_semi"))
     effects = visits.cart_effects(materialize(steps), stored)
 

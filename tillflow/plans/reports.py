@@ -16,7 +16,8 @@ from tillflow.sources.shop import open_shop
 def revenue_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the revenue table: sales by month and category, with monthly and grand totals."""
     shop = open_shop(spark, input_dir)
-    return shop.publish(output_dir, revenue_report=reports.revenue(sold_lines(shop), shop["products"]))["revenue_report"]
+    report = reports.revenue(sold_lines(shop), shop["products"])
+    return shop.publish(output_dir, revenue_report=report)["revenue_report"]
 
 
 def customer_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

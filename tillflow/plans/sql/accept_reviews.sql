@@ -3,7 +3,8 @@ WITH checked AS (
         CASE
             WHEN NOT EXISTS (
                 SELECT 1 FROM order_detail l JOIN shop_orders o USING (order_id)
-                WHERE o.customer_id = c.user_id AND l.product_id = c.product_id AND lower(o.status) IN ('delivered', 'received')
+                WHERE o.customer_id = c.user_id AND l.product_id = c.product_id AND lower(o.status)
+                    IN ('delivered', 'received')
             ) THEN 'not_purchased'
             WHEN rating NOT BETWEEN 1 AND 5 THEN 'bad_rating'
             WHEN EXISTS (

@@ -3,8 +3,10 @@ WITH members AS (
         any_value(text) FILTER (key = 'transaction_id') AS transaction_id,
         any_value(text) FILTER (key = 'due_date') AS due,
         any_value(lower(text)) FILTER (key = 'status') AS bill_status,
-        if(bool_or(key = 'payment_method'), any_value(lower(text)) FILTER (key = 'payment_method'), 'cash_on_delivery') AS method,
-        bool_or(key IN ('transaction_id', 'due_date', 'status', 'payment_method') AND json_kind NOT IN ('VARCHAR', 'NULL')) AS mistyped
+        if(bool_or(key = 'payment_method'), any_value(lower(text)) FILTER (key = 'payment_method'),
+        'cash_on_delivery') AS method,
+        bool_or(key IN ('transaction_id', 'due_date', 'status', 'payment_method')
+            AND json_kind NOT IN ('VARCHAR', 'NULL')) AS mistyped
     FROM @_json_members GROUP BY ALL
 ),
 checked AS (
@@ -23,7 +25,8 @@ checked AS (
 ),
 inserted AS (
     SELECT call_id, (SELECT coalesce(max(bill_id), 0) FROM bills) + row_number() OVER (ORDER BY ts, call_id) AS bill_id,
-        transaction_id, ts AS create_date, try_cast(due AS TIMESTAMP) AS due_date, bill_status AS status, method AS payment_method
+        transaction_id, ts AS create_date, try_cast(due AS TIMESTAMP) AS due_date, bill_status AS status,
+        method AS payment_method
     FROM (SELECT DISTINCT ON (lower(transaction_id)) * FROM checked WHERE flaw IS NULL ORDER BY ts, call_id)
 )
 SELECT call_id, coalesce(flaw, if(bill_id IS NULL, 'duplicate', 'inserted')) AS outcome, inserted.* EXCLUDE (call_id)

@@ -18,7 +18,8 @@ judged AS (
                 OR strftime(try_cast(estimate AS DATE), '%Y-%m-%d') IS DISTINCT FROM estimate
                 OR carrier_given IS NOT NULL AND spelling IS NULL THEN 'bad_value'
             WHEN order_id IS NULL OR order_id NOT IN (SELECT order_id FROM shop_orders) THEN 'unknown_order'
-            WHEN discount_id IS NOT NULL AND discount_id NOT IN (SELECT discount_id FROM discounts) THEN 'unknown_discount'
+            WHEN discount_id IS NOT NULL AND discount_id NOT IN (SELECT discount_id FROM discounts)
+                THEN 'unknown_discount'
             ELSE 'inserted'
         END AS outcome
     FROM @_calls LEFT JOIN members USING (call_id) LEFT JOIN carriers ON lower(spelling) = lower(carrier_given)
@@ -26,8 +27,10 @@ judged AS (
 ),
 inserted AS (
     SELECT call_id,
-        (SELECT coalesce(max(delivery_id), 0) FROM deliveries) + row_number() OVER (ORDER BY ts, call_id) AS delivery_id,
-        spelling AS carrier, try_cast(estimate AS DATE) AS estimated_date, try_cast(fee AS DECIMAL(10, 2)) AS price_delivery,
+        (SELECT coalesce(max(delivery_id), 0)
+        FROM deliveries) + row_number() OVER (ORDER BY ts, call_id) AS delivery_id,
+        spelling AS carrier, try_cast(estimate AS DATE) AS estimated_date,
+        try_cast(fee AS DECIMAL(10, 2)) AS price_delivery,
         discounts.usagecount + row_number() OVER (PARTITION BY discount_id ORDER BY ts, call_id) AS usagecount
     FROM judged LEFT JOIN discounts USING (discount_id) WHERE outcome = 'inserted'
 )

@@ -5,13 +5,16 @@ WITH named (parent, parent_id, new_id) AS (
     UNION ALL SELECT 'discounts', discount_id, new_discount_id FROM @_calls WHERE op = 'rekey_discount'
 ),
 id_columns (parent, column_name) AS (
-    VALUES ('accounts', 'user_id'), ('shop_orders', 'order_id'), ('products', 'product_id'), ('discounts', 'discount_id')
+    VALUES ('accounts', 'user_id'), ('shop_orders', 'order_id'), ('products', 'product_id'),
+        ('discounts', 'discount_id')
 ),
 remaining AS (
     SELECT *,
-        parent = 'accounts' AND parent_id IN (SELECT customer_id FROM shop_orders UNION SELECT manager_id FROM warehouses) AS blocked
+        parent = 'accounts' AND parent_id
+            IN (SELECT customer_id FROM shop_orders UNION SELECT manager_id FROM warehouses) AS blocked
     FROM named n SEMI JOIN @_parents USING (parent, parent_id)
-    WHERE new_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM @_parents p WHERE p.parent = n.parent AND p.parent_id = new_id)
+    WHERE new_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM @_parents p
+    WHERE p.parent = n.parent AND p.parent_id = new_id)
     QUALIFY count(*) OVER (PARTITION BY parent, parent_id) = 1 AND count(*) OVER (PARTITION BY parent, new_id) = 1
 )
 SELECT parent AS table_name, parent_id AS row_id, column_name, if(blocked, 'blocked', 'rekeyed') AS effect,
@@ -19,6 +22,7 @@ SELECT parent AS table_name, parent_id AS row_id, column_name, if(blocked, 'bloc
 FROM remaining JOIN id_columns USING (parent)
 UNION ALL
 SELECT table_name, row_id, column_name,
-    if(column_name LIKE 'discount%' OR table_name = 'order_detail' AND parent = 'products', 'nulled', 'rekeyed') AS effect,
+    if(column_name LIKE 'discount%' OR table_name = 'order_detail' AND parent = 'products', 'nulled',
+    'rekeyed') AS effect,
     if(effect = 'rekeyed', new_id, NULL)
 FROM @_references JOIN remaining USING (parent, parent_id) WHERE NOT blocked

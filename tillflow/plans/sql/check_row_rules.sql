@@ -7,7 +7,8 @@ WITH checks (table_name, row_id, column_name, rule_name, broken) AS (
     UNION ALL SELECT 'products', product_id, 'product_name', 'length', length(product_name) > 255 FROM products
     UNION ALL SELECT 'warehouses', storage_id, 'city', 'length', length(city) > 255 FROM warehouses
     UNION ALL SELECT 'bills', bill_id, 'transaction_id', 'length', length(transaction_id) > 255 FROM bills
-    UNION ALL SELECT 'deliveries', delivery_id, 'shipping_address', 'length', length(shipping_address) > 100 FROM deliveries
+    UNION ALL SELECT 'deliveries', delivery_id, 'shipping_address', 'length', length(shipping_address) > 100
+    FROM deliveries
     UNION ALL SELECT 'discounts', discount_id, 'discount_code', 'length', length(discount_code) > 10 FROM discounts
     UNION ALL SELECT 'customer_products', entry_id, 'rating', 'check', rating NOT BETWEEN 1 AND 5 FROM customer_products
     UNION ALL SELECT 'customer_products', entry_id, 'quantity', 'check', quantity <= 0 FROM customer_products

@@ -1,13 +1,15 @@
 WITH calls AS (SELECT *, try_cast(body AS JSON) AS basket FROM @_calls WHERE op = 'create_order'),
 items AS (
     SELECT call_id,
-        CASE WHEN json_type(item, 'product_id') LIKE '%BIGINT' THEN try_cast(item ->> 'product_id' AS BIGINT) END AS product_id,
+        CASE WHEN json_type(item, 'product_id') LIKE '%BIGINT'
+            THEN try_cast(item ->> 'product_id' AS BIGINT) END AS product_id,
         CASE WHEN json_type(item, 'quantity') LIKE '%BIGINT' THEN try_cast(item ->> 'quantity' AS INT) END AS quantity
     FROM (SELECT call_id, unnest(basket -> '$[*]') AS item FROM calls)
 ),
 baskets AS (
     SELECT call_id, count(*) AS n_items, count(DISTINCT product_id) AS n_products, count(price) AS n_known,
-        bool_or(product_id IS NULL OR quantity IS NULL) AS malformed, min(quantity) AS fewest, sum(quantity * price) AS line_sum
+        bool_or(product_id IS NULL OR quantity IS NULL) AS malformed, min(quantity) AS fewest,
+        sum(quantity * price) AS line_sum
     FROM items LEFT JOIN products USING (product_id) GROUP BY ALL
 ),
 judged AS (
@@ -16,7 +18,8 @@ judged AS (
             WHEN status IS NULL OR lower(status) NOT IN ('delivered', 'received', 'processing') THEN 'bad_status'
             WHEN buyer.customer_info IS NULL THEN 'unknown_customer'
             WHEN employee_id IS NOT NULL AND clerk.employee_info IS NULL THEN 'unknown_employee'
-            WHEN discount_id IS NOT NULL AND discount_id NOT IN (SELECT discount_id FROM discounts) THEN 'unknown_discount'
+            WHEN discount_id IS NOT NULL AND discount_id NOT IN (SELECT discount_id FROM discounts)
+                THEN 'unknown_discount'
             WHEN json_type(basket) IS DISTINCT FROM 'ARRAY' OR malformed THEN 'bad_json'
             WHEN fewest < 1 THEN 'bad_quantity'
             WHEN n_known < n_items THEN 'unknown_product'

@@ -22,7 +22,8 @@ checked AS (
     FROM calls
 ),
 judged AS (
-    SELECT *, coalesce(early, if(bool_or(early IS NULL AND flaw IS NULL) OVER earlier, 'username_taken', flaw), 'created') AS outcome
+    SELECT *, coalesce(early, if(bool_or(early IS NULL AND flaw IS NULL) OVER earlier, 'username_taken', flaw),
+        'created') AS outcome
     FROM checked
     WINDOW earlier AS (PARTITION BY name ORDER BY ts, call_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )

@@ -4,7 +4,8 @@ WITH checked AS (
             WHEN quantity IS NULL OR quantity < 1 THEN 'bad_quantity'
             WHEN order_id IS NULL OR order_id NOT IN (SELECT order_id FROM shop_orders) THEN 'unknown_order'
             WHEN product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products) THEN 'unknown_product'
-            WHEN discount_id IS NOT NULL AND discount_id NOT IN (SELECT discount_id FROM discounts) THEN 'unknown_discount'
+            WHEN discount_id IS NOT NULL AND discount_id NOT IN (SELECT discount_id FROM discounts)
+                THEN 'unknown_discount'
             WHEN EXISTS (SELECT 1 FROM order_detail l WHERE l.order_id = c.order_id AND l.product_id = c.product_id)
                 THEN 'duplicate'
         END AS flaw

@@ -1,6 +1,7 @@
 SELECT scenario,
     coalesce(array_to_string(
-        [upper(run[1]) || lower(run[2:]) FOR run IN regexp_extract_all(replace(scenario, '_', ' '), '\p{L}+|\P{L}+')], ''
+        [upper(run[1]) || lower(run[2:]) FOR run IN regexp_extract_all(replace(scenario, '_', ' '), '\p{L}+|\P{L}+')],
+        ''
     ), '') AS label,
     count(*) AS n_requests, count(*) FILTER (isfinite(elapsed_s)) AS n_timed,
     coalesce(avg(elapsed_s) FILTER (isfinite(elapsed_s)), 0) AS mean_seconds

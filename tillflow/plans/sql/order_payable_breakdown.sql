@@ -1,6 +1,7 @@
 WITH gross AS (SELECT order_id, sum(quantity * unit_price) AS amount FROM order_detail GROUP BY ALL),
 shipping AS (
-    SELECT order_id, sum(price_delivery) AS fee, sum(discount_amount) AS worth, bool_or(discount_amount IS NULL) AS unknown
+    SELECT order_id, sum(price_delivery) AS fee, sum(discount_amount) AS worth,
+        bool_or(discount_amount IS NULL) AS unknown
     FROM @delivery_discounts GROUP BY ALL
 )
 SELECT order_id, coalesce(amount, 0) AS gross, line_sum, discount_amount::DECIMAL(38, 2) AS order_discount,

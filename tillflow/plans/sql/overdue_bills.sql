@@ -8,5 +8,6 @@ WITH owing AS (
 SELECT customer_id,
     CASE WHEN age <= 0 THEN 'not_due' WHEN age <= 30 THEN '1_30' WHEN age <= 60 THEN '31_60' WHEN age <= 90 THEN '61_90'
          ELSE 'over_90' END AS age_band,
-    count(DISTINCT order_id) AS n_orders, coalesce(sum(quantity * unit_price), 0) AS amount_owed, max(age) AS oldest_days
+    count(DISTINCT order_id) AS n_orders, coalesce(sum(quantity * unit_price), 0) AS amount_owed,
+    max(age) AS oldest_days
 FROM owing JOIN shop_orders USING (order_id) LEFT JOIN order_detail USING (order_id) GROUP BY ALL

@@ -1,6 +1,7 @@
 SELECT customer_id, 'cart:' || customer_id AS cache_key,
     list(
-        {product_id: product_id, name: product_name, price: price, quantity: quantity, total: (price * quantity)::DECIMAL(38, 2)}
+        {product_id: product_id, name: product_name, price: price, quantity: quantity,
+        total: (price * quantity)::DECIMAL(38, 2)}
         ORDER BY product_id
     ) AS cart_items,
     TIMESTAMP '2025-01-01 00:00:00' AS last_updated, TIMESTAMP '2025-01-01 00:03:00' AS expires_at

@@ -3,7 +3,8 @@ WITH tokens AS (
     FROM app_requests WHERE op = 'search_boolean'
 ),
 words AS (
-    SELECT search_text, ltrim(token, ' +-') AS term, bool_or(token LIKE ' +%') AS must, bool_or(token LIKE ' -%') AS must_not
+    SELECT search_text, ltrim(token, ' +-') AS term, bool_or(token LIKE ' +%') AS must,
+        bool_or(token LIKE ' -%') AS must_not
     FROM tokens GROUP BY ALL
 ),
 counted AS (SELECT *, count(*) FILTER (must) OVER (PARTITION BY search_text) AS n_must FROM words)

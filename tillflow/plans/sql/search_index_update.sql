@@ -5,7 +5,8 @@ WITH texts AS (
 ),
 fresh AS (
     SELECT term, product_id, count(*) AS n
-    FROM (SELECT product_id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{Nd}_]{3,}')) AS term FROM texts) GROUP BY ALL
+    FROM (SELECT product_id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{Nd}_]{3,}')) AS term FROM texts)
+    GROUP BY ALL
 ),
 holders AS (SELECT term, count(*) AS n_holders FROM fresh GROUP BY ALL)
 SELECT term, product_id, coalesce(tf, 0) AS old_tf, coalesce(n, 0) AS new_tf, coalesce(n_holders, 0) AS new_df

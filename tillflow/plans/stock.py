@@ -18,7 +18,8 @@ COVER_PERIOD = timedelta(days=28)
 def inventory_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell for each order line whether all warehouses together hold enough for it."""
     shop = open_shop(spark, input_dir)
-    return stock.check_inventory(shop["order_detail"].select("line_id", "product_id", "quantity"), shop["product_storage"])
+    requests = shop["order_detail"].select("line_id", "product_id", "quantity")
+    return stock.check_inventory(requests, shop["product_storage"])
 
 
 def allocate_inventory(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,7 +32,9 @@ def allocate_inventory(spark: SparkSession, input_dir: str, output_dir: str | No
     allocation = materialize(stock.allocate(lines, shop["product_storage"], stock.SERVING_ORDER))
     return shop.publish(
         output_dir,
-        picks=stock.picks(allocation).select("line_id", "stock_id", "product_id", "storage_id", "taken", "inventory_after"),
+        picks=stock.picks(allocation).select(
+            "line_id", "stock_id", "product_id", "storage_id", "taken", "inventory_after"
+        ),
         product_storage=stock.closing_stock(shop["product_storage"], allocation),
         shortfalls=stock.shortfalls(allocation),
     )["picks"]

@@ -16,7 +16,9 @@ def _registered(name: str, view: DataFrame) -> DataFrame:
 def order_full_info(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show every order line with its order, customer address, employee, product and line code."""
     shop = open_shop(spark, input_dir)
-    view = views.order_full_info(totals_of(shop), shop["order_detail"], shop["accounts"], shop["products"], shop["discounts"])
+    view = views.order_full_info(
+        totals_of(shop), shop["order_detail"], shop["accounts"], shop["products"], shop["discounts"]
+    )
     return _registered("order_full_info", view)
 
 
@@ -25,7 +27,8 @@ def product_inventory(
 ) -> DataFrame:
     """Show the stock of each product in each warehouse; of one city or product if given, ignoring case."""
     shop = open_shop(spark, input_dir)
-    view = _registered("product_inventory", views.product_inventory(shop["product_storage"], shop["products"], shop["warehouses"]))
+    view = views.product_inventory(shop["product_storage"], shop["products"], shop["warehouses"])
+    view = _registered("product_inventory", view)
     for column, wanted in (("warehouse_city", city), ("product_name", product_name)):
         if wanted is not None:
             view = view.where(F.lower(column) == F.lower(F.lit(wanted)))

@@ -69,8 +69,11 @@ def catalogue_stage(shop: Shop, _: Snapshot) -> dict[str, DataFrame]:
     product, code = key_of("products", "product_id"), key_of("discounts", "discount_id")
     targets = key_of("products", "new_product_id"), key_of("discounts", "new_discount_id")
     category_deletes = _of(calls, "delete_category")
-    given = identities.exported_catalogue(shop, category_deletes, _keys(calls, product, code, *targets).union(_keys(items, product)))
-    changes = catalogue.read_changes(_of(calls, "put_product", "set_price").select(*HEADER, *catalogue.CHANGE_ARGUMENTS))
+    named = _keys(calls, product, code, *targets).union(_keys(items, product))
+    given = identities.exported_catalogue(shop, category_deletes, named)
+    changes = catalogue.read_changes(
+        _of(calls, "put_product", "set_price").select(*HEADER, *catalogue.CHANGE_ARGUMENTS)
+    )
     changes = identities.with_category_end(changes, category_deletes)
     judged, facts = identities.settle_catalogue(changes, _removals(calls, "product", "discount"), given)
 
@@ -98,7 +101,8 @@ def party_stage(shop: Shop, done: Snapshot) -> dict[str, DataFrame]:
 
     sign_ups = accounts.read_sign_ups(_of(calls, "create_user").select(*HEADER, "user_args"))
     codes = calls.select("turn", "code", exists("code").alias("known_discount"))
-    order_calls = done["order_calls"].join(codes, "turn").join(orders.basket_sums(done["basket_lines"]), "call_id", "left")
+    baskets = orders.basket_sums(done["basket_lines"])
+    order_calls = done["order_calls"].join(codes, "turn").join(baskets, "call_id", "left")
     party_calls = materialize(
         union_all(
             [
@@ -130,8 +134,7 @@ def party_stage(shop: Shop, done: Snapshot) -> dict[str, DataFrame]:
 
 def _successes(done: Snapshot, op: str, id_column: str) -> DataFrame:
     """The successful calls of a party op, with the handle that they name or make in `id_column`."""
-    handle = F.when(F.col("outcome") == "created", F.col("row_id")).otherwise(F.col("old.handle"))
-    return accepted(_of(done["party_calls"], op), *SUCCESSES).withColumn(id_column, handle)
+    return accepted(_of(done["party_calls"], op), *SUCCESSES).withColumnRenamed("handle", id_column)
 
 
 def _all_orders(shop: Shop, done: Snapshot) -> DataFrame:
@@ -199,12 +202,14 @@ def status_stage(shop: Shop, done: Snapshot) -> dict[str, DataFrame]:
     reviews = _of(calls, "add_review").select(*HEADER, *pair, "product_tenure", "rating", "body")
     moves = lines.line_moves(_all_lines(shop, done), done["line_calls"])
     stored_reviews = entries(shop["customer_products"], "review")
+    reviews = statuses.judge_reviews(reviews, stored_reviews, all_orders, changes, _order_deletes(done), moves)
+    additions = _of(calls, "add_to_cart").withColumn("outcome", stored_carts.addition_outcome())
     demand = done["new_lines"].withColumn("product_id", F.col("product_handle"))
     return {
         "payment_calls": payments,
         "status_changes": changes,
-        "review_calls": statuses.judge_reviews(reviews, stored_reviews, all_orders, changes, _order_deletes(done), moves),
-        "cart_calls": _of(calls, "add_to_cart").select(*HEADER, *pair, "quantity", stored_carts.addition_outcome().alias("outcome")),
+        "review_calls": reviews,
+        "cart_calls": additions.select(*HEADER, *pair, "quantity", "outcome"),
         "allocation": stock.allocate(demand, shop["product_storage"], ["turn", "line_id"]),
     }
 
@@ -221,7 +226,9 @@ def final_tables(shop: Shop, done: Snapshot) -> dict[str, DataFrame]:
     """The shop's tables after the last call, with `order_totals` and the `shortfalls` of unfilled lines."""
     all_orders, all_lines = _all_orders(shop, done).drop("turn"), _all_lines(shop, done)
     all_accounts = _extended(shop["accounts"], accounts.new_accounts(_successes(done, "create_user", "user_id")))
-    paid = accepted(done["payment_calls"], "paid").select("bill_id", F.lit("paid").alias("status"), F.col("ts").alias("paid_date"))
+    paid = accepted(done["payment_calls"], "paid").select(
+        "bill_id", F.lit("paid").alias("status"), F.col("ts").alias("paid_date")
+    )
     new_reviews = assign_ids(accepted(done["review_calls"], "accepted"), shop["customer_products"], ["turn"])
     reviewed = _extended(shop["customer_products"], intake.review_entries(new_reviews))
     cart_changes = stored_carts.accumulated(accepted(done["cart_calls"], "accepted"), stored_carts.cart_lines(reviewed))
@@ -241,10 +248,14 @@ def final_tables(shop: Shop, done: Snapshot) -> dict[str, DataFrame]:
     totals = lines.final_totals(all_orders, by_handle["order_detail"], moves, shop["discounts"], code_facts)
 
     ends = materialize(identities.endings(union_all([done["catalogue_facts"], done["party_facts"]])))
-    tables = {name: identities.with_final_ids(name, rows.select(shop[name].columns), ends) for name, rows in by_handle.items()}
+    tables = {
+        name: identities.with_final_ids(name, rows.select(shop[name].columns), ends) for name, rows in by_handle.items()
+    }
     return tables | {
         "order_totals": identities.with_final_ids("shop_orders", totals.select(*TOTALS), ends),
-        "shortfalls": stock.shortfalls(done["allocation"]).join(done["calls"].select("turn", "call_id"), "turn").select("call_id", "line_id", "units_short"),
+        "shortfalls": stock.shortfalls(done["allocation"])
+        .join(done["calls"].select("turn", "call_id"), "turn")
+        .select("call_id", "line_id", "units_short"),
     }
 
 

@@ -26,7 +26,9 @@ CATALOGUE_FIELDS = ("price", "category_id")
 
 # Accounts and orders. An account's id counts the orders and warehouses that pin it; usernames and transaction ids
 # count their holders.
-PARTIES = Ledger(**_IDENTITY, name_key="string", is_customer="boolean", is_employee="boolean", owner="bigint", billed="boolean")
+PARTIES = Ledger(
+    **_IDENTITY, name_key="string", is_customer="boolean", is_employee="boolean", owner="bigint", billed="boolean"
+)
 PARTY_FIELDS = ("name_key", "is_customer", "is_employee", "owner", "billed")
 
 
@@ -68,7 +70,10 @@ def _removal_writes(ledger: Ledger, fields: tuple[str, ...]) -> list[Column]:
     """A delete or rekey frees its id. Saying so even where the id is unknown spares later calls a pass."""
     freed = F.when(~exists("new"), on_outcome(_old_key(), "deleted", "rekeyed", "unknown_id"))
     moved = {name: on_outcome(F.col("old")[name], "rekeyed") for name in ("until", "handle", *fields)}
-    return [ledger.fact(freed, until=EXPORTED), ledger.fact(on_outcome(_new_key(), "rekeyed"), tenure=_fresh_token(), **moved)]
+    return [
+        ledger.fact(freed, until=EXPORTED),
+        ledger.fact(on_outcome(_new_key(), "rekeyed"), tenure=_fresh_token(), **moved),
+    ]
 
 
 def _exported(ledger: Ledger, table: str, **values) -> Column:
@@ -139,7 +144,9 @@ def settle_catalogue(changes: DataFrame, removals: DataFrame, given: DataFrame)
     birth = on_outcome(_fresh_token(), "inserted")
     put_values = {name: F.when(op == "put_product", F.col(name)) for name in ("until", "category_id")}
     is_valid_change = op.isin("put_product", "set_price") & F.col("flaw").isNull()
-    change = CATALOGUE.fact(F.when(is_valid_change, _old_key()), price=F.col("price"), handle=birth, tenure=birth, **put_values)
+    change = CATALOGUE.fact(
+        F.when(is_valid_change, _old_key()), price=F.col("price"), handle=birth, tenure=birth, **put_values
+    )
     calls = union_all([changes.withColumns({"table_name": F.lit("products"), "row_id": F.col("product_id")}), removals])
     writes = [change, *_removal_writes(CATALOGUE, CATALOGUE_FIELDS)]
     judged, facts = CATALOGUE.settle(calls, given, {"old": _old_key(), "new": _new_key()}, outcome, writes)
@@ -166,7 +173,8 @@ def settle_parties(calls: DataFrame, given: DataFrame) -> tuple[DataFrame, DataF
     op, is_taken = F.col("op"), F.col("rivals.count") > 0
     if_id_is_free = first_of(id_taken=exists("old")).otherwise("created")
     order = order_outcome(
-        known_customer=holds(field_of("customer", "is_customer")), known_employee=holds(field_of("employee", "is_employee"))
+        known_customer=holds(field_of("customer", "is_customer")),
+        known_employee=holds(field_of("employee", "is_employee")),
     )
     bill = first_of(unknown_order=~exists("old"), duplicate=is_taken).otherwise("inserted")
     outcome = (
@@ -175,13 +183,13 @@ def settle_parties(calls: DataFrame, given: DataFrame) -> tuple[DataFrame, DataF
         .when(op == "insert_bill", F.coalesce("flaw", bill))
         .otherwise(_removal_outcome(blocked=(F.col("old.count") > 0) | ((op == "delete_order") & F.col("old.billed"))))
     )
-    row_id, role = F.col("row_id"), F.col("user_role")
+    role = F.col("user_role")
     writes = [
         PARTIES.fact(
             on_outcome(_old_key(), "created"),
             until=NEVER,
-            handle=row_id,
-            tenure=row_id,
+            handle=_fresh_token(),
+            tenure=_fresh_token(),
             name_key=F.col("name_key"),
             is_customer=role == "Customer",
             is_employee=role == "Employee",
@@ -191,14 +199,16 @@ def settle_parties(calls: DataFrame, given: DataFrame) -> tuple[DataFrame, DataF
         PARTIES.fact(on_outcome(_old_key(), "rekeyed"), billed=False),
         PARTIES.fact(on_outcome(party_reads()["rivals"], "created", "inserted"), count=1),
         PARTIES.fact(on_outcome(party_reads()["customer"], "created"), count=1),
-        PARTIES.fact(on_outcome(F.coalesce(key_of("username", "old.name_key"), key_of("accounts", "old.owner")), "deleted"), count=-1),
+        PARTIES.fact(on_outcome(key_of("username", "old.name_key"), "deleted"), count=-1),
+        PARTIES.fact(on_outcome(key_of("accounts", "old.owner"), "deleted"), count=-1),
         *_removal_writes(PARTIES, PARTY_FIELDS),
     ]
-    return PARTIES.settle(calls, given, party_reads(), outcome, writes)
+    judged, facts = PARTIES.settle(calls, given, party_reads(), outcome, writes)
+    return judged.withColumn("handle", F.coalesce(on_outcome(_fresh_token(), "created"), field_of("old"))), facts
 
 
 def endings(facts: DataFrame) -> DataFrame:
-    """Each tenure among the facts, with its row's handle and its `final_id`, which is null unless it lasts to the end."""
+    """Each tenure among the facts, with its row's handle and, if it lasts to the end, its `final_id`."""
 
     def last(name: str) -> Column:
         return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("turn")))

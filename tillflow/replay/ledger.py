@@ -45,12 +45,17 @@ class Ledger:
         turn = F.col("turn") if "turn" in rows.columns else F.lit(EXPORTED).cast("bigint").alias("turn")
         return rows.select(turn, F.inline(F.array(*facts))).dropna(subset="key")
 
+    def condense(self, facts: DataFrame) -> DataFrame:
+        """Store the facts as one per key and turn. A hot key may have very many at the export."""
+        merged = ((F.sum if name == "count" else F.max)(name).alias(name) for name in self._fields)
+        return materialize(facts.groupBy("turn", "key").agg(*merged))
+
     def look_up(
         self, rows: DataFrame, facts: DataFrame, keys: Mapping[str, Column], row_id: Sequence[str] = ("turn",)
     ) -> DataFrame:
         """Add one struct per named key, holding the key's fields as they stood just before the row's `turn`."""
-        questions = rows.select(*row_id, F.posexplode(F.array(*keys.values())).alias("slot", "key")).dropna(subset="key")
-        mixed = union_all([facts, questions]).withColumn("is_fact", F.col("slot").isNull())
+        questions = rows.select(*row_id, F.posexplode(F.array(*keys.values())).alias("slot", "key"))
+        mixed = union_all([facts, questions.dropna(subset="key")]).withColumn("is_fact", F.col("slot").isNull())
         carried = {name: (running_sum if name == "count" else latest)(F.col(name)) for name in self._fields}
         found = Timeline.of(mixed, ["key"], ["turn", "is_fact"]).running(**carried).rows().where(~F.col("is_fact"))
         answers = found.groupBy(*row_id).agg(
@@ -73,11 +78,11 @@ class Ledger:
         trace = F.struct(F.array(*reads.values()).alias("reads"), F.array(*writes).alias("writes"))
         nothing = F.lit(None).cast(f"struct<{', '.join(f'{name}: {kind}' for name, kind in self._fields.items())}>")
         calls = calls.withColumns(dict.fromkeys(reads, nothing)).withColumn("_trace", F.lit(None))
-        facts = given = materialize(given)
+        facts = given = self.condense(given)
         while True:
             judged = self.look_up(calls, facts, reads).withColumn("outcome", outcome)
             traced = judged.withColumnRenamed("_trace", "_before").withColumn("_trace", trace)
-            calls = materialize(traced.withColumn("_same", F.col("_trace").eqNullSafe(F.col("_before"))).drop("_before"))
+            calls = materialize(traced.withColumn("_same", F.equal_null("_trace", "_before")).drop("_before"))
             facts = given.unionByName(calls.select("turn", F.inline("_trace.writes")).dropna(subset="key"))
             if calls.where(~F.col("_same")).isEmpty():
                 return calls.drop("_trace", "_same"), facts

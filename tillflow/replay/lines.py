@@ -109,7 +109,9 @@ def price_inserts(inserted: DataFrame, discounts: DataFrame, code_uses: DataFram
     counted = CATALOGUE.look_up(inserted, code_uses, {"uses": key_of("uses", "code_handle")})
     by_handle = counted.withColumn("discount_product_id", F.col("code_handle"))
     priced = with_line_discount(by_handle, discounts, gross_amount(), F.col("ts"), F.col("uses.count"))
-    return priced.withColumns({"subtotal": gross_amount() - F.col("discount_amount"), "discount_product_id": F.col("code_tenure")})
+    return priced.withColumns(
+        {"subtotal": gross_amount() - F.col("discount_amount"), "discount_product_id": F.col("code_tenure")}
+    )
 
 
 def surviving_lines(created: DataFrame, judged: DataFrame) -> DataFrame:
@@ -131,17 +133,24 @@ def line_moves(created: DataFrame, judged: DataFrame) -> DataFrame:
     return union_all([joined.withColumn("lines", F.lit(1)), left.withColumn("lines", F.lit(-1))])
 
 
-def final_totals(orders: DataFrame, lines: DataFrame, moves: DataFrame, discounts: DataFrame, code_facts: DataFrame) -> DataFrame:
+def final_totals(
+    orders: DataFrame, lines: DataFrame, moves: DataFrame, discounts: DataFrame, code_facts: DataFrame
+) -> DataFrame:
     """Each order's total as its last line change left it, or as exported if there was none.
 
     At that change the order's code counted only if it still had its id, and by its counter at that turn.
     """
     # Looking just past the change lets a new order see its own use of the code.
-    changes = moves.where(F.col("turn") > EXPORTED).groupBy("order_id").agg((F.max("turn") + 1).alias("turn"), F.max("ts").alias("ts"))
+    changes = (
+        moves.where(F.col("turn") > EXPORTED)
+        .groupBy("order_id")
+        .agg((F.max("turn") + 1).alias("turn"), F.max("ts").alias("ts"))
+    )
     coded = changes.join(orders, "order_id")
     keys = {"code": key_of("discounts", "code_id"), "uses": key_of("uses", "code_handle")}
     found = CATALOGUE.look_up(coded, code_facts, keys, ["turn", "order_id"]).withColumn("turn", F.col("turn") - 1)
-    still_has_code = holds(field_of("code", "tenure") == F.col("discount_order_id"))
+    # There are no facts about a code that no call concerns.
+    still_has_code = F.col("code.until").isNull() | holds(field_of("code", "tenure") == F.col("discount_order_id"))
     at_change = found.select("order_id", "ts", F.col("uses.count").alias("uses"), still_has_code.alias("has_code"))
 
     was_changed = F.col("ts").isNotNull()

@@ -10,11 +10,10 @@ from tillflow.operators.changes import accepted
 from tillflow.operators.intake import review_flaw
 from tillflow.operators.relational import join_summary, top_per_group, union_all, with_claimed
 from tillflow.replay.ledger import Ledger, key_of
-from tillflow.sources.scratch import materialize
 
 
 def order_files(orders: DataFrame, bills: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per order: its first status, its first bill and delivery, and the turns at which it got those and a second bill."""
+    """Per order: its first status, bill and delivery, and the turns at which it got those and a second bill."""
     is_first = F.col("position") == 1
 
     def of_first(value: Column) -> Column:
@@ -28,7 +27,8 @@ def order_files(orders: DataFrame, bills: DataFrame, deliveries: DataFrame) -> D
         F.max(F.when(~is_first, F.col("turn"))).alias("billed_again_at"),
     )
     shipping = deliveries.groupBy("order_id").agg(
-        F.min("turn").alias("shipped_at"), F.min_by(F.col("delivered_date").isNotNull(), "delivery_id").alias("has_arrived")
+        F.min("turn").alias("shipped_at"),
+        F.min_by(F.col("delivered_date").isNotNull(), "delivery_id").alias("has_arrived"),
     )
     statuses = orders.select("order_id", F.lower("status").alias("stored_status"))
     return statuses.join(billing, "order_id", "left").join(shipping, "order_id", "left")
@@ -54,7 +54,9 @@ def judge_status_changes(calls: DataFrame, payments: DataFrame, files: DataFrame
     """Apply status changes in sequence. Each successful payment takes part as a change to received."""
     paid = accepted(payments, "paid")
     changes = union_all([calls, paid.withColumn("status", F.lit("received")).select(calls.columns)])
-    changes = _with_file(changes, files).join(paid.select("order_id", F.col("turn").alias("paid_at")), "order_id", "left")
+    changes = _with_file(changes, files).join(
+        paid.select("order_id", F.col("turn").alias("paid_at")), "order_id", "left"
+    )
     is_paid = F.when(F.col("paid_at") <= F.col("turn"), True).otherwise(F.col("is_paid"))
     guarded = changes.withColumn("is_paid", is_paid).withColumn("obstacle", fulfilment.closing_obstacle())
     return fulfilment.sequence_status_changes(guarded.select(*calls.columns, "stored_status", "obstacle"))
@@ -70,12 +72,21 @@ def _closings(orders: DataFrame, changes: DataFrame, order_deletes: DataFrame) -
         accepted(changes, "changed").select("order_id", "turn", closed("status_after") - closed("status_before"))
     )
     steps = steps.toDF("order_id", "at", "closed")
-    undone = steps.groupBy("order_id").agg((-F.sum("closed")).alias("closed")).join(order_deletes.toDF("order_id", "at"), "order_id")
+    undone = (
+        steps.groupBy("order_id")
+        .agg((-F.sum("closed")).alias("closed"))
+        .join(order_deletes.toDF("order_id", "at"), "order_id")
+    )
     return steps.unionByName(undone).where(F.col("closed") != 0)
 
 
 def judge_reviews(
-    calls: DataFrame, reviews: DataFrame, orders: DataFrame, changes: DataFrame, order_deletes: DataFrame, moves: DataFrame
+    calls: DataFrame,
+    reviews: DataFrame,
+    orders: DataFrame,
+    changes: DataFrame,
+    order_deletes: DataFrame,
+    moves: DataFrame,
 ) -> DataFrame:
     """Add each review's `outcome`, by what its author had received at its turn.
 
@@ -85,9 +96,14 @@ def judge_reviews(
     ledger = Ledger()
     reviewed = calls.select("customer_id", F.col("product_tenure").alias("product_id")).distinct()
     owned = moves.join(orders.select("order_id", "customer_id"), "order_id")
-    steps = join_summary(owned, reviewed, reviewed.columns, "left_semi").join(_closings(orders, changes, order_deletes), "order_id")
+    steps = (
+        join_summary(owned, reviewed, reviewed.columns, "left_semi")
+        .groupBy("order_id", *reviewed.columns, "turn")
+        .agg(F.sum("lines").alias("lines"))
+        .join(_closings(orders, changes, order_deletes), "order_id")
+    )
     received = ledger.fact(key_of("received", "customer_id", "product_id"), count=F.col("lines") * F.col("closed"))
-    facts = materialize(ledger.record(steps.withColumn("turn", F.greatest("turn", "at")), received))
+    facts = ledger.condense(ledger.record(steps.withColumn("turn", F.greatest("turn", "at")), received))
     found = ledger.look_up(calls, facts, {"received": key_of("received", "customer_id", "product_tenure")})
     judged = found.withColumn("has_bought", holds(F.col("received.count") > 0))
     judged = with_claimed(judged, ["customer_id", "product_id"], review_flaw().isNull(), reviews)

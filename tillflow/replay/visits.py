@@ -26,15 +26,23 @@ def authorise(requests: DataFrame, replayed_tokens: DataFrame) -> DataFrame:
     """Add the `outcome` of each cart request and logout, and the `visit_id`: the login whose session it found."""
     found = replayed_tokens.select("request_id", F.col("session.request_id").alias("visit_id"), "session.user_id")
     customer = F.when(F.col("op") == "logout", F.col("user_id")).otherwise(F.col("customer_id"))
-    outcome = first_of(no_session=F.col("visit_id").isNull(), served=F.col("user_id") == customer).otherwise("wrong_customer")
-    return requests.join(found, "request_id", "left").withColumns({"customer_id": customer, "outcome": outcome}).drop("user_id")
+    is_own = F.col("user_id") == customer
+    outcome = first_of(no_session=F.col("visit_id").isNull(), served=is_own).otherwise("wrong_customer")
+    return (
+        requests.join(found, "request_id", "left")
+        .withColumns({"customer_id": customer, "outcome": outcome})
+        .drop("user_id")
+    )
 
 
 def as_cart_requests(served: DataFrame) -> DataFrame:
     """The served requests, with each logout as a request to remove the whole cart."""
     is_logout = F.col("op") == "logout"
     return served.withColumns(
-        {"op": F.when(is_logout, "cart_remove").otherwise(F.col("op")), "product_id": F.when(~is_logout, F.col("product_id"))}
+        {
+            "op": F.when(is_logout, "cart_remove").otherwise(F.col("op")),
+            "product_id": F.when(~is_logout, F.col("product_id")),
+        }
     )
 
 
@@ -48,7 +56,7 @@ def cart_effects(steps: DataFrame, stored: DataFrame) -> DataFrame:
     storing = [_COUNTS.fact(item, count=1), _COUNTS.fact(cart, count=1)]
     questions = {"sold": product, "stored": F.when(F.col("action").isin(LOAD, READ), cart).otherwise(item)}
     turns = steps.where(F.col("step_no") == 0).select("request_id", "turn")
-    exported = _COUNTS.record(stored, *storing)
+    exported = _COUNTS.condense(_COUNTS.record(stored, *storing))
 
     def guess(earlier: DataFrame, facts: DataFrame) -> DataFrame:
         found = _COUNTS.look_up(earlier, facts, questions, ["turn", "step_no"])
@@ -62,7 +70,8 @@ def cart_effects(steps: DataFrame, stored: DataFrame) -> DataFrame:
     while True:
         dated = effects.join(turns, "request_id")
         sales = _COUNTS.record(dated.where(F.col("action") == ORDER), _COUNTS.fact(product, count=F.col("quantity")))
-        guessed = guess(guessed, union_all([exported, sales, _COUNTS.record(dated.where(F.col("action") == SYNC), *storing)]))
+        synced = _COUNTS.record(dated.where(F.col("action") == SYNC), *storing)
+        guessed = guess(guessed, union_all([exported, sales, synced]))
         doubtful = guessed.where(~F.col("was_right")).select("customer_id")
         if doubtful.isEmpty():
             return effects
@@ -75,7 +84,8 @@ def _replay(guessed: DataFrame, stored: DataFrame) -> DataFrame:
     steps = guessed.select(*ITEM, *live_carts.STEP_ORDER, "action", "quantity", "price", "finding.*")
     replayed = materialize(live_carts.with_last_sync(live_carts.replay(live_carts.refuse_adds(steps))))
     synced = live_carts.synced_items(replayed).withColumn("action", F.lit(SYNC))
-    effects = _with_quantities(materialize(union_all([synced, live_carts.ordered_items(replayed).select(synced.columns)])), stored)
+    ordered = live_carts.ordered_items(replayed).select(synced.columns)
+    effects = _with_quantities(materialize(union_all([synced, ordered])), stored)
     return effects.where((F.col("action") == SYNC) | (F.col("quantity") > 0))
 
 
@@ -87,14 +97,20 @@ def _with_quantities(effects: DataFrame, stored: DataFrame) -> DataFrame:
     """
     last_sync = F.max_by(F.struct("added", "inherits"), F.struct(*REQUEST_ORDER))
     kept = effects.where(F.col("action") == SYNC).groupBy(*ITEM, "cart_id").agg(last_sync.alias("kept"))
-    opening = stored.select(*ITEM, F.struct(F.col("quantity").alias("added"), F.lit(False).alias("inherits")).alias("kept"))
+    opening = stored.select(
+        *ITEM, F.struct(F.col("quantity").alias("added"), F.lit(False).alias("inherits")).alias("kept")
+    )
     # Nulls sort first: the exported line comes before all carts, and a cart's effects before what it leaves stored.
     timeline = Timeline.of(union_all([effects, kept, opening]), ITEM, ["cart_id", "kept", *REQUEST_ORDER])
     based = timeline.running(start=latest(F.when(~F.col("kept.inherits"), position()))).running(
         within=["start"], base=running_sum(F.col("kept.added"))
     )
     quantity = F.col("added") + F.when(F.col("inherits"), F.col("base")).otherwise(0)
-    return based.rows().where(F.col("kept").isNull()).select(*ITEM, *REQUEST_ORDER, "action", quantity.alias("quantity"))
+    return (
+        based.rows()
+        .where(F.col("kept").isNull())
+        .select(*ITEM, *REQUEST_ORDER, "action", quantity.alias("quantity"))
+    )
 
 
 def visit_summaries(spans: DataFrame, served: DataFrame, placed: DataFrame) -> DataFrame:
@@ -103,7 +119,11 @@ def visit_summaries(spans: DataFrame, served: DataFrame, placed: DataFrame) -> D
         served.where(F.col("op").isin(*CART_OPS))
         .join(placed.select("request_id", "order_id", "line_sum"), "request_id", "left")
         .groupBy("visit_id")
-        .agg(F.count("*").alias("n_cart_requests"), F.count("order_id").alias("n_orders"), F.sum("line_sum").alias("order_value"))
+        .agg(
+            F.count("*").alias("n_cart_requests"),
+            F.count("order_id").alias("n_orders"),
+            F.sum("line_sum").alias("order_value"),
+        )
     )
     visits = spans.withColumnRenamed("request_id", "visit_id").join(activity, "visit_id", "left")
     return visits.fillna(0, ["n_cart_requests", "n_orders"]).withColumn("order_value", money(or_zero("order_value")))

@@ -2,8 +2,12 @@
 
 from pyspark.sql import SparkSession
 
-# Without this, adaptive execution leaves a skewed join alone whenever splitting it would cost a shuffle.
-RUNTIME_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+RUNTIME_DEFAULTS = {
+    # Otherwise adaptive execution leaves a skewed join alone whenever splitting it would cost a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # In the JSON that callers send, the last value of a repeated name counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:

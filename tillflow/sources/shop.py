@@ -31,7 +31,7 @@ class Shop(Snapshot):
 
     def draft(self, output_dir: str | None) -> Draft[Self]:
         if output_dir is not None and Folder(self.spark, output_dir).path == self.input_dir:
-            raise ValueError("the output folder must differ from the input folder, or a rerun would apply the log twice")
+            raise ValueError("the output folder must differ from the input, or a rerun would apply the log twice")
         return super().draft(output_dir)
 
     def calls(self, ops: str | Sequence[str] | None, *columns: str) -> DataFrame:
@@ -43,12 +43,15 @@ class Shop(Snapshot):
         return log_entries(self["app_requests"], ops, *columns)
 
 
+def empty_shop(spark: SparkSession) -> Shop:
+    """A shop whose tables and logs have no rows."""
+    tables = {name: {"schema": " ".join(schema.split()), "paths": []} for name, schema in SCHEMAS.items()}
+    return Shop(apply_defaults(spark), tables)
+
+
 def open_shop(spark: SparkSession, input_dir: str) -> Shop:
     """Open an export, which holds one `<table>.parquet` per table, or the output folder of an earlier job."""
-    apply_defaults(spark)
     folder = Folder(spark, input_dir)
-    exported = {
-        name: {"schema": " ".join(schema.split()), "paths": [folder / f"{name}.parquet"]}
-        for name, schema in SCHEMAS.items()
-    }
+    declared = empty_shop(spark).tables
+    exported = {name: table | {"paths": [folder / f"{name}.parquet"]} for name, table in declared.items()}
     return replace(Shop.latest(spark, input_dir) or Shop(spark, exported), input_dir=folder.path)

@@ -55,7 +55,7 @@ class Empty:
     @classmethod
     def like(cls, rows: DataFrame) -> Empty:
         """An empty table with the columns of `rows`."""
-        return cls(_ddl(rows))
+        return cls(schema_text(rows))
 
 
 Change = DataFrame | Append | Upsert | Empty
@@ -148,14 +148,14 @@ class Draft[S: Snapshot]:
             case Append(rows) if upserts:
                 self._apply(name, self._base[name].unionByName(rows))
             case Append(rows):
-                self._tables[name] = {"schema": _ddl(rows), "paths": [*earlier["paths"], self._save(name, rows)]}
+                self._tables[name] = {"schema": schema_text(rows), "paths": [*earlier["paths"], self._save(name, rows)]}
             case Upsert(rows, keys) if len(upserts) >= MAX_UPSERTS:
                 self._apply(name, replace_keys(self._base[name], keys, rows))
             case Upsert(rows, keys):
                 saved = {"rows": self._save(name, rows), "keys": self._save(f"{name}.keys", keys)}
-                self._tables[name] = earlier | {"upserts": [*upserts, saved | {"key_schema": _ddl(keys)}]}
+                self._tables[name] = earlier | {"upserts": [*upserts, saved | {"key_schema": schema_text(keys)}]}
             case rows:
-                self._tables[name] = {"schema": _ddl(rows), "paths": [self._save(name, rows)]}
+                self._tables[name] = {"schema": schema_text(rows), "paths": [self._save(name, rows)]}
 
     def _save(self, name: str, rows: DataFrame) -> str:
         path = self.path(f"{name}.parquet")
@@ -175,5 +175,6 @@ def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
         return [future.result() for future in futures]
 
 
-def _ddl(rows: DataFrame) -> str:
+def schema_text(rows: DataFrame) -> str:
+    """The schema of the rows, as readers take it."""
     return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)

@@ -35,7 +35,8 @@ def stream_inventory(
 
     def settle(state: Shop, period: Period) -> dict[str, Change]:
         demand = materialize(period.rows())
-        asked_for = join_summary(state["product_storage"], demand.select("product_id").distinct(), "product_id", "left_semi")
+        products = demand.select("product_id").distinct()
+        asked_for = join_summary(state["product_storage"], products, "product_id", "left_semi")
         allocation = materialize(stock.allocate(demand, asked_for, CALL_ORDER))
         levels = stock.closing_levels(allocation)
         return {
@@ -46,7 +47,8 @@ def stream_inventory(
     stream = LogStream(shop, "db_calls", ["insert_line"], output_dir, inbox, batches)
     opening = {"shortfalls": Empty("product_id bigint, ts timestamp_ntz, call_id bigint, units_short bigint")}
     current = run_in_event_order(stream, opening, prepare, settle)["product_storage"]
-    compared = shop["product_storage"].join(current.select("stock_id", F.col("inventory").alias("inventory_after")), "stock_id")
+    left = current.select("stock_id", F.col("inventory").alias("inventory_after"))
+    compared = shop["product_storage"].join(left, "stock_id")
     taken = (F.col("inventory") - F.col("inventory_after")).alias("taken")
     return compared.select("stock_id", "product_id", "storage_id", taken, "inventory_after")
 
@@ -111,7 +113,8 @@ def stream_trending(
 
     def last_calls(calls: DataFrame) -> DataFrame:
         valid = calls.where(F.col("order_id").isNotNull() & is_one_of("status", *ORDER_STATUSES))
-        return valid.groupBy("order_id").agg(F.max(F.struct(*CALL_ORDER, F.lower("status").alias("status"))).alias("last"))
+        call = F.struct(*CALL_ORDER, F.lower("status").alias("status"))
+        return valid.groupBy("order_id").agg(F.max(call).alias("last"))
 
     def published(sales: DataFrame, state: Shop) -> DataFrame:
         return ranking.ranking_documents(ranking.best_sellers(sales, state["products"]), clock)
@@ -123,7 +126,9 @@ def stream_trending(
         moved = materialize(moved.withColumns({"sign": sign, "status": wanted}).drop("last"))
 
         crossing = state["order_detail"].join(moved.where(F.col("sign") != 0), "order_id")
-        shifts = crossing.groupBy("product_id").agg(F.sum(F.col("sign").cast("bigint") * F.col("quantity")).alias("units"), F.sum("sign").alias("lines"))
+        shifts = crossing.groupBy("product_id").agg(
+            F.sum(F.col("sign").cast("bigint") * F.col("quantity")).alias("units"), F.sum("sign").alias("lines")
+        )
         shifted = materialize(
             shifts.join(state["sales"], "product_id", "left").select(
                 "product_id",

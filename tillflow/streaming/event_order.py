@@ -39,8 +39,8 @@ class Period:
 
     def rows(self, look_back: timedelta = timedelta()) -> DataFrame:
         """Each row that happened in the period, or up to `look_back` before it, once."""
-        ts = F.col("ts")
-        return self.arrived.where((ts >= instant(self.start) - interval(look_back)) & (ts < instant(self.end))).distinct()
+        ts, since = F.col("ts"), instant(self.start) - interval(look_back)
+        return self.arrived.where((ts >= since) & (ts < instant(self.end))).distinct()
 
 
 def _settled_until(state: Shop) -> datetime:
@@ -63,7 +63,8 @@ def run_in_event_order(
         base = state
         while earliest and earliest < _settled_until(base):
             base = Shop.version(state.spark, stream.output.path, base.notes["base"])
-        draft = stream.draft(replace(base, tables={**base.tables, **{name: state.tables[name] for name in (ARRIVED, LATE)}}))
+        received = {name: state.tables[name] for name in (ARRIVED, LATE)}
+        draft = stream.draft(replace(base, tables={**base.tables, **received}))
         draft.notes |= {"settled_until": end.isoformat(), "base": base.notes["version"]}
 
         arrived = draft.write(ARRIVED, Append(prepare(batch.where(~is_late()))))

@@ -84,7 +84,7 @@ class LogStream:
         return self.output.read_text(_INBOX_NOTE)
 
     def _deliver_backfill(self) -> Iterator[bool]:
-        """Put the archived log into the inbox in equal spans of logging time, and tell after each if it was the last."""
+        """Deliver the archived log in equal spans of logging time, and tell after each whether it was the last."""
         log = self.shop[self._log].where(self._is_wanted)
         first, last = log.agg(F.min("logged_at"), F.max("logged_at")).first()
         cuts = [first + (last - first) * part / self._batches for part in range(1, self._batches)] if first else []
@@ -107,5 +107,6 @@ def unseen(rows: DataFrame, *tables: DataFrame) -> DataFrame:
     first, last = rows.agg(F.min("logged_at"), F.max("logged_at")).first()
     fresh = rows.distinct()
     for table in tables if first else ():
-        fresh = fresh.join(table.where(F.col("logged_at").between(instant(first), instant(last))), id_column, "left_anti")
+        same_span = table.where(F.col("logged_at").between(instant(first), instant(last)))
+        fresh = fresh.join(same_span, id_column, "left_anti")
     return fresh

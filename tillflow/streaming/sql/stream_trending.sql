@@ -4,6 +4,7 @@ WITH last_calls AS (
 )
 SELECT product_id, row_number() OVER (ORDER BY sum(quantity) DESC, product_id)::INT AS position, product_name,
     sum(quantity)::BIGINT AS sales_count
-FROM shop_orders LEFT JOIN last_calls USING (order_id) JOIN order_detail USING (order_id) JOIN products USING (product_id)
+FROM shop_orders LEFT JOIN last_calls USING (order_id) JOIN order_detail USING (order_id)
+    JOIN products USING (product_id)
 WHERE lower(coalesce(new_status, status)) = 'received'
 GROUP BY product_id, product_name QUALIFY position <= 100

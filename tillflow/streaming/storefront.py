@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import interval
+from tillflow.functions.amounts import finite
+from tillflow.functions.clock import from_micros, interval, to_micros
 from tillflow.model.policy import SESSION_TTL
 from tillflow.operators import live_carts, sessions, traffic
 from tillflow.operators.relational import REQUEST_ORDER, join_summary, union_all
@@ -36,6 +37,11 @@ ALERT_FAILURES = 5
 ALERT_WINDOW = timedelta(minutes=10)
 ALERT_SLIDE = timedelta(minutes=5)
 
+SESSION_OPS = ("login", "lookup", "logout")
+
+# The latency monitor forgets an hour once the log is this far past it.
+MONITOR_PATIENCE = "1 day"
+
 
 def stream_request_ingest(
     spark: SparkSession,
@@ -52,10 +58,13 @@ def stream_request_ingest(
 
     def on_batch(state: Shop, requests: DataFrame) -> None:
         fresh, is_known = unseen(requests, state["app_requests"], state["quarantine"]), F.col("op").isin(*KNOWN_OPS)
-        stream.draft(state).commit(app_requests=Append(fresh.where(is_known)), quarantine=Append(fresh.where(~is_known)))
+        stream.draft(state).commit(
+            app_requests=Append(fresh.where(is_known)), quarantine=Append(fresh.where(~is_known))
+        )
 
     state = stream.run(dict.fromkeys(["app_requests", "quarantine"], Empty.like(stream.no_rows)), on_batch)
-    return traffic.hourly_volume(union_all([state["app_requests"], state["quarantine"].withColumn("op", F.lit("unknown"))]))
+    unknown = state["quarantine"].withColumn("op", F.lit("unknown"))
+    return traffic.hourly_volume(state["app_requests"].unionByName(unknown))
 
 
 def stream_cart_state(
@@ -66,6 +75,7 @@ def stream_cart_state(
     batches: int = BACKFILL_BATCHES,
 ) -> DataFrame:
     """Keep each customer's live cart, as it stands after their last add or remove, with its sliding expiry."""
+    shop = open_shop(spark, input_dir)
 
     def prepare(requests: DataFrame) -> DataFrame:
         return requests.dropna(subset="customer_id").select(*REQUEST_ORDER, "op", *live_carts.CART_ARGUMENTS)
@@ -78,8 +88,9 @@ def stream_cart_state(
         replayed = materialize(live_carts.replay(materialize(union_all([steps, earlier]))).rows())
         return {"live_carts": Upsert(live_carts.last_carts(replayed), active)}
 
-    stream = LogStream(open_shop(spark, input_dir), "app_requests", ["cart_add", "cart_remove"], output_dir, inbox, batches)
-    return run_in_event_order(stream, {"live_carts": Empty(live_carts.LAST_CARTS)}, prepare, settle)["live_carts"].drop("price")
+    stream = LogStream(shop, "app_requests", ["cart_add", "cart_remove"], output_dir, inbox, batches)
+    state = run_in_event_order(stream, {"live_carts": Empty(live_carts.LAST_CARTS)}, prepare, settle)
+    return state["live_carts"].drop("price")
 
 
 def stream_sessions(
@@ -101,7 +112,7 @@ def stream_sessions(
         spans = sessions.session_spans(sessions.replay_tokens(period.rows(look_back=SESSION_TTL)))
         return {"ended_sessions": Append(spans.where(period.contains(F.col("opened_at") + interval(SESSION_TTL))))}
 
-    stream = LogStream(shop, "app_requests", ["login", "lookup", "logout"], output_dir, inbox, batches)
+    stream = LogStream(shop, "app_requests", SESSION_OPS, output_dir, inbox, batches)
     return run_in_event_order(stream, {"ended_sessions": Empty(sessions.SPANS)}, prepare, settle)["ended_sessions"]
 
 
@@ -120,7 +131,9 @@ def stream_failed_logins(
 
     def prepare(logins: DataFrame) -> DataFrame:
         attempts = sessions.authenticate(logins, shop["accounts"]).dropna(subset="username")
-        return attempts.select(*REQUEST_ORDER, F.col("username").alias("identifier"), F.col("user_id").isNull().alias("failed"))
+        return attempts.select(
+            *REQUEST_ORDER, F.col("username").alias("identifier"), F.col("user_id").isNull().alias("failed")
+        )
 
     def settle(_: Shop, period: Period) -> dict[str, Change]:
         counts = (
@@ -135,3 +148,35 @@ def stream_failed_logins(
     stream = LogStream(shop, "app_requests", ["login"], output_dir, inbox, batches)
     opening = {"alerts": Empty("identifier string, window_start timestamp_ntz, n_failed bigint, n_succeeded bigint")}
     return run_in_event_order(stream, opening, prepare, settle)["alerts"]
+
+
+def stream_latency_monitor(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+) -> DataFrame:
+    """Keep the mean and longest time of logins, lookups and logouts current, per hour of logging time.
+
+    Files that are delivered more than a day out of order are not counted.
+    """
+
+    def hourly(requests: DataFrame) -> DataFrame:
+        logged = F.timestamp_micros(to_micros(F.col("logged_at"))).alias("logged")
+        return (
+            requests.select("request_id", "op", logged, finite(F.col("elapsed_s")).alias("seconds"))
+            .dropna()
+            .withWatermark("logged", MONITOR_PATIENCE)
+            .dropDuplicates(["request_id", "logged"])
+            .groupBy(F.window("logged", "1 hour"), "op")
+            .agg(F.count("*"), F.avg("seconds"), F.max("seconds"))
+        )
+
+    def on_batch(state: Shop, hours: DataFrame) -> None:
+        hours = hours.withColumn("window", from_micros(F.unix_micros("window.start"))).toDF(*state["latency"].columns)
+        stream.draft(state).commit(latency=Upsert(hours, hours.select("hour_start", "op")))
+
+    stream = LogStream(open_shop(spark, input_dir), "app_requests", SESSION_OPS, output_dir, inbox, batches)
+    latency = Empty("hour_start timestamp_ntz, op string, n_timed bigint, mean_seconds double, max_seconds double")
+    return stream.run({"latency": latency}, on_batch, hourly)["latency"]
