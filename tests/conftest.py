@@ -8,10 +8,13 @@ import pytest
 
 from tests.crowded_shop import CrowdedShop
 from tests.shops import write_shop
-from tests.support import settings
+from tests.support import Run, run_side_by_side, selected_jobs, settings
 from tillflow.operators.sizing import MIN_BLOCK_ROWS_SETTING
 from tillflow.session import build_session
 
+# Treats every key that stands out as hot, however few rows it has.
+SPLIT_EAGERLY = {MIN_BLOCK_ROWS_SETTING: "4"}
+
 
 def pytest_addoption(parser):
     parser.addoption("--shop-seed", type=int, default=1, help="seed of the random crowded shop")
@@ -52,17 +55,21 @@ def crowded(spark, tmp_path_factory, pytestconfig) -> str:
 
 @pytest.fixture
 def split_hot_keys(spark):
-    """Treat every key that stands out as hot, however few rows it has."""
-    with settings(spark, {MIN_BLOCK_ROWS_SETTING: "4"}):
+    with settings(spark, SPLIT_EAGERLY):
         yield
 
 
-@pytest.fixture(params=["sample", "crowded"])
-def any_shop(request) -> str:
-    """The sample tables as they are, and the crowded shop with its hot keys split."""
-    if request.param == "crowded":
-        request.getfixturevalue("split_hot_keys")
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session", params=["sample", "crowded"])
+def runs(request, spark, tmp_path_factory):
+    """The selected jobs, run on the sample tables as they are, and on the crowded shop with its hot keys split."""
+    shop = request.getfixturevalue(request.param)
+    with settings(spark, SPLIT_EAGERLY if request.param == "crowded" else {}):
+        return run_side_by_side(spark, shop, selected_jobs(request), tmp_path_factory.mktemp("runs"))
+
+
+@pytest.fixture
+def run(runs, job) -> Run:
+    return runs[job].result()
 
 
 @pytest.fixture

@@ -1,8 +1,10 @@
 """Helpers for comparing results."""
 
+import inspect
 from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.jobs import all_jobs
 from tillflow.model.schema import SCHEMAS
+from tillflow.sources.shop import Shop
 from tillflow.statements import statement
 
 
@@ -30,17 +33,37 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def run_side_by_side(spark: SparkSession, folder: str, jobs: Iterable[str]) -> dict[str, Future]:
-    """Run jobs to their end, several at a time, as one small job leaves most cores idle. Each gives an Arrow table."""
+@dataclass(frozen=True)
+class Run:
+    """A finished job: the folder that it read, its result, and the snapshot that it published, if any."""
+
+    shop: str
+    result: pa.Table
+    after: Shop | None
+
+
+def run_side_by_side(spark: SparkSession, shop: str, jobs: Iterable[str], outputs: Path) -> dict[str, Future[Run]]:
+    """Run jobs to their end, several at a time, as one small job leaves most cores idle."""
     catalogue = all_jobs()
-    with ThreadPoolExecutor(5) as pool:
-        return {job: pool.submit(lambda job=job: catalogue[job](spark, folder).toArrow()) for job in jobs}
+
+    def run(name: str) -> Run:
+        job, out = catalogue[name], str(outputs / name)
+        result = job(spark, shop, out) if "output_dir" in inspect.signature(job).parameters else job(spark, shop)
+        return Run(shop, result.toArrow(), Shop.latest(spark, out))
+
+    longest_first = sorted(jobs, key=lambda name: ("replay" not in name, "stream" not in name))
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in longest_first}
+
+
+def selected_jobs(request: pytest.FixtureRequest) -> set[str]:
+    """The `job` parameters of the selected tests that use the requesting fixture."""
+    return {test.callspec.params["job"] for test in request.session.items if request.fixturename in test.fixturenames}
 
 
-def selected(request: pytest.FixtureRequest, parameter: str) -> list[str]:
-    """The values of a parameter among the selected tests of the requesting module."""
-    tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
-    return list(dict.fromkeys(item.callspec.params[parameter] for item in tests))
+def for_jobs(*jobs: str) -> pytest.MarkDecorator:
+    """Name the jobs that a test gets from the `run` fixture."""
+    return pytest.mark.parametrize("job", jobs)
 
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:

@@ -10,24 +10,24 @@ from tillflow.sources.shop import open_shop
 
 
 @pytest.fixture
-def run(spark, monkeypatch):
+def command(spark, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda _: spark)
     return lambda *arguments: command_line.main(arguments)
 
 
-def test_help_lists_every_job(run, capsys):
+def test_help_lists_every_job(command, capsys):
     with pytest.raises(SystemExit):
-        run("--help")
+        command("--help")
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
-def test_a_job_takes_its_folders_and_its_clock(run, sample, out, capsys):
-    run("trending_products", sample, "--output-dir", out, "--clock", "2030-05-06T07:00", "--show", "1")
+def test_a_job_takes_its_folders_and_its_clock(command, sample, out, capsys):
+    command("trending_products", sample, "--output-dir", out, "--clock", "2030-05-06T07:00", "--show", "1")
     assert "2030-05-06 08:00:00" in capsys.readouterr().out
 
 
-def test_the_result_of_a_job_that_writes_nothing_can_be_published(spark, run, make_shop, out):
-    run("valid_discounts", make_shop(discounts=[{}, {"is_active": False}]), "--output-dir", out)
+def test_the_result_of_a_job_that_writes_nothing_can_be_published(spark, command, make_shop, out):
+    command("valid_discounts", make_shop(discounts=[{}, {"is_active": False}]), "--output-dir", out)
     assert rows(open_shop(spark, out)["valid_discounts"], "discount_id") == [(1,)]
 
 

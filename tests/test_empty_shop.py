@@ -1,31 +1,23 @@
 """Every job runs on a shop that has no rows at all."""
 
-import inspect
-
 import pytest
 
 from tests.shops import write_shop
-from tests.support import assert_matches_statement, run_side_by_side, selected
-from tillflow.jobs import all_jobs
+from tests.support import assert_matches_statement, for_jobs, run_side_by_side, selected_jobs
+from tillflow.jobs import self_contained_jobs
 from tillflow.statements import stated_jobs
 
-JOBS = [
-    name
-    for name, job in all_jobs().items()
-    if all(option.default is not option.empty for option in list(inspect.signature(job).parameters.values())[2:])
-]
-
 
 @pytest.fixture(scope="module")
-def finished(request, spark, tmp_path_factory):
-    folder = write_shop(tmp_path_factory.mktemp("empty"))
-    return folder, run_side_by_side(spark, folder, selected(request, "job"))
+def empty_runs(request, spark, tmp_path_factory):
+    shop = write_shop(tmp_path_factory.mktemp("empty"))
+    return run_side_by_side(spark, shop, selected_jobs(request), tmp_path_factory.mktemp("runs"))
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_job_runs_on_empty_tables(finished, job):
-    folder, results = finished
+@for_jobs(*self_contained_jobs())
+def test_job_runs_on_empty_tables(empty_runs, job):
+    run = empty_runs[job].result()
     if job in stated_jobs():
-        assert_matches_statement(results[job].result(), job, folder)
+        assert_matches_statement(run.result, job, run.shop)
     else:
-        assert len(results[job].result()) == 0
+        assert len(run.result) == 0

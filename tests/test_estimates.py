@@ -2,9 +2,9 @@
 
 from bisect import bisect_left, bisect_right
 
-from tests.support import query, rows
+from tests.support import for_jobs, query, rows
 from tillflow.plans.reports import approx_buyer_counts
-from tillflow.plans.traffic import approx_latency_percentiles, approx_top_search_terms
+from tillflow.plans.traffic import approx_top_search_terms
 
 
 def test_buyer_counts_are_within_five_percent(spark, large_sample):
@@ -23,14 +23,15 @@ def test_buyer_counts_are_within_five_percent(spark, large_sample):
     assert not exact
 
 
-def test_percentiles_are_values_of_their_group_close_to_the_right_rank(spark, any_shop):
+@for_jobs("approx_latency_percentiles")
+def test_percentiles_are_values_of_their_group_close_to_the_right_rank(run):
     groups = query(
-        any_shop,
+        run.shop,
         """SELECT op, scenario, list(elapsed_s ORDER BY elapsed_s) FROM (SELECT DISTINCT * FROM app_requests)
         WHERE scenario IS NOT NULL AND isfinite(elapsed_s) GROUP BY ALL""",
     )
     groups = {(op, scenario): values for op, scenario, values in groups.fetchall()}
-    for op, scenario, n_timed, *estimates in rows(approx_latency_percentiles(spark, any_shop)):
+    for op, scenario, n_timed, *estimates in rows(run.result):
         values = groups.pop((op, scenario))
         slack = 0.002 * len(values) + 1
         assert n_timed == len(values)

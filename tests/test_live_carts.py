@@ -7,10 +7,9 @@ import pytest
 
 from tests.models.storefront import Storefront
 from tests.shops import at
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, for_jobs, rows
 from tillflow.plans import carts
 from tillflow.sources.shop import open_shop
-from tillflow.streaming.storefront import stream_cart_state
 
 CATALOGUE = {
     "accounts": [{}],
@@ -26,35 +25,38 @@ def request(op: str, seconds: float, product: int | None = None, quantity: int =
 @pytest.mark.parametrize(
     ("job", "op", "answers"),
     [
-        (carts.cart_remove, "cart_remove", "cart_remove"),
-        (carts.cart_read_through, "cart_read", "cart_read"),
-        (carts.cart_load_on_login, "cart_load", "cart_load"),
-        (carts.cart_checkout, "checkout", "ordered"),
+        ("cart_remove", "cart_remove", "cart_remove"),
+        ("cart_read_through", "cart_read", "cart_read"),
+        ("cart_load_on_login", "cart_load", "cart_load"),
+        ("cart_checkout", "checkout", "ordered"),
     ],
 )
-def test_answers_equal_the_model(spark, any_shop, job, op, answers):
-    assert_rows(job(spark, any_shop), Storefront(any_shop).replay(op).answers[answers])
+def test_answers_equal_the_model(run, op, answers):
+    assert_rows(run.result, Storefront(run.shop).replay(op).answers[answers])
 
 
-def test_abandoned_carts_equal_the_model(spark, any_shop):
-    model = Storefront(any_shop).replay("checkout")
+@for_jobs("abandoned_carts")
+def test_abandoned_carts_equal_the_model(run):
+    model = Storefront(run.shop).replay("checkout")
     for customer in list(model.carts):
         model.expire(customer, datetime.max)
-    assert_rows(carts.abandoned_carts(spark, any_shop), model.answers["abandoned"])
+    assert_rows(run.result, model.answers["abandoned"])
 
 
-def test_synced_carts_equal_the_model(spark, any_shop):
-    assert_rows(carts.cart_sync(spark, any_shop), Storefront(any_shop).replay("cart_sync").stored_lines())
+@for_jobs("cart_sync")
+def test_synced_carts_equal_the_model(run):
+    assert_rows(run.result, Storefront(run.shop).replay("cart_sync").stored_lines())
 
 
-def test_streamed_carts_equal_the_model(spark, any_shop):
-    model = Storefront(any_shop).replay(on_time_only=True)
+@for_jobs("stream_cart_state")
+def test_streamed_carts_equal_the_model(run):
+    model = Storefront(run.shop).replay(on_time_only=True)
     expected = [
         (customer, product, units, units * model.products[product].price, cart.expires_at)
         for customer, cart in model.carts.items()
         for product, units in cart.items.items()
     ]
-    assert_rows(stream_cart_state(spark, any_shop), expected)
+    assert_rows(run.result, expected)
 
 
 def test_only_a_removal_that_finds_its_item_renews_the_cart(spark, make_shop):

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.models.base import by_id, line_subtotal, minus, ordered_log, worth
 from tests.shops import at
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, for_jobs, rows
 from tillflow.operators.orders import parse_basket
 from tillflow.plans import orders, pricing
 from tillflow.sources.shop import open_shop
-from tillflow.streaming.database import stream_order_totals
 
 
 def code(kind: str, minimum: int, amount: int | None, **more) -> dict:
@@ -188,11 +187,12 @@ def test_line_changes_are_merged_into_published_totals(spark, make_shop, tmp_pat
     assert rows(after["order_totals"], "order_id", "total_amount") == list(enumerate(totals, start=1))
 
 
-def test_streamed_totals_equal_one_call_at_a_time(spark, any_shop):
-    stored_orders, products, codes = (by_id(any_shop, table) for table in ("shop_orders", "products", "discounts"))
-    lines = {line_id: (line.order_id, line.subtotal) for line_id, line in by_id(any_shop, "order_detail").items()}
+@for_jobs("stream_order_totals")
+def test_streamed_totals_equal_one_call_at_a_time(run):
+    stored_orders, products, codes = (by_id(run.shop, table) for table in ("shop_orders", "products", "discounts"))
+    lines = {line_id: (line.order_id, line.subtotal) for line_id, line in by_id(run.shop, "order_detail").items()}
     changed_at = {}
-    for call in ordered_log(any_shop, "db_calls", "insert_line", "update_line", "delete_line"):
+    for call in ordered_log(run.shop, "db_calls", "insert_line", "update_line", "delete_line"):
         before, is_placed = lines.get(call.line_id), call.order_id in stored_orders and call.line_id is not None
         if call.op == "insert_line" and is_placed and not before and (call.quantity or 0) > 0:
             lines[call.line_id] = (
@@ -220,4 +220,4 @@ def test_streamed_totals_equal_one_call_at_a_time(spark, any_shop):
         )
         for order, ts in changed_at.items()
     ]
-    assert_rows(stream_order_totals(spark, any_shop), expected)
+    assert_rows(run.result, expected)

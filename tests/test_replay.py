@@ -1,21 +1,26 @@
 """The whole-log replays equal applying the log one entry at a time."""
 
 from collections import Counter
+from decimal import Decimal
+
+import pytest
 
 from tests.models.database import Database
 from tests.models.storefront import Storefront
-from tests.support import assert_rows
+from tests.support import assert_rows, for_jobs, rows
 from tillflow.model.schema import TABLES
 from tillflow.operators.stored_carts import cart_lines
-from tillflow.plans.replay import replay_database_calls, storefront_visit_replay
-from tillflow.sources.shop import open_shop
+from tillflow.plans.replay import replay_database_calls
+from tillflow.replay import database
+from tillflow.sources.shop import Shop, open_shop
 
 
-def test_database_replay_equals_one_call_at_a_time(spark, any_shop, out):
-    model = Database(any_shop)
-    assert_rows(replay_database_calls(spark, any_shop, out), model.outcomes)
+@for_jobs("replay_database_calls")
+def test_database_replay_equals_one_call_at_a_time(run):
+    model = Database(run.shop)
+    assert_rows(run.result, model.outcomes)
 
-    after = open_shop(spark, out)
+    after = run.after
     for table in TABLES:
         # New entries are numbered reviews first, which the model doesn't follow.
         written = after[table].drop("entry_id")
@@ -26,23 +31,21 @@ def test_database_replay_equals_one_call_at_a_time(spark, any_shop, out):
     assert after["customer_products"].groupBy("entry_id").count().where("count > 1").isEmpty()
 
 
-def test_visit_replay_equals_one_request_at_a_time(spark, any_shop, out):
-    model = Storefront(any_shop, uses_stock=True)
+@for_jobs("storefront_visit_replay")
+def test_visit_replay_equals_one_request_at_a_time(spark, run):
+    model = Storefront(run.shop, uses_stock=True)
     visits, values = model.replay_visits(), Counter()
     for request, *_, subtotal in model.answers["ordered"]:
         values[request] += subtotal
 
-    result = storefront_visit_replay(spark, any_shop, out).select(
-        "visit_id", "n_cart_requests", "n_orders", "order_value"
-    )
     assert_rows(
-        result,
+        run.result.select(["visit_id", "n_cart_requests", "n_orders", "order_value"]),
         [
             (visit, len(served), len(values.keys() & served), sum(values[request] for request in served))
             for visit, served in visits.items()
         ],
     )
-    before, after = open_shop(spark, any_shop), open_shop(spark, out)
+    before, after = open_shop(spark, run.shop), run.after
     new_lines = (
         after["order_detail"]
         .join(before["order_detail"], "line_id", "left_anti")
@@ -57,3 +60,34 @@ def test_visit_replay_equals_one_request_at_a_time(spark, any_shop, out):
         after["product_storage"].select("stock_id", "inventory"),
         [(shelf.stock_id, shelf.inventory) for shelves in model.shelves.values() for shelf in shelves],
     )
+
+
+def test_a_stopped_replay_goes_on_from_its_last_finished_stage(spark, make_shop, out, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped by the test")
+
+    order = {"op": "create_order", "user_id": 1, "status": "processing", "body": '[{"product_id": 1, "quantity": 2}]'}
+    bill = '{"transaction_id": "A", "due_date": "2025-01-31 00:00:00"}'
+    story = [
+        ({"op": "set_price", "product_id": 1, "amount": Decimal(7)}, "updated"),
+        (order, "created"),
+        ({"op": "delete_user", "user_id": 1}, "blocked"),
+        ({"op": "insert_bill", "order_id": 1, "body": bill}, "inserted"),
+        ({"op": "rekey_order", "order_id": 1, "new_order_id": 50}, "rekeyed"),
+        ({"op": "delete_order", "order_id": 50}, "blocked"),
+        ({"op": "complete_payment", "order_id": 50}, "paid"),
+        ({"op": "delete_category", "category_id": 1}, "deleted"),
+        (order, "unknown_product"),
+    ]
+    shop, stages = make_shop(accounts=[{}], products=[{}], db_calls=[call for call, _ in story]), database.STAGES
+    monkeypatch.setattr(database, "STAGES", (*stages[:2], stop))
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        replay_database_calls(spark, shop, out)
+    assert Shop.latest(spark, out) is None
+
+    monkeypatch.setattr(database, "STAGES", (stop, stop, *stages[2:]))
+    result = replay_database_calls(spark, shop, out)
+    assert [outcome for *_, outcome in rows(result)] == [outcome for _, outcome in story]
+    after = open_shop(spark, out)
+    assert rows(after["order_detail"], "order_id", "product_id", "subtotal") == [(50, None, 14)]
+    assert rows(after["bills"], "order_id", "status") == [(50, "paid")]

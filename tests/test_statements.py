@@ -1,21 +1,9 @@
 """Every job that has a SQL statement returns exactly what the statement does."""
 
-import pytest
-
-from tests.support import assert_matches_statement, run_side_by_side, selected, settings
-from tillflow.operators.sizing import MIN_BLOCK_ROWS_SETTING
+from tests.support import assert_matches_statement, for_jobs
 from tillflow.statements import stated_jobs
 
 
-@pytest.fixture(scope="module", params=["sample", "crowded"])
-def finished(request, spark):
-    """The jobs' results on the sample tables, and on the crowded shop with its hot keys split."""
-    folder = request.getfixturevalue(request.param)
-    with settings(spark, {MIN_BLOCK_ROWS_SETTING: "4"} if request.param == "crowded" else {}):
-        return folder, run_side_by_side(spark, folder, selected(request, "job"))
-
-
-@pytest.mark.parametrize("job", stated_jobs())
-def test_job_matches_its_statement(finished, job):
-    folder, results = finished
-    assert_matches_statement(results[job].result(), job, folder)
+@for_jobs(*stated_jobs())
+def test_job_matches_its_statement(run, job):
+    assert_matches_statement(run.result, job, run.shop)

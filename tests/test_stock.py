@@ -1,18 +1,20 @@
 """Allocation takes from the fullest warehouse, line by line."""
 
+import random
 from collections import defaultdict
 from itertools import batched
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.models.base import by_id, ordered_log, pick
-from tests.support import assert_rows, records, rows
-from tillflow.operators.stock import FullestFirst
+from tests.support import assert_rows, for_jobs, records, rows
+from tillflow.operators import folding
+from tillflow.operators.stock import FullestFirst, allocate, closing_levels
 from tillflow.plans.stock import allocate_inventory, inventory_check
 from tillflow.sources.shop import open_shop
-from tillflow.streaming.database import stream_inventory
 
 TWO_WAREHOUSES = [{"inventory": 100}, {"storage_id": 2, "inventory": 150}]
 
@@ -36,11 +38,12 @@ def test_warehouses_are_ranked_anew_for_every_line(spark, make_shop, out, quanti
     assert rows(after["shortfalls"], "line_id", "units_short") == short
 
 
-def test_allocation_equals_the_model(spark, any_shop, out):
-    orders, stock = by_id(any_shop, "shop_orders"), records(any_shop, "product_storage")
+@for_jobs("allocate_inventory")
+def test_allocation_equals_the_model(run):
+    orders, stock = by_id(run.shop, "shop_orders"), records(run.shop, "product_storage")
     shelves, picks, shortfalls = shelves_by_product(stock), [], []
     lines = [
-        line for line in records(any_shop, "order_detail") if line.order_id in orders and line.product_id is not None
+        line for line in records(run.shop, "order_detail") if line.order_id in orders and line.product_id is not None
     ]
     for line in sorted(lines, key=lambda line: (orders[line.order_id].order_date, line.line_id)):
         for shelf, units in pick(shelves[line.product_id], max(line.quantity, 0)):
@@ -49,18 +52,18 @@ def test_allocation_equals_the_model(spark, any_shop, out):
             else:
                 shortfalls.append((line.line_id, units))
 
-    assert_rows(allocate_inventory(spark, any_shop, out), picks)
-    after = open_shop(spark, out)
-    assert_rows(after["shortfalls"].select("line_id", "units_short"), shortfalls)
-    assert_rows(after["product_storage"], [tuple(vars(shelf).values()) for shelf in stock])
+    assert_rows(run.result, picks)
+    assert_rows(run.after["shortfalls"].select("line_id", "units_short"), shortfalls)
+    assert_rows(run.after["product_storage"], [tuple(vars(shelf).values()) for shelf in stock])
 
 
-def test_streamed_stock_equals_the_model(spark, any_shop, out):
-    stock = records(any_shop, "product_storage")
+@for_jobs("stream_inventory")
+def test_streamed_stock_equals_the_model(run):
+    stock = records(run.shop, "product_storage")
     shelves, opening = shelves_by_product(stock), {shelf.stock_id: shelf.inventory for shelf in stock}
     shortfalls = [
         (call.call_id, units)
-        for call in ordered_log(any_shop, "db_calls", "insert_line", on_time_only=True)
+        for call in ordered_log(run.shop, "db_calls", "insert_line", on_time_only=True)
         if call.product_id is not None
         for shelf, units in pick(shelves[call.product_id], max(call.quantity or 0, 0))
         if shelf is None
@@ -69,11 +72,11 @@ def test_streamed_stock_equals_the_model(spark, any_shop, out):
         (row.stock_id, row.product_id, row.storage_id, opening[row.stock_id] - row.inventory, row.inventory)
         for row in stock
     ]
-    assert_rows(stream_inventory(spark, any_shop, out), expected)
-    assert_rows(open_shop(spark, out)["shortfalls"].select("call_id", "units_short"), shortfalls)
+    assert_rows(run.result, expected)
+    assert_rows(run.after["shortfalls"].select("call_id", "units_short"), shortfalls)
 
 
-def run(state: list[int], quantities: list[int]) -> list[int]:
+def served(state: list[int], quantities: list[int]) -> list[int]:
     machine = FullestFirst()
     machine.restore(state)
     for quantity in quantities:
@@ -92,17 +95,30 @@ def stocked(inventories: list[int]) -> list[int]:
 @given(st.lists(st.integers(1, 300), max_size=6), st.integers(1, 7), st.integers(1, 200))
 def test_the_guess_is_exact_when_all_lines_ask_for_the_same(inventories, quantity, n_lines):
     start, block = stocked(inventories), [quantity] * n_lines
-    true_end = run(start, block)
+    true_end = served(start, block)
     if all(-negated >= quantity for negated, *_ in batched(true_end[2:], 3)) and len(true_end) == len(start):
-        assert FullestFirst().estimate(start, [], run([], block)) == true_end
+        assert FullestFirst().estimate(start, [], served([], block)) == true_end
 
 
 @given(st.lists(st.integers(1, 300), max_size=6), st.lists(st.integers(1, 40), min_size=1, max_size=60))
 def test_the_guess_neither_makes_nor_loses_units(inventories, block):
-    guess = FullestFirst().estimate(stocked(inventories), [], run([], block))
+    guess = FullestFirst().estimate(stocked(inventories), [], served([], block))
     assert -sum(guess[2::3]) == max(sum(inventories) - sum(block), 0)
 
 
+def test_a_hot_products_blocks_settle_in_a_few_passes(spark, split_hot_keys):
+    inventories, quantities = [30_000, 29_000, 20_011, 500], random.Random(8).choices([1, 1, 2, 3, 7], k=24_000)
+    stock = spark.createDataFrame(enumerate(inventories), "stock_id bigint, inventory bigint")
+    lines = spark.createDataFrame(enumerate(quantities), "line_id bigint, quantity int")
+    stock, lines = (frame.selectExpr("*", "1 AS product_id", "1 AS storage_id") for frame in (stock, lines))
+    with patch.object(folding, "materialize", wraps=folding.materialize) as passes:
+        allocation = allocate(lines, stock, ["line_id"])
+    assert passes.call_count <= 4
+    shelves = batched(served(stocked(inventories), quantities)[2:], 3)
+    left = [(stock_id, -negated) for negated, stock_id, _ in shelves if -negated < inventories[stock_id]]
+    assert_rows(closing_levels(allocation).select("stock_id", "inventory"), left)
+
+
 def test_a_check_sees_the_stock_of_all_warehouses(spark, make_shop):
     lines = [{"quantity": 250}, {"quantity": 251}, {"product_id": 99, "quantity": 0}, {"product_id": None}]
     result = inventory_check(spark, make_shop(order_detail=lines, product_storage=TWO_WAREHOUSES))

@@ -4,6 +4,7 @@ from decimal import Decimal
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.shops import at
 from tests.support import rows
@@ -15,9 +16,13 @@ from tillflow.sources import jdbc
 from tillflow.sources.shop import open_shop
 
 
-def assert_same_tables(spark, left: str, right: str) -> None:
+def assert_same_tables(spark, restored: str, original: str) -> None:
+    """The database has no column for a value that an entry's kind doesn't use, such as a cart line's rating."""
+    kinds = {"rating": ["review"], "content": ["review"], "quantity": ["cart"], "entry_date": ["review", "cart"]}
+    used = {name: F.when(F.col("kind").isin(users), F.col(name)) for name, users in kinds.items()}
     for table in TABLES:
-        assert rows(open_shop(spark, left)[table]) == rows(open_shop(spark, right)[table])
+        expected = open_shop(spark, original)[table].withColumns(used if table == "customer_products" else {})
+        assert rows(open_shop(spark, restored)[table]) == rows(expected)
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])

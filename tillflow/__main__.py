@@ -5,7 +5,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from tillflow.jobs import all_jobs
+from tillflow.jobs import all_jobs, options_of
 from tillflow.session import build_session
 from tillflow.sources.shop import open_shop
 
@@ -19,7 +19,7 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) ->
     command.set_defaults(job=job)
     command.add_argument("input_dir", help="an export of the shop, or the output folder of an earlier job")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
-    options = list(inspect.signature(job).parameters.values())[2:]
+    options = options_of(job)
     for option in options:
         required = option.default is option.empty
         command.add_argument(

@@ -76,14 +76,14 @@ def object_entries(text: Column) -> Column:
     Strings are decoded. Nested objects and arrays become compact JSON text with non-ASCII characters unescaped.
     """
     entries = F.map_entries(F.from_json(text, "map<string, string>", STRICT))
-    members = F.coalesce(F.map_values(F.from_json(text, "map<string, variant>", STRICT)), F.array())
+    members = F.map_values(F.from_json(text, "map<string, variant>", STRICT))
 
-    def readable(entry: Column, member: Column) -> Column:
+    def readable(entry: Column, index: Column) -> Column:
         value = entry["value"]
-        is_escaped = holds(value.rlike(ESCAPED_PAIR)) & fails(F.schema_of_variant(member) == "STRING")
+        is_escaped = holds(value.contains("\\uD")) & fails(F.schema_of_variant(F.get(members, index)) == "STRING")
         return entry.withField("value", F.when(is_escaped, _unescape_pairs(value)).otherwise(value))
 
-    return F.when(_is_document(text, "{"), F.zip_with(entries, members, readable))
+    return F.when(_is_document(text, "{"), F.transform(entries, readable))
 
 
 def _unescape_pairs(json_text: Column) -> Column:

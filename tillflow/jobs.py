@@ -25,3 +25,17 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         and function.__module__ == module.__name__
         and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
     }
+
+
+def options_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """A job's parameters after the session and the input folder."""
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
+def self_contained_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that need nothing but a session and an input folder."""
+    return {
+        name: job
+        for name, job in all_jobs().items()
+        if all(option.default is not option.empty for option in options_of(job))
+    }

@@ -1,12 +1,13 @@
 """Forecasting daily demand per category.
 
 One category's days are too noisy to show a trend or a weekly rhythm, so both are fitted on the whole shop and
-shared out: forecast = the shop's linear trend * the weekday's factor * the category's share.
+shared out: forecast = the shop's linear trend * the weekday's factor * the category's share. The share is that of the
+category's median day, so that rare bulk orders don't inflate every day's forecast.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import or_zero, sum_or_zero
@@ -53,18 +54,21 @@ def forecast(daily: DataFrame, first_day: date, n_days: int) -> DataFrame:
     history = daily.where(day < 0)
     [oldest] = history.agg(or_zero(F.min(day))).first()
     fitted_days = 7 * min(max(-oldest // 7, 1), HISTORY_WEEKS)
-    categories = history.groupBy("category_id").agg(
-        sum_or_zero(F.when(day >= -fitted_days, units)).alias("fitted_units"),
-        (sum_or_zero(F.when(day >= -BASELINE_DAYS, units)) / BASELINE_DAYS).alias("baseline_units"),
-    )
-    days = categories.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(n_days - 1))))
     weight = _daily_weight(history.where(day >= -fitted_days), fitted_days)
-    return days.join(daily, ["category_id", "day"], "left").select(
-        "category_id",
-        F.date_add(F.lit(first_day), day).alias("forecast_day"),
-        or_zero(units).alias("actual_units"),
-        (F.col("fitted_units") * weight).alias("forecast_units"),
-        "baseline_units",
+
+    # Every category has one row per day here, so the windows are small whatever the volume of orders.
+    calendar = F.explode(F.sequence(F.lit(-max(fitted_days, BASELINE_DAYS)), F.lit(n_days - 1)))
+    days = history.select("category_id").distinct().withColumn("day", calendar)
+    by_category = Window.partitionBy("category_id")
+    share = F.median(F.when(day.between(-fitted_days, -1), F.try_divide(units, weight))).over(by_category)
+    baseline = F.avg(F.when(day.between(-BASELINE_DAYS, -1), units)).over(by_category)
+    return (
+        days.join(daily, ["category_id", "day"], "left")
+        .fillna(0, ["units"])
+        .withColumns({"forecast_units": or_zero(share) * weight, "baseline_units": baseline})
+        .where(day >= 0)
+        .withColumns({"forecast_day": F.date_add(F.lit(first_day), day), "actual_units": units})
+        .select("category_id", "forecast_day", "actual_units", "forecast_units", "baseline_units")
     )
 
 

@@ -44,7 +44,9 @@ def train(labelled: DataFrame) -> PipelineModel:
     prior = labels.select(F.col("id").cast("double").alias("late"), F.lit(1).alias("weight"))
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
     classifier = LogisticRegression(labelCol="late", weightCol="weight", regParam=0.01, maxIter=30, tol=1e-4)
-    return Pipeline(stages=[hasher, classifier]).fit(materialize(union_all([cells, prior])))
+    # A fixed row order makes the solver's sums, and so the model, repeatable.
+    training = materialize(union_all([cells, prior]).orderBy(*FEATURES, "late"))
+    return Pipeline(stages=[hasher, classifier]).fit(training)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tillflow.functions.strict_json import object_entries
 from tillflow.model.policy import MAX_PRICE
 from tillflow.model.rules import MAX_LENGTHS
 from tillflow.operators.relational import CALL_ORDER, union_all, with_claimed
+from tillflow.operators.sizing import on_all_cores
 from tillflow.operators.timeline import Timeline, latest
 
 # The columns of the calls that change the catalogue.
@@ -20,7 +21,8 @@ RECORD_FIELDS = ("product_name", "description", "category_id")
 
 def attributes(products: DataFrame) -> DataFrame:
     """One row per product and top-level key of its JSON specification. The last value of a repeated key counts."""
-    entries = products.select("product_id", F.reverse(object_entries(F.col("detail"))).alias("entries"))
+    details = on_all_cores(products.select("product_id", "detail"))
+    entries = details.select("product_id", F.reverse(object_entries(F.col("detail"))).alias("entries"))
     opened = entries.select(
         "product_id", F.col("entries.key").alias("keys"), F.posexplode_outer("entries").alias("at", "entry")
     )

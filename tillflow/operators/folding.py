@@ -7,9 +7,11 @@ sequential pass. Each pass settles at least one more block. Stock levels and car
 so about three passes settle them all.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -17,11 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillflow.operators.relational import top_per_group
 from tillflow.operators.timeline import BLOCK, POSITION, Blocks, Timeline
 from tillflow.sources.scratch import materialize
 
 State = list[int]
 
+# After this many passes ever fewer blocks are tried ahead, so that a state which never forgets wastes little work.
+FULL_PASSES = 4
+
 _STARTS_KEY = "_starts_key"
 
 
@@ -107,15 +113,17 @@ def _settle(blocks: Blocks, key: tuple[str, ...], machine: Machine) -> DataFrame
     inputs = blocks.rows.select(*dict.fromkeys([BLOCK, *key, POSITION, *machine.reads]))
     unknown, blank = F.lit(None).cast("array<bigint>"), F.array().cast("array<bigint>")
     handovers = inputs.select(BLOCK, *key).distinct().withColumns({"start": blank, "tried": unknown, "result": unknown})
-    is_settled = F.col("start").eqNullSafe(F.col("tried"))
-    while True:
+    for pass_no in count(1):
         handovers = materialize(handovers)
-        doubtful = handovers.where(~is_settled)
+        doubtful = handovers.where(~F.equal_null("start", "tried"))
         if doubtful.isEmpty():
-            return handovers
-        paired = _paired(blocks.holding(inputs.join(doubtful, BLOCK, "left_semi")), doubtful, key)
-        known = paired.applyInArrow(try_block, handovers.schema).unionByName(handovers.where(is_settled))
+            break
+        reach = math.ceil(blocks.count * FULL_PASSES / pass_no)
+        chosen = top_per_group(doubtful, key, [BLOCK], reach).drop("position") if reach < blocks.count else doubtful
+        paired = _paired(blocks.holding(inputs.join(chosen, BLOCK, "left_semi")), chosen, key)
+        known = paired.applyInArrow(try_block, handovers.schema).unionByName(handovers.exceptAll(chosen))
         handovers = known.groupBy(*key).applyInArrow(hand_over, handovers.schema)
+    return handovers
 
 
 def _advance[Rows: (pa.RecordBatch, pa.Table)](machine: Machine, rows: Rows, starts_key: list[bool]) -> Rows:

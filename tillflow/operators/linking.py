@@ -1,7 +1,7 @@
 """Groups of accounts that are tied together by shared emails or addresses.
 
 The groups are the connected components of a graph, found with the alternating star algorithm of Kiveris et al.,
-"Connected Components in MapReduce and Beyond" (2014). Its rounds grow with the log of the longest chain, and it
+"Connected Components in MapReduce and Beyond" (2014). Its passes grow with the log of the longest chain, and it
 uses only minimums and joins, so a group of any size stays spread over the cluster.
 """
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import money, or_zero, points_for, sum_or_zero
 from tillflow.operators.discounts import with_delivery_discount, with_line_discount, with_order_discount
+from tillflow.operators.relational import join_summary
 from tillflow.operators.timeline import Timeline, running_sum
 
 # The columns of the published `order_totals` table.
@@ -53,7 +54,7 @@ def recomputed_totals(touched: DataFrame, orders: DataFrame, lines: DataFrame, d
 
     The order code is tested again at that time, also for an order that has lost its last line.
     """
-    sums = line_sums(lines.join(touched.hint("rebalance"), "order_id", "left_semi")).drop("gross")
+    sums = line_sums(join_summary(lines, touched, "order_id", "left_semi")).drop("gross")
     summed = touched.join(orders.select("order_id", "discount_order_id"), "order_id").join(sums, "order_id", "left")
     summed = summed.withColumns({"n_lines": or_zero("n_lines"), "line_sum": or_zero("line_sum")})
     return with_total(summed, discounts, F.col("changed_at")).drop("discount_order_id")

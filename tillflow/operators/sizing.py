@@ -1,4 +1,4 @@
-"""Deciding when data is too small to be worth splitting between tasks."""
+"""Fitting the number of tasks to the size of the data."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,9 @@ MIN_BLOCK_ROWS = 50_000
 # About what a row of the shop's tables and logs takes in a Parquet file, at most.
 STORED_ROW_BYTES = 80
 
+# By default Spark cuts no file into smaller pieces than this.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def min_block_rows(spark: SparkSession) -> int:
     """The number of rows that is never split."""
@@ -20,8 +23,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all the files that the rows come from are together no larger than one block. This runs no job."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-    return n_bytes <= STORED_ROW_BYTES * min_block_rows(rows.sparkSession)
+    return _input_bytes(rows) <= STORED_ROW_BYTES * min_block_rows(rows.sparkSession)
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan before costly per-row work, if its files are too small for Spark to give every core a part."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, rows.columns[0]) if _input_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows

@@ -26,15 +26,13 @@ def order_full_info(
     customers = accounts.where(F.col("customer_info").isNotNull())
     orders = (
         totals.select("order_id", "order_date", "status", "total_amount", "customer_id", "employee_id")
-        .hint("rebalance")
         .join(customers.select(F.col("user_id").alias("customer_id"), "customer_info.address"), "customer_id")
         .join(_employee_names(accounts), "employee_id", "left")
     )
     codes = discounts.select("discount_id", "discount_code").toDF("discount_product_id", "discount_applied")
-    named = lines.join(products.select("product_id", "product_name"), "product_id").join(
-        codes, "discount_product_id", "left"
-    )
-    return named.join(orders, "order_id").select(
+    names = products.select("product_id", "product_name")
+    named = lines.join(names, "product_id").join(codes, "discount_product_id", "left")
+    return join_summary(named, orders, "order_id", "inner").select(
         "line_id",
         "order_id",
         "order_date",

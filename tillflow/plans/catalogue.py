@@ -28,12 +28,15 @@ def merge_catalogue(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def catalogue_file_exchange(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the catalogue as CSV and as JSON lines, and return both as loaded again. Nothing is lost on the way."""
+    """Export the catalogue as CSV and as JSON lines, and return both as loaded again. Nothing is lost on the way.
+
+    The snapshot's notes name the `csv_dir` and the `json_dir`.
+    """
     shop = open_shop(spark, input_dir)
     draft = shop.draft(output_dir)
     copies = []
     for file_format in exchange.FORMATS:
-        folder = draft.path(f"products.{file_format}")
+        folder = draft.notes[f"{file_format}_dir"] = draft.path(f"products.{file_format}")
         exchange.write_files(shop["products"], folder, file_format)
         records = exchange.read_files(spark, folder, TABLES["products"], file_format)
         copies.append(records.select(F.lit(file_format).alias("file_format"), "*"))

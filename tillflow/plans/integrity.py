@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.amounts import sum_or_zero
 from tillflow.model.schema import TABLES, primary_key
 from tillflow.operators import cascades, integrity
 from tillflow.operators.changes import accepted, refused
@@ -44,16 +43,19 @@ def load_shop_database(spark: SparkSession, input_dir: str, output_dir: str | No
         **{table: integrity.respell(table, rows) for table, rows in sound.items()},
     )
 
-    def counted(table: str, rows: DataFrame, name: str) -> DataFrame:
-        return rows.agg(F.lit(table).alias("table_name"), F.count("*").alias(name))
+    def labelled(table: str, rows: DataFrame, measure: str) -> DataFrame:
+        return rows.select(F.lit(table).alias("table_name"), F.lit(measure).alias("measure"))
 
-    counts = [loaded["quarantine"].groupBy("table_name").agg(F.count("*").alias("rows_quarantined"))]
+    counted = [loaded["quarantine"].select("table_name", F.lit("rows_quarantined").alias("measure"))]
     for table, rows in sound.items():
-        counts.append(counted(table, loaded[table], "rows_loaded"))
-        counts.append(counted(table, rows.where(integrity.needs_respelling(table)), "rows_respelled"))
-    sums = {name: sum_or_zero(name) for name in ("rows_quarantined", "rows_loaded", "rows_respelled")}
-    rows_read = (sums["rows_quarantined"] + sums["rows_loaded"]).alias("rows_read")
-    return union_all(counts).groupBy("table_name").agg(rows_read, *(total.alias(name) for name, total in sums.items()))
+        counted.append(labelled(table, shop[table], "rows_read"))
+        counted.append(labelled(table, loaded[table], "rows_loaded"))
+        counted.append(labelled(table, rows.where(integrity.needs_respelling(table)), "rows_respelled"))
+    measures = ("rows_read", "rows_quarantined", "rows_loaded", "rows_respelled")
+    counts = (F.count_if(F.col("measure") == name).alias(name) for name in measures)
+    # Each table is named once more without a measure, so that an empty one is listed too.
+    listed = spark.range(1).select(F.explode(F.lit(list(TABLES))).alias("table_name"))
+    return union_all([*counted, listed]).groupBy("table_name").agg(*counts)
 
 
 def _propagate(shop: Shop, output_dir: str | None, judged: DataFrame, success: str) -> DataFrame:

@@ -19,7 +19,11 @@ def _in_term_order(index: DataFrame) -> DataFrame:
 
 
 def search_index_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build and publish the index. Searches use it when they are given this job's output folder as their input."""
+    """Build and publish the full-text index over product names and descriptions.
+
+    Searches use it when they are given this job's output folder as their input. It follows the catalogue only through
+    `search_index_update`.
+    """
     shop = open_shop(spark, input_dir)
     return shop.publish(output_dir, search_index=_in_term_order(search.build_index(shop["products"])))["search_index"]
 

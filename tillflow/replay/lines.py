@@ -12,7 +12,7 @@ from tillflow.operators.changes import accepted, update_rows
 from tillflow.operators.discounts import with_line_discount
 from tillflow.operators.order_lines import line_flaw
 from tillflow.operators.pricing import gross_amount, line_sums, with_total
-from tillflow.operators.relational import union_all
+from tillflow.operators.relational import join_summary, union_all
 from tillflow.replay.identities import CATALOGUE, field_of
 from tillflow.replay.ledger import EXPORTED, NEVER, Ledger, key_of, on_outcome
 
@@ -64,7 +64,7 @@ def settle_lines(calls: DataFrame, lines: DataFrame, order_deletes: DataFrame) -
 
     placement = {"order_id": F.col("order_id"), "until": F.col("until")}
     named = with_order_end(lines.join(calls.select("line_id").distinct(), "line_id", "left_semi"))
-    neighbours = lines.join(calls.select("order_id").distinct().hint("rebalance"), "order_id", "left_semi")
+    neighbours = join_summary(lines, calls.select("order_id").distinct(), "order_id", "left_semi")
     given = union_all(
         [
             LINES.record(named, LINES.fact(_line_key(), present=True, content=_content(), **placement)),

@@ -75,7 +75,7 @@ def stream_order_totals(
         history = join_summary(edits, named, "line_id", "left_semi").distinct()
         effects = draft.write("line_effects", Upsert(order_lines.edit_effects(history, lines), named))
 
-        old_and_new = state["line_effects"].unionByName(effects).join(named, "line_id", "left_semi")
+        old_and_new = join_summary(state["line_effects"].unionByName(effects), named, "line_id", "left_semi")
         affected = materialize(old_and_new.select("order_id").distinct())
         sums = (
             union_all([effects, lines.select("order_id", F.col("subtotal").alias("change"))])

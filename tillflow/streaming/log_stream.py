@@ -38,7 +38,10 @@ class LogStream:
 
     def state(self) -> Shop | None:
         """The tables after the last committed batch."""
-        return Shop.latest(self.shop.spark, self.output.path)
+        state = Shop.latest(self.shop.spark, self.output.path)
+        if state and "batch_id" not in state.notes:
+            raise ValueError(f"{self.output.path} holds the output of a batch job; a stream needs a folder of its own")
+        return state
 
     def draft(self, base: Shop) -> Draft[Shop]:
         """Begin the snapshot of the batch in hand."""
@@ -68,7 +71,8 @@ class LogStream:
 
         if self.state() is None:
             self.draft(self.shop).commit(**opening)
-        for self.is_closing in self._deliver_backfill() if self._is_backfill else [False]:
+        for is_last_delivery in self._deliver_backfill() if self._is_backfill else [False]:
+            self.is_closing = is_last_delivery
             reader = self.shop.spark.readStream.schema(LOGS[self._log]).option("recursiveFileLookup", "true")
             writer = stateful(reader.parquet(self._inbox.path).where(self._is_wanted)).writeStream
             writer = writer.outputMode("update").option("checkpointLocation", self.output / "_checkpoint")
