@@ -15,6 +15,7 @@ from tillflow.model.policy import MAX_PRICE
 from tillflow.model.schema import TABLES, primary_key
 
 KINDS = {"user": "accounts", "order": "shop_orders", "product": "products", "discount": "discounts"}
+KEYS_FROM = {table: [key for key in rules.FOREIGN_KEYS if key.table == table] for table in TABLES}
 
 
 class Row:
@@ -90,7 +91,7 @@ class Database:
         self.outcomes = [(call.call_id, call.ts, call.op, self.apply(call)) for call in calls]
 
     def rows(self, table: str, columns: list[str]) -> list[tuple]:
-        parents = {key.column: primary_key(key.parent) for key in rules.keys_from(table)}
+        parents = {key.column: primary_key(key.parent) for key in KEYS_FROM[table]}
 
         def plain(row: Row, column: str):
             value = getattr(row, column)
@@ -110,7 +111,7 @@ class Database:
             return str(refusal)
 
     def index(self, table: str, row: Row) -> Row:
-        for key in rules.keys_from(table):
+        for key in KEYS_FROM[table]:
             self.seen_under[table, key.column, getattr(row, key.column)].add(row)
         return row
 

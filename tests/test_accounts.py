@@ -94,6 +94,7 @@ def test_no_output_holds_a_password_hash(spark, make_shop, out, job):
     log = [login(0), login(1, logged_at=at(9000)), *(login(2, password_hashed="made-up-guess") for _ in range(5))]
     assert not job(spark, make_shop(accounts=[{}], app_requests=log), out).isEmpty()
     assert "made-up" not in written_text(out)
+    assert "password" not in str([table["schema"] for table in open_shop(spark, out).tables.values()])
 
 
 def test_components_are_found_along_long_shuffled_chains(spark):

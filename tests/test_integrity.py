@@ -55,3 +55,18 @@ def test_stock_follows_its_product_but_order_lines_lose_it(spark, make_shop, out
     after = open_shop(spark, out)
     assert rows(after["products"], "product_id") == rows(after["product_storage"], "product_id") == stock
     assert rows(after["order_detail"], "line_id", "product_id") == [(1, None)]
+
+
+@pytest.mark.parametrize(
+    ("job", "effects"),
+    [
+        (cascade_delete, [(table, "deleted") for table in ("discounts", "product_storage", "warehouses")]),
+        (cascade_rekey, [(table, "rekeyed") for table in ("discounts", "product_storage", "warehouses")]),
+    ],
+)
+def test_warehouses_and_categories_can_be_named_in_a_file(spark, make_shop, tmp_path, out, job, effects):
+    requests = [("warehouses", 1, 8), ("categories", 2, 9)]
+    spark.createDataFrame(requests, "table_name string, row_id long, new_id long").write.parquet(f"{tmp_path}/asked")
+    shop = make_shop(warehouses=[{}], products=[{}], product_storage=[{}], discounts=[{"category_id": 2}])
+    assert rows(job(spark, shop, out, f"{tmp_path}/asked"), "table_name", "effect") == effects
+    assert open_shop(spark, out).tables["bills"] == open_shop(spark, shop).tables["bills"]

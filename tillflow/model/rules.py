@@ -116,10 +116,9 @@ FOREIGN_KEYS = (
     ForeignKey("customer_products", "product_id", "products", CASCADE, CASCADE),
 )
 
-# Categories are known by id only. Deleting one deletes the rows of these tables that carry its id.
-CATEGORISED_TABLES = ("products", "discounts")
-
-
-def keys_from(table: str) -> list[ForeignKey]:
-    """The references that rows of `table` hold."""
-    return [key for key in FOREIGN_KEYS if key.table == table]
+# Categories are known by id only, so these keys are followed by deletes and rekeys but cannot be checked.
+CATEGORIES = "categories"
+CATEGORY_KEYS = (
+    ForeignKey("products", "category_id", CATEGORIES, CASCADE, CASCADE),
+    ForeignKey("discounts", "category_id", CATEGORIES, CASCADE, CASCADE),
+)

@@ -1,108 +1,105 @@
 """Bulk deletes and id changes that follow the foreign keys' cascade, set-null and restrict rules.
 
-Both are a `fate` per affected parent row: a table of `(table_name, row_id, new_id)`, where a null `new_id` means
-that the row is deleted. All requests are judged against the unchanged tables. Nothing is repriced.
+A request names a row by `table_name` and `row_id`, and a rekey adds its `new_id`. The requests that succeed are the
+`fates` of parent rows, where a null `new_id` means deletion. All requests are judged against the unchanged tables,
+and nothing is repriced.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.checks import any_of, first_of, holds
 from tillflow.model import rules
-from tillflow.model.schema import TABLES, primary_key
+from tillflow.model.schema import primary_key
 from tillflow.operators.integrity import row_label
 from tillflow.operators.relational import join_summary, union_all
 from tillflow.sources.scratch import materialize
 from tillflow.sources.snapshots import Snapshot
 
-# The tables whose rows can be deleted or given a new id, by the word that ends the name of the call.
+# The tables whose rows logged calls delete and rekey, by the word that ends the name of the call.
 TARGETS = {"user": "accounts", "order": "shop_orders", "product": "products", "discount": "discounts"}
 
 DELETE_OPS = (*(f"delete_{kind}" for kind in TARGETS), "delete_category")
 REKEY_OPS = tuple(f"rekey_{kind}" for kind in TARGETS)
-ID_ARGUMENTS = tuple(primary_key(table) for table in TARGETS.values())
-NEW_ID_ARGUMENTS = tuple(f"new_{name}" for name in ID_ARGUMENTS)
-
-RESTRICT_DELETES = tuple(key for key in rules.FOREIGN_KEYS if key.on_delete is rules.RESTRICT)
-RESTRICT_REKEYS = tuple(key for key in rules.FOREIGN_KEYS if key.on_update is rules.RESTRICT)
+ID_ARGUMENTS = (*(f"{prefix}{kind}_id" for prefix in ("", "new_") for kind in TARGETS), "category_id")
 
 ROW = ["table_name", "row_id"]
 
 
-def movable_references(table: str) -> list[rules.ForeignKey]:
-    """A table's references to rows that can be deleted or rekeyed. Its own id counts as one that cascades."""
-    own_id = rules.ForeignKey(table, primary_key(table), table, rules.CASCADE, rules.CASCADE)
-    return [key for key in [own_id, *rules.keys_from(table)] if key.parent in TARGETS.values()]
-
-
-def _followed_keys(table: str) -> list[rules.ForeignKey]:
-    return [key for key in movable_references(table) if {key.on_delete, key.on_update} != {rules.RESTRICT}]
-
-
-AFFECTED_TABLES = tuple(table for table in TABLES if _followed_keys(table))
-
-
 def read_requests(calls: DataFrame) -> DataFrame:
-    """Add the `table_name` and `row_id` that each delete or rekey call names, and a rekey's `new_id`."""
-    kind = F.substring_index("op", "_", -1)
+    """Replace the id arguments of delete and rekey calls by the request that each makes."""
+    tables = TARGETS | {"category": rules.CATEGORIES}
 
-    def by_kind(values: Mapping[str, Column]) -> Column:
+    def by_kind(values: dict[str, Column]) -> Column:
+        kind = F.substring_index("op", "_", -1)
         return F.coalesce(*(F.when(kind == name, value) for name, value in values.items()))
 
-    target = {
-        "table_name": by_kind({kind: F.lit(table) for kind, table in TARGETS.items()}),
-        "row_id": by_kind({kind: F.col(name) for kind, name in zip(TARGETS, ID_ARGUMENTS, strict=True)}),
-        "new_id": F.when(
-            F.col("op").isin(*REKEY_OPS),
-            by_kind({kind: F.col(name) for kind, name in zip(TARGETS, NEW_ID_ARGUMENTS, strict=True)}),
-        ),
+    request = {
+        "table_name": by_kind({kind: F.lit(table) for kind, table in tables.items()}),
+        "row_id": by_kind({kind: F.col(f"{kind}_id") for kind in tables}),
+        "new_id": F.when(F.col("op").isin(*REKEY_OPS), by_kind({kind: F.col(f"new_{kind}_id") for kind in TARGETS})),
     }
-    return calls.withColumns(target).drop(*ID_ARGUMENTS, *NEW_ID_ARGUMENTS)
+    return calls.withColumns(request).drop(*ID_ARGUMENTS)
 
 
-def _existing(shop: Snapshot) -> DataFrame:
-    return union_all(shop[table].select(*row_label(table)) for table in TARGETS.values())
+def references(table: str, parents: Collection[str]) -> list[rules.ForeignKey]:
+    """A table's references to rows of the given parents. Its own id counts as one that cascades."""
+    own_id = rules.ForeignKey(table, primary_key(table), table, rules.CASCADE, rules.CASCADE)
+    keys = (own_id, *rules.FOREIGN_KEYS, *rules.CATEGORY_KEYS)
+    return [key for key in keys if key.table == table and key.parent in parents]
 
 
-def referenced_rows(shop: Snapshot, keys: Iterable[rules.ForeignKey]) -> DataFrame:
-    """The parent rows that some row refers to through one of the keys."""
+def _referenced_rows(shop: Snapshot, keys: Iterable[rules.ForeignKey]) -> DataFrame:
     return union_all(shop[key.table].select(F.lit(key.parent), key.column).toDF(*ROW) for key in keys).distinct()
 
 
-def _with_flag(requests: DataFrame, rows: DataFrame, id_column: str, flag: str) -> DataFrame:
-    flagged = rows.withColumnRenamed("row_id", id_column).withColumn(flag, F.lit(True))
-    return requests.join(flagged, ["table_name", id_column], "left").withColumn(flag, holds(F.col(flag)))
+def _parent_rows(shop: Snapshot) -> DataFrame:
+    """Every row that a request can name. A category exists as long as something is in it."""
+    tables = dict.fromkeys(key.parent for key in rules.FOREIGN_KEYS)
+    categories = _referenced_rows(shop, rules.CATEGORY_KEYS)
+    return union_all([*(shop[table].select(*row_label(table)) for table in tables), categories])
 
 
 def _with_standing(requests: DataFrame, shop: Snapshot, restricting: Iterable[rules.ForeignKey]) -> DataFrame:
-    known = _with_flag(requests, _existing(shop), "row_id", "is_known")
-    return _with_flag(known, referenced_rows(shop, restricting).hint("rebalance"), "row_id", "is_restricted")
-
-
-def judge_deletes(calls: DataFrame, shop: Snapshot) -> DataFrame:
-    """Each existing row that the calls name, directly or by its category, with the outcome `deleted` or `blocked`."""
-    categories = calls.where(F.col("op") == "delete_category").select("category_id").distinct().hint("rebalance")
-    in_categories = [
-        shop[table].join(categories, "category_id", "left_semi").select(*row_label(table))
-        for table in rules.CATEGORISED_TABLES
+    """Add whether each request's row `is_known` and `is_restricted`, and whether its new id `is_taken`."""
+    named = requests.select("table_name", F.explode(F.array("row_id", "new_id")).alias("row_id")).distinct()
+    known = materialize(join_summary(_parent_rows(shop), named, ROW, "left_semi"))
+    restricted = _referenced_rows(shop, restricting)
+    for flag, id_column, rows in [
+        ("is_known", "row_id", known),
+        ("is_taken", "new_id", known),
+        ("is_restricted", "row_id", restricted.join(known, ROW, "left_semi")),
+    ]:
+        flagged = rows.toDF("table_name", id_column).withColumn(flag, F.lit(True))
+        requests = join_summary(requests, flagged, ["table_name", id_column]).withColumn(flag, holds(F.col(flag)))
+    return requests
+
+
+def judge_deletes(requests: DataFrame, shop: Snapshot) -> DataFrame:
+    """Each existing row that is named, directly or by its category, with the outcome `deleted` or `blocked`."""
+    is_category = F.col("table_name") == rules.CATEGORIES
+    categories = requests.where(is_category).select(F.col("row_id").alias("category_id")).distinct()
+    members = [
+        join_summary(shop[key.table], categories, key.column, "left_semi").select(*row_label(key.table))
+        for key in rules.CATEGORY_KEYS
     ]
-    named = union_all([read_requests(calls).select(*ROW).dropna(), *in_categories]).distinct()
+    named = union_all([requests.where(~is_category).select(*ROW), *members]).distinct()
+    named = materialize(named.withColumn("new_id", F.lit(None).cast("bigint")))
+    judged = _with_standing(named, shop, [key for key in rules.FOREIGN_KEYS if key.on_delete is rules.RESTRICT])
     outcome = first_of(blocked=F.col("is_restricted")).otherwise("deleted")
-    judged = _with_standing(named, shop, RESTRICT_DELETES).where("is_known")
-    return judged.select(*ROW, F.lit(None).cast("bigint").alias("new_id"), outcome.alias("outcome"))
+    return judged.where("is_known").select(*named.columns, outcome.alias("outcome"))
 
 
-def judge_rekeys(calls: DataFrame, shop: Snapshot) -> DataFrame:
-    """Add each rekey's `outcome`. Calls that compete for an old or a new id are all dropped."""
-    requests = read_requests(calls)
+def judge_rekeys(requests: DataFrame, shop: Snapshot) -> DataFrame:
+    """Add each rekey's `outcome`. Requests that compete for an old or a new id are all dropped."""
     flaw = first_of(
         missing_id=F.col("row_id").isNull() | F.col("new_id").isNull(),
         unknown_id=~F.col("is_known"),
         new_id_taken=F.col("is_taken"),
     )
-    judged = _with_flag(_with_standing(requests, shop, RESTRICT_REKEYS), _existing(shop), "new_id", "is_taken")
+    judged = _with_standing(requests, shop, [key for key in rules.FOREIGN_KEYS if key.on_update is rules.RESTRICT])
     judged = materialize(judged.withColumn("flaw", flaw))
     contenders = judged.where(F.col("flaw").isNull())
     for id_column in ("row_id", "new_id"):
@@ -113,15 +110,15 @@ def judge_rekeys(calls: DataFrame, shop: Snapshot) -> DataFrame:
 
 
 class Propagation:
-    """What the fates of parent rows do to one table."""
+    """What the fates of rows in the `parents` tables do to one table. It is unaffected if it has no `keys`."""
 
-    def __init__(self, table: str, rows: DataFrame, fates: DataFrame):
+    def __init__(self, table: str, rows: DataFrame, fates: DataFrame, parents: Collection[str]):
+        self.keys = [key for key in references(table, parents) if {key.on_delete, key.on_update} != {rules.RESTRICT}]
         self._table, self._columns = table, rows.columns
-        self._keys = _followed_keys(table)
-        for key in self._keys:
+        for key in self.keys:
             fate = F.struct("new_id").alias(f"_fate_{key.column}")
-            parents = fates.where(F.col("table_name") == key.parent).select(F.col("row_id").alias(key.column), fate)
-            rows = rows.join(parents, key.column, "left")
+            of_parent = fates.where(F.col("table_name") == key.parent).select(F.col("row_id").alias(key.column), fate)
+            rows = rows.join(of_parent, key.column, "left")
         self._rows = rows
 
     @staticmethod
@@ -132,14 +129,14 @@ class Propagation:
         return self._fate(key)["new_id"] if key.on_update is rules.CASCADE else F.lit(None).cast("bigint")
 
     def _is_deleted(self) -> Column:
-        fates = [self._fate(key) for key in self._keys if key.on_delete is rules.CASCADE]
+        fates = [self._fate(key) for key in self.keys if key.on_delete is rules.CASCADE]
         return any_of(fate.isNotNull() & fate["new_id"].isNull() for fate in fates)
 
     def next_rows(self) -> DataFrame:
         """The table afterwards."""
         values = {
             key.column: F.when(self._fate(key).isNull(), F.col(key.column)).otherwise(self._new_value(key))
-            for key in self._keys
+            for key in self.keys
         }
         return self._rows.where(~self._is_deleted()).withColumns(values).select(self._columns)
 
@@ -155,6 +152,6 @@ class Propagation:
             return F.when(self._fate(key).isNotNull(), effect(key.column, name, value))
 
         deletion = F.array(effect("", F.lit("deleted"), F.lit(None).cast("bigint")))
-        effects = F.when(self._is_deleted(), deletion).otherwise(F.array_compact(F.array(*map(change, self._keys))))
-        reached = self._rows.where(any_of(self._fate(key).isNotNull() for key in self._keys))
+        effects = F.when(self._is_deleted(), deletion).otherwise(F.array_compact(F.array(*map(change, self.keys))))
+        reached = self._rows.where(any_of(self._fate(key).isNotNull() for key in self.keys))
         return reached.select(*row_label(self._table), F.inline(effects))

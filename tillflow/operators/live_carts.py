@@ -19,6 +19,7 @@ from tillflow.operators.accounts import customer_ids
 from tillflow.operators.changes import if_accepted
 from tillflow.operators.folding import Machine, State, fold
 from tillflow.operators.relational import REQUEST_ORDER, join_summary, with_known
+from tillflow.operators.sizing import is_small
 from tillflow.operators.stock import stock_levels
 from tillflow.operators.timeline import POSITION, Timeline, latest, position, previous, running_sum
 from tillflow.sources.scratch import materialize
@@ -216,6 +217,7 @@ def replay(steps: DataFrame, ttl: timedelta = CART_TTL) -> Timeline:
     - `added`: the units of its product added since that last left the cart, this step's included;
     - `inherits`: whether the product's stored quantity comes on top of those.
     """
+    steps = steps if is_small(steps) else materialize(steps)
     items = Timeline.of(steps, ["customer_id"], STEP_ORDER).running(
         within=["product_id"],
         _last_add=previous(F.when(_is(ADD), position())),

@@ -21,6 +21,9 @@ from tillflow.sources.scratch import materialize
 # Blocks are kept well below the size of an average shuffle partition, so that they spread evenly.
 BLOCKS_PER_PARTITION = 3
 
+# However few the shuffle partitions are, a block stays small enough for one task's memory.
+MAX_BLOCK_ROWS = 2_000_000
+
 BLOCK = "_block"
 
 # A number that rises along each key's rows. It is not consecutive.
@@ -36,13 +39,16 @@ class Running:
     includes_row: bool = True
 
     def over(self, window: WindowSpec) -> Column:
+        """The value at each row of an ordered window."""
         frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow if self.includes_row else -1)
         return (F.sum(self.value) if self.is_sum else F.last(self.value, ignorenulls=True)).over(frame)
 
     def of_block(self) -> Column:
+        """An aggregate of what one block passes on to the later ones."""
         return F.sum(self.value) if self.is_sum else F.max_by(self.value, F.when(self.value.isNotNull(), position()))
 
     def continued(self, carried: Column, local: Column) -> Column:
+        """The value at a row, from what the earlier blocks passed on and the value inside the row's own block."""
         return or_zero(carried) + local if self.is_sum else F.coalesce(local, carried)
 
 
@@ -149,7 +155,7 @@ class Timeline:
 def _plan_blocks(rows: DataFrame, key_hash: Column) -> tuple[list[int], int]:
     """The hashes of the keys that are larger than a block, and how many blocks they fill.
 
-    Both are bounded by the number of shuffle partitions, whatever the size of the data.
+    There are at most a few such keys per shuffle partition, whatever the size of the data.
     """
     if is_small(rows):
         return [], 0
@@ -159,7 +165,7 @@ def _plan_blocks(rows: DataFrame, key_hash: Column) -> tuple[list[int], int]:
     sizes = dict(counts.orderBy(F.desc("count"), "key").limit(most_blocks + 1).collect())
     block_rows = max(min_rows, sizes.pop(None, 0) / most_blocks)
     hot = {key: size for key, size in sizes.items() if size > block_rows}
-    return list(hot), math.ceil(sum(hot.values()) / block_rows)
+    return list(hot), math.ceil(sum(hot.values()) / min(block_rows, MAX_BLOCK_ROWS))
 
 
 def _running_in_blocks(blocks: Blocks, group: Sequence[str], values: dict[str, Running]) -> Blocks:

@@ -1,5 +1,7 @@
 """Jobs that load the shop's tables, check their constraints, and delete or rekey rows along the foreign keys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,30 +60,55 @@ def load_shop_database(spark: SparkSession, input_dir: str, output_dir: str | No
     return union_all([*counted, listed]).groupBy("table_name").agg(*counts)
 
 
-def _propagate(shop: Shop, output_dir: str | None, judged: DataFrame, success: str) -> DataFrame:
-    """Publish the tables after the successful requests, and return their effects and the blocked rows."""
+def _propagate(shop: Shop, output_dir: str | None, judged: DataFrame, success: str, blocked_column: str) -> DataFrame:
+    """Publish the tables that the successful requests reach, and return their effects and the blocked rows."""
+    judged = materialize(judged)
     fates = accepted(judged, success)
-    tables = {table: cascades.Propagation(table, shop[table], fates) for table in cascades.AFFECTED_TABLES}
-    blocked = accepted(judged, "blocked").select(*cascades.ROW, F.col("outcome").alias("effect"))
+    [parents] = fates.agg(F.collect_set("table_name")).first()
+    tables = {name: cascades.Propagation(name, shop[name], fates, parents) for name in TABLES}
+    reached = {name: table for name, table in tables.items() if table.keys}
+    blocked = accepted(judged, "blocked").select(
+        *cascades.ROW,
+        F.lit(blocked_column).alias("column_name"),
+        F.col("outcome").alias("effect"),
+        F.lit(None).cast("bigint").alias("new_value"),
+    )
     return shop.publish(
         output_dir,
-        effects=union_all([*(table.effects() for table in tables.values()), blocked]),
+        effects=union_all([blocked, *(table.effects() for table in reached.values())]),
         refused=refused(judged, success).withColumnRenamed("outcome", "reason"),
-        **{name: table.next_rows() for name, table in tables.items()},
+        **{name: table.next_rows() for name, table in reached.items()},
     )["effects"]
 
 
-def cascade_delete(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Delete users, orders, products, codes and categories in bulk. Returns what was deleted, nulled or blocked."""
+def _requests(shop: Shop, ops: Sequence[str], requests_dir: str | None) -> DataFrame:
+    if requests_dir is None:
+        return cascades.read_requests(shop.calls(ops, *cascades.ID_ARGUMENTS))
+    return shop.spark.read.schema("table_name string, row_id bigint, new_id bigint").parquet(requests_dir)
+
+
+def cascade_delete(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, requests_dir: str | None = None
+) -> DataFrame:
+    """Delete users, orders, products, codes and categories in bulk. Returns what was deleted, nulled or blocked.
+
+    The requests are the logged calls, or else the Parquet rows `(table_name, row_id)` in `requests_dir`, which may
+    also name warehouses.
+    """
     shop = open_shop(spark, input_dir)
-    calls = shop.calls(cascades.DELETE_OPS, "category_id", *cascades.ID_ARGUMENTS, *cascades.NEW_ID_ARGUMENTS)
-    effects = _propagate(shop, output_dir, materialize(cascades.judge_deletes(calls, shop)), "deleted")
-    return effects.select(*cascades.ROW, "effect", "column_name").fillna("", ["column_name"])
+    judged = cascades.judge_deletes(_requests(shop, cascades.DELETE_OPS, requests_dir), shop)
+    effects = _propagate(shop, output_dir, judged, "deleted", blocked_column="")
+    return effects.select(*cascades.ROW, "effect", "column_name")
 
 
-def cascade_rekey(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give users, products, orders and codes new ids in bulk. Returns each changed cell and each blocked id."""
+def cascade_rekey(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, requests_dir: str | None = None
+) -> DataFrame:
+    """Give users, products, orders and codes new ids in bulk. Returns each changed cell and each blocked id.
+
+    The requests are the logged calls, or else the Parquet rows `(table_name, row_id, new_id)` in `requests_dir`, which
+    may also name warehouses and categories. Only a user's id can be blocked.
+    """
     shop = open_shop(spark, input_dir)
-    calls = shop.calls(cascades.REKEY_OPS, *cascades.ID_ARGUMENTS, *cascades.NEW_ID_ARGUMENTS)
-    effects = _propagate(shop, output_dir, materialize(cascades.judge_rekeys(calls, shop)), "rekeyed")
-    return effects.fillna(primary_key("accounts"), ["column_name"])
+    judged = cascades.judge_rekeys(_requests(shop, cascades.REKEY_OPS, requests_dir), shop)
+    return _propagate(shop, output_dir, judged, "rekeyed", blocked_column=primary_key("accounts"))

@@ -8,7 +8,7 @@ from tillflow.operators.changes import refusals
 from tillflow.operators.relational import union_all
 from tillflow.sources.documents import to_documents
 from tillflow.sources.scratch import materialize
-from tillflow.sources.shop import Shop, open_shop
+from tillflow.sources.shop import WITHOUT_CREDENTIALS, Shop, open_shop
 
 
 def _logins(shop: Shop, *columns: str) -> DataFrame:
@@ -40,6 +40,7 @@ def login_sessions(spark: SparkSession, input_dir: str, output_dir: str | None =
     draft.commit(
         session_documents=to_documents(keyed, F.col("session_key"), value, F.col("expires_at"), "request_id"),
         refused=refusals(failed, "ok", id_column="request_id"),
+        **WITHOUT_CREDENTIALS,
     )
     return opened
 

@@ -44,7 +44,7 @@ def _of(calls: DataFrame, *ops: str) -> DataFrame:
 
 def _removals(calls: DataFrame, *kinds: str) -> DataFrame:
     named = _of(calls, *(f"{verb}_{kind}" for verb in ("delete", "rekey") for kind in kinds))
-    return cascades.read_requests(named.select(*HEADER, *cascades.ID_ARGUMENTS, *cascades.NEW_ID_ARGUMENTS))
+    return cascades.read_requests(named.select(*HEADER, *cascades.ID_ARGUMENTS))
 
 
 def _keys(rows: DataFrame, *keys: Column) -> DataFrame:

@@ -223,7 +223,7 @@ def endings(facts: DataFrame) -> DataFrame:
 def with_final_ids(table: str, rows: DataFrame, ends: DataFrame) -> DataFrame:
     """Turn a table's handles and tenures back into ids, deleting or clearing where the row referred to is gone."""
     columns = rows.columns
-    for key in (key for key in cascades.movable_references(table) if key.column in columns):
+    for key in (key for key in cascades.references(table, cascades.TARGETS.values()) if key.column in columns):
         token = "tenure" if key.on_update is rules.SET_NULL else "handle"
         parents = ends.where(F.col("table_name") == key.parent).groupBy(F.col(token).alias(key.column))
         rows = join_summary(rows, parents.agg(F.struct(F.max("final_id").alias("id")).alias("end")), key.column)

@@ -14,6 +14,7 @@ class Folder:
         location = self._hadoop_path(str(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(location).toString()
+        self._was_created_here = False
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -46,10 +47,15 @@ class Folder:
         if not self._fs.rename(partial, self._hadoop_path(self / name)):
             raise OSError(f"cannot create {self / name}")
 
-    def create_temporary(self, name: str) -> str:
-        """Create a new child folder that is removed when the application ends."""
-        child = self._hadoop_path(self / name)
-        if self.has(name) or not self._fs.mkdirs(child):
+    def create_child(self, name: str) -> Folder:
+        """Create a folder that does not exist yet."""
+        if self.has(name) or not self._fs.mkdirs(self._hadoop_path(self / name)):
             raise OSError(f"cannot create {self / name}")
-        self._fs.deleteOnExit(child)
-        return self / name
+        child = Folder(self.spark, self / name)
+        child._was_created_here = True
+        return child
+
+    def discard_at_exit(self) -> None:
+        """Have the folder removed when the application ends, but only if it came from `create_child`."""
+        if self._was_created_here:
+            self._fs.deleteOnExit(self._hadoop_path(self.path))

@@ -26,7 +26,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(context: SparkContext, shared: str) -> str:
-    return Folder(SparkSession.active(), shared).create_temporary(f"tillflow-{context.applicationId}-{uuid4().hex}")
+    folder = Folder(SparkSession.active(), shared).create_child(f"tillflow-{context.applicationId}-{uuid4().hex}")
+    folder.discard_at_exit()
+    return folder.path
 
 
 def scratch_path(spark: SparkSession) -> str:

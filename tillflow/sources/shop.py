@@ -12,6 +12,9 @@ from tillflow.session import apply_defaults
 from tillflow.sources.folders import Folder
 from tillflow.sources.snapshots import Draft, Snapshot
 
+# Changes that keep a snapshot from even pointing at the tables that hold password hashes.
+WITHOUT_CREDENTIALS = dict.fromkeys(["accounts", "app_requests", "db_calls"])
+
 
 def log_entries(log: DataFrame, ops: str | Sequence[str] | None, *columns: str) -> DataFrame:
     """Each entry of the given ops once, with its id, `ts`, `op` and `columns`. None selects every op.

@@ -58,7 +58,8 @@ class Empty:
         return cls(schema_text(rows))
 
 
-Change = DataFrame | Append | Upsert | Empty
+# A plain DataFrame replaces the table whole, and None leaves it out of the snapshot.
+Change = DataFrame | Append | Upsert | Empty | None
 
 
 @dataclass(frozen=True)
@@ -104,7 +105,7 @@ class Snapshot:
         return Draft(self, Folder(self.spark, output_dir or scratch_path(self.spark)))
 
     def publish(self, output_dir: str | None, **changes: Change) -> Self:
-        """Commit the next snapshot in one step. A plain DataFrame replaces the table of its name whole."""
+        """Commit the next snapshot in one step."""
         return self.draft(output_dir).commit(**changes)
 
 
@@ -141,6 +142,8 @@ class Draft[S: Snapshot]:
         earlier = self._tables.get(name, {})
         upserts = earlier.get("upserts", [])
         match change:
+            case None:
+                self._tables.pop(name, None)
             case Empty(schema):
                 self._tables[name] = {"schema": schema, "paths": []}
             case Append(rows) | Upsert(rows) if not earlier.get("paths"):

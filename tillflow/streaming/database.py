@@ -16,8 +16,9 @@ from tillflow.operators.relational import CALL_ORDER, join_summary, union_all
 from tillflow.sources.scratch import materialize
 from tillflow.sources.shop import Shop, open_shop
 from tillflow.sources.snapshots import Append, Change, Empty, Upsert
+from tillflow.streaming.backfill import BACKFILL_BATCHES
 from tillflow.streaming.event_order import Period, run_in_event_order
-from tillflow.streaming.log_stream import BACKFILL_BATCHES, LogStream
+from tillflow.streaming.log_stream import LogStream
 
 
 def stream_inventory(

@@ -1,7 +1,6 @@
 """Reading a log as a stream, and committing the effect of each batch exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from uuid import uuid4
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,36 +8,29 @@ from pyspark.sql import functions as F
 from tillflow.functions.clock import instant
 from tillflow.model.schema import LOGS
 from tillflow.sources.folders import Folder
-from tillflow.sources.scratch import checkpoint_dir, materialize, scratch_path
-from tillflow.sources.shop import Shop
+from tillflow.sources.scratch import materialize, scratch_path
+from tillflow.sources.shop import Shop, empty_shop
 from tillflow.sources.snapshots import Change, Draft
-
-BACKFILL_BATCHES = 3
-
-# The file in the output folder that remembers where a backfill delivers its parts.
-_INBOX_NOTE = "_backfill_inbox"
+from tillflow.streaming.backfill import Backfill
 
 
 class LogStream:
-    """The rows of some ops of one log, or of all its ops, as they arrive."""
+    """The rows of some ops of one log, or of all its ops, as they arrive in an inbox or from a backfill."""
 
     def __init__(
         self, shop: Shop, log: str, ops: Sequence[str] | None, output_dir: str | None, inbox: str | None, batches: int
     ):
-        self.shop = shop
         self.output = Folder(shop.spark, output_dir or scratch_path(shop.spark))
-        self.no_rows = shop.spark.read.schema(LOGS[log]).parquet()
+        self.no_rows = empty_shop(shop.spark)[log]
         # True while the batch in hand is known to be the log's last.
         self.is_closing = False
-        self._log, self._batches = log, batches
+        self._shop, self._log, self._inbox, self._batches = shop, log, inbox, batches
         self._is_wanted = F.lit(True) if ops is None else F.col("op").isin(*ops)
-        self._is_backfill = inbox is None
-        self._inbox = Folder(shop.spark, inbox or self._backfill_inbox(lasting=output_dir is not None))
         self._batch_id = -1
 
     def state(self) -> Shop | None:
         """The tables after the last committed batch."""
-        state = Shop.latest(self.shop.spark, self.output.path)
+        state = Shop.latest(self._shop.spark, self.output.path)
         if state and "batch_id" not in state.notes:
             raise ValueError(f"{self.output.path} holds the output of a batch job; a stream needs a folder of its own")
         return state
@@ -52,7 +44,7 @@ class LogStream:
     def run(
         self,
         opening: dict[str, Change],
-        on_batch: Callable[[Shop, DataFrame], object],
+        on_batch: Callable[[Shop, DataFrame], None],
         stateful: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> Shop:
         """Work off all that has arrived, and return the resulting tables.
@@ -60,47 +52,39 @@ class LogStream:
         `opening` gives the job's tables before the first batch. `stateful` may aggregate the stream; `on_batch`
         then gets the groups that changed. It must commit a `draft`.
         """
+        spark = self._shop.spark
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             state, self._batch_id = self.state(), batch_id
             # Computing the batch commits Spark's own state, so it is done even for a repeated batch. Reading it
             # back in the job's session restores adaptive execution, which a stateful stream switches off.
-            batch = materialize(batch, self.shop.spark)
+            batch = materialize(batch, spark)
             if batch_id > state.notes["batch_id"]:
                 on_batch(state, batch)
 
+        def work_off(inbox: str) -> None:
+            rows = spark.readStream.schema(LOGS[self._log]).option("recursiveFileLookup", "true").parquet(inbox)
+            query = (
+                stateful(rows.where(self._is_wanted))
+                .writeStream.outputMode("update")
+                .option("checkpointLocation", self.output / "_checkpoint")
+                .foreachBatch(apply_once)
+                .trigger(availableNow=True)
+                .start()
+            )
+            query.awaitTermination()
+
         if self.state() is None:
-            self.draft(self.shop).commit(**opening)
-        for is_last_delivery in self._deliver_backfill() if self._is_backfill else [False]:
-            self.is_closing = is_last_delivery
-            reader = self.shop.spark.readStream.schema(LOGS[self._log]).option("recursiveFileLookup", "true")
-            writer = stateful(reader.parquet(self._inbox.path).where(self._is_wanted)).writeStream
-            writer = writer.outputMode("update").option("checkpointLocation", self.output / "_checkpoint")
-            writer.foreachBatch(apply_once).trigger(availableNow=True).start().awaitTermination()
+            self.draft(self._shop).commit(**opening)
+        if self._inbox:
+            work_off(self._inbox)
+        else:
+            backfill = Backfill(self._shop[self._log].where(self._is_wanted), self.output, self._batches)
+            for is_last in backfill.deliveries():
+                self.is_closing = is_last
+                work_off(backfill.inbox.path)
         return self.state()
 
-    def _backfill_inbox(self, lasting: bool) -> str:
-        """A folder outside the output, as raw log rows may hold credentials. A resumed run finds the same one."""
-        if not self.output.has(_INBOX_NOTE):
-            spark = self.shop.spark
-            inbox = f"{checkpoint_dir(spark)}/tillflow-inbox-{uuid4().hex}" if lasting else scratch_path(spark)
-            self.output.create_text(_INBOX_NOTE, inbox)
-        return self.output.read_text(_INBOX_NOTE)
-
-    def _deliver_backfill(self) -> Iterator[bool]:
-        """Deliver the archived log in equal spans of logging time, and tell after each whether it was the last."""
-        log = self.shop[self._log].where(self._is_wanted)
-        first, last = log.agg(F.min("logged_at"), F.max("logged_at")).first()
-        cuts = [first + (last - first) * part / self._batches for part in range(1, self._batches)] if first else []
-        for part in range(len(cuts) + 1):
-            if self._inbox.has(f"{part + 1}.delivered"):
-                continue
-            if not self._inbox.has(f"{part}.delivered/_SUCCESS"):
-                rows = log if part == 0 else log.where(F.col("logged_at") > instant(cuts[part - 1]))
-                rows = rows if part == len(cuts) else rows.where(F.col("logged_at") <= instant(cuts[part]))
-                rows.write.mode("append").parquet(self._inbox / f"{part}.delivered")
-            yield part == len(cuts)
-
 
 def unseen(rows: DataFrame, *tables: DataFrame) -> DataFrame:
     """The log rows that are in none of the tables yet, each once.

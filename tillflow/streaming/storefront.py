@@ -11,10 +11,11 @@ from tillflow.model.policy import SESSION_TTL
 from tillflow.operators import live_carts, sessions, traffic
 from tillflow.operators.relational import REQUEST_ORDER, join_summary, union_all
 from tillflow.sources.scratch import materialize
-from tillflow.sources.shop import Shop, open_shop
+from tillflow.sources.shop import WITHOUT_CREDENTIALS, Shop, open_shop
 from tillflow.sources.snapshots import Append, Change, Empty, Upsert
+from tillflow.streaming.backfill import BACKFILL_BATCHES
 from tillflow.streaming.event_order import Period, run_in_event_order
-from tillflow.streaming.log_stream import BACKFILL_BATCHES, LogStream, unseen
+from tillflow.streaming.log_stream import LogStream, unseen
 
 # The ops that the storefront sends. They compare exactly.
 KNOWN_OPS = (
@@ -85,7 +86,7 @@ def stream_cart_state(
         active = requests.select("customer_id").distinct()
         earlier = live_carts.steps_rebuilding(join_summary(state["live_carts"], active, "customer_id", "left_semi"))
         steps = live_carts.cart_steps(requests, live_carts.offers(state["products"], state["product_storage"]))
-        replayed = materialize(live_carts.replay(materialize(union_all([steps, earlier]))).rows())
+        replayed = materialize(live_carts.replay(union_all([steps, earlier])).rows())
         return {"live_carts": Upsert(live_carts.last_carts(replayed), active)}
 
     stream = LogStream(shop, "app_requests", ["cart_add", "cart_remove"], output_dir, inbox, batches)
@@ -113,7 +114,8 @@ def stream_sessions(
         return {"ended_sessions": Append(spans.where(period.contains(F.col("opened_at") + interval(SESSION_TTL))))}
 
     stream = LogStream(shop, "app_requests", SESSION_OPS, output_dir, inbox, batches)
-    return run_in_event_order(stream, {"ended_sessions": Empty(sessions.SPANS)}, prepare, settle)["ended_sessions"]
+    opening = {"ended_sessions": Empty(sessions.SPANS)}
+    return run_in_event_order(stream, opening | WITHOUT_CREDENTIALS, prepare, settle)["ended_sessions"]
 
 
 def stream_failed_logins(
@@ -147,7 +149,7 @@ def stream_failed_logins(
 
     stream = LogStream(shop, "app_requests", ["login"], output_dir, inbox, batches)
     opening = {"alerts": Empty("identifier string, window_start timestamp_ntz, n_failed bigint, n_succeeded bigint")}
-    return run_in_event_order(stream, opening, prepare, settle)["alerts"]
+    return run_in_event_order(stream, opening | WITHOUT_CREDENTIALS, prepare, settle)["alerts"]
 
 
 def stream_latency_monitor(
