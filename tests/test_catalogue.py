@@ -88,11 +88,13 @@ def test_damaged_records_are_set_aside(spark, tmp_path, file_format, good, bad):
 
 
 def test_the_merged_index_equals_one_built_from_the_merged_catalogue(spark, crowded, tmp_path):
-    built, updated, merged = (str(tmp_path / name) for name in ("built", "updated", "merged"))
+    built, updated, merged, rebuilt = (str(tmp_path / name) for name in ("built", "updated", "merged", "rebuilt"))
     search.search_index_build(spark, crowded, built)
     search.search_index_update(spark, built, updated)
     catalogue.merge_catalogue(spark, crowded, merged)
-    assert rows(open_shop(spark, updated)["search_index"]) == rows(search.search_index_build(spark, merged))
+    search.search_index_build(spark, merged, rebuilt)
+    for table in ("postings", "term_counts", "indexed_products"):
+        assert rows(open_shop(spark, updated)[table]) == rows(open_shop(spark, rebuilt)[table])
     assert_rows(search.search_natural(spark, updated), rows(search.search_natural(spark, merged)))
 
 

@@ -68,16 +68,20 @@ def test_a_stopped_replay_goes_on_from_its_last_finished_stage(spark, make_shop,
 
     order = {"op": "create_order", "user_id": 1, "status": "processing", "body": '[{"product_id": 1, "quantity": 2}]'}
     bill = '{"transaction_id": "A", "due_date": "2025-01-31 00:00:00"}'
+    move = {"op": "update_line", "line_id": 2, "order_id": 50, "amount": Decimal(1)}
     story = [
         ({"op": "set_price", "product_id": 1, "amount": Decimal(7)}, "updated"),
         (order, "created"),
+        (order, "created"),
         ({"op": "delete_user", "user_id": 1}, "blocked"),
         ({"op": "insert_bill", "order_id": 1, "body": bill}, "inserted"),
         ({"op": "rekey_order", "order_id": 1, "new_order_id": 50}, "rekeyed"),
         ({"op": "delete_order", "order_id": 50}, "blocked"),
+        (move, "duplicate"),
         ({"op": "complete_payment", "order_id": 50}, "paid"),
         ({"op": "delete_category", "category_id": 1}, "deleted"),
         (order, "unknown_product"),
+        (move, "updated"),
     ]
     shop, stages = make_shop(accounts=[{}], products=[{}], db_calls=[call for call, _ in story]), database.STAGES
     monkeypatch.setattr(database, "STAGES", (*stages[:2], stop))
@@ -89,5 +93,5 @@ def test_a_stopped_replay_goes_on_from_its_last_finished_stage(spark, make_shop,
     result = replay_database_calls(spark, shop, out)
     assert [outcome for *_, outcome in rows(result)] == [outcome for _, outcome in story]
     after = open_shop(spark, out)
-    assert rows(after["order_detail"], "order_id", "product_id", "subtotal") == [(50, None, 14)]
+    assert rows(after["order_detail"], "order_id", "product_id", "subtotal") == [(50, None, 1), (50, None, 14)]
     assert rows(after["bills"], "order_id", "status") == [(50, "paid")]

@@ -11,7 +11,8 @@ from tests.support import rows
 from tillflow.model.database import DATABASE_TABLES
 from tillflow.model.schema import TABLES
 from tillflow.operators.reshaping import to_database
-from tillflow.plans.transfer import append_rows, dump_database, restore_database
+from tillflow.plans.fulfilment import complete_payments
+from tillflow.plans.transfer import append_rows, copy_snapshot, dump_database, restore_database
 from tillflow.sources import jdbc
 from tillflow.sources.shop import open_shop
 
@@ -69,3 +70,10 @@ def test_omitted_columns_take_their_defaults_but_nulls_stay(spark, make_shop, tm
     ]
     with pytest.raises(ValueError, match="colour"):
         insert("products", [("red",)], "colour string")
+
+
+def test_a_copied_snapshot_is_plain_parquet_with_the_changes_in_it(spark, make_shop, tmp_path, out):
+    shop = make_shop(bills=[{}, {"order_id": 2}], db_calls=[{"op": "complete_payment", "order_id": 1}])
+    complete_payments(spark, shop, str(tmp_path / "paid"))
+    copy_snapshot(spark, str(tmp_path / "paid"), out)
+    assert rows(spark.read.parquet(f"{out}/v*/bills.parquet"), "bill_id", "status") == [(1, "paid"), (2, None)]

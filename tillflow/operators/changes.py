@@ -59,14 +59,23 @@ def as_rows_of(table: DataFrame, rows: DataFrame) -> DataFrame:
     return union_all([table.limit(0), rows.select(given)])
 
 
-def update_rows(table: DataFrame, changes: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-    """Overwrite the columns that `changes` has, nulls included, in the rows that it names.
-
-    `changes` holds at most one row per key, which is the table's first column unless given.
-    """
+def _overwrite(table: DataFrame, changes: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     key = list(key) or table.columns[:1]
     changed = [name for name in changes.columns if name not in key]
     new = F.col("_new")
     values = {name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in changed}
-    joined = table.join(changes.select(*key, F.struct(*changed).alias("_new")), key, "left")
+    joined = table.join(changes.select(*key, F.struct(*changed).alias("_new")), key, how)
     return joined.withColumns(values).select(table.columns)
+
+
+def update_rows(table: DataFrame, changes: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """Overwrite the columns that `changes` has, nulls included, in the rows that it names.
+
+    `changes` holds at most one row per key, which is the table's first column unless given.
+    """
+    return _overwrite(table, changes, key, "left")
+
+
+def updated_rows(table: DataFrame, changes: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """Just the rows that `update_rows` overwrites."""
+    return _overwrite(table, changes, key, "inner")

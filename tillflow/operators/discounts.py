@@ -72,10 +72,10 @@ def with_uses(discounts: DataFrame, users: DataFrame, code_column: str, name: st
     return discounts.join(uses, "discount_id", "left").withColumn(name, or_zero(name))
 
 
-def count_uses(discounts: DataFrame, users: DataFrame, code_column: str) -> DataFrame:
-    """The discounts table with every counter raised by the rows of `users` that name its code."""
-    counted = with_uses(discounts, users, code_column, "_uses")
-    return counted.withColumn("usagecount", F.col("usagecount") + F.col("_uses")).drop("_uses")
+def raised_counters(discounts: DataFrame, users: DataFrame, code_column: str) -> DataFrame:
+    """The codes that rows of `users` name, with their counters raised by those rows."""
+    used = with_uses(discounts, users, code_column, "_uses").where(F.col("_uses") > 0)
+    return used.withColumn("usagecount", F.col("usagecount") + F.col("_uses")).drop("_uses")
 
 
 def usage_counters(discounts: DataFrame, orders: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -25,9 +25,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], h
     """Join rows to an aggregate that has one row per key.
 
     Adaptive execution splits a skewed join only when both sides come straight from a shuffle. An aggregate on the
-    join key is already partitioned by it and would switch that off, so its partitioning is discarded first.
+    join key is already partitioned by it and would switch that off. Passing the key through a one-row `stack` makes
+    it a new column to Spark, at no cost where the aggregate is small enough to be broadcast.
     """
-    return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    key = [on] if isinstance(on, str) else list(on)
+    values = [name for name in summary.columns if name not in key]
+    return rows.join(summary.select(F.stack(F.lit(1), *key).alias(*key), *values), key, how)
 
 
 def fan_out(rows: DataFrame, *key: str) -> DataFrame:

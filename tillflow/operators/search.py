@@ -3,6 +3,8 @@
 A product's score is the sum of `tf * log10(n_products / df) ** 2` over the query terms that it holds.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,6 @@ from tillflow.functions.text import signed_terms, terms
 from tillflow.operators.relational import fan_out, join_summary, union_all
 from tillflow.operators.timeline import Timeline, running_count
 from tillflow.sources.scratch import materialize
-from tillflow.sources.snapshots import replace_keys
 
 POSTING = ["term", "product_id"]
 
@@ -19,6 +20,15 @@ POSTING = ["term", "product_id"]
 SCORE_DECIMALS = 6
 
 
+@dataclass(frozen=True)
+class Index:
+    """The postings, each term's `df`, and the catalogue's size. Kept apart, an update touches few rows of each."""
+
+    postings: DataFrame
+    term_counts: DataFrame
+    n_products: int
+
+
 def postings(products: DataFrame, wanted_terms: DataFrame | None = None) -> DataFrame:
     """How often each term occurs in each product's whole text, as `tf`; for `wanted_terms` only, if given."""
     texts = products.select("product_id", F.concat_ws(" ", "product_name", "description").alias("text"))
@@ -30,39 +40,24 @@ def postings(products: DataFrame, wanted_terms: DataFrame | None = None) -> Data
     return join_summary(counts, wanted_terms.select("term").distinct(), "term", "left_semi")
 
 
-def _document_frequencies(rows: DataFrame) -> DataFrame:
+def term_counts(rows: DataFrame) -> DataFrame:
+    """How many products hold each term of the postings, as `df`."""
     return rows.groupBy("term").agg(F.count("*").alias("df"))
 
 
-def _as_index(rows: DataFrame, n_products: int) -> DataFrame:
-    rows = materialize(rows)
-    index = join_summary(rows, _document_frequencies(rows), "term", "inner")
-    return index.withColumn("n_products", F.lit(n_products).cast("bigint"))
-
-
-def build_index(products: DataFrame, wanted_terms: DataFrame | None = None) -> DataFrame:
-    """The postings with each term's `df` and the catalogue's size, so that a search needs nothing else."""
-    return _as_index(postings(products, wanted_terms), products.count())
-
-
-def posting_changes(index: DataFrame, rewritten: DataFrame) -> DataFrame:
-    """The postings whose count differs between the index and the `rewritten` products, with 0 where absent."""
-    old = index.join(rewritten, "product_id", "left_semi").select(*POSTING, F.col("tf").alias("old_tf"))
+def posting_changes(stored: DataFrame, rewritten: DataFrame) -> DataFrame:
+    """The postings whose count differs between the stored ones and the `rewritten` products, with 0 where absent."""
+    old = stored.join(rewritten, "product_id", "left_semi").withColumnRenamed("tf", "old_tf")
     both = union_all([old, postings(rewritten).withColumnRenamed("tf", "new_tf")])
     counts = both.groupBy(*POSTING).agg(*(sum_or_zero(name).alias(name) for name in ("old_tf", "new_tf")))
     return counts.where(F.col("old_tf") != F.col("new_tf"))
 
 
-def merge_changes(index: DataFrame, changes: DataFrame, n_products: int) -> DataFrame:
-    """The index after the posting changes. No text of an unchanged product is read again."""
-    kept = changes.where(F.col("new_tf") > 0).select(*POSTING, F.col("new_tf").alias("tf"))
-    return _as_index(replace_keys(index.select(*POSTING, "tf"), changes.select(*POSTING), kept), n_products)
-
-
-def with_new_df(changes: DataFrame, index: DataFrame) -> DataFrame:
-    """Add how many products hold each changed term in the merged index."""
-    counted = join_summary(changes, _document_frequencies(index), "term")
-    return counted.select(*changes.columns, or_zero("df").alias("new_df"))
+def changed_term_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The `df` of each changed term after the posting changes, which may be 0."""
+    gained = F.count_if(F.col("old_tf") == 0) - F.count_if(F.col("new_tf") == 0)
+    shifts = changes.groupBy("term").agg(gained.alias("gained")).join(stored, "term", "left")
+    return shifts.select("term", (or_zero("df") + F.col("gained")).alias("df"))
 
 
 def _queries(requests: DataFrame) -> DataFrame:
@@ -87,20 +82,22 @@ def boolean_terms(requests: DataFrame) -> DataFrame:
     )
 
 
-def _hits(index: DataFrame, query_terms: DataFrame) -> DataFrame:
+def _hits(index: Index, query_terms: DataFrame) -> DataFrame:
     """One row per query term and product holding it, with the `weight` that it adds to the score.
 
     Where the query terms are few enough for Spark to broadcast, the sums per query and product need no shuffle.
     """
-    weight = F.col("tf") * F.pow(F.log10(F.col("n_products") / F.col("df")), 2)
-    return fan_out(index.select(*POSTING, weight.alias("weight")), "product_id").join(query_terms, "term")
+    rarity = F.pow(F.log10(index.n_products / F.col("df")), 2)
+    weighted = query_terms.join(index.term_counts, "term").withColumn("rarity", rarity)
+    hits = fan_out(index.postings, "product_id").join(materialize(weighted), "term")
+    return hits.withColumn("weight", F.col("tf") * F.col("rarity"))
 
 
 def _score() -> Column:
     return F.sum("weight").alias("score")
 
 
-def natural_matches(index: DataFrame, query_terms: DataFrame) -> DataFrame:
+def natural_matches(index: Index, query_terms: DataFrame) -> DataFrame:
     """Every product that holds any term of a query, with its `position` from the most relevant."""
     scored = materialize(_hits(index, query_terms).groupBy("search_text", "product_id").agg(_score()))
     ranked = scored.withColumn("rank", -F.round("score", SCORE_DECIMALS))
@@ -108,7 +105,7 @@ def natural_matches(index: DataFrame, query_terms: DataFrame) -> DataFrame:
     return numbered.rows().select("search_text", "product_id", "position", "score")
 
 
-def boolean_matches(index: DataFrame, query_terms: DataFrame) -> DataFrame:
+def boolean_matches(index: Index, query_terms: DataFrame) -> DataFrame:
     """Every product that holds all required terms of a query, no excluded term, and at least one term."""
     qualifies = (F.count_if("required") == F.max("n_required")) & ~F.bool_or("excluded")
     scored = _hits(index, query_terms).groupBy("search_text", "product_id").agg(_score(), qualifies.alias("qualifies"))

@@ -50,7 +50,7 @@ class FullestFirst(Machine):
     """One product's stock rows. Each line takes from the fullest row, ties by lowest id, then from the next fullest.
 
     The ranking changes with every line, so demand cannot be pooled: from 100 and 150, two lines of 60 leave 40 and
-    90, but one line of 120 leaves 100 and 30.
+    90, but one line of 120 leaves 100 and 30. The state has one entry per stock row, which is one per warehouse.
     """
 
     reads = ("_is_shelf", "_units", "_stock_id", "_storage_id")

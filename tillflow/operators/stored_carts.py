@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.amounts import money, or_zero
 from tillflow.functions.checks import fails, first_of
 from tillflow.operators.accounts import customer_ids
-from tillflow.operators.changes import assign_ids, update_rows
+from tillflow.operators.changes import assign_ids, updated_rows
 from tillflow.operators.live_carts import ITEM
 from tillflow.operators.relational import REQUEST_ORDER, join_summary, union_all, with_known
 from tillflow.operators.timeline import Timeline, previous
@@ -59,10 +59,10 @@ def overwritten(writes: DataFrame, stored: DataFrame) -> DataFrame:
     return real.agg(F.max_by("quantity", F.struct(*REQUEST_ORDER)).alias("quantity"), F.max("ts").alias("entry_date"))
 
 
-def upsert_lines(customer_products: DataFrame, changed: DataFrame) -> DataFrame:
-    """The customer_products table with the changed cart lines in it. Inserted lines get the next entry ids."""
+def as_entries(customer_products: DataFrame, changed: DataFrame) -> DataFrame:
+    """The changed cart lines as rows of the customer_products table. Inserted lines get the next entry ids."""
     changed, is_new = changed.withColumn("kind", F.lit("cart")), F.col("effect") == "inserted"
-    updated = update_rows(customer_products, changed.where(~is_new).drop("effect"), ["kind", *ITEM])
+    updated = updated_rows(customer_products, changed.where(~is_new).drop("effect"), ["kind", *ITEM])
     inserted = assign_ids(changed.where(is_new).drop("effect"), customer_products, ["entry_date", *ITEM])
     return union_all([updated, inserted])
 

@@ -149,7 +149,7 @@ class Timeline:
         group = [*self.key, *within]
         by_group = Window.partitionBy(*group).orderBy(*self.order)
         whole = self.whole.withColumns({name: value.over(by_group) for name, value in values.items()})
-        return replace(self, whole=whole, split=self.split and _running_in_blocks(self.split, group, values))
+        return replace(self, whole=whole, split=self.split and _running_in_blocks(self.split, self.key, within, values))
 
 
 def _plan_blocks(rows: DataFrame, key_hash: Column) -> tuple[list[int], int]:
@@ -168,8 +168,8 @@ def _plan_blocks(rows: DataFrame, key_hash: Column) -> tuple[list[int], int]:
     return list(hot), math.ceil(sum(hot.values()) / min(block_rows, MAX_BLOCK_ROWS))
 
 
-def _running_in_blocks(blocks: Blocks, group: Sequence[str], values: dict[str, Running]) -> Blocks:
-    rows = blocks.stored()
+def _running_in_blocks(blocks: Blocks, key: Sequence[str], within: Sequence[str], values: dict[str, Running]) -> Blocks:
+    rows, group = blocks.stored(), [*key, *within]
     summaries = rows.groupBy(*group, BLOCK).agg(*(value.of_block().alias(name) for name, value in values.items()))
     across_blocks = Window.partitionBy(*group).orderBy(BLOCK)
     before_block = [
@@ -179,6 +179,9 @@ def _running_in_blocks(blocks: Blocks, group: Sequence[str], values: dict[str, R
     # Structs compare equal where their fields are both null, so null keys join like any other.
     group_id = F.struct(*group).alias("_group")
     carried = summaries.select(BLOCK, group_id, F.struct(*before_block).alias("_carried"))
+    if not within:
+        # There is then only one row for each block and hot key in it.
+        carried = F.broadcast(carried)
 
     inside_block = Window.partitionBy(BLOCK, *group).orderBy(POSITION)
     columns = {

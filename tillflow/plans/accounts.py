@@ -1,12 +1,13 @@
 """Jobs that create, update and relate accounts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.operators import accounts, linking, views
 from tillflow.operators.changes import accepted, as_rows_of, if_accepted, refusals, with_new_ids
 from tillflow.sources.scratch import materialize
 from tillflow.sources.shop import open_shop
-from tillflow.sources.snapshots import Append
+from tillflow.sources.snapshots import Append, Upsert
 
 
 def create_users(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,9 +28,13 @@ def update_accounts(spark: SparkSession, input_dir: str, output_dir: str | None
     shop = open_shop(spark, input_dir)
     calls = shop.calls("update_user", "user_id", "user_args")
     judged = materialize(accounts.judge_profile_updates(calls, shop["accounts"]))
-    merged = materialize(accounts.apply_profile_updates(shop["accounts"], accepted(judged, "applied")))
-    shop.publish(output_dir, accounts=merged.drop("n_changes"), refused=refusals(judged, "applied"))
-    return merged.select("user_id", "fullname", "email", "updated_date", "n_changes")
+    merged = accounts.apply_profile_updates(shop["accounts"], accepted(judged, "applied"))
+    changed = materialize(merged.where(F.col("n_changes") > 0))
+    published = shop.publish(
+        output_dir, accounts=Upsert(changed.drop("n_changes"), ["user_id"]), refused=refusals(judged, "applied")
+    )
+    profiles = published["accounts"].select("user_id", "fullname", "email", "updated_date")
+    return profiles.join(changed.select("user_id", "n_changes"), "user_id", "left").fillna(0, ["n_changes"])
 
 
 def role_profiles(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tillflow.plans.orders import stock_changes, totals_upsert
 from tillflow.sources import documents
 from tillflow.sources.scratch import materialize
 from tillflow.sources.shop import Shop, open_shop
-from tillflow.sources.snapshots import Append, Change, Snapshot
+from tillflow.sources.snapshots import Append, Change, Snapshot, Upsert
 
 CART_DOCUMENT = f"user_id bigint, items {stored_carts.CART_ITEMS}, last_updated timestamp_ntz"
 
@@ -59,6 +59,11 @@ def order_changes(shop: Shop, placed: DataFrame, items: DataFrame) -> dict[str,
     }
 
 
+def cart_upsert(customer_products: DataFrame, changed: DataFrame) -> Upsert:
+    """Put changed cart lines into the customer_products table, leaving other entries alone."""
+    return Upsert(stored_carts.as_entries(customer_products, changed), ["entry_id"])
+
+
 def cart_quote(spark: SparkSession, input_dir: str) -> DataFrame:
     """Price every proposed cart item, or refuse it for a bad quantity, a missing product or too little stock."""
     total = money(F.col("price") * F.col("quantity")).alias("total")
@@ -136,7 +141,7 @@ def cart_sync(spark: SparkSession, input_dir: str, output_dir: str | None = None
     steps = materialize(live_carts.with_last_sync(_replay_for_customers(shop, "cart_sync")))
     writes = live_carts.synced_items(steps).withColumnRenamed("added", "quantity")
     changed = materialize(stored_carts.overwritten(writes, stored_carts.cart_lines(table)))
-    published = shop.publish(output_dir, customer_products=stored_carts.upsert_lines(table, changed))
+    published = shop.publish(output_dir, customer_products=cart_upsert(table, changed))
     return stored_carts.cart_lines(published["customer_products"])
 
 
@@ -148,7 +153,7 @@ def cart_accumulate(spark: SparkSession, input_dir: str, output_dir: str | None
     judged = stored_carts.judge_additions(calls, shop["accounts"], shop["products"])
     changed = materialize(stored_carts.accumulated(accepted(judged, "accepted"), stored_carts.cart_lines(table)))
     published = shop.publish(
-        output_dir, customer_products=stored_carts.upsert_lines(table, changed), refused=refusals(judged, "accepted")
+        output_dir, customer_products=cart_upsert(table, changed), refused=refusals(judged, "accepted")
     )
     lines = stored_carts.cart_lines(published["customer_products"])
     return lines.join(changed.select(*ITEM, "effect"), ITEM, "left").fillna("kept", ["effect"])

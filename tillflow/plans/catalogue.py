@@ -10,6 +10,7 @@ from tillflow.operators.relational import union_all
 from tillflow.sources import exchange
 from tillflow.sources.scratch import materialize
 from tillflow.sources.shop import open_shop
+from tillflow.sources.snapshots import Upsert
 
 
 def product_attributes(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -22,9 +23,14 @@ def merge_catalogue(spark: SparkSession, input_dir: str, output_dir: str | None
     shop = open_shop(spark, input_dir)
     calls = shop.calls(["put_product", "set_price"], *catalogue.CHANGE_ARGUMENTS)
     judged = materialize(catalogue.judge_changes(calls, shop["products"]))
-    merged = materialize(catalogue.merge(shop["products"], accepted(judged, "applied")))
-    shop.publish(output_dir, products=merged.drop("effect"), refused=refusals(judged, "applied"))
-    return merged
+    applied = accepted(judged, "applied")
+    named = shop["products"].join(applied.select("product_id").distinct(), "product_id", "left_semi")
+    changed = materialize(catalogue.merge(named, applied))
+    published = shop.publish(
+        output_dir, products=Upsert(changed.drop("effect"), ["product_id"]), refused=refusals(judged, "applied")
+    )
+    effects = changed.select("product_id", "effect")
+    return published["products"].join(effects, "product_id", "left").fillna("kept", ["effect"])
 
 
 def catalogue_file_exchange(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import fulfilment, intake
-from tillflow.operators.changes import accepted, as_rows_of, if_accepted, refusals, update_rows, with_new_ids
-from tillflow.operators.discounts import count_uses, with_use_numbers
+from tillflow.operators.changes import accepted, as_rows_of, if_accepted, refusals, updated_rows, with_new_ids
+from tillflow.operators.discounts import raised_counters, with_use_numbers
 from tillflow.operators.relational import CALL_ORDER
 from tillflow.operators.views import entries
 from tillflow.sources.scratch import materialize
 from tillflow.sources.shop import open_shop
-from tillflow.sources.snapshots import Append
+from tillflow.sources.snapshots import Append, Upsert
 
 
 def append_bills(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def append_deliveries(spark: SparkSession, input_dir: str, output_dir: str | Non
     return shop.publish(
         output_dir,
         deliveries=Append(as_rows_of(shop["deliveries"], inserted)),
-        discounts=count_uses(shop["discounts"], inserted, "delivery_discount"),
+        discounts=Upsert(raised_counters(shop["discounts"], inserted, "delivery_discount"), ["discount_id"]),
         refused=refusals(judged, "inserted"),
         outcomes=judged.select("call_id", "outcome", *shown).join(counters, "call_id", "left"),
     )["outcomes"]
@@ -59,8 +59,8 @@ def complete_payments(spark: SparkSession, input_dir: str, output_dir: str | Non
     received = judged.where(F.col("order_result") == "received").select("order_id", F.lit("received").alias("status"))
     return shop.publish(
         output_dir,
-        bills=update_rows(shop["bills"], paid),
-        shop_orders=update_rows(shop["shop_orders"], received),
+        bills=Upsert(updated_rows(shop["bills"], paid), ["bill_id"]),
+        shop_orders=Upsert(updated_rows(shop["shop_orders"], received), ["order_id"]),
         refused=refusals(judged, "paid"),
         outcomes=judged.select("call_id", "outcome", "bill_id", "paid_date", "order_result"),
     )["outcomes"]
@@ -71,9 +71,10 @@ def update_order_status(spark: SparkSession, input_dir: str, output_dir: str | N
     shop = open_shop(spark, input_dir)
     standing = fulfilment.order_standing(shop["shop_orders"], shop["bills"], shop["deliveries"])
     judged = materialize(fulfilment.judge_status_changes(shop.calls("set_status", "order_id", "status"), standing))
+    statuses = fulfilment.final_statuses(accepted(judged, "changed"))
     return shop.publish(
         output_dir,
-        shop_orders=update_rows(shop["shop_orders"], fulfilment.final_statuses(accepted(judged, "changed"))),
+        shop_orders=Upsert(updated_rows(shop["shop_orders"], statuses), ["order_id"]),
         refused=refusals(judged, "changed", "unchanged"),
         outcomes=judged.select("call_id", "order_id", "outcome", "status_before", "status_after"),
     )["outcomes"]

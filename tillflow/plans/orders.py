@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import money
 from tillflow.operators import order_lines, orders, pricing, stock
-from tillflow.operators.changes import accepted, as_rows_of, assign_ids, if_accepted, refusals, update_rows
-from tillflow.operators.discounts import count_uses
+from tillflow.operators.changes import accepted, as_rows_of, assign_ids, if_accepted, refusals, updated_rows
+from tillflow.operators.discounts import raised_counters
 from tillflow.operators.relational import CALL_ORDER
 from tillflow.sources.scratch import materialize
 from tillflow.sources.shop import Shop, open_shop
@@ -17,14 +17,14 @@ def stock_changes(shop: Shop, new_lines: DataFrame) -> dict[str, Change]:
     """Take new lines from the warehouses in id order: the stock that is left, and the lines not filled."""
     allocation = materialize(stock.allocate(new_lines, shop["product_storage"], ["line_id"]))
     return {
-        "product_storage": stock.closing_stock(shop["product_storage"], allocation),
+        "product_storage": Upsert(stock.closing_levels(allocation), ["stock_id"]),
         "shortfalls": stock.shortfalls(allocation),
     }
 
 
 def totals_upsert(totals: DataFrame) -> Upsert:
     """Put the given orders' totals into the `order_totals` table, leaving other orders alone."""
-    return Upsert(totals.select(*pricing.TOTALS), totals.select("order_id"))
+    return Upsert(totals.select(*pricing.TOTALS), ["order_id"])
 
 
 def create_orders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,7 +45,7 @@ def create_orders(spark: SparkSession, input_dir: str, output_dir: str | None =
         shop_orders=Append(as_rows_of(shop["shop_orders"], created)),
         order_detail=Append(as_rows_of(shop["order_detail"], lines)),
         order_totals=totals_upsert(totals),
-        discounts=count_uses(shop["discounts"], created, "discount_order_id"),
+        discounts=Upsert(raised_counters(shop["discounts"], created, "discount_order_id"), ["discount_id"]),
         **stock_changes(shop, lines),
         refused=refusals(judged, "created"),
         outcomes=judged.select("call_id", "outcome").join(amounts, "call_id", "left"),
@@ -82,7 +82,8 @@ def order_totals_after_update(spark: SparkSession, input_dir: str, output_dir: s
     calls = shop.calls("update_line", "line_id", "order_id", "amount")
     updates = materialize(order_lines.valid_updates(calls, shop["shop_orders"], shop["order_detail"]))
     draft = shop.draft(output_dir)
-    lines = draft.write("order_detail", update_rows(shop["order_detail"], order_lines.last_updates(updates)))
+    moved = updated_rows(shop["order_detail"], order_lines.last_updates(updates))
+    lines = draft.write("order_detail", Upsert(moved, ["line_id"]))
     touched = order_lines.orders_touched_by_updates(updates)
     totals = materialize(pricing.recomputed_totals(touched, shop["shop_orders"], lines, shop["discounts"]))
     draft.commit(order_totals=totals_upsert(totals))
@@ -94,7 +95,7 @@ def order_totals_after_delete(spark: SparkSession, input_dir: str, output_dir: s
     shop = open_shop(spark, input_dir)
     deleted = materialize(order_lines.deleted_lines(shop.calls("delete_line", "line_id"), shop["order_detail"]))
     draft = shop.draft(output_dir)
-    lines = draft.write("order_detail", shop["order_detail"].join(deleted, "line_id", "left_anti"))
+    lines = draft.write("order_detail", Upsert(shop["order_detail"].limit(0), deleted.select("line_id")))
     touched = order_lines.touched_orders(deleted).withColumnRenamed("n_changes", "n_deleted")
     totals = materialize(pricing.recomputed_totals(touched, shop["shop_orders"], lines, shop["discounts"]))
     draft.commit(order_totals=totals_upsert(totals))

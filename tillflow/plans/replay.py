@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.operators import checkout, live_carts, sessions, stored_carts
 from tillflow.operators.changes import accepted, refusals
 from tillflow.operators.relational import REQUEST_ORDER, numbered
-from tillflow.plans.carts import order_changes
+from tillflow.plans.carts import cart_upsert, order_changes
 from tillflow.plans.sessions import replayed_tokens
 from tillflow.replay import database, visits
 from tillflow.sources.scratch import materialize, scratch_path
@@ -60,7 +60,7 @@ def storefront_visit_replay(spark: SparkSession, input_dir: str, output_dir: str
     return shop.publish(
         output_dir,
         **order_changes(shop, placed, items),
-        customer_products=stored_carts.upsert_lines(table, written),
+        customer_products=cart_upsert(table, written),
         refused=refusals(judged, "served", id_column="request_id"),
         visits=visits.visit_summaries(sessions.session_spans(tokens), served, placed),
     )["visits"]

@@ -6,16 +6,24 @@ from pyspark.sql import functions as F
 from tillflow.operators import catalogue, search
 from tillflow.sources.scratch import materialize
 from tillflow.sources.shop import Shop, open_shop
+from tillflow.sources.snapshots import Draft, Upsert
 
 
-def _index(shop: Shop, wanted_terms: DataFrame | None = None) -> DataFrame:
-    """The published index if the input has one, else as much of a new one as is wanted."""
-    return shop["search_index"] if "search_index" in shop else search.build_index(shop["products"], wanted_terms)
+def _write_index(draft: Draft, products: DataFrame, wanted_terms: DataFrame | None = None) -> search.Index:
+    # Files that are sorted by term let a search skip most of their row groups.
+    postings = draft.write("postings", search.postings(products, wanted_terms).sortWithinPartitions(*search.POSTING))
+    return search.Index(postings, draft.write("term_counts", search.term_counts(postings)), products.count())
 
 
-def _in_term_order(index: DataFrame) -> DataFrame:
-    """Files sorted by term let a search skip most of their row groups."""
-    return index.sortWithinPartitions(*search.POSTING)
+def _published_index(shop: Shop) -> search.Index | None:
+    if "postings" not in shop:
+        return None
+    return search.Index(shop["postings"], shop["term_counts"], shop["indexed_products"].count())
+
+
+def _index_for(shop: Shop, query_terms: DataFrame) -> search.Index:
+    """The published index if the input has one, else a scratch one of just the terms that are searched for."""
+    return _published_index(shop) or _write_index(shop.draft(None), shop["products"], query_terms)
 
 
 def search_index_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -25,19 +33,35 @@ def search_index_build(spark: SparkSession, input_dir: str, output_dir: str | No
     `search_index_update`.
     """
     shop = open_shop(spark, input_dir)
-    return shop.publish(output_dir, search_index=_in_term_order(search.build_index(shop["products"])))["search_index"]
+    draft = shop.draft(output_dir)
+    index = _write_index(draft, shop["products"])
+    draft.commit(indexed_products=shop["products"].select("product_id"))
+    n_products = F.lit(index.n_products).cast("bigint")
+    return index.postings.join(index.term_counts, "term").withColumn("n_products", n_products)
 
 
 def search_index_update(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the logged product records into the index, and return the postings that changed."""
+    """Merge the logged product records into the index, and return the postings that changed.
+
+    No text of an unchanged product is read, unless the input has no index yet and one must be built first.
+    """
     shop = open_shop(spark, input_dir)
-    index = _index(shop)
+    draft = shop.draft(output_dir)
+    index = _published_index(shop)
+    if index is None:
+        index = _write_index(draft, shop["products"])
+        draft.write("indexed_products", shop["products"].select("product_id"))
     puts = catalogue.read_changes(shop.calls("put_product", *catalogue.CHANGE_ARGUMENTS)).where(F.col("flaw").isNull())
     rewritten = materialize(catalogue.last_changes(puts).select("product_id", "record.*"))
-    n_products = shop["products"].count() + rewritten.join(shop["products"], "product_id", "left_anti").count()
-    changes = materialize(search.posting_changes(index, rewritten))
-    published = shop.publish(output_dir, search_index=_in_term_order(search.merge_changes(index, changes, n_products)))
-    return search.with_new_df(changes, published["search_index"])
+    changes = materialize(search.posting_changes(index.postings, rewritten))
+    counts = materialize(search.changed_term_counts(index.term_counts, changes))
+    postings = changes.select(*search.POSTING, F.col("new_tf").alias("tf"))
+    draft.commit(
+        postings=Upsert(postings.where(F.col("tf") > 0), postings.select(*search.POSTING)),
+        term_counts=Upsert(counts.where(F.col("df") > 0), counts.select("term")),
+        indexed_products=Upsert(rewritten.select("product_id"), ["product_id"]),
+    )
+    return changes.join(counts.withColumnRenamed("df", "new_df"), "term")
 
 
 def _searches(shop: Shop, op: str, text: str | None) -> DataFrame:
@@ -50,11 +74,11 @@ def search_natural(spark: SparkSession, input_dir: str, text: str | None = None)
     """Answer all logged plain-language searches, or the one given, most relevant first."""
     shop = open_shop(spark, input_dir)
     query_terms = search.plain_terms(_searches(shop, "search", text))
-    return search.natural_matches(_index(shop, query_terms), query_terms)
+    return search.natural_matches(_index_for(shop, query_terms), query_terms)
 
 
 def search_boolean(spark: SparkSession, input_dir: str, text: str | None = None) -> DataFrame:
     """Answer all logged searches with required (`+word`) and excluded (`-word`) words, or the one given."""
     shop = open_shop(spark, input_dir)
     query_terms = search.boolean_terms(_searches(shop, "search_boolean", text))
-    return search.boolean_matches(_index(shop, query_terms), query_terms)
+    return search.boolean_matches(_index_for(shop, query_terms), query_terms)

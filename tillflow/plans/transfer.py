@@ -83,3 +83,10 @@ def append_rows(
     inserted = with_defaults(table, rows, instant(clock)).to(shop[table].schema)
     shop.publish(output_dir, **{table: Append(inserted)})
     return inserted
+
+
+def copy_snapshot(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Write every table of a snapshot out whole, as plain Parquet that depends on no other folder."""
+    shop = open_shop(spark, input_dir)
+    copy = shop.publish(output_dir, **{name: shop[name] for name in shop.tables})
+    return _row_counts({name: copy[name] for name in copy.tables})

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.checks import first_of, holds
 from tillflow.operators import accounts, cascades, catalogue, fulfilment, intake, orders, stock, stored_carts
 from tillflow.operators.changes import accepted, as_rows_of, assign_ids, update_rows
-from tillflow.operators.discounts import count_uses
+from tillflow.operators.discounts import raised_counters
 from tillflow.operators.pricing import TOTALS, gross_amount
 from tillflow.operators.relational import CALL_ORDER, numbered, union_all
 from tillflow.operators.views import entries
@@ -27,7 +27,7 @@ from tillflow.replay.identities import CATALOGUE, PARTIES, exists, field_of
 from tillflow.replay.ledger import EXPORTED, key_of
 from tillflow.sources.scratch import materialize
 from tillflow.sources.shop import Shop
-from tillflow.sources.snapshots import Snapshot
+from tillflow.sources.snapshots import Snapshot, replace_keys
 
 Stage = Callable[[Shop, Snapshot], dict[str, DataFrame]]
 
@@ -171,7 +171,8 @@ def line_stage(shop: Shop, done: Snapshot) -> dict[str, DataFrame]:
     created = union_all([exported, _of(named, "create_order").select(*basket_lines.columns, "line_id")])
     line_calls = union_all([_of(calls, *LINE_OPS).where(~is_nameless), _of(named, "insert_line").select(calls.columns)])
 
-    judged = lines.settle_lines(lines.read_line_calls(line_calls), created, _order_deletes(done))
+    lapses = identities.product_lapses(done["catalogue_calls"], done["catalogue_facts"])
+    judged = lines.settle_lines(lines.read_line_calls(line_calls), created, _order_deletes(done), lapses)
     inserted = lines.price_inserts(accepted(judged, "inserted"), shop["discounts"], lines.use_facts(uses))
     new_lines = union_all([created.where(F.col("turn") > EXPORTED), inserted])
     return {
@@ -232,16 +233,19 @@ def final_tables(shop: Shop, done: Snapshot) -> dict[str, DataFrame]:
     new_reviews = assign_ids(accepted(done["review_calls"], "accepted"), shop["customer_products"], ["turn"])
     reviewed = _extended(shop["customer_products"], intake.review_entries(new_reviews))
     cart_changes = stored_carts.accumulated(accepted(done["cart_calls"], "accepted"), stored_carts.cart_lines(reviewed))
+    cart_entries = stored_carts.as_entries(reviewed, materialize(cart_changes))
     by_handle = {
         "accounts": accounts.apply_profile_updates(all_accounts, accepted(_profile_calls(done), "updated")),
         "products": catalogue.merge(shop["products"], accepted(done["catalogue_calls"], "inserted", "updated")),
         "product_storage": stock.closing_stock(shop["product_storage"], done["allocation"]),
-        "discounts": count_uses(shop["discounts"], done["code_uses"], "code_handle"),
+        "discounts": update_rows(
+            shop["discounts"], raised_counters(shop["discounts"], done["code_uses"], "code_handle")
+        ),
         "shop_orders": update_rows(all_orders, fulfilment.final_statuses(accepted(done["status_changes"], "changed"))),
         "order_detail": lines.surviving_lines(all_lines, done["line_calls"]),
         "bills": update_rows(_extended(shop["bills"], done["new_bills"]), paid),
         "deliveries": _extended(shop["deliveries"], done["new_deliveries"]),
-        "customer_products": stored_carts.upsert_lines(reviewed, materialize(cart_changes)),
+        "customer_products": replace_keys(reviewed, cart_entries.select("entry_id"), cart_entries),
     }
     moves = lines.line_moves(all_lines, done["line_calls"])
     code_facts = done["catalogue_facts"].unionByName(lines.use_facts(done["code_uses"]))

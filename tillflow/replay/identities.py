@@ -123,13 +123,15 @@ def exported_parties(shop: Snapshot, named_keys: DataFrame) -> DataFrame:
     return _among(union_all(facts), named_keys)
 
 
-def with_category_end(puts: DataFrame, category_deletes: DataFrame) -> DataFrame:
+def with_category_end(changes: DataFrame, category_deletes: DataFrame) -> DataFrame:
     """Add `until` to each put: the next turn at which its category is deleted, found by looking back in reverse."""
     ledger, backwards = Ledger(until="bigint"), {"turn": -F.col("turn")}
     category = key_of("category", "category_id")
     deletes = ledger.record(category_deletes.withColumns(backwards), ledger.fact(category, until=-F.col("turn")))
-    found = ledger.look_up(puts.withColumns(backwards), deletes, {"next": category}).withColumns(backwards)
-    return found.withColumn("until", F.coalesce("next.until", F.lit(NEVER))).drop("next")
+    found = ledger.look_up(changes.withColumns(backwards), deletes, {"next": category}).withColumns(backwards)
+    put_values = {"until": F.coalesce("next.until", F.lit(NEVER)), "category_id": F.col("category_id")}
+    is_put = F.col("op") == "put_product"
+    return found.withColumns({name: F.when(is_put, value) for name, value in put_values.items()}).drop("next")
 
 
 def settle_catalogue(changes: DataFrame, removals: DataFrame, given: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -140,19 +142,26 @@ def settle_catalogue(changes: DataFrame, removals: DataFrame, given: DataFrame)
         .when(op == "set_price", F.coalesce("flaw", first_of(updated=exists("old")).otherwise("unknown_product")))
         .otherwise(_removal_outcome(blocked=F.lit(False)))
     )
-    # A price set under an unused id does no harm: whatever next takes the id brings its own.
     birth = on_outcome(_fresh_token(), "inserted")
-    put_values = {name: F.when(op == "put_product", F.col(name)) for name in ("until", "category_id")}
+    values = {name: F.col(name) for name in ("until", *CATALOGUE_FIELDS)}
+    # A price set under an unused id does no harm: whatever next takes the id brings its own.
     is_valid_change = op.isin("put_product", "set_price") & F.col("flaw").isNull()
-    change = CATALOGUE.fact(
-        F.when(is_valid_change, _old_key()), price=F.col("price"), handle=birth, tenure=birth, **put_values
-    )
+    change = CATALOGUE.fact(F.when(is_valid_change, _old_key()), handle=birth, tenure=birth, **values)
     calls = union_all([changes.withColumns({"table_name": F.lit("products"), "row_id": F.col("product_id")}), removals])
     writes = [change, *_removal_writes(CATALOGUE, CATALOGUE_FIELDS)]
     judged, facts = CATALOGUE.settle(calls, given, {"old": _old_key(), "new": _new_key()}, outcome, writes)
     return judged.withColumn("product_id", F.coalesce(birth, field_of("old"))), facts
 
 
+def product_lapses(judged: DataFrame, facts: DataFrame) -> DataFrame:
+    """The turn `until` which each product tenure lasted, for those that a delete, a rekey or their category ended."""
+    starts = facts.where(F.col("key").startswith("products:")).select("tenure", "turn", "until")
+    until = F.coalesce(on_outcome(F.col("turn"), "deleted", "rekeyed"), on_outcome(F.col("until"), "updated"))
+    revisions = judged.where(F.col("table_name") == "products").select("old.tenure", "turn", until)
+    lasted = starts.union(revisions).dropna().groupBy("tenure").agg(F.max_by("until", "turn").alias("until"))
+    return lasted.where(F.col("until") < NEVER)
+
+
 def party_reads() -> dict[str, Column]:
     """What sign-ups, orders, bills, deletes and rekeys need to know about accounts and orders."""
     return {

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import or_zero
-from tillflow.functions.checks import first_of, holds
+from tillflow.functions.checks import fails, first_of, holds
 from tillflow.operators.changes import accepted, update_rows
 from tillflow.operators.discounts import with_line_discount
 from tillflow.operators.order_lines import line_flaw
@@ -53,10 +53,11 @@ def read_line_calls(calls: DataFrame) -> DataFrame:
     )
 
 
-def settle_lines(calls: DataFrame, lines: DataFrame, order_deletes: DataFrame) -> DataFrame:
+def settle_lines(calls: DataFrame, lines: DataFrame, order_deletes: DataFrame, lapses: DataFrame) -> DataFrame:
     """Judge line inserts, updates and deletes against `lines`, which come with the `turn` of their creation.
 
-    A line id is unique, and an order holds a product on one line only. Each result has the `line` that it found.
+    A line id is unique, and an order holds a product on one line only, until the product's tenure `lapses` and
+    clears it from its lines. Each result has the `line` that it found.
     """
 
     def with_order_end(rows: DataFrame) -> DataFrame:
@@ -69,6 +70,7 @@ def settle_lines(calls: DataFrame, lines: DataFrame, order_deletes: DataFrame) -
         [
             LINES.record(named, LINES.fact(_line_key(), present=True, content=_content(), **placement)),
             LINES.record(neighbours, LINES.fact(_pair_key("order_id", "product_id"), count=1)),
+            LINES.record(lapses, LINES.fact(key_of("tenure", "tenure"), until=F.col("until"))),
         ]
     )
 
@@ -76,10 +78,11 @@ def settle_lines(calls: DataFrame, lines: DataFrame, order_deletes: DataFrame) -
     is_present = holds(line["present"] & (F.col("turn") < line["until"]))
     pair_is_taken = holds(F.col("pair.count") > 0)
     insert = F.coalesce("flaw", first_of(duplicate=pair_is_taken, id_taken=is_present).otherwise("inserted"))
+    has_product = fails(F.col("lapse.until") < F.col("turn"))
     update = first_of(
         unknown_line=~is_present,
         unknown_order=F.col("order_id").isNull(),
-        duplicate=pair_is_taken & (F.col("order_id") != line["order_id"]),
+        duplicate=pair_is_taken & has_product & (F.col("order_id") != line["order_id"]),
     ).otherwise("updated")
     delete = first_of(unknown_line=~is_present).otherwise("deleted")
     outcome = F.when(op == "insert_line", insert).when(op == "update_line", update).otherwise(delete)
@@ -95,7 +98,7 @@ def settle_lines(calls: DataFrame, lines: DataFrame, order_deletes: DataFrame) -
         LINES.fact(on_outcome(joined_pair, "inserted", "updated"), count=1),
         LINES.fact(on_outcome(left_pair, "updated", "deleted"), count=-1),
     ]
-    reads = {"line": _line_key(), "pair": joined_pair}
+    reads = {"line": _line_key(), "pair": joined_pair, "lapse": key_of("tenure", product)}
     return LINES.settle(with_order_end(calls), given, reads, outcome, writes)[0]
 
 

@@ -40,10 +40,13 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Drop a table's rows that match one of `keys` and add `rows`, without rewriting the others."""
+    """Drop a table's rows that match one of `keys` and add `rows`, without rewriting the others.
+
+    Where `keys` only names columns, they are taken from `rows`.
+    """
 
     rows: DataFrame
-    keys: DataFrame
+    keys: DataFrame | list[str]
 
 
 @dataclass(frozen=True)
@@ -128,7 +131,7 @@ class Draft[S: Snapshot]:
     def write(self, name: str, change: Change) -> DataFrame:
         """Change a table now and return it as read back, so that everything derived from it agrees with it."""
         self._apply(name, change)
-        return Snapshot(self._base.spark, self._tables)[name]
+        return self._read(name)
 
     def commit(self, **changes: Change) -> S:
         """Write the remaining tables and make the whole snapshot visible."""
@@ -149,17 +152,26 @@ class Draft[S: Snapshot]:
             case Append(rows) | Upsert(rows) if not earlier.get("paths"):
                 self._apply(name, rows)
             case Append(rows) if upserts:
-                self._apply(name, self._base[name].unionByName(rows))
+                self._apply(name, self._read(name).unionByName(rows))
             case Append(rows):
                 self._tables[name] = {"schema": schema_text(rows), "paths": [*earlier["paths"], self._save(name, rows)]}
-            case Upsert(rows, keys) if len(upserts) >= MAX_UPSERTS:
-                self._apply(name, replace_keys(self._base[name], keys, rows))
             case Upsert(rows, keys):
-                saved = {"rows": self._save(name, rows), "keys": self._save(f"{name}.keys", keys)}
-                self._tables[name] = earlier | {"upserts": [*upserts, saved | {"key_schema": schema_text(keys)}]}
+                upserts = [*upserts, self._save_upsert(name, rows, keys)]
+                self._tables[name] = earlier | {"schema": schema_text(rows), "upserts": upserts}
+                if len(upserts) > MAX_UPSERTS:
+                    self._apply(name, self._read(name))
             case rows:
                 self._tables[name] = {"schema": schema_text(rows), "paths": [self._save(name, rows)]}
 
+    def _read(self, name: str) -> DataFrame:
+        return Snapshot(self._base.spark, self._tables)[name]
+
+    def _save_upsert(self, name: str, rows: DataFrame, keys: DataFrame | list[str]) -> dict[str, str]:
+        path = self._save(f"{name}.upsert", rows)
+        if isinstance(keys, list):
+            return {"rows": path, "keys": path, "key_schema": schema_text(rows.select(keys))}
+        return {"rows": path, "keys": self._save(f"{name}.keys", keys), "key_schema": schema_text(keys)}
+
     def _save(self, name: str, rows: DataFrame) -> str:
         path = self.path(f"{name}.parquet")
         rows.write.parquet(path)

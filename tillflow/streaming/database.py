@@ -39,9 +39,8 @@ def stream_inventory(
         products = demand.select("product_id").distinct()
         asked_for = join_summary(state["product_storage"], products, "product_id", "left_semi")
         allocation = materialize(stock.allocate(demand, asked_for, CALL_ORDER))
-        levels = stock.closing_levels(allocation)
         return {
-            "product_storage": Upsert(levels, levels.select("stock_id")),
+            "product_storage": Upsert(stock.closing_levels(allocation), ["stock_id"]),
             "shortfalls": Append(stock.shortfalls(allocation)),
         }
 
@@ -139,7 +138,7 @@ def stream_trending(
         )
         draft = stream.draft(state)
         sales = draft.write("sales", Upsert(shifted.where(F.col("n_lines") > 0).dropna(), shifted.select("product_id")))
-        draft.commit(shop_orders=Upsert(moved.drop("sign"), moved.select("order_id")), ranking=published(sales, state))
+        draft.commit(shop_orders=Upsert(moved.drop("sign"), ["order_id"]), ranking=published(sales, state))
 
     sales = ranking.sales_counts(lines_of(shop["shop_orders"], shop["order_detail"], "received")).dropna()
     stream = LogStream(shop, "db_calls", ["set_status"], output_dir, inbox, batches)

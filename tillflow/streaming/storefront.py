@@ -177,7 +177,7 @@ def stream_latency_monitor(
 
     def on_batch(state: Shop, hours: DataFrame) -> None:
         hours = hours.withColumn("window", from_micros(F.unix_micros("window.start"))).toDF(*state["latency"].columns)
-        stream.draft(state).commit(latency=Upsert(hours, hours.select("hour_start", "op")))
+        stream.draft(state).commit(latency=Upsert(hours, ["hour_start", "op"]))
 
     stream = LogStream(open_shop(spark, input_dir), "app_requests", SESSION_OPS, output_dir, inbox, batches)
     latency = Empty("hour_start timestamp_ntz, op string, n_timed bigint, mean_seconds double, max_seconds double")
