@@ -11,6 +11,13 @@ from tillflow.sources.shop import open_shop
 
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, float: float}
 
+_HELP = {
+    "output_dir": "where the job commits its snapshot",
+    "inbox": "a folder that log files arrive in; without it, the log in the input is replayed",
+    "batches": "how many parts a replayed log is delivered in",
+    "clock": "the time that the job takes as now",
+}
+
 
 def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) -> None:
     """Offer a job as a command whose options are the job's own parameters."""
@@ -22,12 +29,13 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) ->
     options = options_of(job)
     for option in options:
         required = option.default is option.empty
+        default = "" if required or option.default is None else " (default: %(default)s)"
         command.add_argument(
             f"--{option.name.replace('_', '-')}",
             type=_PARSERS.get(option.annotation, str),
             required=required,
             default=None if required else option.default,
-            help=None if required or option.default is None else "default: %(default)s",
+            help=_HELP.get(option.name, "") + default,
         )
     if all(option.name != "output_dir" for option in options):
         command.add_argument("--output-dir", dest="result_dir", metavar="OUTPUT_DIR", help="publish the result here")

@@ -27,7 +27,7 @@ class Recommender:
         buyers = self._bought.groupBy("product_id", "category_id").agg(F.count("*").alias("buyers"))
         ranked = numbered(buyers.withColumn("rarity", -F.col("buyers")), ["rarity", "product_id"], "shop_rank")
         by_category = Timeline.of(ranked, ["category_id"], ["shop_rank"]).running(category_rank=running_count())
-        self._products = by_category.rows().drop("rarity")
+        self._products = materialize(by_category.rows().drop("rarity"))
         self._tastes = materialize(self._bought.groupBy("customer_id", "category_id").agg(F.count("*").alias("own")))
         self._customers = self._tastes.groupBy("customer_id").agg(F.sum("own").alias("own"))
 

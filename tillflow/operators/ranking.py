@@ -19,7 +19,20 @@ DOCUMENT = "name string, price decimal(10,2), description string, sales_count bi
 
 def sales_counts(lines: DataFrame) -> DataFrame:
     """Per product: the units on the given lines, and how many lines that is."""
-    return lines.groupBy("product_id").agg(F.sum("quantity").alias("sales_count"), F.count("*").alias("n_lines"))
+    by_product = lines.dropna(subset="product_id").groupBy("product_id")
+    return by_product.agg(F.sum("quantity").alias("sales_count"), F.count("*").alias("n_lines"))
+
+
+def shifted_sales(sales: DataFrame, lines: DataFrame) -> DataFrame:
+    """The new `sales_counts` of the products on lines that now count (`sign` is 1) or no longer do (-1)."""
+    sign = F.col("sign").cast("bigint")
+    by_product = lines.dropna(subset="product_id").groupBy("product_id")
+    shifts = by_product.agg(F.sum(sign * F.col("quantity")).alias("units"), F.sum(sign).alias("lines"))
+    return shifts.join(sales, "product_id", "left").select(
+        "product_id",
+        (or_zero("sales_count") + F.col("units")).alias("sales_count"),
+        (or_zero("n_lines") + F.col("lines")).alias("n_lines"),
+    )
 
 
 def _leaders(sales: DataFrame, size: int) -> DataFrame:

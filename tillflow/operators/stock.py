@@ -73,17 +73,19 @@ class FullestFirst(Machine):
         return self._serve(units)
 
     def _serve(self, needed: int) -> list[tuple]:
-        served = []
-        while needed and self.shelves:
-            negated, stock_id, storage_id = heapq.heappop(self.shelves)
-            taken = min(needed, -negated)
-            needed, left = needed - taken, -negated - taken
-            if left:
-                heapq.heappush(self.shelves, (-left, stock_id, storage_id))
-            served.append((stock_id, storage_id, taken, left, None))
-        if needed:
-            served.append((None, None, None, None, needed))
-        return served
+        shelves, served = self.shelves, []
+        while shelves:
+            negated, stock_id, storage_id = shelves[0]
+            left = -negated - needed
+            if left > 0:
+                heapq.heapreplace(shelves, (-left, stock_id, storage_id))
+                return [*served, (stock_id, storage_id, needed, left, None)]
+            heapq.heappop(shelves)
+            served.append((stock_id, storage_id, -negated, 0, None))
+            needed = -left
+            if not needed:
+                return served
+        return [*served, (None, None, None, None, needed)]
 
     def estimate(self, start: State, tried: State, result: State) -> State:
         """Pretend that the block's demand came in equal packs, which levels the fullest rows off."""

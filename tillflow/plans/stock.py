@@ -8,7 +8,6 @@ from tillflow.functions.clock import instant
 from tillflow.model.policy import EXPORT_TIME
 from tillflow.operators import stock
 from tillflow.operators.orders import lines_of
-from tillflow.sources.scratch import materialize
 from tillflow.sources.shop import open_shop
 
 # Stock should cover the demand of this long a period.
@@ -29,15 +28,13 @@ def allocate_inventory(spark: SparkSession, input_dir: str, output_dir: str | No
     """
     shop = open_shop(spark, input_dir)
     lines = lines_of(shop["shop_orders"], shop["order_detail"])
-    allocation = materialize(stock.allocate(lines, shop["product_storage"], stock.SERVING_ORDER))
-    return shop.publish(
-        output_dir,
-        picks=stock.picks(allocation).select(
-            "line_id", "stock_id", "product_id", "storage_id", "taken", "inventory_after"
-        ),
+    draft = shop.draft(output_dir)
+    allocation = draft.write("allocation", stock.allocate(lines, shop["product_storage"], stock.SERVING_ORDER))
+    draft.commit(
         product_storage=stock.closing_stock(shop["product_storage"], allocation),
         shortfalls=stock.shortfalls(allocation),
-    )["picks"]
+    )
+    return stock.picks(allocation).select("line_id", "stock_id", "product_id", "storage_id", "taken", "inventory_after")
 
 
 def stock_shortfalls(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -45,9 +45,7 @@ def dump_database(
     return _row_counts(dict(zip(DATABASE_TABLES, written, strict=True)))
 
 
-def restore_database(
-    spark: SparkSession, input_dir: str, output_dir: str, file_format: str = "csv"
-) -> DataFrame:
+def restore_database(spark: SparkSession, input_dir: str, output_dir: str, file_format: str = "csv") -> DataFrame:
     """Build the exported tables from the operational database, given as a folder of dumps or as a `jdbc:` URL.
 
     Records that cannot be parsed are quarantined. Returns the number of rows in each table.

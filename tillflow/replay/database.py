@@ -2,12 +2,15 @@
 
 1. `catalogue_stage`: products and codes come and go by their own calls alone.
 2. `party_stage`: accounts, orders and bills.
-3. `line_stage`: order lines, and the stock that they take.
-4. `status_stage`: payments, statuses and reviews.
-5. `final_tables`: the shop's tables after the last call.
+3. `paperwork_stage`: the new bills and deliveries, and the uses of codes.
+4. `line_stage`: order lines and their prices.
+5. `status_stage`: payments, statuses, reviews, cart additions and stock.
 
-Each stage gets the exported shop and the tables of the earlier stages, and returns its own. Until the last one, rows
-are known by handle. Like an auto-increment column, a sign-up or order uses up an id even if it is then refused.
+Each stage gets the exported shop and the tables of the earlier stages, and returns its own. Rows are known by their
+handles (see `identities`) until `final_tables` turns those back into ids.
+
+Like an auto-increment column, a sign-up or order uses up an id even if it is then refused. An exported row whose
+parent is missing stays as it is, and is not adopted by a row that later takes that id.
 """
 
 from collections.abc import Callable
@@ -155,34 +158,49 @@ def _order_deletes(done: Snapshot) -> DataFrame:
     return _successes(done, "delete_order", "order_id").select("order_id", "turn")
 
 
-def line_stage(shop: Shop, done: Snapshot) -> dict[str, DataFrame]:
-    """Insert bills and deliveries, count the uses of codes, and settle and price the order lines."""
-    calls, new_orders = done["calls"], _all_orders(shop, done).where(F.col("turn") > EXPORTED)
-    shipments = intake.read_deliveries(_of(calls, "insert_delivery")).withColumn("outcome", intake.delivery_outcome())
-    shipments = materialize(shipments.withColumn("delivery_discount", F.col("code_handle")))
-    uses = union_all(rows.select("turn", "code_handle") for rows in (new_orders, accepted(shipments, "inserted")))
+def _new_orders(shop: Shop, done: Snapshot) -> DataFrame:
+    return _all_orders(shop, done).where(F.col("turn") > EXPORTED)
+
+
+def paperwork_stage(shop: Shop, done: Snapshot) -> dict[str, DataFrame]:
+    """Judge the deliveries, give new bills and deliveries their ids, and list the uses of codes."""
+    shipments = intake.read_deliveries(_of(done["calls"], "insert_delivery"))
+    shipments = materialize(shipments.withColumn("outcome", intake.delivery_outcome()))
+    inserted = accepted(shipments, "inserted").withColumn("delivery_discount", F.col("code_handle"))
+    return {
+        "delivery_calls": shipments.select(*HEADER, "outcome"),
+        "new_deliveries": assign_ids(inserted, shop["deliveries"], ["turn"]),
+        "new_bills": assign_ids(_successes(done, "insert_bill", "order_id"), shop["bills"], ["turn"]),
+        "code_uses": union_all(rows.select("turn", "code_handle") for rows in (_new_orders(shop, done), inserted)),
+    }
+
 
-    # Callers may choose line ids, so the ids that are handed out start after all of those too.
+def _with_line_ids(shop: Shop, done: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """The lines of new orders and the line calls, with new ids for those lines and for inserts that name none.
+
+    Callers may choose line ids, so the ids that are handed out start after all of those too.
+    """
+    calls = _of(done["calls"], *LINE_OPS)
     is_nameless = (F.col("op") == "insert_line") & F.col("line_id").isNull()
-    basket_lines = done["basket_lines"].join(new_orders.select("turn", "order_id"), "turn")
+    basket_lines = done["basket_lines"].join(_new_orders(shop, done).select("turn", "order_id"), "turn")
     taken = union_all(rows.select("line_id") for rows in (shop["order_detail"], _of(calls, "insert_line")))
     named = assign_ids(union_all([basket_lines, calls.where(is_nameless)]), taken, ["turn", "item_no"])
-    exported = _at_export(shop["order_detail"])
-    created = union_all([exported, _of(named, "create_order").select(*basket_lines.columns, "line_id")])
-    line_calls = union_all([_of(calls, *LINE_OPS).where(~is_nameless), _of(named, "insert_line").select(calls.columns)])
+    return (
+        _of(named, "create_order").select(*basket_lines.columns, "line_id"),
+        _of(named, "insert_line").select(calls.columns).union(calls.where(~is_nameless)),
+    )
 
+
+def line_stage(shop: Shop, done: Snapshot) -> dict[str, DataFrame]:
+    """Settle the inserts, updates and deletes of order lines, and price the new lines."""
+    basket_lines, line_calls = _with_line_ids(shop, done)
+    exported = _at_export(shop["order_detail"])
+    created = union_all([exported, basket_lines])
     lapses = identities.product_lapses(done["catalogue_calls"], done["catalogue_facts"])
     judged = lines.settle_lines(lines.read_line_calls(line_calls), created, _order_deletes(done), lapses)
-    inserted = lines.price_inserts(accepted(judged, "inserted"), shop["discounts"], lines.use_facts(uses))
-    new_lines = union_all([created.where(F.col("turn") > EXPORTED), inserted])
-    return {
-        "delivery_calls": shipments.select(*HEADER, "outcome"),
-        "new_deliveries": assign_ids(accepted(shipments, "inserted"), shop["deliveries"], ["turn"]),
-        "new_bills": assign_ids(_successes(done, "insert_bill", "order_id"), shop["bills"], ["turn"]),
-        "code_uses": uses,
-        "line_calls": judged,
-        "new_lines": new_lines.select(*exported.columns, "ts", "product_handle"),
-    }
+    uses = lines.use_facts(done["code_uses"])
+    new_lines = union_all([basket_lines, lines.price_inserts(accepted(judged, "inserted"), shop["discounts"], uses)])
+    return {"line_calls": judged, "new_lines": new_lines.select(*exported.columns, "ts", "product_handle")}
 
 
 def _all_lines(shop: Shop, done: Snapshot) -> DataFrame:
@@ -215,7 +233,7 @@ def status_stage(shop: Shop, done: Snapshot) -> dict[str, DataFrame]:
     }
 
 
-STAGES: tuple[Stage, ...] = (catalogue_stage, party_stage, line_stage, status_stage)
+STAGES: tuple[Stage, ...] = (catalogue_stage, party_stage, paperwork_stage, line_stage, status_stage)
 
 
 def _profile_calls(done: Snapshot) -> DataFrame:
@@ -223,43 +241,57 @@ def _profile_calls(done: Snapshot) -> DataFrame:
     return accounts.read_profile_updates(_of(done["calls"], "update_user")).withColumn("outcome", outcome)
 
 
-def final_tables(shop: Shop, done: Snapshot) -> dict[str, DataFrame]:
-    """The shop's tables after the last call, with `order_totals` and the `shortfalls` of unfilled lines."""
-    all_orders, all_lines = _all_orders(shop, done).drop("turn"), _all_lines(shop, done)
-    all_accounts = _extended(shop["accounts"], accounts.new_accounts(_successes(done, "create_user", "user_id")))
-    paid = accepted(done["payment_calls"], "paid").select(
-        "bill_id", F.lit("paid").alias("status"), F.col("ts").alias("paid_date")
-    )
+def _final_accounts(shop: Shop, done: Snapshot) -> DataFrame:
+    signed_up = accounts.new_accounts(_successes(done, "create_user", "user_id"))
+    updates = accepted(_profile_calls(done), "updated")
+    return accounts.apply_profile_updates(_extended(shop["accounts"], signed_up), updates)
+
+
+def _final_bills(shop: Shop, done: Snapshot) -> DataFrame:
+    paid = accepted(done["payment_calls"], "paid").withColumns({"status": F.lit("paid"), "paid_date": F.col("ts")})
+    return update_rows(_extended(shop["bills"], done["new_bills"]), paid.select("bill_id", "status", "paid_date"))
+
+
+def _final_entries(shop: Shop, done: Snapshot) -> DataFrame:
     new_reviews = assign_ids(accepted(done["review_calls"], "accepted"), shop["customer_products"], ["turn"])
     reviewed = _extended(shop["customer_products"], intake.review_entries(new_reviews))
-    cart_changes = stored_carts.accumulated(accepted(done["cart_calls"], "accepted"), stored_carts.cart_lines(reviewed))
-    cart_entries = stored_carts.as_entries(reviewed, materialize(cart_changes))
+    changed = stored_carts.accumulated(accepted(done["cart_calls"], "accepted"), stored_carts.cart_lines(reviewed))
+    cart_entries = stored_carts.as_entries(reviewed, materialize(changed))
+    return replace_keys(reviewed, cart_entries.select("entry_id"), cart_entries)
+
+
+def _final_totals(shop: Shop, done: Snapshot, final_lines: DataFrame) -> DataFrame:
+    moves = lines.line_moves(_all_lines(shop, done), done["line_calls"])
+    code_facts = done["catalogue_facts"].unionByName(lines.use_facts(done["code_uses"]))
+    all_orders = _all_orders(shop, done).drop("turn")
+    return lines.final_totals(all_orders, final_lines, moves, shop["discounts"], code_facts).select(*TOTALS)
+
+
+def final_tables(shop: Shop, done: Snapshot) -> dict[str, DataFrame]:
+    """The shop's tables after the last call, with `order_totals` and the `shortfalls` of unfilled lines."""
+    counters = raised_counters(shop["discounts"], done["code_uses"], "code_handle")
+    last_statuses = fulfilment.final_statuses(accepted(done["status_changes"], "changed"))
     by_handle = {
-        "accounts": accounts.apply_profile_updates(all_accounts, accepted(_profile_calls(done), "updated")),
+        "accounts": _final_accounts(shop, done),
         "products": catalogue.merge(shop["products"], accepted(done["catalogue_calls"], "inserted", "updated")),
         "product_storage": stock.closing_stock(shop["product_storage"], done["allocation"]),
-        "discounts": update_rows(
-            shop["discounts"], raised_counters(shop["discounts"], done["code_uses"], "code_handle")
-        ),
-        "shop_orders": update_rows(all_orders, fulfilment.final_statuses(accepted(done["status_changes"], "changed"))),
-        "order_detail": lines.surviving_lines(all_lines, done["line_calls"]),
-        "bills": update_rows(_extended(shop["bills"], done["new_bills"]), paid),
+        "discounts": update_rows(shop["discounts"], counters),
+        "shop_orders": update_rows(_all_orders(shop, done), last_statuses),
+        "order_detail": lines.surviving_lines(_all_lines(shop, done), done["line_calls"]),
+        "bills": _final_bills(shop, done),
         "deliveries": _extended(shop["deliveries"], done["new_deliveries"]),
-        "customer_products": replace_keys(reviewed, cart_entries.select("entry_id"), cart_entries),
+        "customer_products": _final_entries(shop, done),
     }
-    moves = lines.line_moves(all_lines, done["line_calls"])
-    code_facts = done["catalogue_facts"].unionByName(lines.use_facts(done["code_uses"]))
-    totals = lines.final_totals(all_orders, by_handle["order_detail"], moves, shop["discounts"], code_facts)
+    totals = _final_totals(shop, done, by_handle["order_detail"])
+    unfilled = stock.shortfalls(done["allocation"]).join(done["calls"].select("turn", "call_id"), "turn")
 
     ends = materialize(identities.endings(union_all([done["catalogue_facts"], done["party_facts"]])))
     tables = {
         name: identities.with_final_ids(name, rows.select(shop[name].columns), ends) for name, rows in by_handle.items()
     }
     return tables | {
-        "order_totals": identities.with_final_ids("shop_orders", totals.select(*TOTALS), ends),
-        "shortfalls": stock.shortfalls(done["allocation"])
-        .join(done["calls"].select("turn", "call_id"), "turn")
-        .select("call_id", "line_id", "units_short"),
+        "order_totals": identities.with_final_ids("shop_orders", totals, ends),
+        "shortfalls": unfilled.select("call_id", "line_id", "units_short"),
     }
 
 

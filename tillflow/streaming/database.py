@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.amounts import or_zero, sum_or_zero
+from tillflow.functions.amounts import sum_or_zero
 from tillflow.functions.checks import is_one_of
 from tillflow.model.policy import EXPORT_TIME
 from tillflow.model.rules import ORDER_STATUSES
@@ -126,21 +126,12 @@ def stream_trending(
         moved = materialize(moved.withColumns({"sign": sign, "status": wanted}).drop("last"))
 
         crossing = state["order_detail"].join(moved.where(F.col("sign") != 0), "order_id")
-        shifts = crossing.groupBy("product_id").agg(
-            F.sum(F.col("sign").cast("bigint") * F.col("quantity")).alias("units"), F.sum("sign").alias("lines")
-        )
-        shifted = materialize(
-            shifts.join(state["sales"], "product_id", "left").select(
-                "product_id",
-                (or_zero("sales_count") + F.col("units")).alias("sales_count"),
-                (or_zero("n_lines") + F.col("lines")).alias("n_lines"),
-            )
-        )
+        shifted = materialize(ranking.shifted_sales(state["sales"], crossing))
         draft = stream.draft(state)
-        sales = draft.write("sales", Upsert(shifted.where(F.col("n_lines") > 0).dropna(), shifted.select("product_id")))
+        sales = draft.write("sales", Upsert(shifted.where(F.col("n_lines") > 0), shifted.select("product_id")))
         draft.commit(shop_orders=Upsert(moved.drop("sign"), ["order_id"]), ranking=published(sales, state))
 
-    sales = ranking.sales_counts(lines_of(shop["shop_orders"], shop["order_detail"], "received")).dropna()
+    sales = ranking.sales_counts(lines_of(shop["shop_orders"], shop["order_detail"], "received"))
     stream = LogStream(shop, "db_calls", ["set_status"], output_dir, inbox, batches)
     state = stream.run({"sales": sales, "ranking": published(sales, shop)}, on_batch, last_calls)
     return ranking.read_ranking(state["ranking"], clock).select("product_id", "position", "product_name", "sales_count")
