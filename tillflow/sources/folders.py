@@ -55,6 +55,11 @@ class Folder:
         child._was_created_here = True
         return child
 
+    def discard(self) -> None:
+        """Remove the folder with all that it holds, but only if it came from `create_child`."""
+        if self._was_created_here:
+            self._fs.delete(self._hadoop_path(self.path), True)
+
     def discard_at_exit(self) -> None:
         """Have the folder removed when the application ends, but only if it came from `create_child`."""
         if self._was_created_here:

@@ -1,6 +1,9 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -11,6 +14,8 @@ from tillflow.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder that the session names. Only a local session may fall back on a temporary one."""
@@ -32,17 +37,37 @@ def _application_folder(context: SparkContext, shared: str) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path inside this application's own scratch folder, which goes when the application ends."""
-    return f"{_application_folder(spark.sparkContext, checkpoint_dir(spark))}/{uuid4().hex}"
+    """An unused path in this application's own scratch folder. It lasts as long as the enclosing `working_tables`."""
+    return f"{_current_folder(spark)}/{uuid4().hex}"
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _working_folder.get() or _application_folder(spark.sparkContext, checkpoint_dir(spark))
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def _stored(rows: DataFrame, spark: SparkSession, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute the rows once and read them back, in their own session unless another is given.
 
     This cuts the lineage and fixes anything non-deterministic. A Parquet table is used rather than
     `checkpoint()` because later steps can then prune its columns and plan joins on its true size.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, spark, scratch_path(spark), compression)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that a block materializes when it ends. Results must go through the function it yields."""
+    outer = _current_folder(spark)
+    inner = Folder(spark, outer).create_child(uuid4().hex)
+    token = _working_folder.set(inner.path)
+    try:
+        yield lambda result: _stored(result, spark, f"{outer}/{uuid4().hex}")
+    finally:
+        _working_folder.reset(token)
+        inner.discard()
