@@ -1,11 +1,17 @@
 """The text operators as jobs: each applies one of them, with production settings, to a whole table in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.llm.decontamination import find_contamination
 from tillflow.llm.html_text import extract_main_text
+from tillflow.llm.jaccard_join import near_duplicate_components
 from tillflow.llm.language_id import fit_languages, identify_languages
-from tillflow.llm.tables import read_table
+from tillflow.llm.license_rules import RULES
+from tillflow.llm.licenses import find_licenses, word_count
+from tillflow.llm.mixing import cycling_weights, mix_sources
+from tillflow.llm.secrets import SIGNATURES, find_secrets
+from tillflow.llm.tables import join_by_document, read_table
 from tillflow.llm.token_counts import count_tokens
 from tillflow.llm.token_files import read_token_files, write_token_files
 from tillflow.sources.scratch import scratch_path
@@ -13,6 +19,10 @@ from tillflow.sources.scratch import scratch_path
 CONTEXT_TOKENS = 2048
 END_ID = 2
 
+# The plainest signatures. Reports give their findings separately, as a baseline that no linking or suppression alters.
+BASE_SECRET_KINDS = ("assign", "access", "hex")
+BASE_LICENSE_PHRASES = ("mit license", "apache license", "general public license")
+
 
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The article of every web page as plain text, with its length in code points."""
@@ -50,3 +60,61 @@ def language_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     docs = read_table(spark, input_dir, "documents").withColumn("held_out", in_test_fold)
     predicted = identify_languages(docs, fit_languages(docs.where(~F.col("held_out"))))
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document that holds an exact or edited copy of a benchmark item, with that item and where it stands."""
+    return find_contamination(read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document with its group of near copies: five-word shingles, and a Jaccard similarity from 0.75."""
+    return near_duplicate_components(read_table(spark, input_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The words that a mix takes from every document, if its sources weigh 1, 2 and 3 in turn."""
+    docs = read_table(spark, input_dir, "documents")
+    report = mix_sources(docs, cycling_weights(docs)).report()
+    return report.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document with its credentials as `kind:start:end`, and with counts and a digest of the base kinds."""
+    docs = read_table(spark, input_dir, "documents")
+    rank = F.array_position(F.lit([signature.kind for signature in SIGNATURES]), F.col("kind"))
+    span = F.struct("start", rank, "end", F.concat_ws(":", "kind", "start", "end").alias("written"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(spans))["written"], ",")
+
+    found = find_secrets(docs).groupBy("doc_id").agg(
+        *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in BASE_SECRET_KINDS),
+        listed(F.when(F.col("kind").isin(*BASE_SECRET_KINDS), span)).alias("base_spans"),
+        listed(span).alias("spans"),
+    )
+    counts = [f"n_{kind}" for kind in BASE_SECRET_KINDS]
+    report = join_by_document(docs.select("doc_id"), found).fillna(0, counts).fillna("", ["base_spans", "spans"])
+    return report.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def license_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document with its licenses and the highest confidence among them, and where the base phrases stand."""
+    docs = read_table(spark, input_dir, "documents")
+    is_base = F.col("rule").isin([rule.number for rule in RULES if rule.pattern in BASE_LICENSE_PHRASES])
+    base_start = F.when(is_base, F.col("start").cast("bigint"))
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.collect_set(labels)), ",")
+
+    counting = find_licenses(docs).where(is_base | ~F.col("suppressed"))
+    found = counting.groupBy("doc_id").agg(
+        F.count_if(is_base).alias("n_base"),
+        F.min(base_start).alias("first_word"),
+        F.max(base_start).alias("last_word"),
+        listed(F.when(is_base, F.col("label"))).alias("base_labels"),
+        listed(F.col("label")).alias("labels"),
+        F.max("confidence").alias("score"),
+    )
+    report = join_by_document(docs.select("doc_id", word_count().alias("n_words")), found)
+    return report.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})

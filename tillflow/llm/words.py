@@ -1,10 +1,13 @@
 """Splitting batches of texts into words, so that costly steps run once per distinct word."""
 
+import string
 import unicodedata
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tillflow.llm.ragged import Ragged
 
@@ -15,6 +18,11 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """Lower-case A-Z only, which no locale or Unicode version can change."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     """The words of each text as numbers, and the distinct spellings that these numbers stand for."""
     pieces = pc.ascii_split_whitespace(texts)
