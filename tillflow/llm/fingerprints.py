@@ -27,8 +27,8 @@ _HASH_BITS = 60
 def add_fingerprints(docs: DataFrame, text: str = "text", name: str = "sketch", k: int = SKETCH_SIZE) -> DataFrame:
     """Add the sketch of each whole text as the column `name`.
 
-    A null or blank text has the empty sketch, and equal texts have equal ones. Rows are treated on their own, so repeats
-    and empty tables stay as they are. Other columns pass through, except that an existing `name` is replaced.
+    A null or blank text has the empty sketch, and equal texts have equal ones. Rows are treated on their own, so
+    repeats and empty tables stay as they are. Other columns pass through, except that an existing `name` is replaced.
     """
     return docs.withColumn(name, sketch(F.col(text), k))
 

@@ -40,7 +40,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = 1.0)
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The main text of one page."""
     lines, elements = read_lines(html)
-    own_text = np.array([len(line.text) * (1 - line.link_share) * (line.link_share <= MAX_LINK_SHARE) for line in lines])
+    link_share = np.array([line.link_share for line in lines])
+    own_text = np.where(link_share <= MAX_LINK_SHARE, 1 - link_share, 0) * [len(line.text) for line in lines]
     eligible = _eligible_lines(lines, elements, own_text)
     own_text *= eligible
     if not own_text.any():

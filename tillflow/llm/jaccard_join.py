@@ -81,7 +81,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) ->
 
 
 def _prepare(docs: DataFrame, percent: int, width: int) -> tuple[DataFrame, DataFrame]:
-    """Every document with the `size` of its set and the `first_id` that has it, and the sets that may have a partner."""
+    """Every document with the `size` of its set and the `first_id` that has it; and the sets that may link."""
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be from 1 to 100, and width at least 1")
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text"))
@@ -98,7 +98,7 @@ def _prepare(docs: DataFrame, percent: int, width: int) -> tuple[DataFrame, Data
 
 
 def _members(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set whose prefix has a shingle that others have too: its `shared` shingles, rarest first, and its `group`."""
+    """Each set that shares a shingle of its prefix: all its `shared` shingles, rarest first, and its `group`."""
     held = sets.select("set_key", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").count().where(F.col("count") > 1)
     rarest_first = F.sort_array(F.collect_set(F.struct("count", "shingle")))["shingle"]
@@ -199,7 +199,7 @@ def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
 def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The pairs of set keys that are similar, as `(high, low, jaccard)` with the ids of their documents."""
     pairs = pairs.toDF("one", "another").where(F.col("one") != F.col("another"))
-    pairs = pairs.select(F.least("one", "another").alias("a_key"), F.greatest("one", "another").alias("b_key")).distinct()
+    pairs = pairs.select(F.least("one", "another"), F.greatest("one", "another")).toDF("a_key", "b_key").distinct()
     sets = members.select("set_key", F.struct("doc_id", "size", "shared"))
     joined = pairs.join(sets.toDF("a_key", "a"), "a_key").join(sets.toDF("b_key", "b"), "b_key")
     overlap, sizes = F.size(F.array_intersect("a.shared", "b.shared")).cast("bigint"), F.col("a.size") + F.col("b.size")

@@ -30,6 +30,8 @@ CALIBRATION_FOLDS = 10
 # The least allowance: about three standard deviations of one character's cost in bits.
 MIN_ALLOWANCE = 8.0
 
+_VERDICT = "lang_pred string, score double, rejected boolean"
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
@@ -90,7 +92,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, text: st
     if not identifier.models:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "rejected": F.lit(True)})
     shared = PerWorker(docs.sparkSession, lambda: identifier)
-    verdict = map_texts(lambda texts: shared.get().judge(texts), text, "lang_pred string, score double, rejected boolean")
+    verdict = map_texts(lambda texts: shared.get().judge(texts), text, _VERDICT)
     return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score", "rejected")})
 
 

@@ -13,6 +13,7 @@ _SHORTHANDS = {
     "GRANTED": "(?:licen[sc]ed|released|distributed|published|available|provided)",
     "UNDER": "under (?:the terms of )?(?:the |an? )?",
     "V": "(?:version |ver |v ?)?",
+    "JOINED_V": "(?: version | ver | v | v| |v)?",
     "GAP": "(?:[^ ]+ ){0,12}?",
     "LATER": "or (?:at your option )?(?:any )?(?:later|newer|higher)",
     "BY_FSF": "(?:as published by the free software foundation )?(?:either )?",
@@ -112,25 +113,25 @@ apache-2.0  apache  apache org licenses license 2 0
 gpl-1.0  general  general public LICENSE BY_FSFV1
 gpl-2.0  general  general public LICENSE BY_FSFV2(?: 0)?
 gpl-2.0-or-later  general  general public LICENSE BY_FSFV2 (?:0 )?(?:of the LICENSE )?LATER
-gpl-2.0  gpl,gplv  gpl ?V2(?: 0)?
-gpl-2.0-or-later  gpl,gplv  gpl ?V2 (?:0 )?LATER
+gpl-2.0  gpl,gplv  gplJOINED_V2(?: 0)?
+gpl-2.0-or-later  gpl,gplv  gplJOINED_V2 (?:0 )?LATER
 gpl-2.0  gnu  version 2 of the gnu general public LICENSE
 gpl-3.0  general  general public LICENSE BY_FSFV3(?: 0)?
 gpl-3.0-or-later  general  general public LICENSE BY_FSFV3 (?:0 )?(?:of the LICENSE )?LATER
-gpl-3.0  gpl,gplv  gpl ?V3(?: 0)?
-gpl-3.0-or-later  gpl,gplv  gpl ?V3 (?:0 )?LATER
+gpl-3.0  gpl,gplv  gplJOINED_V3(?: 0)?
+gpl-3.0-or-later  gpl,gplv  gplJOINED_V3 (?:0 )?LATER
 gpl-3.0  gnu  version 3 of the gnu general public LICENSE
 lgpl-2.0  library  library general public LICENSE BY_FSFV2(?: 0)?(?: (?:of the LICENSE )?LATER)?
 lgpl-2.1  lesser  lesser general public LICENSE BY_FSFV2(?: [01])?
 lgpl-2.1-or-later  lesser  lesser general public LICENSE BY_FSFV2 (?:[01] )?(?:of the LICENSE )?LATER
-lgpl-2.1  lgpl,lgplv  lgpl ?V2 1
+lgpl-2.1  lgpl,lgplv  lgplJOINED_V2 1
 lgpl-3.0  lesser  lesser general public LICENSE BY_FSFV3(?: 0)?
 lgpl-3.0-or-later  lesser  lesser general public LICENSE BY_FSFV3 (?:0 )?(?:of the LICENSE )?LATER
-lgpl-3.0  lgpl,lgplv  lgpl ?V3(?: 0)?
+lgpl-3.0  lgpl,lgplv  lgplJOINED_V3(?: 0)?
 agpl-1.0  affero  affero general public LICENSE BY_FSFV1
 agpl-3.0  affero  affero general public LICENSE BY_FSFV3(?: 0)?
 agpl-3.0-or-later  affero  affero general public LICENSE BY_FSFV3 (?:0 )?(?:of the LICENSE )?LATER
-agpl-3.0  agpl,agplv  agpl ?V3(?: 0)?
+agpl-3.0  agpl,agplv  agplJOINED_V3(?: 0)?
 gfdl-1.2  documentation,gfdl  (?:free documentation LICENSE|gfdl) V1 2
 gfdl-1.3  documentation,gfdl  (?:free documentation LICENSE|gfdl) V1 3
 mit  opensource  opensource org licenses? mit(?: license)?

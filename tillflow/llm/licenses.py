@@ -33,8 +33,8 @@ def find_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One row per match of a rule in `(doc_id, text)`.
 
     The columns are `doc_id`, `rule` (its number), `label`, `confidence`, `start` and `end` (words from 0, the end
-    exclusive) and `suppressed`, which is true if an overlapping match goes first. Of two equal spans with equal priority,
-    the earlier rule does. Case is ignored for A-Z, and so is all ASCII punctuation.
+    exclusive) and `suppressed`, which is true if an overlapping match goes first. Of two equal spans with equal
+    priority, the earlier rule does. Case is ignored for A-Z, and so is all ASCII punctuation.
 
     Texts of any length are searched whole; a null or empty one has no matches, nor has an empty table. A repeated row
     is reported once, and a null id like any other. Other columns are ignored.

@@ -53,8 +53,8 @@ def summarize_sets(texts: DataFrame, width: int) -> DataFrame:
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             sets = shingle_sets(batch["text"], width)
-            key, check = _digests(sets)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "size": sets.lengths(), "set_key": key, "set_check": check})
+            columns = [batch["doc_id"], sets.lengths(), *_digests(sets)]
+            yield pa.record_batch(columns, ["doc_id", "size", "set_key", "set_check"])
 
     return texts.mapInArrow(summarize, "doc_id bigint, size bigint, set_key bigint, set_check bigint")
 
@@ -65,7 +65,8 @@ def spell_out_sets(texts: DataFrame, width: int) -> DataFrame:
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             sets = shingle_sets(batch["text"], width)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "set_key": _digests(sets)[0], "shingles": sets.to_lists()})
+            columns = [batch["doc_id"], _digests(sets)[0], sets.to_lists()]
+            yield pa.record_batch(columns, ["doc_id", "set_key", "shingles"])
 
     return texts.mapInArrow(spell_out, "doc_id bigint, set_key bigint, shingles array<bigint>")
 

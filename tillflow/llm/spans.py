@@ -18,10 +18,15 @@ def running_totals(numbers: Column) -> Column:
         reach = F.pow(2, step).cast("int")
         return F.transform(sums, lambda total, place: total + F.coalesce(F.get(sums, place - reach), F.lit(0)))
 
-    return let(numbers, lambda bound: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1))), bound, widen))
+    def scan(values: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1))), values, widen)
 
+    return let(numbers, scan)
 
-def match_spans(text: Column, pattern: Column, group: int = 0, measure: Callable[[Column], Column] = F.length) -> Column:
+
+def match_spans(
+    text: Column, pattern: Column, group: int = 0, measure: Callable[[Column], Column] = F.length
+) -> Column:
     """The `(start, end)` of a group in each leftmost, non-overlapping match. The group must end where the match does.
 
     Spark reports no positions, but a match ends at the summed lengths of the matches and gaps up to it. `measure` gives
