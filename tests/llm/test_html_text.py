@@ -23,6 +23,9 @@ LAYOUTS = {
         <div class="post">{STORY}<div class="ad-slot">{ASIDE}</div></div><form><p>{ASIDE}</p></form>""",
     "nameless boxes": f"""<div><ul>{LINKS}</ul></div><div><b>We</b> <i>use</i> biscuits</div><div><div>{STORY}</div>
         <div><h3>More</h3><ul>{LINKS}</ul></div></div><div><span>Made</span> <span>here</span></div>""",
+    "nameless comments": f"""<div><p>{ASIDE}</p></div><div><div class="a1">{STORY}</div>
+        <div class="a2">{f"<div><b>Reader</b><p>{ASIDE}</p></div>" * 2}</div></div>""",
+    "sections": f"<ul>{LINKS}</ul><div><div>{STORY.replace('<ul>', '</div><div><ul>')}</div></div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td><b>Made</b> <i>here</i></table>",
     "flat": f"<body><ul>{LINKS}</ul>{STORY}<ul>{LINKS}</ul><div><small>Made here</small></div>",
     "form around all": f"<form><nav>{LINKS}</nav><div>{STORY}</div><footer>{ASIDE}</footer></form>",

@@ -42,12 +42,16 @@ _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with the numbers of the lines from `first` up to `end` that it encloses."""
+    """An element, with the numbers of the lines from `first` up to `end` that it encloses.
+
+    Elements have the same `path` if their tags and classes, and those of all their ancestors, are the same.
+    """
 
     tag: str
     parent: Element | None
     first: int
     end: int = 0
+    path: int = 0
     is_unread: bool = False
     is_furniture: bool = False
     is_article: bool = False
@@ -131,6 +135,7 @@ class _LineReader(HTMLParser):
         if tag == "a" and "href" not in attributes:
             return
         element = Element(tag, self._open_blocks[-1], len(self.lines))
+        element.path = hash((element.parent.path, tag, attributes.get("class")))
         # Highlighted source code uses class names such as `comment` for its own ends.
         element.is_furniture = _is_furniture(tag, attributes) and not self._open_tags["pre"] + self._open_tags["code"]
         element.is_article = tag in ("article", "main") or attributes.get("role") in ("article", "main")

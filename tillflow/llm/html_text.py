@@ -6,6 +6,8 @@ clusters at the best threshold. The lines of the higher cluster locate the conte
 element that encloses them, which brings back headings, lists and short paragraphs.
 """
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +18,9 @@ from tillflow.llm.tasks import map_texts
 # The content lies in the innermost element that holds this share of the text in the higher cluster.
 ENCLOSED_SHARE = 0.8
 
+# The element around the title and the text that follows it is preferred even with this little of that text.
+TITLED_SHARE = 0.25
+
 # A line that has more link text than this is part of a menu, unless it is a paragraph or heading inside the content.
 MAX_LINK_SHARE = 0.6
 
@@ -51,6 +56,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     ratios = np.log1p(own_text / [max(1, line.n_tags) for line in lines])
     smoothed = gaussian_smoothed(ratios, sigma) * (own_text > 0)
     content = own_text * (smoothed >= cluster_threshold(np.append(smoothed, 0)))
+    content = _under_title(lines, elements, own_text, content)
     region = _widened(lines, _enclosing_element(elements, content), content)
     return "\n".join(lines[number].text for number in region if eligible[number])
 
@@ -111,6 +117,24 @@ def _wrappers(elements: list[Element]) -> set[Element]:
     return forms | {element for element in around_article if element and element.tag != "aside"}
 
 
+def _under_title(lines: list[Line], elements: list[Element], own_text: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """The content in the element around the title and the first lines after it that are laid out alike.
+
+    This leaves out comments and teasers that are as dense as the article, and that no markup gives away.
+    """
+    title = next((number for number in np.flatnonzero(own_text) if lines[number].block.tag == "h1"), len(lines))
+    alike = defaultdict(list)
+    for number in np.flatnonzero(content):
+        if number > title and lines[number].block.tag not in HEADINGS:
+            alike[_holder(lines[number]).path].append(number)
+    body = next((numbers for numbers in alike.values() if len(numbers) > 1), None)
+    if body is None:
+        return content
+    around = [box for box in elements if box.first <= title and body[-1] < box.end]
+    titled = content * _covered(around[-1:], len(lines))
+    return titled if titled.sum() >= TITLED_SHARE * content.sum() else content
+
+
 def _enclosing_element(elements: list[Element], content: np.ndarray) -> Element:
     """The marked article around most of the content, or else the innermost layout element around it."""
     before = np.concatenate([[0], np.cumsum(content)]).tolist()
