@@ -4,6 +4,8 @@ Every stage takes the session, the documents that the stage before it kept, and
 last return documents, which are stored and read again, so that a lost executor costs at most part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tillflow.llm.mixing import cycling_weights, mix_sources
 from tillflow.llm.queries import END_ID, token_file_listing
 from tillflow.llm.tables import read_table
 from tillflow.llm.token_files import stored_order, write_token_files
+from tillflow.session import build_session
 from tillflow.sources.scratch import materialize, scratch_path
 
 
@@ -61,3 +64,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for _, stage in preparations:
         docs = materialize(stage(spark, docs, sf_dir))
     return encode(spark, docs, sf_dir, output_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder for the token files")
+    options = parser.parse_args()
+    listing = run(build_session("corpus pipeline"), options.input_dir, options.output_dir)
+    listing.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
