@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.jobs import all_jobs
 from tillflow.model.schema import SCHEMAS
+from tillflow.sources.scratch import materialize
 from tillflow.sources.shop import Shop
 from tillflow.statements import statement
 
@@ -33,6 +35,19 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@contextmanager
+def stored_tables(module: str) -> Iterator[list[DataFrame]]:
+    """The intermediate tables that a module writes during a block."""
+    stored = []
+
+    def recording(frame: DataFrame) -> DataFrame:
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    with patch(f"{module}.materialize", recording):
+        yield stored
+
+
 @dataclass(frozen=True)
 class Run:
     """A finished job: the folder that it read, its result, and the snapshot that it published, if any."""

@@ -150,3 +150,14 @@ def test_what_happens_after_the_cut_off_changes_no_prediction(spark, tmp_path):
     for real, other in zip(*both, strict=True):
         assert not real.isEmpty()
         assert_rows(other, rows(real))
+
+
+def test_an_order_from_years_ago_still_bears_on_the_forecast(spark, tmp_path):
+    def forecast(old_quantity: int) -> list[tuple]:
+        orders = [{"order_date": datetime(2024, 12, 3) - timedelta(days)} for days in range(800)]
+        lines = [{"order_id": number, "quantity": old_quantity if number == 800 else 10} for number in range(1, 801)]
+        shop = write_shop(tmp_path / str(old_quantity), products=[{}], shop_orders=orders, order_detail=lines)
+        return [units for [units] in rows(learning.forecast_category_demand(spark, shop), "forecast_units")]
+
+    assert forecast(10) == pytest.approx([10] * 28)
+    assert forecast(500) != pytest.approx([10] * 28)

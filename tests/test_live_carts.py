@@ -1,13 +1,15 @@
 """Live carts: the jobs against a one-request-at-a-time model, and the expiry rules by example."""
 
+import random
 from datetime import datetime
 from decimal import Decimal
+from itertools import accumulate
 
 import pytest
 
 from tests.models.storefront import Storefront
 from tests.shops import at
-from tests.support import assert_rows, for_jobs, rows
+from tests.support import assert_rows, for_jobs, rows, stored_tables
 from tillflow.plans import carts
 from tillflow.sources.shop import open_shop
 
@@ -126,3 +128,14 @@ def test_checkout_publishes_the_order_the_stock_and_what_is_left(spark, make_sho
         (5, "nothing_in_cart"),
         (6, "unknown_customer"),
     ]
+
+
+def test_a_customer_who_keeps_polling_settles_in_two_passes(spark, make_shop, split_hot_keys):
+    times, opened, expected = list(accumulate(random.Random(1).choices([7, 7, 7, 8], k=6000))), None, []
+    for number, second in enumerate(times, start=1):
+        opened = second if opened is None or second >= opened + 180 else opened
+        expected.append((number, "new" if opened == second else "live"))
+    shop = make_shop(app_requests=[{"op": "cart_read", "customer_id": 1, "ts": at(second)} for second in times])
+    with stored_tables("tillflow.operators.folding") as handovers:
+        assert rows(carts.cart_read_through(spark, shop), "request_id", "origin") == expected
+    assert handovers[0].count() >= 20 and len(handovers) <= 3

@@ -1,13 +1,16 @@
 """The physical plans are those that a large cluster needs."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import settings
-from tillflow.operators.relational import join_summary, top_per_group
+from tests.support import rows, settings, stored_tables
+from tillflow.functions.clock import from_micros
+from tillflow.operators.ranking import rebuild_times
+from tillflow.operators.relational import join_summary, numbered, top_per_group
 from tillflow.plans import carts, pricing, ranking, reports, sessions, stock, views
 
 NOTHING_FITS_A_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -59,3 +62,14 @@ def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark):
 def test_a_top_list_is_cut_before_the_shuffle(spark):
     leaders = top_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 3)
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(leaders))
+
+
+def test_a_highly_compressed_file_is_not_sent_through_one_task(spark, out):
+    times = spark.range(200_000, numPartitions=1).select(from_micros(F.col("id")).alias("ts"))
+    times.write.parquet(out, compression="zstd")
+    requests = spark.read.parquet(out)
+    small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k"}
+    with settings(spark, small_tasks), stored_tables("tillflow.operators.timeline") as blocks:
+        assert len(numbered(requests, ["ts"], "number").inputFiles()) > 1
+        assert rows(rebuild_times(requests, timedelta(seconds=0.1))) == [(0,), (100_000,)]
+    assert blocks

@@ -128,3 +128,17 @@ def test_a_check_sees_the_stock_of_all_warehouses(spark, make_shop):
         (3, 0, True),
         (4, 0, False),
     ]
+
+
+def test_only_lines_with_a_choice_of_warehouse_reach_python(spark):
+    shelves = [(1, 1, 1, 60), (2, 1, 2, 40), (3, 2, 1, 5000)]
+    stock = spark.createDataFrame(shelves, "stock_id bigint, product_id bigint, storage_id bigint, inventory bigint")
+    lines = spark.range(9000).selectExpr("id AS line_id", "id % 3 AS product_id", "2 AS quantity")
+    with patch("tillflow.operators.stock.fold", wraps=folding.fold) as folded:
+        allocation = allocate(lines, stock, ["line_id"])
+    assert folded.call_args.args[0].rows().count() == len(shelves) + 50
+    assert rows(allocation.groupBy("product_id").sum("taken", "units_short")) == [
+        (0, None, 6000),
+        (1, 100, 5900),
+        (2, 5000, 1000),
+    ]

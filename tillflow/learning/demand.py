@@ -2,19 +2,21 @@
 
 One category's days are too noisy to show a trend or a weekly rhythm, so both are fitted on the whole shop and
 shared out: forecast = the shop's linear trend * the weekday's factor * the category's share. The share is that of the
-category's median day, so that rare bulk orders don't inflate every day's forecast.
+category's median day, so that rare bulk orders don't inflate every day's forecast. All earlier days count, and recent
+ones count more.
 """
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import or_zero, sum_or_zero
 from tillflow.operators.stock import demand_of
 
-# The model is fitted on at most this many whole weeks before the first forecast day.
-HISTORY_WEEKS = 52
+# A day counts half as much in the fit as the day that is this much younger.
+HALF_LIFE_DAYS = 182
 
 # The baseline repeats the mean of this many days before the first forecast day.
 BASELINE_DAYS = 28
@@ -31,21 +33,23 @@ def daily_demand(lines: DataFrame, products: DataFrame, first_day: date) -> Data
     )
 
 
-def _daily_weight(history: DataFrame, n_days: int) -> Column:
-    """The shop's expected demand on `day`, as a share of its demand in the last `n_days`."""
-    day, units = F.col("day"), F.col("units")
-    weekday, n_weeks, middle = F.pmod(day, F.lit(7)), n_days // 7, -(n_days + 1) / 2
-    # Placing each day at the middle of its week keeps the weekly rhythm out of the slope.
-    moment = sum_or_zero(units * (day - weekday + 3 - middle))
-    moment, *by_weekday = history.agg(moment, *(sum_or_zero(F.when(weekday == at, units)) for at in range(7))).first()
-    total = sum(by_weekday)
-    if not total:
-        return F.lit(0.0)
+def _shop_demand(history: DataFrame, n_days: int) -> Column:
+    """The whole shop's expected demand on `day`, fitted on one collected total for each of the last `n_days`."""
+    totals = dict(history.groupBy("day").sum("units").collect())
+    days = np.arange(-n_days, 0)
+    units, weights = np.array([totals.get(day, 0) for day in days], float), np.exp2(days / HALF_LIFE_DAYS)
+
+    def weekday_means(values: np.ndarray) -> np.ndarray:
+        return np.bincount(days % 7, weights * values) / np.bincount(days % 7, weights)
 
-    variance_of_days = 49 * (n_weeks**2 - 1) / 12
-    relative_slope = moment / total / variance_of_days if n_weeks > 1 else 0.0
-    trend = F.greatest(1 + relative_slope * (day - middle), F.lit(0.0))
-    return trend * F.get(F.lit([units / total / n_weeks for units in by_weekday]), weekday)
+    # Comparing each day only with its own weekday keeps the weekly rhythm out of the slope.
+    offsets = days - weekday_means(days)[days % 7]
+    slope = np.sum(weights * offsets * units) / np.sum(weights * offsets**2) if n_days >= 14 else 0.0
+    level = np.average(units - slope * days, weights=weights)
+    on_trend = weekday_means(np.maximum(level + slope * days, 0))
+    factors = np.divide(weekday_means(units), on_trend, out=np.zeros(7), where=on_trend > 0)
+    trend = F.greatest(float(level) + float(slope) * F.col("day"), F.lit(0.0))
+    return trend * F.get(F.lit(factors.tolist()), F.pmod("day", F.lit(7)))
 
 
 def forecast(daily: DataFrame, first_day: date, n_days: int) -> DataFrame:
@@ -53,19 +57,20 @@ def forecast(daily: DataFrame, first_day: date, n_days: int) -> DataFrame:
     day, units = F.col("day"), F.col("units")
     history = daily.where(day < 0)
     [oldest] = history.agg(or_zero(F.min(day))).first()
-    fitted_days = 7 * min(max(-oldest // 7, 1), HISTORY_WEEKS)
-    weight = _daily_weight(history.where(day >= -fitted_days), fitted_days)
+    fitted_days = max(-oldest, 7)
+    expected = _shop_demand(history, fitted_days)
 
     # Every category has one row per day here, so the windows are small whatever the volume of orders.
     calendar = F.explode(F.sequence(F.lit(-max(fitted_days, BASELINE_DAYS)), F.lit(n_days - 1)))
     days = history.select("category_id").distinct().withColumn("day", calendar)
     by_category = Window.partitionBy("category_id")
-    share = F.median(F.when(day.between(-fitted_days, -1), F.try_divide(units, weight))).over(by_category)
+    daily_share = F.when(day.between(-fitted_days, -1), F.try_divide(units, expected))
+    share = F.percentile(daily_share, 0.5, F.ceil(1000 * F.pow(2, day / HALF_LIFE_DAYS))).over(by_category)
     baseline = F.avg(F.when(day.between(-BASELINE_DAYS, -1), units)).over(by_category)
     return (
         days.join(daily, ["category_id", "day"], "left")
         .fillna(0, ["units"])
-        .withColumns({"forecast_units": or_zero(share) * weight, "baseline_units": baseline})
+        .withColumns({"forecast_units": or_zero(share) * expected, "baseline_units": baseline})
         .where(day >= 0)
         .withColumns({"forecast_day": F.date_add(F.lit(first_day), day), "actual_units": units})
         .select("category_id", "forecast_day", "actual_units", "forecast_units", "baseline_units")

@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 from tillflow.operators.relational import union_all
 from tillflow.sources.scratch import materialize
 
-FEATURES = ("carrier", "promised_days", "weekday", "destination")
+FEATURES = ("carrier", "log_promised_days", "weekday", "destination")
 
 # Hashing gives every value a place, also one never seen in training, and keeps the model's size fixed.
 HASHED_FEATURES = 2**14
 
-# Promises beyond this many days count as this many, so that a mistyped date cannot tilt the fit.
-LONGEST_PROMISE = 14
-
 
 def shipments(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
     """Deliveries of known orders that have an estimated date, with their features and, once delivered, `late`."""
@@ -29,7 +26,8 @@ def shipments(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
         "order_date",
         "delivered_date",
         F.coalesce(F.lower("carrier"), F.lit("unknown")).alias("carrier"),
-        F.least(F.greatest(promised, F.lit(0)), F.lit(LONGEST_PROMISE)).alias("promised_days"),
+        # On a log scale every length of promise differs from the others, yet a mistyped date cannot tilt the fit.
+        (F.signum(promised) * F.log1p(F.abs(promised))).alias("log_promised_days"),
         F.weekday("order_date").cast("string").alias("weekday"),
         F.lower(F.trim(F.regexp_extract("shipping_address", r",([^,]*)\z", 1))).alias("destination"),
         (F.col("delivered_date") > F.col("estimated_date")).cast("double").alias("late"),

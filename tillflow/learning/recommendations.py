@@ -18,6 +18,9 @@ PRIOR_PURCHASES = 3.0
 
 PAIR = ["customer_id", "product_id"]
 
+# A customer with very many purchases asks for ranks in stretches of this length, which go to different tasks.
+RANKS_PER_ROW = 10_000
+
 
 class Recommender:
     """What has been learned from purchases `(customer_id, product_id, category_id)`."""
@@ -33,8 +36,10 @@ class Recommender:
 
     def _leaders(self, owners: DataFrame, scope: list[str], rank: str, count: int) -> DataFrame:
         """Scored candidates. Going `count` ranks further than a customer owns products yields enough unbought ones."""
-        ranks = F.explode(F.sequence(F.lit(1), F.col("own") + count))
-        wanted = fan_out(owners, "customer_id", *scope).withColumn(rank, ranks)
+        first, last = F.col("first_rank"), F.col("own") + count
+        stretches = owners.withColumn("first_rank", F.explode(F.sequence(F.lit(1), last, F.lit(RANKS_PER_ROW))))
+        ranks = F.explode(F.sequence(first, F.least(first + RANKS_PER_ROW - 1, last)))
+        wanted = fan_out(stretches, "customer_id", "first_rank", *scope).withColumn(rank, ranks)
         leaders = join_summary(wanted, self._products, [*scope, rank], "inner")
         return leaders.select(*PAIR, (F.col("per_buyer") * F.col("buyers")).alias("score"))
 

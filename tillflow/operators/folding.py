@@ -4,12 +4,13 @@ Ordinary keys stream through their task one Arrow batch at a time. The blocks of
 side, each from a guess of the state that the block before it ends in. Guesses are corrected and the affected
 blocks replayed until every block starts exactly where its predecessor ends, which makes the result equal to a
 sequential pass. Each pass settles at least one more block. Stock levels and carts soon forget how they started,
-so about three passes settle them all.
+so about three passes settle them all. Where a state never forgets, the machine can outline what a block does to any
+start, which makes the guesses right at once.
 """
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 from itertools import count
 
@@ -50,12 +51,16 @@ class Machine(ABC):
         """Take in one row, and give one tuple of `writes` for each copy of the row that the result should have."""
 
     @abstractmethod
-    def estimate(self, start: State, tried: State, result: State) -> State:
+    def estimate(self, start: State, tried: State, result: State, outline: Sequence[int] = ()) -> State:
         """Guess where a block ends from `start`, given that it ended in `result` from `tried`.
 
         A poor guess costs passes, never correctness.
         """
 
+    def outline(self, block: pa.Table) -> list[int]:
+        """Anything else that `estimate` wants to know about a block's sorted rows."""
+        return []
+
 
 def fold(timeline: Timeline, machine: Machine) -> Timeline:
     """Run the machine over the rows of each key, in order."""
@@ -95,24 +100,26 @@ def _settle(blocks: Blocks, key: tuple[str, ...], machine: Machine) -> DataFrame
     """
 
     def try_block(block: pa.Table, handover: pa.Table) -> pa.Table:
-        rows = handover.to_pylist()
+        rows, block = handover.to_pylist(), block.sort_by(POSITION)
         for row in rows:
             machine.restore(row["start"])
-            for values in _values(block.sort_by(POSITION), machine):
+            for values in _values(block, machine):
                 machine.step(*values)
-            row |= {"tried": row["start"], "result": machine.save()}
+            row |= {"tried": row["start"], "result": machine.save(), "outline": machine.outline(block)}
         return pa.Table.from_pylist(rows, handover.schema)
 
     def hand_over(handovers: pa.Table) -> pa.Table:
         rows, state = handovers.sort_by(BLOCK).to_pylist(), []
         for row in rows:
             row["start"] = state
-            state = row["result"] if state == row["tried"] else machine.estimate(state, row["tried"], row["result"])
+            is_known = state == row["tried"]
+            state = row["result"] if is_known else machine.estimate(state, row["tried"], row["result"], row["outline"])
         return pa.Table.from_pylist(rows, handovers.schema)
 
     inputs = blocks.rows.select(*dict.fromkeys([BLOCK, *key, POSITION, *machine.reads]))
     unknown, blank = F.lit(None).cast("array<bigint>"), F.array().cast("array<bigint>")
-    handovers = inputs.select(BLOCK, *key).distinct().withColumns({"start": blank, "tried": unknown, "result": unknown})
+    untried = {"start": blank, "tried": unknown, "result": unknown, "outline": unknown}
+    handovers = inputs.select(BLOCK, *key).distinct().withColumns(untried)
     for pass_no in count(1):
         handovers = materialize(handovers)
         doubtful = handovers.where(~F.equal_null("start", "tried"))

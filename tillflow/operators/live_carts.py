@@ -6,8 +6,13 @@ there; `CartLife` answers it from three numbers of state. Quantities and totals
 cart's content is ever held in one place.
 """
 
+from bisect import bisect_left
+from collections.abc import Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +24,6 @@ from tillflow.operators.accounts import customer_ids
 from tillflow.operators.changes import if_accepted
 from tillflow.operators.folding import Machine, State, fold
 from tillflow.operators.relational import REQUEST_ORDER, join_summary, with_known
-from tillflow.operators.sizing import is_small
 from tillflow.operators.stock import stock_levels
 from tillflow.operators.timeline import POSITION, Timeline, latest, position, previous, running_sum
 from tillflow.sources.scratch import materialize
@@ -200,8 +204,31 @@ class CartLife(Machine):
             return last_add > last_removal
         return bool(self.restored) and is_stored
 
-    def estimate(self, start: State, tried: State, result: State) -> State:
-        """A block that kept the cart it was handed is expected to keep another one too."""
+    def outline(self, block: pa.Table) -> list[int]:
+        """For a block of polling: each read that could open the block's first cart, and the state that this leads to.
+
+        A read renews nothing, so the times at which a poller's carts open never forget where they began. Every read
+        points at the first one after its expiry, and the pointers are followed by doubling.
+        """
+        if pc.any(pc.is_in(block["action"], pa.array([ADD, CLEAR]))).as_py():
+            return []
+        reads = block.filter(pc.field("action") == READ)
+        times, places, is_stored = (reads[name].to_numpy() for name in ("_micros", POSITION, "is_stored"))
+        following = np.searchsorted(times, times + self.ttl)
+        last = np.where(following < len(times), following, np.arange(len(times)))
+        while (last != last[last]).any():
+            last = last[last]
+        # A cart that is handed in expires within one lifetime. Of neighbours that end alike, the later stands for both.
+        entries = last[: following[0] + 1] if len(times) else last
+        entry = np.flatnonzero(np.diff(entries, append=-1))
+        end = last[entry]
+        return np.column_stack([times[entry], places[end], is_stored[end], times[end] + self.ttl]).ravel().tolist()
+
+    def estimate(self, start: State, tried: State, result: State, outline: Sequence[int] = ()) -> State:
+        """Follow the outline. Without one, a block that kept the cart it was handed is expected to keep another too."""
+        if outline:
+            entry = bisect_left(outline[::4], start[2]) if start else 0
+            return list(outline[4 * entry + 1 : 4 * entry + 4]) or start
         if start and tried and result and tried[0] == result[0]:
             return [*start[:2], result[2]]
         return result
@@ -217,8 +244,7 @@ def replay(steps: DataFrame, ttl: timedelta = CART_TTL) -> Timeline:
     - `added`: the units of its product added since that last left the cart, this step's included;
     - `inherits`: whether the product's stored quantity comes on top of those.
     """
-    steps = steps if is_small(steps) else materialize(steps)
-    items = Timeline.of(steps, ["customer_id"], STEP_ORDER).running(
+    items = Timeline.of(materialize(steps), ["customer_id"], STEP_ORDER).running(
         within=["product_id"],
         _last_add=previous(F.when(_is(ADD), position())),
         _last_removal=previous(F.when(_is(REMOVE, ORDER), position())),

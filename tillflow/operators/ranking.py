@@ -9,10 +9,9 @@ from tillflow.functions.amounts import or_zero
 from tillflow.functions.clock import MICROSECOND, from_micros, instant, to_micros, week_of
 from tillflow.model.policy import DEFAULT_LIST_LENGTH, RANKING_SIZE, RANKING_TTL
 from tillflow.operators.relational import top_per_group, union_all
-from tillflow.operators.sizing import is_small, min_block_rows
 from tillflow.operators.timeline import Timeline, latest
 from tillflow.sources.documents import cache_key, read_documents, to_documents
-from tillflow.sources.scratch import materialize
+from tillflow.sources.scratch import materialize, working_tables
 
 DOCUMENT = "name string, price decimal(10,2), description string, sales_count bigint"
 
@@ -75,35 +74,23 @@ def read_ranking(documents: DataFrame, as_of: datetime, size: int = RANKING_SIZE
 
 
 def rebuild_times(requests: DataFrame, ttl: timedelta) -> DataFrame:
-    """When a cache is rebuilt, in microseconds: at the first request, then at the first one after each expiry."""
-    life = ttl // MICROSECOND
-    instants = requests.select(to_micros(F.col("ts")).alias("at")).distinct()
-    if not is_small(instants) and instants.count() > min_block_rows(requests.sparkSession):
-        return _follow_expiries(materialize(instants), life)
-
-    def serve(builds: Column, at: Column) -> Column:
-        return F.when(at < F.try_element_at(builds, F.lit(-1)) + life, builds).otherwise(F.array_append(builds, at))
-
-    builds = F.aggregate(F.sort_array(F.collect_list("at")), F.array().cast("array<bigint>"), serve)
-    return instants.agg(builds.alias("builds")).select(F.explode("builds").alias("at"))
-
-
-def _follow_expiries(instants: DataFrame, life: int) -> DataFrame:
-    """`rebuild_times` for any number of instants, in a number of steps that grows with the log of the rebuilds.
+    """When a cache is rebuilt, in microseconds: at the first request, then at the first one after each expiry.
 
-    Every instant points at the rebuild that would follow if it were one. Joining the pointers with themselves
-    doubles their reach, and so doubles the known part of the chain.
+    Every instant points at the rebuild that would follow if it were one. Joining the pointers with themselves doubles
+    their reach, and so doubles the known part of the chain. The steps thus grow with the log of the rebuilds.
     """
-    arrivals = instants.select((-F.col("at")).alias("backwards"), F.col("at").alias("arrival"))
-    expiries = instants.select((-F.col("at") - life).alias("backwards"), "at")
-    moments = union_all([arrivals, expiries]).withColumn("cache", F.lit(0))
-    timeline = Timeline.of(moments, ["cache"], ["backwards", "at"])
-    jumps = materialize(timeline.running(to=latest(F.col("arrival"))).rows().select("at", "to").dropna())
-    builds = instants.agg(F.min("at").alias("at"))
-    while not jumps.isEmpty():
-        builds = materialize(builds.union(builds.join(jumps, "at").select("to")))
-        jumps = materialize(jumps.toDF("at", "via").join(jumps.toDF("via", "to"), "via").select("at", "to"))
-    return builds
+    with working_tables(requests.sparkSession) as keep:
+        instants = materialize(requests.select(to_micros(F.col("ts")).alias("at")).distinct())
+        arrivals = instants.select((-F.col("at")).alias("backwards"), F.col("at").alias("arrival"))
+        expiries = instants.select((-F.col("at") - ttl // MICROSECOND).alias("backwards"), "at")
+        moments = union_all([arrivals, expiries]).withColumn("cache", F.lit(0))
+        timeline = Timeline.of(materialize(moments), ["cache"], ["backwards", "at"])
+        jumps = materialize(timeline.running(to=latest(F.col("arrival"))).rows().select("at", "to").dropna())
+        builds = instants.orderBy("at").limit(1)
+        while not jumps.isEmpty():
+            builds = materialize(builds.union(builds.join(jumps, "at").select("to")))
+            jumps = materialize(jumps.toDF("at", "via").join(jumps.toDF("via", "to"), "via").select("at", "to"))
+        return keep(builds)
 
 
 def serve_requests(requests: DataFrame, ranking: DataFrame, ttl: timedelta = RANKING_TTL) -> DataFrame:

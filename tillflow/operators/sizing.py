@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 MIN_BLOCK_ROWS_SETTING = "spark.tillflow.minBlockRows"
 MIN_BLOCK_ROWS = 50_000
 
-# About what a row of the shop's tables and logs takes in a Parquet file, at most.
-STORED_ROW_BYTES = 80
-
 # By default Spark cuts no file into smaller pieces than this.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -28,11 +25,6 @@ def _input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the files that the rows come from are together no larger than one block. This runs no job."""
-    return _input_bytes(rows) <= STORED_ROW_BYTES * min_block_rows(rows.sparkSession)
-
-
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan before costly per-row work, if its files are too small for Spark to give every core a part."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

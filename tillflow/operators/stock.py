@@ -15,7 +15,8 @@ from tillflow.functions.clock import interval
 from tillflow.operators.changes import update_rows
 from tillflow.operators.folding import Machine, State, fold
 from tillflow.operators.relational import join_summary, union_all
-from tillflow.operators.timeline import Timeline, running_sum
+from tillflow.operators.timeline import Timeline, latest, running_sum
+from tillflow.sources.scratch import materialize
 
 # Stored order lines are served in this order.
 SERVING_ORDER = ("order_date", "line_id")
@@ -87,7 +88,7 @@ class FullestFirst(Machine):
                 return served
         return [*served, (None, None, None, None, needed)]
 
-    def estimate(self, start: State, tried: State, result: State) -> State:
+    def estimate(self, start: State, tried: State, result: State, outline: Sequence[int] = ()) -> State:
         """Pretend that the block's demand came in equal packs, which levels the fullest rows off."""
         asked_before = tried[0] if tried else 0
         if asked_before == start[0] and asked_before:
@@ -118,15 +119,40 @@ def allocate(lines: DataFrame, stock: DataFrame, order: Sequence[str]) -> DataFr
     """Serve each product's lines from its stock rows, in the given order.
 
     A line gets one row for each stock row that it draws on, and one with `units_short` if it isn't filled. The
-    result has `product_id`, the `order` columns and what `FullestFirst` writes.
+    result has `product_id`, the `order` columns and what `FullestFirst` writes. Only lines that have a choice of stock
+    rows go through that machine. For the others a running sum is enough.
     """
     wanted = demand_of(lines).select("product_id", *order, F.col("quantity").alias("_units"))
     shelves = _in_stock(stock).select("product_id", F.lit(True), "inventory", "stock_id", "storage_id")
     # Stock rows have null in the order columns, so each product's come before its lines.
     events = union_all([wanted, shelves.toDF("product_id", *FullestFirst.reads)])
-    events = events.fillna({"_is_shelf": False, "_stock_id": 0, "_storage_id": 0})
-    timeline = Timeline.of(events, ["product_id"], [*order, "_stock_id"])
-    return fold(timeline, FullestFirst()).rows().drop(*FullestFirst.reads)
+    events = materialize(events.fillna({"_is_shelf": False, "_stock_id": 0, "_storage_id": 0}))
+
+    is_shelf, units = F.col("_is_shelf"), F.col("_units")
+    sums = {
+        "_left": running_sum(F.when(is_shelf, units).otherwise(-units)),
+        "_n_shelves": running_sum(is_shelf.cast("int")),
+        "_shelf": latest(F.when(is_shelf, F.struct("_stock_id", "_storage_id"))),
+    }
+    timeline = Timeline.of(events, ["product_id"], [*order, "_stock_id"]).running(**sums)
+    has_choice = is_shelf | ((F.col("_n_shelves") > 1) & (F.col("_left") + units > 0))
+    chosen = fold(timeline.transform(lambda rows: rows.where(has_choice).drop(*sums)), FullestFirst())
+    forced = timeline.rows().where(~has_choice).select("product_id", *order, F.inline(_without_choice()))
+    return chosen.rows().drop(*FullestFirst.reads).unionByName(forced)
+
+
+def _without_choice() -> Column:
+    """What a line takes from its product's only stock row, if anything is left there, and what it is short."""
+
+    def entry(**values: Column) -> Column:
+        return F.struct(*(F.lit(values.get(name)).cast("bigint").alias(name) for name in FullestFirst.writes))
+
+    left, units, shelf = F.col("_left"), F.col("_units"), F.col("_shelf")
+    short = F.least(units, F.greatest(-left, F.lit(0)))
+    pick = entry(
+        stock_id=shelf["_stock_id"], storage_id=shelf["_storage_id"], taken=units - short, inventory_after=left + short
+    )
+    return F.array_compact(F.array(F.when(short < units, pick), F.when(short > 0, entry(units_short=short))))
 
 
 def picks(allocation: DataFrame) -> DataFrame:

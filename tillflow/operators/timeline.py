@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import or_zero
-from tillflow.operators.sizing import is_small, min_block_rows, shuffle_partitions
+from tillflow.operators.sizing import min_block_rows, shuffle_partitions
 from tillflow.sources.scratch import materialize
 
 # Blocks are kept well below the size of an average shuffle partition, so that they spread evenly.
@@ -157,8 +157,6 @@ def _plan_blocks(rows: DataFrame, key_hash: Column) -> tuple[list[int], int]:
 
     There are at most a few such keys per shuffle partition, whatever the size of the data.
     """
-    if is_small(rows):
-        return [], 0
     most_blocks = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     min_rows = min_block_rows(rows.sparkSession)
     counts = rows.select(key_hash.alias("key")).rollup("key").count().where(F.col("count") > min_rows)
