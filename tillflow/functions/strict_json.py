@@ -16,6 +16,9 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # An escaped UTF-16 surrogate pair, as Spark writes characters beyond the basic plane in nested JSON.
 ESCAPED_PAIR = r"\\uD[89AB]\w\w\\uD[C-F]\w\w"
 
+# From the end of the last match: strings, integers and punctuation, and then a number with a fraction or exponent.
+NEXT_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)([0-9.eE+-]++)'
+
 
 def _is_document(text: Column, opener: str) -> Column:
     """Whether the text is exactly one JSON value that starts with `opener`.
@@ -74,16 +77,28 @@ def object_entries(text: Column) -> Column:
     """Every top-level `(key, value)` of a JSON object in the given order, or null if the text is no JSON object.
 
     Strings are decoded. Nested objects and arrays become compact JSON text with non-ASCII characters unescaped.
+    Numbers keep their digits: Spark would round them to doubles, so they pass the parser as strings that are marked
+    with the text's own hash.
     """
-    entries = F.map_entries(F.from_json(text, "map<string, string>", STRICT))
-    members = F.map_values(F.from_json(text, "map<string, variant>", STRICT))
-
-    def readable(entry: Column, index: Column) -> Column:
-        value = entry["value"]
-        is_escaped = holds(value.contains("\\uD")) & fails(F.schema_of_variant(F.get(members, index)) == "STRING")
-        return entry.withField("value", F.when(is_escaped, _unescape_pairs(value)).otherwise(value))
-
-    return F.when(_is_document(text, "{"), F.transform(entries, readable))
+    mark = F.md5(text)
+    marked = F.regexp_replace(text, F.lit(NEXT_FRACTION), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    parsed = F.struct(
+        mark.alias("mark"),
+        F.map_entries(F.from_json(marked, "map<string, string>", STRICT)).alias("entries"),
+        F.map_values(F.from_json(marked, "map<string, variant>", STRICT)).alias("members"),
+    )
+
+    def readable(document: Column) -> Column:
+        def restore(entry: Column, index: Column) -> Column:
+            nested = F.regexp_replace(entry["value"], F.concat(F.lit('"'), document["mark"], F.lit('([^"]*)"')), "$1")
+            value, member = F.replace(nested, document["mark"]), F.get(document["members"], index)
+            is_escaped = holds(entry["value"].contains("\\uD")) & fails(F.schema_of_variant(member) == "STRING")
+            return entry.withField("value", F.when(is_escaped, _unescape_pairs(value)).otherwise(value))
+
+        return F.transform(document["entries"], restore)
+
+    # As the element of an array, the document is parsed once rather than once per entry.
+    return F.when(_is_document(text, "{"), F.transform(F.array(parsed), readable)[0])
 
 
 def _unescape_pairs(json_text: Column) -> Column:
