@@ -5,11 +5,12 @@ from collections import Counter
 from datetime import timedelta
 from itertools import permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.shops import at, write_shop
-from tests.support import rows
+from tests.support import rows, stored_tables
 from tillflow.functions.clock import from_micros
 from tillflow.operators.baskets import top_partners
 from tillflow.operators.ranking import rebuild_times
@@ -69,3 +70,18 @@ def test_two_huge_baskets_are_never_expanded_into_pairs(spark):
     )
     partners = top_partners(lines, 5).groupBy("partner_id", "n_together").count()
     assert rows(partners) == [(partner, 2, 199_999) for partner in range(5)] + [(5, 2, 5)]
+
+
+def test_overlapping_large_baskets_stay_exact_while_the_rows_written_grow_linearly(spark):
+    def rows_written(n_products: int) -> int:
+        holds = np.random.default_rng(1).random((20, n_products)) < 0.5
+        together = holds.T.astype(int) @ holds
+        np.fill_diagonal(together, 0)
+        best = np.argsort(-together, kind="stable")[:, :5].tolist()
+        lines = spark.createDataFrame(np.argwhere(holds).tolist(), "order_id bigint, product_id bigint")
+        with stored_tables("tillflow.operators.baskets") as stored:
+            result = rows(top_partners(lines, 5), "product_id", "position", "partner_id", "n_together")
+        assert result == [(a, no, b, together[a, b]) for a in range(n_products) for no, b in enumerate(best[a], 1)]
+        return sum(frame.count() for frame in stored)
+
+    assert rows_written(1200) < 2.2 * rows_written(600)

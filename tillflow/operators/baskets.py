@@ -1,19 +1,26 @@
 """Products that are bought together, counted exactly without listing the pairs of a large basket.
 
 In an ordinary basket each product meets a bounded number of partners, and those meetings are summed inside the
-task before any shuffle. Two facts keep large baskets from being expanded:
+task before any shuffle. Three things keep large baskets from being expanded:
 
 - A pair needs two baskets, so it is found without looking into a product's largest one. That basket is only asked
   afterwards whether it holds a given partner.
 - Products that lie in the same large baskets form a class whose members all meet the same partners there. One
   member stands in for all, and only a class's few lowest ids can make a top list on large baskets alone.
+- The classes meet in tiles, each of which counts in memory and passes on only its strongest partners. Exact counts are
+  then taken just for the pairs that can still rank.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import or_zero
 from tillflow.operators.relational import fan_out, join_summary, top_per_group, union_all
+from tillflow.operators.sizing import shuffle_partitions
 from tillflow.sources.scratch import materialize
 
 # Partners must share at least this many baskets.
@@ -22,6 +29,9 @@ MIN_TOGETHER = 2
 # The most products in a basket that is still expanded. It changes the cost, never the result.
 ORDINARY_BASKET_SIZE = 200
 
+# About the most rows that each side of a tile holds.
+TILE_ROWS = 4_000_000
+
 PAIR = ["product_id", "partner_id"]
 CLASS_PAIR = ["class", "partner_class"]
 
@@ -63,32 +73,73 @@ def _meetings(items: DataFrame) -> DataFrame:
 
 def _add_large_baskets(ordinary: DataFrame, items: DataFrame, count: int) -> DataFrame:
     """Complete the counts with the large baskets' `items`, and add the partners that rank on those alone."""
-    # A class is named by its largest basket and a 128-bit hash of all its baskets, which are never collected.
-    hashes = [F.bit_xor(F.xxhash64(F.lit(half), "order_id")).alias(half) for half in ("low", "high")]
-    largest = F.max_by("order_id", F.struct("size", "order_id")).alias("largest")
-    classes = materialize(items.groupBy("product_id").agg(F.struct(largest, *hashes).alias("class")))
+    classes = materialize(_classes(items))
     contents = materialize(items.join(classes, "product_id").select("order_id", "class").distinct())
-    partners = contents.toDF("order_id", "partner_class")
-    lesser = contents.where(F.col("order_id") != F.col("class.largest"))
-    overlaps = materialize(lesser.join(partners, "order_id").groupBy(*CLASS_PAIR).agg(F.count("*").alias("n_large")))
-
-    def with_largest_basket(pairs: DataFrame) -> DataFrame:
-        asked = pairs.withColumn("order_id", F.col("class.largest"))
-        answered = asked.join(partners.withColumn("holds", F.lit(1)), partners.columns, "left")
-        return answered.withColumn("n_large", or_zero("n_large") + or_zero("holds"))
 
     # One more than `count` is kept throughout, as a product is not its own partner.
     delegates = top_per_group(classes.toDF("partner_id", "partner_class"), ["partner_class"], ["partner_id"], count + 1)
-    contenders = join_summary(with_largest_basket(overlaps), delegates, "partner_class", "inner")
-    strongest = top_per_group(contenders, ["class"], [F.desc("n_large"), "partner_id"], count + 1)
-    candidates = join_summary(classes, strongest.select("class", "partner_id"), "class", "inner")
+    delegates = delegates.select("partner_id", F.col("partner_class.id").alias("partner_class_id"))
+    contenders = join_summary(_strongest_classes(contents, count + 1), delegates, "partner_class_id", "inner")
+    strongest = top_per_group(contenders, ["class_id"], [F.desc("n_large"), "partner_id"], count + 1)
+    members = classes.select("product_id", F.col("class.id").alias("class_id"))
+    candidates = join_summary(members, strongest.select("class_id", "partner_id"), "class_id", "inner")
 
     pairs = union_all([ordinary, candidates.where(F.col("product_id") != F.col("partner_id")).select(*PAIR)])
-    classed = (
+    classed = materialize(
         pairs.groupBy(*PAIR)
         .agg(F.sum("n_together").alias("n_ordinary"))
         .join(classes, "product_id", "left")
         .join(classes.toDF("partner_id", "partner_class"), "partner_id", "left")
-        .join(overlaps, CLASS_PAIR, "left")
     )
-    return with_largest_basket(classed).select(*PAIR, (or_zero("n_ordinary") + F.col("n_large")).alias("n_together"))
+    overlaps = _shared_baskets(classed.select(*CLASS_PAIR).dropna().distinct(), contents)
+    counted = join_summary(classed, overlaps, CLASS_PAIR)
+    return counted.select(*PAIR, (or_zero("n_ordinary") + or_zero("n_large")).alias("n_together"))
+
+
+def _classes(items: DataFrame) -> DataFrame:
+    """Each product's `class`: the lowest `id` in it, its number of large baskets, and the `largest` of these."""
+    # Products are compared by a 128-bit hash of their baskets, which are never collected.
+    hashes = [F.bit_xor(F.xxhash64(F.lit(half), "order_id")).alias(half) for half in ("low", "high")]
+    largest = F.max_by("order_id", F.struct("size", "order_id")).alias("largest")
+    traits = items.groupBy("product_id").agg(F.struct(F.count("*").alias("n_baskets"), largest, *hashes).alias("of"))
+    named = join_summary(traits, traits.groupBy("of").agg(F.min("product_id").alias("id")), "of", "inner")
+    return named.select("product_id", F.struct("of.n_baskets", "id", "of.largest").alias("class"))
+
+
+def _strongest_classes(contents: DataFrame, count: int) -> DataFrame:
+    """For each class and tile: the first `count` partner classes by shared large baskets, ties by lowest id."""
+    n_tiles = max(math.isqrt(shuffle_partitions(contents.sparkSession)) + 1, math.ceil(contents.count() / TILE_ROWS))
+    own = F.pmod(F.xxhash64("class.id"), F.lit(n_tiles)).cast("int")
+    spread = contents.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
+    lesser = spread.where(F.col("order_id") != F.col("class.largest"))
+    askers = lesser.select((own * n_tiles + F.col("other")).alias("tile"), "class.id", "class.largest", "order_id")
+    partners = spread.select(F.col("other") * n_tiles + own, "order_id", "class.id").toDF("tile", "basket", "id")
+
+    def count_tile(asking: pa.Table, answering: pa.Table) -> pa.Table:
+        members = _sorted_groups(answering, "basket", "id")
+        largest = dict(zip(asking["id"].to_pylist(), asking["largest"].to_pylist(), strict=True))
+        nobody, found = np.empty(0, np.int64), [np.empty((3, 0), np.int64)]
+        for class_id, baskets in _sorted_groups(asking, "id", "order_id").items():
+            met, n_large = np.unique(np.concatenate([members.get(one, nobody) for one in baskets]), return_counts=True)
+            held = members.get(largest[class_id], nobody)
+            n_large += np.searchsorted(held, met, "right") - np.searchsorted(held, met, "left")
+            best = np.argsort(-n_large, kind="stable")[:count]
+            found.append(np.stack([np.full(len(best), class_id), met[best], n_large[best]]))
+        return pa.table(list(np.hstack(found)), ["class_id", "partner_class_id", "n_large"])
+
+    tiles = [side.repartitionById(n_tiles**2, "tile").groupBy("tile") for side in (askers, partners)]
+    return tiles[0].cogroup(tiles[1]).applyInArrow(count_tile, "class_id long, partner_class_id long, n_large long")
+
+
+def _sorted_groups(rows: pa.Table, key: str, value: str) -> dict[int, np.ndarray]:
+    rows = rows.sort_by([(key, "ascending"), (value, "ascending")])
+    keys, starts = np.unique(rows[key].to_numpy(), return_index=True)
+    return dict(zip(keys.tolist(), np.split(rows[value].to_numpy(), starts[1:]), strict=False))
+
+
+def _shared_baskets(class_pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """The `n_large` baskets that two classes share, found by going through those of the class that has fewer."""
+    walked = class_pairs.withColumns({"fewer": F.least(*CLASS_PAIR), "more": F.greatest(*CLASS_PAIR)})
+    shared = walked.join(contents.toDF("order_id", "fewer"), "fewer")
+    shared = shared.join(contents.toDF("order_id", "more"), ["order_id", "more"], "left_semi")
+    return shared.groupBy(*CLASS_PAIR).agg(F.count("*").alias("n_large"))
