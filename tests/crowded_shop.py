@@ -74,6 +74,7 @@ class CrowdedShop(random.Random):
             "bills": [self.bill() for _ in range(40)],
             "deliveries": [self.delivery() for _ in range(70)],
             "customer_products": [self.entry(*entry) for entry in sorted(entries)],
+            "categories": [{"category_name": name} for name in (' lamps, "red" ', "", "đèn")],
             "app_requests": self.log("request_id", 1500, REQUEST_OPS, self.request),
             "db_calls": self.log("call_id", 900, CALL_OPS, self.call),
         }

@@ -43,6 +43,7 @@ DEFAULTS = {
     "bills": {"order_id": 1, "transaction_id": "T", "create_date": LONG_AGO, "due_date": LONG_AGO},
     "deliveries": {"order_id": 1, "shipping_address": "1 Road, Town", "price_delivery": Decimal("10.00")},
     "customer_products": {"kind": "cart", "customer_id": 1, "product_id": 1},
+    "categories": {"category_name": "things"},
     "app_requests": {},
     "db_calls": {},
 }

@@ -1,10 +1,15 @@
 """Product specifications, exchange files and the search index. The broken texts here are made up for the tests."""
 
 import random
+from collections import defaultdict
+from decimal import Decimal
+from itertools import chain, groupby
 
 import pytest
 
-from tests.support import assert_rows, records, rows
+from tests.models.base import ordered_log
+from tests.shops import at
+from tests.support import assert_rows, for_jobs, records, rows
 from tillflow.model.schema import TABLES
 from tillflow.plans import catalogue, search
 from tillflow.sources import exchange
@@ -112,3 +117,53 @@ def test_the_merged_index_equals_one_built_from_the_merged_catalogue(spark, crow
 def test_a_sign_counts_only_at_the_start_of_a_word(spark, make_shop, text, found):
     shop = make_shop(products=[{"product_name": name} for name in ("điện phone", "Điện thoại", "dien")])
     assert rows(search.search_boolean(spark, shop, text), "product_id") == [(product,) for product in found]
+
+
+def test_numbers_keep_their_value_at_every_depth(spark, make_shop):
+    numbers = ["9007199254740993.5", "0.12345678901234567890123", "-1234567890123456.78", "1e400", "1E-400", "12"]
+    nested = [f'{{"z":{number},"a":["{number}","\\"",{number}]}}' for number in numbers]
+    details = [f'{{"1.5": {number}, "box": {box}}}' for number, box in zip(numbers, nested, strict=True)]
+    result = catalogue.product_attributes(spark, make_shop(products=[{"detail": text} for text in details]))
+    assert [value for *_, value in rows(result)] == list(chain(*zip(numbers, nested, strict=True)))
+
+
+@for_jobs("catalogue_history")
+def test_the_history_equals_applying_one_instant_at_a_time(run):
+    versions, current = defaultdict(list), {}
+
+    def publish(product: int, ts) -> None:
+        history = versions[product]
+        is_open = history and history[-1][1] is None
+        if current.get(product) != (history[-1][2] if is_open else None):
+            if is_open:
+                history[-1][1] = ts
+            if product in current:
+                history.append([ts, None, current[product]])
+
+    for row in records(run.shop, "products"):
+        current[row.product_id] = (row.product_name, row.description, row.price, row.category_id)
+        publish(row.product_id, None)
+    calls = ordered_log(run.shop, "db_calls", "put_product", "set_price", "delete_product")
+    for ts, together in groupby((call for call in calls if call.product_id is not None), lambda call: call.ts):
+        for call in (together := list(together)):
+            product, given = call.product_id, call.product_args or {}
+            name, description = given.get("product_name"), given.get("description")
+            is_priced = call.amount is not None and 0 <= call.amount < 10**8
+            if call.op == "delete_product":
+                current.pop(product, None)
+            elif call.op == "set_price" and is_priced and product in current:
+                current[product] = (*current[product][:2], call.amount, current[product][3])
+            elif call.op == "put_product" and is_priced and None not in (name, call.category_id) and len(name) <= 255:
+                current[product] = (name, description, call.amount, call.category_id)
+        for call in together:
+            publish(call.product_id, ts)
+
+    numbered = ((product, *entry) for product, history in versions.items() for entry in enumerate(history, start=1))
+    assert_rows(run.result, [(product, no, start, end, *values) for product, no, (start, end, values) in numbered])
+
+
+def test_a_version_holds_from_its_instant_until_just_before_the_next(spark, make_shop, out):
+    calls = [{"op": "set_price", "product_id": 1, "amount": Decimal(7)}, {"op": "delete_product", "product_id": 1}]
+    catalogue.catalogue_history(spark, make_shop(products=[{}], db_calls=calls), out)
+    prices = [rows(catalogue.catalogue_as_of(spark, out, at(second)), "price") for second in (0, 1, 2)]
+    assert prices == [[(10,)], [(7,)], []]

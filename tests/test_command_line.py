@@ -36,7 +36,10 @@ def test_views_answer_sql_and_lookups_that_ignore_case(spark, make_shop):
         products=[{"product_name": "Đèn"}, {}],
         warehouses=[{"city": "Hà Nội"}, {}],
         product_storage=[{}, {"storage_id": 2}, {"product_id": 2}],
+        customer_products=[{"kind": "review"}, {"kind": "review", "product_id": 2}],
     )
+    assert rows(views.product_inventory(spark, shop, product_id=2), "stock_id") == [(3,)]
+    assert rows(views.product_reviews(spark, shop, product_id=1), "product_name") == [("Đèn",)]
     assert rows(views.product_inventory(spark, shop, city="HÀ NỘI"), "stock_id") == [(1,), (3,)]
     assert rows(views.product_inventory(spark, shop, product_name="đèn"), "stock_id") == [(1,), (2,)]
     assert rows(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import rows
 from tillflow.plans.pricing import discount_usage_counters
 from tillflow.sources import snapshots
-from tillflow.sources.scratch import checkpoint_dir, materialize
+from tillflow.sources.scratch import checkpoint_dir, materialize, working_tables
 from tillflow.sources.snapshots import Append, Empty, Snapshot, Upsert
 
 
@@ -71,3 +71,21 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_dir(cluster)
+
+
+def test_many_appends_leave_few_parts(spark, out, monkeypatch):
+    monkeypatch.setattr(snapshots, "MERGED_APPENDS", 3)
+    state, n_parts = Snapshot(spark), []
+    for number in range(11):
+        state = state.publish(out, table=Append(spark.range(number, number + 1, numPartitions=1)))
+        n_parts.append(len(state.tables["table"]["paths"]))
+    assert n_parts == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert rows(state["table"]) == [(number,) for number in range(11)]
+
+
+def test_working_tables_go_when_their_block_ends_but_results_stay(spark):
+    with working_tables(spark) as keep:
+        step = materialize(spark.range(3))
+        result = keep(step)
+    assert not any(Path(path.removeprefix("file://")).exists() for path in step.inputFiles())
+    assert result.count() == 3

@@ -1,6 +1,7 @@
 """Dumps in the operational database's layout, and bulk inserts with defaults."""
 
 from decimal import Decimal
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -12,7 +13,8 @@ from tillflow.model.database import DATABASE_TABLES
 from tillflow.model.schema import TABLES
 from tillflow.operators.reshaping import to_database
 from tillflow.plans.fulfilment import complete_payments
-from tillflow.plans.transfer import append_rows, copy_snapshot, dump_database, restore_database
+from tillflow.plans.pricing import with_stored_totals
+from tillflow.plans.transfer import append_rows, copy_snapshot, dump_database, dumped_tables, restore_database
 from tillflow.sources import jdbc
 from tillflow.sources.shop import open_shop
 
@@ -21,7 +23,7 @@ def assert_same_tables(spark, restored: str, original: str) -> None:
     """The database has no column for a value that an entry's kind doesn't use, such as a cart line's rating."""
     kinds = {"rating": ["review"], "content": ["review"], "quantity": ["cart"], "entry_date": ["review", "cart"]}
     used = {name: F.when(F.col("kind").isin(users), F.col(name)) for name, users in kinds.items()}
-    for table in TABLES:
+    for table in [*TABLES, "categories"]:
         expected = open_shop(spark, original)[table].withColumns(used if table == "customer_products" else {})
         assert rows(open_shop(spark, restored)[table]) == rows(expected)
 
@@ -34,11 +36,36 @@ def test_a_dump_restores_to_the_same_tables(spark, crowded, tmp_path, out, file_
     assert open_shop(spark, out)["quarantine"].isEmpty()
 
 
+def test_stored_totals_survive_a_restore_and_clashing_entry_ids_are_told_apart(spark, make_shop, tmp_path, out):
+    def dumped_orders(shop: str, name: str) -> tuple[Path, list[str]]:
+        dump_database(spark, shop, str(tmp_path / name))
+        dump = Path(open_shop(spark, str(tmp_path / name)).notes["dump_dir"].removeprefix("file:"))
+        return dump, sorted({line for file in dump.glob("orders/*.csv") for line in file.read_text().splitlines()})
+
+    shop = make_shop(shop_orders=[{}], order_detail=[{"subtotal": Decimal("2.50")}], customer_products=[{}])
+    dump, lines = dumped_orders(shop, "first")
+    header = "id,date,customer_id,status,employee_id,discount_order_id,total_amount"
+    assert lines == ["1,2024-06-01 00:00:00.000000,1,processing,,,2.50", header]
+
+    without_lines = "2,1970-01-01 00:00:00.000007,1,received,,,900.00"
+    (dump / "orders" / "more.csv").write_text(f"{header}\n{without_lines}\n")
+    (dump / "wish_list" / "more.csv").write_text("id,customer_id,product_id\n1,5,6\n")
+    controls = {row[:2]: row[2:] for row in rows(restore_database(spark, str(dump), out))}
+    assert controls["shop_orders", "total_amount"] == (2, 2, Decimal("902.50"))
+    assert controls["shop_orders", "order_date"] == (2, 2, 1_717_200_000_000_007)
+    assert controls["shop_orders", "status"] == (2, 2, 18)
+    assert (controls["shop_orders", "employee_id"], controls["accounts", "dob"]) == ((2, 0, 0), (0, 0, 0))
+    assert rows(open_shop(spark, out)["customer_products"], "entry_id", "kind") == [(1, "cart"), (2, "wish")]
+    assert dumped_orders(out, "second")[1] == [lines[0], without_lines, header]
+
+
 def test_tables_from_a_database_are_restored_by_column_name(spark, crowded, out, monkeypatch):
     def read_table(_spark, _url, name: str):
-        stored = to_database(DATABASE_TABLES[name], open_shop(spark, crowded)[DATABASE_TABLES[name].home])
+        stored = to_database(DATABASE_TABLES[name], tables[DATABASE_TABLES[name].home])
         return stored.select(*reversed(stored.columns[1:]), stored["id"].cast("int"))
 
+    shop = open_shop(spark, crowded)
+    tables = dumped_tables(shop, with_stored_totals(shop))
     monkeypatch.setattr(jdbc, "read_table", read_table)
     restore_database(spark, "jdbc:made-up", out)
     assert_same_tables(spark, out, crowded)

@@ -9,12 +9,13 @@ from tillflow.jobs import all_jobs, options_of
 from tillflow.session import build_session
 from tillflow.sources.shop import open_shop
 
-_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, float: float}
+_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, int | None: int, float: float}
 
 _HELP = {
     "output_dir": "where the job commits its snapshot",
     "inbox": "a folder that log files arrive in; without it, the log in the input is replayed",
     "batches": "how many parts a replayed log is delivered in",
+    "close": "the log in the inbox has ended, so its last hour is settled too",
     "clock": "the time that the job takes as now",
 }
 
@@ -32,7 +33,7 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) ->
         default = "" if required or option.default is None else " (default: %(default)s)"
         command.add_argument(
             f"--{option.name.replace('_', '-')}",
-            type=_PARSERS.get(option.annotation, str),
+            **{"action": "store_true"} if option.annotation is bool else {"type": _PARSERS.get(option.annotation, str)},
             required=required,
             default=None if required else option.default,
             help=_HELP.get(option.name, "") + default,

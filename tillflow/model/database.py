@@ -32,6 +32,7 @@ DATABASE_TABLES = {
     "customers": DatabaseTable("accounts", record="customer_info"),
     "employee": DatabaseTable("accounts", record="employee_info"),
     "admin": DatabaseTable("accounts", record="admin_info"),
+    "categories": DatabaseTable("categories", renamed={"category_name": "name"}),
     "products": DatabaseTable("products", renamed={"product_name": "name"}),
     "storage": DatabaseTable("warehouses"),
     "product_storage": DatabaseTable("product_storage"),

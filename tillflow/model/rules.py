@@ -31,6 +31,29 @@ DATED_ON_INSERT = {
     "bills": ("create_date",),
 }
 
+# The columns that must hold a value, besides the primary key. A field must do so only where its struct is present.
+REQUIRED = {
+    "accounts": (
+        *("username", "password_hashed", "user_role", "created_date", "updated_date", "fullname", "sex", "email"),
+        *("employee_info.department", "employee_info.internal_id", "employee_info.hire_date"),
+        *("admin_info.admin_level", "admin_info.granted_date"),
+    ),
+    "products": ("product_name", "price", "category_id"),
+    "warehouses": ("city", "capacity", "manager_id", "create_at", "update_at"),
+    "product_storage": ("product_id", "storage_id", "inventory"),
+    "discounts": ("start_date", "end_date", "usagecount", "usagelimit", "is_active"),
+    "shop_orders": ("order_date", "customer_id", "status"),
+    "order_detail": ("order_id", "quantity"),
+    "bills": ("order_id", "transaction_id", "create_date", "due_date"),
+    "deliveries": ("order_id", "shipping_address", "price_delivery"),
+    "customer_products": ("kind", "customer_id", "product_id"),
+    "categories": ("category_name",),
+}
+
+# Entries of these kinds must have an `entry_date`. Of every kind there is one entry per customer and product.
+DATED_KINDS = ("review", "cart")
+ENTRY_KEY = ("kind", "customer_id", "product_id")
+
 ENUMS = {
     "accounts": {
         "user_role": ROLES,
@@ -116,7 +139,7 @@ FOREIGN_KEYS = (
     ForeignKey("customer_products", "product_id", "products", CASCADE, CASCADE),
 )
 
-# Categories are known by id only, so these keys are followed by deletes and rekeys but cannot be checked.
+# Deletes and rekeys follow these keys by id alone, as an export may come without the list of categories.
 CATEGORIES = "categories"
 CATEGORY_KEYS = (
     ForeignKey("products", "category_id", CATEGORIES, CASCADE, CASCADE),

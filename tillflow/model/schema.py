@@ -55,7 +55,10 @@ LOGS = {
         product_args struct<product_name: string, description: string>""",
 }
 
-SCHEMAS = TABLES | LOGS
+# The list of category names comes apart from the export, which may lack it.
+CATEGORY_LIST = {"categories": "category_id bigint, category_name string"}
+
+SCHEMAS = TABLES | CATEGORY_LIST | LOGS
 
 
 def primary_key(table: str) -> str:

@@ -1,6 +1,6 @@
 """The shop's declared constraints as data-quality checks over whole tables."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillflow.functions.checks import any_of, is_one_of, is_outside, listed_spelling
 from tillflow.model import rules
 from tillflow.model.schema import TABLES, primary_key
-from tillflow.operators.relational import union_all
+from tillflow.operators.relational import join_summary, union_all
+from tillflow.sources.scratch import materialize
 from tillflow.sources.snapshots import Snapshot
 
 
@@ -56,17 +57,69 @@ def repeated_keys(shop: Snapshot) -> DataFrame:
 
 
 def orphans(shop: Snapshot) -> DataFrame:
-    """Every reference whose parent row is missing. A null reference is allowed."""
-
-    def findings(key: rules.ForeignKey) -> DataFrame:
-        parents = shop[key.parent] if key.record is None else shop[key.parent].where(F.col(key.record).isNotNull())
-        references = shop[key.table].where(F.col(key.column).isNotNull())
-        references = references.select(
-            *row_label(key.table), F.lit(key.column).alias("column_name"), F.col(key.column).alias("missing_id")
-        )
-        return references.join(parents, F.col("missing_id") == F.col(primary_key(key.parent)), "left_anti")
-
-    return union_all(map(findings, rules.FOREIGN_KEYS))
+    """Every reference whose parent row is missing. A null reference is allowed.
+
+    Only distinct references are shuffled, all in one aggregation with their parents. The few that lack one are stored,
+    and then fetch their rows in a second scan.
+    """
+    parents = list(dict.fromkeys((key.parent, key.record) for key in rules.FOREIGN_KEYS))
+
+    def reference(key: rules.ForeignKey) -> Column:
+        parent = F.lit(parents.index((key.parent, key.record))).alias("parent")
+        return F.struct(parent, F.lit(key.column).alias("column_name"), F.col(key.column).alias("missing_id"))
+
+    def references_of(table: str) -> DataFrame:
+        listed = F.array(*(reference(key) for key in rules.FOREIGN_KEYS if key.table == table))
+        return shop[table].select(*row_label(table), F.inline(listed)).dropna(subset="missing_id")
+
+    def ids_of(table: str, record: str | None) -> DataFrame:
+        rows = shop[table] if record is None else shop[table].where(F.col(record).isNotNull())
+        return rows.select(F.lit(parents.index((table, record))), primary_key(table), F.lit(True))
+
+    target = ["parent", "missing_id"]
+    references = union_all(map(references_of, dict.fromkeys(key.table for key in rules.FOREIGN_KEYS)))
+    mentions = [references.select(*target, F.lit(False)), *(ids_of(*parent) for parent in parents)]
+    known = union_all(rows.toDF(*target, "exists") for rows in mentions).groupBy(*target)
+    missing = materialize(known.agg(F.bool_or("exists").alias("exists")).where(~F.col("exists")))
+    return references.join(missing, target, "left_semi").select("table_name", "row_id", "column_name", "missing_id")
+
+
+def broken_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Missing values, shared primary keys, repeated entries and unknown categories: what an unchecked insert lets in.
+
+    Every row must have the columns `origin` and `row_id`, by which it is reported.
+    """
+
+    def findings(table: str, rows: DataFrame, rule: str, column: Column | str) -> DataFrame:
+        found = rows.select(F.lit(table), "origin", "row_id", F.lit(rule), F.lit(column))
+        return found.toDF("table_name", "origin", "row_id", "rule_name", "column_name")
+
+    entries = _sharing(tables["customer_products"], rules.ENTRY_KEY)
+    found = [findings("customer_products", entries, "unique", rules.ENTRY_KEY[-1])]
+    for table, rows in tables.items():
+        found.append(findings(table, rows, "not_null", F.explode(_missing_values(table))))
+        found.append(findings(table, _sharing(rows, [primary_key(table)]), "primary_key", primary_key(table)))
+    for key in rules.CATEGORY_KEYS:
+        unknown = tables[key.table].dropna(subset=key.column).join(tables[key.parent], key.column, "left_anti")
+        found.append(findings(key.table, unknown, "foreign_key", key.column))
+    return union_all(found)
+
+
+def _missing_values(table: str) -> Column:
+    """The bare names of the required columns in which a row holds null."""
+    is_required = {
+        column: F.col(column.split(".")[0]).isNotNull() if "." in column else F.lit(True)
+        for column in (primary_key(table), *rules.REQUIRED[table])
+    }
+    if table == "customer_products":
+        is_required["entry_date"] = F.col("kind").isin(*rules.DATED_KINDS)
+    names = (F.when(applies & F.col(column).isNull(), column.split(".")[-1]) for column, applies in is_required.items())
+    return F.array_compact(F.array(*names))
+
+
+def _sharing(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key another row has too. A key with a null in it never collides."""
+    return join_summary(rows, rows.groupBy(*key).count().where(F.col("count") > 1), key, "left_semi")
 
 
 def faulty_rows(shop: Snapshot) -> DataFrame:

@@ -10,6 +10,9 @@ from tillflow.operators.timeline import Timeline, running_sum
 
 # The columns of the published `order_totals` table.
 TOTALS = ("order_id", "n_lines", "line_sum", "discount_amount", "total_amount")
+TOTALS_SCHEMA = """
+    order_id bigint, n_lines bigint, line_sum decimal(38,2), discount_amount decimal(10,2),
+    total_amount decimal(38,2)"""
 
 
 def gross_amount() -> Column:

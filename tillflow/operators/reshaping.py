@@ -2,11 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, StringType, StructType, TimestampNTZType
 
+from tillflow.functions.amounts import money, sum_or_zero
+from tillflow.functions.checks import holds
+from tillflow.functions.clock import to_micros
 from tillflow.model.database import DATABASE_TABLES, DatabaseTable
-from tillflow.operators.relational import numbered, union_all
+from tillflow.operators.changes import assign_ids
+from tillflow.operators.relational import union_all
+from tillflow.sources.scratch import materialize
 
 
 def to_database(table: DatabaseTable, exported: DataFrame) -> DataFrame:
@@ -19,7 +25,7 @@ def to_database(table: DatabaseTable, exported: DataFrame) -> DataFrame:
 
 
 def from_database(database: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The exported tables. Reviews, wishes and cart lines each count their own ids, so they are numbered anew."""
+    """The exported tables and the list of categories. The orders keep their stored totals as a column."""
     exported: dict[str, DataFrame] = {}
     for name, table in DATABASE_TABLES.items():
         rows = database[name].withColumnsRenamed({theirs: ours for ours, theirs in table.names.items()})
@@ -30,4 +36,44 @@ def from_database(database: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
             rows = rows.withColumn("kind", F.lit(table.kind))
             rows = union_all([exported[table.home], rows]) if table.home in exported else rows
         exported[table.home] = rows
-    return exported | {"customer_products": numbered(exported["customer_products"], ["entry_id", "kind"], "entry_id")}
+    return exported | {"customer_products": _with_one_kind_per_id(exported["customer_products"])}
+
+
+def _with_one_kind_per_id(entries: DataFrame) -> DataFrame:
+    """Reviews, wishes and cart lines each count their own ids. Where these clash, only the first kind keeps its id."""
+    kinds = entries.groupBy("entry_id").agg(F.min("kind").alias("first_kind"), F.max("kind").alias("last_kind"))
+    clashes = materialize(kinds.where(F.col("first_kind") != F.col("last_kind")))
+    marked, gives_way = entries.join(clashes, "entry_id", "left"), holds(F.col("kind") != F.col("first_kind"))
+    renumbered = assign_ids(marked.where(gives_way), entries, ["entry_id", "kind"])
+    return marked.where(~gives_way).unionByName(renumbered).select(entries.columns)
+
+
+def control_totals(table: str, rows: DataFrame) -> DataFrame:
+    """Per column, or field of a struct: the table's rows, the values that are not null, and their exact sum."""
+    fields = [
+        (field, F.col(column.name) if field is column else F.col(column.name)[field.name])
+        for column in rows.schema
+        for field in (column.dataType if isinstance(column.dataType, StructType) else [column])
+    ]
+    totals = (
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count("*").alias("n_rows"),
+            F.count(value).alias("n_values"),
+            sum_or_zero(money(_as_number(value, field.dataType))).alias("control_sum"),
+        )
+        for field, value in fields
+    )
+    return rows.agg(F.array(*totals).alias("totals")).select(F.lit(table).alias("table_name"), F.inline("totals"))
+
+
+def _as_number(value: Column, data_type: DataType) -> Column:
+    """Texts count their code points, dates their days since 1970, and times their microseconds."""
+    match data_type:
+        case StringType():
+            return F.length(value)
+        case DateType():
+            return F.unix_date(value)
+        case TimestampNTZType():
+            return to_micros(value)
+    return value

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.operators import accounts, linking, views
 from tillflow.operators.changes import accepted, as_rows_of, if_accepted, refusals, with_new_ids
 from tillflow.sources.scratch import materialize
-from tillflow.sources.shop import open_shop
+from tillflow.sources.shop import applying, open_shop
 from tillflow.sources.snapshots import Append, Upsert
 
 
@@ -14,10 +14,12 @@ def create_users(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """Sign up customers, employees and admins in bulk, with validation, unique usernames and new ids."""
     shop = open_shop(spark, input_dir)
     stored = shop["accounts"]
-    judged = with_new_ids(accounts.judge_sign_ups(shop.calls("create_user", "user_args"), stored), "created", stored)
+    calls = shop.new_calls("create_user", "user_args")
+    judged = with_new_ids(accounts.judge_sign_ups(calls, stored), "created", stored)
     return shop.publish(
         output_dir,
         accounts=Append(as_rows_of(stored, accounts.new_accounts(accepted(judged, "created")))),
+        **applying(judged),
         refused=refusals(judged, "created"),
         outcomes=judged.select("call_id", "outcome", *if_accepted("created", "user_id", "user_role")),
     )["outcomes"]
@@ -26,12 +28,15 @@ def create_users(spark: SparkSession, input_dir: str, output_dir: str | None = N
 def update_accounts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply profile updates to the accounts, moving the update time only when a value really changes."""
     shop = open_shop(spark, input_dir)
-    calls = shop.calls("update_user", "user_id", "user_args")
+    calls = shop.new_calls("update_user", "user_id", "user_args")
     judged = materialize(accounts.judge_profile_updates(calls, shop["accounts"]))
     merged = accounts.apply_profile_updates(shop["accounts"], accepted(judged, "applied"))
     changed = materialize(merged.where(F.col("n_changes") > 0))
     published = shop.publish(
-        output_dir, accounts=Upsert(changed.drop("n_changes"), ["user_id"]), refused=refusals(judged, "applied")
+        output_dir,
+        accounts=Upsert(changed.drop("n_changes"), ["user_id"]),
+        **applying(judged),
+        refused=refusals(judged, "applied"),
     )
     profiles = published["accounts"].select("user_id", "fullname", "email", "updated_date")
     return profiles.join(changed.select("user_id", "n_changes"), "user_id", "left").fillna(0, ["n_changes"])

@@ -19,7 +19,7 @@ from tillflow.operators.views import entries
 from tillflow.plans.orders import stock_changes, totals_upsert
 from tillflow.sources import documents
 from tillflow.sources.scratch import materialize
-from tillflow.sources.shop import Shop, open_shop
+from tillflow.sources.shop import Shop, applying, open_shop
 from tillflow.sources.snapshots import Append, Change, Snapshot, Upsert
 
 CART_DOCUMENT = f"user_id bigint, items {stored_carts.CART_ITEMS}, last_updated timestamp_ntz"
@@ -122,13 +122,16 @@ def cart_checkout(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     shop = open_shop(spark, input_dir)
     steps = materialize(_replay_for_customers(shop, "checkout").rows())
-    items = checkout.priced_items(live_carts.ordered_items(steps).withColumn("quantity", F.col("added")))
+    # Checkouts that an earlier job has applied still empty their carts, but order nothing again.
+    ordered = shop.unapplied("app_requests", live_carts.ordered_items(steps))
+    items = checkout.priced_items(ordered.withColumn("quantity", F.col("added")))
     placed = checkout.new_orders(items, shop["shop_orders"])
-    checkouts = shop.requests("checkout", "customer_id", "selections")
+    checkouts = shop.unapplied("app_requests", shop.requests("checkout", "customer_id", "selections"))
     return shop.publish(
         output_dir,
         **order_changes(shop, placed, items),
         live_carts=live_carts.last_carts(steps),
+        **applying(checkouts, "app_requests"),
         refused=checkout.empty_checkouts(checkouts, placed, shop["accounts"]),
         ordered_items=items.drop("ts"),
     )["ordered_items"]
@@ -149,11 +152,14 @@ def cart_accumulate(spark: SparkSession, input_dir: str, output_dir: str | None
     """Upsert add-to-cart calls into the stored carts, adding to the quantity of lines that exist."""
     shop = open_shop(spark, input_dir)
     table = shop["customer_products"]
-    calls = shop.calls("add_to_cart", "user_id", "product_id", "quantity")
+    calls = shop.new_calls("add_to_cart", "user_id", "product_id", "quantity")
     judged = stored_carts.judge_additions(calls, shop["accounts"], shop["products"])
     changed = materialize(stored_carts.accumulated(accepted(judged, "accepted"), stored_carts.cart_lines(table)))
     published = shop.publish(
-        output_dir, customer_products=cart_upsert(table, changed), refused=refusals(judged, "accepted")
+        output_dir,
+        customer_products=cart_upsert(table, changed),
+        **applying(judged),
+        refused=refusals(judged, "accepted"),
     )
     lines = stored_carts.cart_lines(published["customer_products"])
     return lines.join(changed.select(*ITEM, "effect"), ITEM, "left").fillna("kept", ["effect"])

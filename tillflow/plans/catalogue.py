@@ -1,15 +1,18 @@
 """Jobs that maintain, open up and exchange the product catalogue."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.clock import instant
 from tillflow.model.schema import TABLES
-from tillflow.operators import catalogue
+from tillflow.operators import catalogue, history
 from tillflow.operators.changes import accepted, refusals
 from tillflow.operators.relational import union_all
 from tillflow.sources import exchange
 from tillflow.sources.scratch import materialize
-from tillflow.sources.shop import open_shop
+from tillflow.sources.shop import applying, open_shop
 from tillflow.sources.snapshots import Upsert
 
 
@@ -21,18 +24,35 @@ def product_attributes(spark: SparkSession, input_dir: str) -> DataFrame:
 def merge_catalogue(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert product records and price changes into the catalogue, in the order in which they happened."""
     shop = open_shop(spark, input_dir)
-    calls = shop.calls(["put_product", "set_price"], *catalogue.CHANGE_ARGUMENTS)
+    calls = shop.new_calls(["put_product", "set_price"], *catalogue.CHANGE_ARGUMENTS)
     judged = materialize(catalogue.judge_changes(calls, shop["products"]))
     applied = accepted(judged, "applied")
     named = shop["products"].join(applied.select("product_id").distinct(), "product_id", "left_semi")
     changed = materialize(catalogue.merge(named, applied))
     published = shop.publish(
-        output_dir, products=Upsert(changed.drop("effect"), ["product_id"]), refused=refusals(judged, "applied")
+        output_dir,
+        products=Upsert(changed.drop("effect"), ["product_id"]),
+        **applying(judged),
+        refused=refusals(judged, "applied"),
     )
     effects = changed.select("product_id", "effect")
     return published["products"].join(effects, "product_id", "left").fillna("kept", ["effect"])
 
 
+def catalogue_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep every version of each product with the period in which it held, from the stored catalogue on."""
+    shop = open_shop(spark, input_dir)
+    calls = shop.new_calls(history.OPS, *catalogue.CHANGE_ARGUMENTS)
+    return shop.publish(output_dir, product_history=history.versions(shop["products"], calls))["product_history"]
+
+
+def catalogue_as_of(spark: SparkSession, input_dir: str, clock: datetime) -> DataFrame:
+    """Show the catalogue as it stood at the clock's time, from the published history if the input has one."""
+    shop = open_shop(spark, input_dir)
+    versions = shop["product_history"] if "product_history" in shop else catalogue_history(spark, input_dir)
+    return history.in_force(versions, instant(clock))
+
+
 def catalogue_file_exchange(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the catalogue as CSV and as JSON lines, and return both as loaded again. Nothing is lost on the way.
 

@@ -9,20 +9,21 @@ from tillflow.operators.discounts import raised_counters, with_use_numbers
 from tillflow.operators.relational import CALL_ORDER
 from tillflow.operators.views import entries
 from tillflow.sources.scratch import materialize
-from tillflow.sources.shop import open_shop
+from tillflow.sources.shop import Shop, applying, open_shop
 from tillflow.sources.snapshots import Append, Upsert
 
 
 def append_bills(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Insert bills from JSON rows, with defaults, validation, unique transaction ids and new ids."""
     shop = open_shop(spark, input_dir)
-    bills = intake.read_bills(shop.calls("insert_bill", "order_id", "body"))
+    bills = intake.read_bills(shop.new_calls("insert_bill", "order_id", "body"))
     judged = intake.judge_bills(materialize(bills), shop["shop_orders"], shop["bills"])
     judged = with_new_ids(judged, "inserted", shop["bills"])
     shown = if_accepted("inserted", "bill_id", "transaction_id", "create_date", "due_date", "status", "payment_method")
     return shop.publish(
         output_dir,
         bills=Append(as_rows_of(shop["bills"], accepted(judged, "inserted"))),
+        **applying(judged),
         refused=refusals(judged, "inserted"),
         outcomes=judged.select("call_id", "outcome", *shown),
     )["outcomes"]
@@ -31,7 +32,7 @@ def append_bills(spark: SparkSession, input_dir: str, output_dir: str | None = N
 def append_deliveries(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Insert deliveries from JSON rows, with defaults, validation and new ids, and count the use of their codes."""
     shop = open_shop(spark, input_dir)
-    deliveries = intake.read_deliveries(shop.calls("insert_delivery", "order_id", "discount_id", "body"))
+    deliveries = intake.read_deliveries(shop.new_calls("insert_delivery", "order_id", "discount_id", "body"))
     judged = intake.judge_deliveries(deliveries, shop["shop_orders"], shop["discounts"])
     judged = with_new_ids(judged, "inserted", shop["deliveries"])
     inserted = accepted(judged, "inserted")
@@ -45,22 +46,30 @@ def append_deliveries(spark: SparkSession, input_dir: str, output_dir: str | Non
         output_dir,
         deliveries=Append(as_rows_of(shop["deliveries"], inserted)),
         discounts=Upsert(raised_counters(shop["discounts"], inserted, "delivery_discount"), ["discount_id"]),
+        **applying(judged),
         refused=refusals(judged, "inserted"),
         outcomes=judged.select("call_id", "outcome", *shown).join(counters, "call_id", "left"),
     )["outcomes"]
 
 
+def _of_named_orders(shop: Shop, calls: DataFrame) -> list[DataFrame]:
+    """The orders that the calls name, their bills and their deliveries."""
+    named = materialize(calls.select("order_id").distinct())
+    return [shop[table].join(named, "order_id", "left_semi") for table in ("shop_orders", "bills", "deliveries")]
+
+
 def complete_payments(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Settle payment requests: mark the bill paid, and move its order to received where the delivery allows it."""
     shop = open_shop(spark, input_dir)
-    calls = shop.calls("complete_payment", "order_id")
-    judged = materialize(fulfilment.judge_payments(calls, shop["shop_orders"], shop["bills"], shop["deliveries"]))
+    calls = shop.new_calls("complete_payment", "order_id")
+    judged = materialize(fulfilment.judge_payments(calls, *_of_named_orders(shop, calls)))
     paid = accepted(judged, "paid").select("bill_id", F.lit("paid").alias("status"), "paid_date")
     received = judged.where(F.col("order_result") == "received").select("order_id", F.lit("received").alias("status"))
     return shop.publish(
         output_dir,
         bills=Upsert(updated_rows(shop["bills"], paid), ["bill_id"]),
         shop_orders=Upsert(updated_rows(shop["shop_orders"], received), ["order_id"]),
+        **applying(judged),
         refused=refusals(judged, "paid"),
         outcomes=judged.select("call_id", "outcome", "bill_id", "paid_date", "order_result"),
     )["outcomes"]
@@ -69,12 +78,14 @@ def complete_payments(spark: SparkSession, input_dir: str, output_dir: str | Non
 def update_order_status(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply status changes in sequence, refusing to close an order unless it is paid and has arrived."""
     shop = open_shop(spark, input_dir)
-    standing = fulfilment.order_standing(shop["shop_orders"], shop["bills"], shop["deliveries"])
-    judged = materialize(fulfilment.judge_status_changes(shop.calls("set_status", "order_id", "status"), standing))
+    calls = shop.new_calls("set_status", "order_id", "status")
+    standing = fulfilment.order_standing(*_of_named_orders(shop, calls))
+    judged = materialize(fulfilment.judge_status_changes(calls, standing))
     statuses = fulfilment.final_statuses(accepted(judged, "changed"))
     return shop.publish(
         output_dir,
         shop_orders=Upsert(updated_rows(shop["shop_orders"], statuses), ["order_id"]),
+        **applying(judged),
         refused=refusals(judged, "changed", "unchanged"),
         outcomes=judged.select("call_id", "order_id", "outcome", "status_before", "status_after"),
     )["outcomes"]
@@ -90,12 +101,13 @@ def accept_reviews(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Take in new reviews: one per customer and product, and only from customers who got the product."""
     shop = open_shop(spark, input_dir)
     stored = shop["customer_products"]
-    calls = shop.calls("add_review", "user_id", "product_id", "rating", "body")
+    calls = shop.new_calls("add_review", "user_id", "product_id", "rating", "body")
     judged = intake.judge_reviews(calls, entries(stored, "review"), shop["shop_orders"], shop["order_detail"])
     judged = with_new_ids(judged, "accepted", stored)
     return shop.publish(
         output_dir,
         customer_products=Append(as_rows_of(stored, intake.review_entries(accepted(judged, "accepted")))),
+        **applying(judged),
         refused=refusals(judged, "accepted"),
         outcomes=judged.select("call_id", "customer_id", "product_id", "rating", "outcome"),
     )["outcomes"]

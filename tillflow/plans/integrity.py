@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.model.schema import TABLES, primary_key
+from tillflow.functions.amounts import sum_or_zero
+from tillflow.model.rules import ENUMS
+from tillflow.model.schema import CATEGORY_LIST, TABLES, primary_key
 from tillflow.operators import cascades, integrity
-from tillflow.operators.changes import accepted, refused
+from tillflow.operators.changes import accepted, as_rows_of, assign_ids, refused
 from tillflow.operators.relational import union_all
 from tillflow.sources.scratch import materialize
-from tillflow.sources.shop import Shop, open_shop
+from tillflow.sources.shop import Shop, applying, open_shop
+from tillflow.sources.snapshots import Change
 
 
 def check_row_rules(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,6 +34,35 @@ def check_foreign_keys(spark: SparkSession, input_dir: str, output_dir: str | No
     return shop.publish(output_dir, orphans=integrity.orphans(shop))["orphans"]
 
 
+def check_bulk_append(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Audit the tables as they would be with the logged products, lines, reviews and cart lines appended unchecked.
+
+    Lists missing values, shared primary keys, repeated reviews, wishes and cart lines, and unknown categories.
+    """
+    shop = open_shop(spark, input_dir)
+
+    def calls(ops: str | list[str], *columns: str) -> DataFrame:
+        return shop.new_calls(ops, *columns).withColumns({"origin": F.lit("call"), "row_id": F.col("call_id")})
+
+    tables = {
+        name: shop[name].withColumns({"origin": F.lit("export"), "row_id": F.col(primary_key(name))})
+        for name in TABLES | CATEGORY_LIST
+    }
+    products = calls("put_product", "product_id", "category_id", "amount", "product_args.product_name")
+    entries = calls(["add_review", "add_to_cart"], "user_id", "product_id").withColumns({
+        "kind": F.when(F.col("op") == "add_review", "review").otherwise("cart"),
+        "customer_id": F.col("user_id"),
+        "entry_date": F.col("ts"),
+    })
+    appended = {
+        "products": products.withColumnRenamed("amount", "price"),
+        "order_detail": calls("insert_line", "line_id", "order_id", "product_id", "quantity"),
+        "customer_products": assign_ids(entries, shop["customer_products"], ["call_id"]),
+    }
+    tables |= {name: tables[name].unionByName(as_rows_of(tables[name], rows)) for name, rows in appended.items()}
+    return shop.publish(output_dir, append_findings=integrity.broken_constraints(tables))["append_findings"]
+
+
 def load_shop_database(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load an export: quarantine the rows that break a rule, and publish the rest with enums in listed spelling.
 
@@ -39,29 +71,31 @@ def load_shop_database(spark: SparkSession, input_dir: str, output_dir: str | No
     shop = open_shop(spark, input_dir)
     faults = materialize(integrity.faulty_rows(shop))
     sound = {table: integrity.sound_rows(table, shop[table], faults) for table in TABLES}
-    loaded = shop.publish(
-        output_dir,
-        quarantine=union_all(integrity.quarantined_rows(table, shop[table], faults) for table in TABLES),
-        **{table: integrity.respell(table, rows) for table, rows in sound.items()},
-    )
-
-    def labelled(table: str, rows: DataFrame, measure: str) -> DataFrame:
-        return rows.select(F.lit(table).alias("table_name"), F.lit(measure).alias("measure"))
-
-    counted = [loaded["quarantine"].select("table_name", F.lit("rows_quarantined").alias("measure"))]
-    for table, rows in sound.items():
-        counted.append(labelled(table, shop[table], "rows_read"))
-        counted.append(labelled(table, loaded[table], "rows_loaded"))
-        counted.append(labelled(table, rows.where(integrity.needs_respelling(table)), "rows_respelled"))
-    measures = ("rows_read", "rows_quarantined", "rows_loaded", "rows_respelled")
-    counts = (F.count_if(F.col("measure") == name).alias(name) for name in measures)
-    # Each table is named once more without a measure, so that an empty one is listed too.
-    listed = spark.range(1).select(F.explode(F.lit(list(TABLES))).alias("table_name"))
-    return union_all([*counted, listed]).groupBy("table_name").agg(*counts)
-
-
-def _propagate(shop: Shop, output_dir: str | None, judged: DataFrame, success: str, blocked_column: str) -> DataFrame:
-    """Publish the tables that the successful requests reach, and return their effects and the blocked rows."""
+    changes = shop.without_derived_tables() | {table: integrity.respell(table, rows) for table, rows in sound.items()}
+    changes["quarantine"] = union_all(integrity.quarantined_rows(table, shop[table], faults) for table in TABLES)
+    if "order_totals" in shop:
+        changes["order_totals"] = integrity.sound_rows("shop_orders", shop["order_totals"], faults)
+    loaded = shop.publish(output_dir, **changes)
+
+    def counted(table: str, rows: DataFrame, measure: str) -> DataFrame:
+        return rows.agg(F.lit(table).alias("table_name"), F.count("*").alias(measure))
+
+    # A plain count needs only the footers of the files, so just the enum columns are read again.
+    counts = [
+        loaded["quarantine"].groupBy("table_name").agg(F.count("*").alias("rows_quarantined")),
+        *(counted(table, loaded[table], "rows_loaded") for table in TABLES),
+        *(counted(table, sound[table].where(integrity.needs_respelling(table)), "rows_respelled") for table in ENUMS),
+    ]
+    measures = {name: sum_or_zero(name) for name in ("rows_quarantined", "rows_loaded", "rows_respelled")}
+    measures = {"rows_read": measures["rows_quarantined"] + measures["rows_loaded"]} | measures
+    return union_all(counts).groupBy("table_name").agg(*(total.alias(name) for name, total in measures.items()))
+
+
+def _propagation(shop: Shop, judged: DataFrame, success: str, blocked_column: str) -> dict[str, Change]:
+    """The tables that the successful requests reach, and the `effects` on them together with the blocked rows.
+
+    Stored totals follow their orders. Other derived tables, such as the search index, would be stale and are left out.
+    """
     judged = materialize(judged)
     fates = accepted(judged, success)
     [parents] = fates.agg(F.collect_set("table_name")).first()
@@ -73,18 +107,22 @@ def _propagate(shop: Shop, output_dir: str | None, judged: DataFrame, success: s
         F.col("outcome").alias("effect"),
         F.lit(None).cast("bigint").alias("new_value"),
     )
-    return shop.publish(
-        output_dir,
-        effects=union_all([blocked, *(table.effects() for table in reached.values())]),
-        refused=refused(judged, success).withColumnRenamed("outcome", "reason"),
-        **{name: table.next_rows() for name, table in reached.items()},
-    )["effects"]
-
-
-def _requests(shop: Shop, ops: Sequence[str], requests_dir: str | None) -> DataFrame:
+    changes = shop.without_derived_tables() | {name: table.next_rows() for name, table in reached.items()}
+    if "order_totals" in shop:
+        totals = cascades.Propagation("shop_orders", shop["order_totals"], fates, ["shop_orders"])
+        changes["order_totals"] = totals.next_rows()
+    return changes | {
+        "effects": union_all([blocked, *(table.effects() for table in reached.values())]),
+        "refused": refused(judged, success).withColumnRenamed("outcome", "reason"),
+    }
+
+
+def _requests(shop: Shop, ops: Sequence[str], requests_dir: str | None) -> tuple[DataFrame, dict[str, Change]]:
+    """The requests, and the record of the logged calls that they came from."""
     if requests_dir is None:
-        return cascades.read_requests(shop.calls(ops, *cascades.ID_ARGUMENTS))
-    return shop.spark.read.schema("table_name string, row_id bigint, new_id bigint").parquet(requests_dir)
+        calls = shop.new_calls(ops, *cascades.ID_ARGUMENTS)
+        return cascades.read_requests(calls), applying(calls)
+    return shop.spark.read.schema("table_name string, row_id bigint, new_id bigint").parquet(requests_dir), {}
 
 
 def cascade_delete(
@@ -96,9 +134,9 @@ def cascade_delete(
     also name warehouses.
     """
     shop = open_shop(spark, input_dir)
-    judged = cascades.judge_deletes(_requests(shop, cascades.DELETE_OPS, requests_dir), shop)
-    effects = _propagate(shop, output_dir, judged, "deleted", blocked_column="")
-    return effects.select(*cascades.ROW, "effect", "column_name")
+    requests, record = _requests(shop, cascades.DELETE_OPS, requests_dir)
+    changes = _propagation(shop, cascades.judge_deletes(requests, shop), "deleted", blocked_column="")
+    return shop.publish(output_dir, **changes, **record)["effects"].select(*cascades.ROW, "effect", "column_name")
 
 
 def cascade_rekey(
@@ -110,5 +148,6 @@ def cascade_rekey(
     may also name warehouses and categories. Only a user's id can be blocked.
     """
     shop = open_shop(spark, input_dir)
-    judged = cascades.judge_rekeys(_requests(shop, cascades.REKEY_OPS, requests_dir), shop)
-    return _propagate(shop, output_dir, judged, "rekeyed", blocked_column=primary_key("accounts"))
+    requests, record = _requests(shop, cascades.REKEY_OPS, requests_dir)
+    changes = _propagation(shop, cascades.judge_rekeys(requests, shop), "rekeyed", primary_key("accounts"))
+    return shop.publish(output_dir, **changes, **record)["effects"]

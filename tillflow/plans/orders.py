@@ -9,7 +9,7 @@ from tillflow.operators.changes import accepted, as_rows_of, assign_ids, if_acce
 from tillflow.operators.discounts import raised_counters
 from tillflow.operators.relational import CALL_ORDER
 from tillflow.sources.scratch import materialize
-from tillflow.sources.shop import Shop, open_shop
+from tillflow.sources.shop import Shop, applying, open_shop
 from tillflow.sources.snapshots import Append, Change, Upsert
 
 
@@ -33,7 +33,7 @@ def create_orders(spark: SparkSession, input_dir: str, output_dir: str | None =
     An order is created whole or refused whole. Returns each call's outcome.
     """
     shop = open_shop(spark, input_dir)
-    calls = shop.calls("create_order", "user_id", "employee_id", "status", "discount_id", "body")
+    calls = shop.new_calls("create_order", "user_id", "employee_id", "status", "discount_id", "body")
     judged = materialize(orders.judge_orders(calls, shop["accounts"], shop["products"], shop["discounts"]))
     created = assign_ids(accepted(judged, "created"), shop["shop_orders"], CALL_ORDER)
     items = orders.basket_lines(created, shop["products"], ["order_id"])
@@ -47,6 +47,7 @@ def create_orders(spark: SparkSession, input_dir: str, output_dir: str | None =
         order_totals=totals_upsert(totals),
         discounts=Upsert(raised_counters(shop["discounts"], created, "discount_order_id"), ["discount_id"]),
         **stock_changes(shop, lines),
+        **applying(judged),
         refused=refusals(judged, "created"),
         outcomes=judged.select("call_id", "outcome").join(amounts, "call_id", "left"),
     )["outcomes"]
@@ -59,7 +60,7 @@ def insert_order_lines(spark: SparkSession, input_dir: str, output_dir: str | No
     """
     shop = open_shop(spark, input_dir)
     stored, discounts = shop["order_detail"], shop["discounts"]
-    calls = shop.calls("insert_line", "order_id", "product_id", "quantity", "discount_id")
+    calls = shop.new_calls("insert_line", "order_id", "product_id", "quantity", "discount_id")
     judged = materialize(order_lines.judge_inserts(calls, shop["shop_orders"], stored, shop["products"], discounts))
     inserted = assign_ids(accepted(judged, "inserted"), stored, CALL_ORDER)
     lines = as_rows_of(stored, inserted)
@@ -71,6 +72,7 @@ def insert_order_lines(spark: SparkSession, input_dir: str, output_dir: str | No
         order_detail=Append(lines),
         order_totals=totals_upsert(totals),
         **stock_changes(shop, lines),
+        **applying(judged),
         refused=refusals(judged, "inserted"),
         outcomes=judged.withColumn("subtotal", money("subtotal")).select("call_id", "outcome", *amounts),
     )["outcomes"]
@@ -79,24 +81,25 @@ def insert_order_lines(spark: SparkSession, input_dir: str, output_dir: str | No
 def order_totals_after_update(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge line updates, and recompute the totals of just the orders that they touch."""
     shop = open_shop(spark, input_dir)
-    calls = shop.calls("update_line", "line_id", "order_id", "amount")
+    calls = shop.new_calls("update_line", "line_id", "order_id", "amount")
     updates = materialize(order_lines.valid_updates(calls, shop["shop_orders"], shop["order_detail"]))
     draft = shop.draft(output_dir)
     moved = updated_rows(shop["order_detail"], order_lines.last_updates(updates))
     lines = draft.write("order_detail", Upsert(moved, ["line_id"]))
     touched = order_lines.orders_touched_by_updates(updates)
     totals = materialize(pricing.recomputed_totals(touched, shop["shop_orders"], lines, shop["discounts"]))
-    draft.commit(order_totals=totals_upsert(totals))
+    draft.commit(order_totals=totals_upsert(totals), **applying(calls))
     return totals.select("order_id", "changed_at", "n_lines", "line_sum", "total_amount")
 
 
 def order_totals_after_delete(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete order lines, and recompute the totals of just the orders that lost one."""
     shop = open_shop(spark, input_dir)
-    deleted = materialize(order_lines.deleted_lines(shop.calls("delete_line", "line_id"), shop["order_detail"]))
+    calls = shop.new_calls("delete_line", "line_id")
+    deleted = materialize(order_lines.deleted_lines(calls, shop["order_detail"]))
     draft = shop.draft(output_dir)
     lines = draft.write("order_detail", Upsert(shop["order_detail"].limit(0), deleted.select("line_id")))
     touched = order_lines.touched_orders(deleted).withColumnRenamed("n_changes", "n_deleted")
     totals = materialize(pricing.recomputed_totals(touched, shop["shop_orders"], lines, shop["discounts"]))
-    draft.commit(order_totals=totals_upsert(totals))
+    draft.commit(order_totals=totals_upsert(totals), **applying(calls))
     return totals.select("order_id", "changed_at", "n_deleted", "n_lines", "line_sum", "total_amount")

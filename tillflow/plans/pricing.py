@@ -11,6 +11,7 @@ from tillflow.model.policy import EXPORT_TIME
 from tillflow.operators import discounts, pricing
 from tillflow.operators.changes import update_rows
 from tillflow.sources.shop import Shop, open_shop
+from tillflow.sources.snapshots import ColumnsOf
 
 
 def totals_of(shop: Shop) -> DataFrame:
@@ -18,6 +19,14 @@ def totals_of(shop: Shop) -> DataFrame:
     return pricing.order_totals(shop["shop_orders"], shop["order_detail"], shop["discounts"])
 
 
+def with_stored_totals(shop: Shop) -> DataFrame:
+    """The shop's orders with `total_amount` as the table `order_totals` holds it, or else as computed."""
+    orders = totals_of(shop).select(*shop["shop_orders"].columns, "total_amount")
+    if "order_totals" not in shop:
+        return orders
+    return update_rows(orders, shop["order_totals"].select("order_id", "total_amount"))
+
+
 def valid_discounts(spark: SparkSession, input_dir: str, clock: datetime = EXPORT_TIME) -> DataFrame:
     """List the discount codes that can be used at the clock's time."""
     return discounts.usable_codes(open_shop(spark, input_dir)["discounts"], instant(clock)).select(
@@ -52,8 +61,8 @@ def order_totals(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """
     shop = open_shop(spark, input_dir)
     draft = shop.draft(output_dir)
-    priced = draft.write("priced_orders", totals_of(shop).drop("gross"))
-    return draft.commit(order_totals=priced.select(*pricing.TOTALS))["order_totals"]
+    draft.write("priced_orders", totals_of(shop).drop("gross"))
+    return draft.commit(order_totals=ColumnsOf("priced_orders", pricing.TOTALS_SCHEMA))["order_totals"]
 
 
 def delivery_discounts(spark: SparkSession, input_dir: str) -> DataFrame:

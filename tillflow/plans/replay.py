@@ -9,8 +9,8 @@ from tillflow.operators.relational import REQUEST_ORDER, numbered
 from tillflow.plans.carts import cart_upsert, order_changes
 from tillflow.plans.sessions import replayed_tokens
 from tillflow.replay import database, visits
-from tillflow.sources.scratch import materialize, scratch_path
-from tillflow.sources.shop import open_shop
+from tillflow.sources.scratch import materialize, scratch_path, working_tables
+from tillflow.sources.shop import applying, open_shop
 from tillflow.sources.snapshots import Snapshot
 
 
@@ -30,9 +30,12 @@ def replay_database_calls(spark: SparkSession, input_dir: str, output_dir: str |
     for stage in database.STAGES[done.notes["n_stages"] :]:
         progress = done.draft(progress_dir)
         progress.notes |= {"source": source, "n_stages": done.notes["n_stages"] + 1}
-        done = progress.commit(**stage(shop, done))
+        with working_tables(spark):
+            done = progress.commit(**stage(shop, done))
     outcomes = draft.write("outcomes", database.outcomes(done))
-    draft.commit(**database.final_tables(shop, done), refused=refusals(outcomes, *database.SUCCESSES))
+    changes = shop.without_derived_tables() | database.final_tables(shop, done) | applying(outcomes)
+    changes.pop("outcomes", None)
+    draft.commit(**changes | {"refused": refusals(outcomes, *database.SUCCESSES)})
     return outcomes
 
 
@@ -44,7 +47,8 @@ def storefront_visit_replay(spark: SparkSession, input_dir: str, output_dir: str
     shop = open_shop(spark, input_dir)
     products, table = shop["products"], shop["customer_products"]
     tokens = materialize(replayed_tokens(shop, "lookup", "logout", *visits.CART_OPS))
-    judged = visits.authorise(shop.requests(["logout", *visits.CART_OPS], *live_carts.CART_ARGUMENTS), tokens)
+    requests = shop.requests(["logout", *visits.CART_OPS], *live_carts.CART_ARGUMENTS)
+    judged = visits.authorise(shop.unapplied("app_requests", requests), tokens)
     served = numbered(accepted(judged, "served"), REQUEST_ORDER, "turn")
 
     offered = live_carts.offers(products, shop["product_storage"])
@@ -61,6 +65,7 @@ def storefront_visit_replay(spark: SparkSession, input_dir: str, output_dir: str
         output_dir,
         **order_changes(shop, placed, items),
         customer_products=cart_upsert(table, written),
+        **applying(judged, "app_requests"),
         refused=refusals(judged, "served", id_column="request_id"),
         visits=visits.visit_summaries(sessions.session_spans(tokens), served, placed),
     )["visits"]

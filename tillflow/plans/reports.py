@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.functions.clock import instant
 from tillflow.model.policy import EXPORT_TIME
 from tillflow.model.rules import CLOSED_STATUSES
-from tillflow.operators import pricing, reports, views
+from tillflow.operators import pricing, reports, sales_mart, views
 from tillflow.operators.orders import lines_of, with_status
 from tillflow.plans.ranking import sold_lines
 from tillflow.sources.shop import open_shop
@@ -20,6 +20,26 @@ def revenue_report(spark: SparkSession, input_dir: str, output_dir: str | None =
     return shop.publish(output_dir, revenue_report=report)["revenue_report"]
 
 
+def build_sales_mart(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish line facts that add up to each order's total, with product, customer and date dimensions.
+
+    Lines of unknown orders are set aside as `lines_without_order`. Returns the facts.
+    """
+    shop = open_shop(spark, input_dir)
+    lines, orders = shop["order_detail"], shop["shop_orders"]
+    products = sales_mart.product_dimension(shop["products"], shop["categories"])
+    customers = sales_mart.customer_dimension(shop["accounts"])
+    draft = shop.draft(output_dir)
+    facts = draft.write("sales_facts", sales_mart.sales_facts(lines, orders, shop["discounts"], products, customers))
+    draft.commit(
+        product_dimension=products,
+        customer_dimension=customers,
+        date_dimension=sales_mart.date_dimension(facts),
+        lines_without_order=lines.join(orders, "order_id", "left_anti").select(lines.columns),
+    )
+    return facts
+
+
 def customer_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the customer table: received orders, spend and earned points per customer."""
     shop = open_shop(spark, input_dir)

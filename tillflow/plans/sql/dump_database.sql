@@ -13,3 +13,4 @@ UNION ALL SELECT 'delivery', count(*) FROM deliveries
 UNION ALL SELECT 'reviews', count(*) FROM customer_products WHERE kind = 'review'
 UNION ALL SELECT 'wish_list', count(*) FROM customer_products WHERE kind = 'wish'
 UNION ALL SELECT 'shopping_cart', count(*) FROM customer_products WHERE kind = 'cart'
+UNION ALL SELECT 'categories', count(*) FROM categories

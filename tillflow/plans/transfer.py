@@ -1,22 +1,28 @@
 """Jobs that move rows in and out: dumps in the operational database's layout, and bulk inserts."""
 
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.amounts import money
 from tillflow.functions.clock import instant
 from tillflow.model.database import DATABASE_TABLES
 from tillflow.model.policy import EXPORT_TIME
-from tillflow.model.schema import TABLES, primary_key
+from tillflow.model.schema import CATEGORY_LIST, LOGS, TABLES, primary_key
 from tillflow.operators.changes import as_rows_of, assign_ids, with_defaults
+from tillflow.operators.pricing import TOTALS_SCHEMA
 from tillflow.operators.relational import union_all
-from tillflow.operators.reshaping import from_database, to_database
+from tillflow.operators.reshaping import control_totals, from_database, to_database
+from tillflow.plans.pricing import with_stored_totals
 from tillflow.sources import exchange, jdbc
+from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import materialize
-from tillflow.sources.shop import empty_shop, open_shop
-from tillflow.sources.snapshots import Append, concurrently, schema_text
+from tillflow.sources.shop import Shop, empty_shop, open_shop
+from tillflow.sources.snapshots import Append, ColumnsOf, Upsert, concurrently, schema_text
 
 
 def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -24,45 +30,80 @@ def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(rows.agg(F.lit(name).alias("table_name"), n_rows) for name, rows in tables.items())
 
 
+def dumped_tables(shop: Shop, orders_with_totals: DataFrame) -> dict[str, DataFrame]:
+    """What a dump holds: the shop's tables and categories, and `total_amount` on the orders."""
+    return {name: shop[name] for name in TABLES | CATEGORY_LIST} | {"shop_orders": orders_with_totals}
+
+
+def write_dump(tables: Mapping[str, DataFrame], folder: str, file_format: str = "csv") -> dict[str, DataFrame]:
+    """Write `dumped_tables` as one folder of files per table of the database, and return these as read back."""
+    spark = tables["shop_orders"].sparkSession
+
+    def dump(name: str) -> DataFrame:
+        rows = to_database(DATABASE_TABLES[name], tables[DATABASE_TABLES[name].home])
+        exchange.write_files(rows, f"{folder}/{name}", file_format)
+        return exchange.read_files(spark, f"{folder}/{name}", schema_text(rows), file_format)
+
+    written = concurrently(spark, (partial(dump, name) for name in DATABASE_TABLES))
+    return dict(zip(DATABASE_TABLES, written, strict=True))
+
+
 def dump_database(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, file_format: str = "csv"
 ) -> DataFrame:
     """Write the shop as the operational database's normalised tables, in CSV or JSON files to load it from.
 
-    The snapshot's notes name the `dump_dir`. Returns the number of rows in each table's files.
+    Orders carry their stored total, or else the computed one. The snapshot's notes name the `dump_dir`. Returns the
+    number of rows in each table's files.
     """
     shop = open_shop(spark, input_dir)
     draft = shop.draft(output_dir)
     folder = draft.notes["dump_dir"] = draft.path("dump")
-
-    def dump(name: str) -> DataFrame:
-        rows = to_database(DATABASE_TABLES[name], shop[DATABASE_TABLES[name].home])
-        exchange.write_files(rows, f"{folder}/{name}", file_format)
-        return exchange.read_files(spark, f"{folder}/{name}", schema_text(rows), file_format)
-
-    written = concurrently(spark, (partial(dump, name) for name in DATABASE_TABLES))
+    written = write_dump(dumped_tables(shop, with_stored_totals(shop)), folder, file_format)
     draft.commit()
-    return _row_counts(dict(zip(DATABASE_TABLES, written, strict=True)))
+    return _row_counts(written)
 
 
 def restore_database(spark: SparkSession, input_dir: str, output_dir: str, file_format: str = "csv") -> DataFrame:
-    """Build the exported tables from the operational database, given as a folder of dumps or as a `jdbc:` URL.
+    """Build the shop from the operational database's sixteen tables, given as a folder of dumps or as a `jdbc:` URL.
 
-    Records that cannot be parsed are quarantined. Returns the number of rows in each table.
+    Order totals are kept as stored, never recomputed: they lie in the files of `shop_orders`, and are read as the table
+    `order_totals`. Records that cannot be parsed are quarantined. Returns control totals of every column as written.
     """
-    shop, database, damaged = empty_shop(spark), {}, []
-    for name, table in DATABASE_TABLES.items():
-        declared = to_database(table, shop[table.home])
+    shop = empty_shop(spark)
+    layouts = dumped_tables(shop, shop["shop_orders"].withColumn("total_amount", money(F.lit(None))))
+
+    def read(name: str) -> tuple[DataFrame, DataFrame | None]:
+        declared = to_database(DATABASE_TABLES[name], layouts[DATABASE_TABLES[name].home])
         if input_dir.startswith("jdbc:"):
             typed = [F.col(column).cast(data_type) for column, data_type in declared.dtypes]
-            database[name] = jdbc.read_table(spark, input_dir, name).select(*typed)
-        else:
-            records = exchange.read_files(spark, f"{input_dir}/{name}", schema_text(declared), file_format)
-            database[name], unreadable = exchange.split_damaged(materialize(records))
-            damaged.append(unreadable.select(F.lit(name).alias("table_name"), exchange.RAW_RECORD))
-    tables = {name: as_rows_of(shop[name], rows) for name, rows in from_database(database).items()}
-    restored = shop.publish(output_dir, **tables, **({"quarantine": union_all(damaged)} if damaged else {}))
-    return _row_counts({name: restored[name] for name in TABLES})
+            return jdbc.read_table(spark, input_dir, name).select(*typed), None
+        records = exchange.read_files(spark, f"{input_dir}/{name}", schema_text(declared), file_format)
+        sound, unreadable = exchange.split_damaged(materialize(records))
+        return sound, unreadable.select(F.lit(name).alias("table_name"), exchange.RAW_RECORD)
+
+    loaded, damaged = zip(*concurrently(spark, (partial(read, name) for name in DATABASE_TABLES)), strict=True)
+    tables = from_database(dict(zip(DATABASE_TABLES, loaded, strict=True)))
+    draft = shop.draft(output_dir)
+    writes = (partial(draft.write, name, as_rows_of(layouts[name], rows)) for name, rows in tables.items())
+    written = concurrently(spark, writes)
+    draft.commit(
+        shop_orders=ColumnsOf("shop_orders", TABLES["shop_orders"]),
+        order_totals=ColumnsOf("shop_orders", TOTALS_SCHEMA),
+        quarantine=None if damaged[0] is None else union_all(damaged),
+    )
+    return union_all(map(control_totals, tables, written))
+
+
+def attach_logs(spark: SparkSession, input_dir: str, output_dir: str, logs_dir: str) -> DataFrame:
+    """Give a shop the newer logs in another folder, and count their rows. Entries that it has applied stay applied."""
+    shop, folder = open_shop(spark, input_dir), Folder(spark, logs_dir)
+    newer = open_shop(spark, logs_dir).tables
+    logs = {log: newer[log] for log in LOGS if folder.has(f"{log}.parquet")}
+    if not logs:
+        raise ValueError(f"{logs_dir} holds no log")
+    attached = replace(shop, tables={**shop.tables, **logs}).publish(output_dir)
+    return _row_counts({log: attached[log] for log in logs})
 
 
 def append_rows(
@@ -70,7 +111,8 @@ def append_rows(
 ) -> DataFrame:
     """Insert Parquet rows into one table, unchecked, and return them as inserted.
 
-    Columns that the rows omit take their defaults, and an omitted id counts on from the table's largest.
+    Columns that the rows omit take their defaults, and an omitted id counts on from the table's largest. Derived
+    tables are left out, except for the stored totals of orders that gain no line.
     """
     shop = open_shop(spark, input_dir)
     rows = spark.read.parquet(rows_dir)
@@ -79,7 +121,10 @@ def append_rows(
     if primary_key(table) not in rows.columns:
         rows = assign_ids(rows, shop[table], rows.columns)
     inserted = with_defaults(table, rows, instant(clock)).to(shop[table].schema)
-    shop.publish(output_dir, **{table: Append(inserted)})
+    changes = shop.without_derived_tables() | {table: Append(inserted)}
+    if "order_totals" in shop and table == "order_detail":
+        changes["order_totals"] = Upsert(shop["order_totals"].limit(0), inserted.select("order_id").distinct())
+    shop.publish(output_dir, **changes)
     return inserted
 
 

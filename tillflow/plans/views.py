@@ -13,6 +13,10 @@ def _registered(name: str, view: DataFrame) -> DataFrame:
     return view
 
 
+def _of_product(view: DataFrame, product_id: int | None) -> DataFrame:
+    return view if product_id is None else view.where(F.col("product_id") == product_id)
+
+
 def order_full_info(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show every order line with its order, customer address, employee, product and line code."""
     shop = open_shop(spark, input_dir)
@@ -23,7 +27,11 @@ def order_full_info(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def product_inventory(
-    spark: SparkSession, input_dir: str, city: str | None = None, product_name: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    city: str | None = None,
+    product_name: str | None = None,
+    product_id: int | None = None,
 ) -> DataFrame:
     """Show the stock of each product in each warehouse; of one city or product if given, ignoring case."""
     shop = open_shop(spark, input_dir)
@@ -32,13 +40,14 @@ def product_inventory(
     for column, wanted in (("warehouse_city", city), ("product_name", product_name)):
         if wanted is not None:
             view = view.where(F.lower(column) == F.lower(F.lit(wanted)))
-    return view
+    return _of_product(view, product_id)
 
 
-def product_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show every stored review with its product's name."""
+def product_reviews(spark: SparkSession, input_dir: str, product_id: int | None = None) -> DataFrame:
+    """Show every stored review with its product's name; of one product if given."""
     shop = open_shop(spark, input_dir)
-    return _registered("product_reviews", views.product_reviews(shop["customer_products"], shop["products"]))
+    view = _registered("product_reviews", views.product_reviews(shop["customer_products"], shop["products"]))
+    return _of_product(view, product_id)
 
 
 def customer_directory(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,14 +7,17 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.model.schema import SCHEMAS
+from tillflow.model.schema import CATEGORY_LIST, SCHEMAS, primary_key
 from tillflow.session import apply_defaults
 from tillflow.sources.folders import Folder
-from tillflow.sources.snapshots import Draft, Snapshot
+from tillflow.sources.snapshots import Append, Change, Draft, Snapshot
 
 # Changes that keep a snapshot from even pointing at the tables that hold password hashes.
 WITHOUT_CREDENTIALS = dict.fromkeys(["accounts", "app_requests", "db_calls"])
 
+# For each log, the table of the ids whose entries have been applied to the shop or refused.
+APPLIED = {"db_calls": "applied_calls", "app_requests": "applied_requests"}
+
 
 def log_entries(log: DataFrame, ops: str | Sequence[str] | None, *columns: str) -> DataFrame:
     """Each entry of the given ops once, with its id, `ts`, `op` and `columns`. None selects every op.
@@ -45,6 +48,28 @@ class Shop(Snapshot):
         """The distinct logged storefront requests of the given ops."""
         return log_entries(self["app_requests"], ops, *columns)
 
+    def new_calls(self, ops: str | Sequence[str] | None, *columns: str) -> DataFrame:
+        """The distinct database calls of the given ops that no earlier job has applied to this shop."""
+        return self.unapplied("db_calls", self.calls(ops, *columns))
+
+    def unapplied(self, log: str, entries: DataFrame) -> DataFrame:
+        """The rows whose id in the given log no earlier job has recorded with `applying`."""
+        if APPLIED[log] not in self:
+            return entries
+        return entries.join(self[APPLIED[log]], primary_key(log), "left_anti").select(entries.columns)
+
+    def without_derived_tables(self) -> dict[str, Change]:
+        """Changes that leave out what earlier jobs computed from the tables, for a job that makes it stale.
+
+        Order totals stay, as a restored one may not follow from any line. The job must keep them right itself.
+        """
+        return dict.fromkeys(self.tables.keys() - {*SCHEMAS, *APPLIED.values(), "order_totals"})
+
+
+def applying(entries: DataFrame, log: str = "db_calls") -> dict[str, Change]:
+    """The change that records log entries as dealt with, so that a job which reads the output passes over them."""
+    return {APPLIED[log]: Append(entries.select(primary_key(log)))}
+
 
 def empty_shop(spark: SparkSession) -> Shop:
     """A shop whose tables and logs have no rows."""
@@ -56,5 +81,6 @@ def open_shop(spark: SparkSession, input_dir: str) -> Shop:
     """Open an export, which holds one `<table>.parquet` per table, or the output folder of an earlier job."""
     folder = Folder(spark, input_dir)
     declared = empty_shop(spark).tables
-    exported = {name: table | {"paths": [folder / f"{name}.parquet"]} for name, table in declared.items()}
+    present = (name for name in declared if name not in CATEGORY_LIST or folder.has(f"{name}.parquet"))
+    exported = declared | {name: declared[name] | {"paths": [folder / f"{name}.parquet"]} for name in present}
     return replace(Shop.latest(spark, input_dir) or Shop(spark, exported), input_dir=folder.path)

@@ -27,6 +27,9 @@ VERSION_PATTERN = "v" + "[0-9]" * 8 + "-*"
 # A table is written out whole again once this many upserts lie on top of it.
 MAX_UPSERTS = 8
 
+# Whenever this many appended parts are of one generation, they are merged into a part of the next.
+MERGED_APPENDS = 8
+
 # Independent tables are written side by side, so that one table's last tasks don't leave the cluster idle.
 CONCURRENT_WRITES = 6
 
@@ -61,8 +64,16 @@ class Empty:
         return cls(schema_text(rows))
 
 
+@dataclass(frozen=True)
+class ColumnsOf:
+    """Read the files of a table that the draft has written under another schema. Columns that they lack are null."""
+
+    table: str
+    schema: str
+
+
 # A plain DataFrame replaces the table whole, and None leaves it out of the snapshot.
-Change = DataFrame | Append | Upsert | Empty | None
+Change = DataFrame | Append | Upsert | Empty | ColumnsOf | None
 
 
 @dataclass(frozen=True)
@@ -149,12 +160,14 @@ class Draft[S: Snapshot]:
                 self._tables.pop(name, None)
             case Empty(schema):
                 self._tables[name] = {"schema": schema, "paths": []}
+            case ColumnsOf(table, schema):
+                self._tables[name] = self._tables[table] | {"schema": " ".join(schema.split())}
             case Append(rows) | Upsert(rows) if not earlier.get("paths"):
                 self._apply(name, rows)
             case Append(rows) if upserts:
                 self._apply(name, self._read(name).unionByName(rows))
             case Append(rows):
-                self._tables[name] = {"schema": schema_text(rows), "paths": [*earlier["paths"], self._save(name, rows)]}
+                self._append(name, earlier, rows)
             case Upsert(rows, keys):
                 upserts = [*upserts, self._save_upsert(name, rows, keys)]
                 self._tables[name] = earlier | {"schema": schema_text(rows), "upserts": upserts}
@@ -163,6 +176,17 @@ class Draft[S: Snapshot]:
             case rows:
                 self._tables[name] = {"schema": schema_text(rows), "paths": [self._save(name, rows)]}
 
+    def _append(self, name: str, earlier: dict, rows: DataFrame) -> None:
+        """Merge parts as a counter carries digits, so that their number grows with the log of the appends."""
+        n_appends, schema, paths = earlier.get("n_appends", 0) + 1, schema_text(rows), earlier["paths"]
+        n_kept, counter = len(paths), n_appends
+        while counter % MERGED_APPENDS == 0:
+            n_kept, counter = n_kept - (MERGED_APPENDS - 1), counter // MERGED_APPENDS
+        if n_kept < len(paths):
+            rows = self._base.spark.read.schema(schema).parquet(*paths[n_kept:]).unionByName(rows)
+        paths = [*paths[:n_kept], self._save(name, rows)]
+        self._tables[name] = {"schema": schema, "paths": paths, "n_appends": n_appends}
+
     def _read(self, name: str) -> DataFrame:
         return Snapshot(self._base.spark, self._tables)[name]
 
