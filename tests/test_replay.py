@@ -2,6 +2,7 @@
 
 from collections import Counter
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
@@ -12,6 +13,7 @@ from tillflow.model.schema import TABLES
 from tillflow.operators.stored_carts import cart_lines
 from tillflow.plans.replay import replay_database_calls
 from tillflow.replay import database
+from tillflow.replay.ledger import Ledger
 from tillflow.sources.shop import Shop, open_shop
 
 
@@ -95,3 +97,25 @@ def test_a_stopped_replay_goes_on_from_its_last_finished_stage(spark, make_shop,
     after = open_shop(spark, out)
     assert rows(after["order_detail"], "order_id", "product_id", "subtotal") == [(50, None, 1), (50, None, 14)]
     assert rows(after["bills"], "order_id", "status") == [(50, "paid")]
+
+
+def test_long_chains_of_rekeys_settle_in_a_few_passes_that_leave_other_calls_alone(spark, make_shop):
+    def rekey(old: int, new: int) -> dict:
+        return {"op": "rekey_product", "product_id": old, "new_product_id": new}
+
+    onward = [rekey(1, 1001), *(rekey(number, number + 1) for number in range(1001, 2000))]
+    onward.insert(500, {"op": "set_price", "product_id": 1500, "amount": Decimal(7)})
+    to_and_fro = [rekey(2, 9), rekey(9, 2)] * 500
+    bystanders = [{"op": "set_price", "product_id": product, "amount": Decimal(1)} for product in range(5000, 9000)]
+    shop = open_shop(spark, make_shop(products=[{}, {}], db_calls=[*onward, *to_and_fro, *bystanders]))
+
+    with patch.object(Ledger, "look_up", autospec=True, side_effect=Ledger.look_up) as looked_up:
+        judged = database.catalogue_stage(shop, None)["catalogue_calls"].where("op = 'rekey_product'")
+    passes = [call.args[1] for call in looked_up.call_args_list if "old" in call.args[3]]
+    assert len(passes) <= 10
+    assert all(calls.count() <= 2001 for calls in passes[1:])
+    assert rows(judged.groupBy("outcome", "old.handle", "old.price").count()) == [
+        ("rekeyed", 1, 7, 500),
+        ("rekeyed", 1, 10, 500),
+        ("rekeyed", 2, 10, 1000),
+    ]

@@ -64,7 +64,7 @@ def _extended(table: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 def catalogue_stage(shop: Shop, _: Snapshot) -> dict[str, DataFrame]:
     """Number the calls, settle the catalogue's, and find the product and code that every call and basket means."""
-    calls = numbered(shop["db_calls"].drop("logged_at").distinct(), CALL_ORDER, "turn")
+    calls = numbered(shop.unapplied("db_calls", shop["db_calls"].drop("logged_at").distinct()), CALL_ORDER, "turn")
     order_calls = _of(calls, "create_order").select(*HEADER, "user_id", "employee_id", "status", "discount_id", "body")
     order_calls = materialize(orders.read_order_calls(order_calls))
     items = orders.basket_items(order_calls, HEADER)
@@ -264,7 +264,11 @@ def _final_totals(shop: Shop, done: Snapshot, final_lines: DataFrame) -> DataFra
     moves = lines.line_moves(_all_lines(shop, done), done["line_calls"])
     code_facts = done["catalogue_facts"].unionByName(lines.use_facts(done["code_uses"]))
     all_orders = _all_orders(shop, done).drop("turn")
-    return lines.final_totals(all_orders, final_lines, moves, shop["discounts"], code_facts).select(*TOTALS)
+    totals = lines.final_totals(all_orders, final_lines, moves, shop["discounts"], code_facts).select(*TOTALS)
+    if "order_totals" not in shop:
+        return totals
+    untouched = shop["order_totals"].join(moves.where(F.col("turn") > EXPORTED), "order_id", "left_anti")
+    return update_rows(totals, untouched)
 
 
 def final_tables(shop: Shop, done: Snapshot) -> dict[str, DataFrame]:

@@ -14,7 +14,8 @@ from tillflow.model.schema import primary_key
 from tillflow.operators import cascades
 from tillflow.operators.orders import order_outcome
 from tillflow.operators.relational import join_summary, union_all
-from tillflow.replay.ledger import EXPORTED, NEVER, Ledger, key_of, on_outcome
+from tillflow.replay.ledger import EXPORTED, NEVER, Ledger, among, key_of, on_outcome
+from tillflow.replay.rekey_chains import RekeyChains
 from tillflow.sources.snapshots import Snapshot
 
 # `until` is the turn up to which the id is in use.
@@ -76,15 +77,17 @@ def _removal_writes(ledger: Ledger, fields: tuple[str, ...]) -> list[Column]:
     ]
 
 
+def _rekey_chains(calls: DataFrame, fields: tuple[str, ...]) -> RekeyChains:
+    removals = calls.where(F.col("op").isin(*cascades.DELETE_OPS, *cascades.REKEY_OPS))
+    moves = removals.select("turn", _old_key().alias("source"), _new_key().alias("target"))
+    return RekeyChains(moves, carried=("until", "handle", *fields))
+
+
 def _exported(ledger: Ledger, table: str, **values) -> Column:
     row_id = F.col(primary_key(table))
     return ledger.fact(key_of(table, row_id), **{"until": NEVER, "handle": row_id, "tenure": row_id} | values)
 
 
-def _among(facts: DataFrame, keys: DataFrame) -> DataFrame:
-    return join_summary(facts, keys.select("key").distinct(), "key", "left_semi")
-
-
 def exported_catalogue(shop: Snapshot, category_deletes: DataFrame, named_keys: DataFrame) -> DataFrame:
     """Facts about the exported products and codes that a call names, or that go with their category."""
     first_deletes = category_deletes.groupBy("category_id").agg(F.min("turn").alias("until"))
@@ -95,7 +98,7 @@ def exported_catalogue(shop: Snapshot, category_deletes: DataFrame, named_keys:
 
     both = facts("products", price=F.col("price"), category_id=F.col("category_id")).unionByName(facts("discounts"))
     is_doomed = F.col("until") < NEVER
-    return both.where(is_doomed).unionByName(_among(both.where(~is_doomed), named_keys))
+    return both.where(is_doomed).unionByName(among(both.where(~is_doomed), named_keys))
 
 
 def exported_parties(shop: Snapshot, named_keys: DataFrame) -> DataFrame:
@@ -120,7 +123,7 @@ def exported_parties(shop: Snapshot, named_keys: DataFrame) -> DataFrame:
             PARTIES.fact(key_of("shop_orders", "order_id"), billed=True),
         ),
     ]
-    return _among(union_all(facts), named_keys)
+    return among(union_all(facts), named_keys)
 
 
 def with_category_end(changes: DataFrame, category_deletes: DataFrame) -> DataFrame:
@@ -149,7 +152,8 @@ def settle_catalogue(changes: DataFrame, removals: DataFrame, given: DataFrame)
     change = CATALOGUE.fact(F.when(is_valid_change, _old_key()), handle=birth, tenure=birth, **values)
     calls = union_all([changes.withColumns({"table_name": F.lit("products"), "row_id": F.col("product_id")}), removals])
     writes = [change, *_removal_writes(CATALOGUE, CATALOGUE_FIELDS)]
-    judged, facts = CATALOGUE.settle(calls, given, {"old": _old_key(), "new": _new_key()}, outcome, writes)
+    chains = _rekey_chains(calls, CATALOGUE_FIELDS)
+    judged, facts = CATALOGUE.settle(calls, given, {"old": _old_key(), "new": _new_key()}, outcome, writes, chains)
     return judged.withColumn("product_id", F.coalesce(birth, field_of("old"))), facts
 
 
@@ -212,7 +216,7 @@ def settle_parties(calls: DataFrame, given: DataFrame) -> tuple[DataFrame, DataF
         PARTIES.fact(on_outcome(key_of("accounts", "old.owner"), "deleted"), count=-1),
         *_removal_writes(PARTIES, PARTY_FIELDS),
     ]
-    judged, facts = PARTIES.settle(calls, given, party_reads(), outcome, writes)
+    judged, facts = PARTIES.settle(calls, given, party_reads(), outcome, writes, _rekey_chains(calls, PARTY_FIELDS))
     return judged.withColumn("handle", F.coalesce(on_outcome(_fresh_token(), "created"), field_of("old"))), facts
 
 

@@ -1,18 +1,26 @@
 """Dated facts about keys, and as-of lookups among them."""
 
-from collections.abc import Mapping, Sequence
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.relational import union_all
+from tillflow.operators.relational import join_summary, union_all
 from tillflow.operators.timeline import Timeline, latest, running_sum
 from tillflow.sources.scratch import materialize
+from tillflow.sources.snapshots import replace_keys
 
 # The turn of what the export already holds, and a turn that no log reaches.
 EXPORTED = 0
 NEVER = 2**62
 
+# Ordinary logs settle within this many passes.
+PLAIN_PASSES = 4
+
 
 def key_of(space: str | Column, *parts: Column | str) -> Column:
     """The key of something in a space of keys, or null if a part is null."""
@@ -25,6 +33,26 @@ def on_outcome(value: Column, *outcomes: str) -> Column:
     return F.when(F.col("outcome").isin(*outcomes), value)
 
 
+@dataclass(frozen=True)
+class Revised:
+    """A stored table of which some rows have been replaced. Only these are ever written again."""
+
+    original: DataFrame
+    key: tuple[str, ...]
+    newer: DataFrame | None = None
+
+    def rows(self) -> DataFrame:
+        """The table as it now is."""
+        return self.original if self.newer is None else self._over(self.original, self.newer)
+
+    def replacing(self, stored: DataFrame) -> Revised:
+        """The table with these rows in place of those that have their keys."""
+        return replace(self, newer=stored if self.newer is None else materialize(self._over(self.newer, stored)))
+
+    def _over(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return replace_keys(older, newer.select(*self.key), newer)
+
+
 class Ledger:
     """The fields that facts can have, with their types.
 
@@ -67,22 +95,69 @@ class Ledger:
         return rows.drop(*keys).join(answers, list(row_id), "left")
 
     def settle(
-        self, calls: DataFrame, given: DataFrame, reads: Mapping[str, Column], outcome: Column, writes: Sequence[Column]
+        self,
+        calls: DataFrame,
+        given: DataFrame,
+        reads: Mapping[str, Column],
+        outcome: Column,
+        writes: Sequence[Column],
+        look_ahead: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ) -> tuple[DataFrame, DataFrame]:
         """Judge calls that depend on each other. Returns them with their `outcome`, and all facts with theirs added.
 
-        All calls are judged at once against the `given` facts and those of the pass before, until a pass changes
-        nothing. As a call reads only earlier turns, that is exactly what judging them one by one gives. The number
-        of passes is the length of the longest chain of calls that overturn each other, not the length of the log.
+        All calls are judged at once against the `given` facts. Each further pass judges only the calls that read a key
+        whose facts have changed before their turn, against the facts of just their keys, until there are none. As a
+        call reads only earlier turns, that is exactly what judging them one by one gives.
+
+        A pass moves a change one call along a chain. If that has not sufficed after `PLAIN_PASSES`, `look_ahead` gets
+        the calls from before and after each pass, and guesses what some of them will read in the end. Its guesses are
+        judged again, so they can only change the number of passes.
         """
-        trace = F.struct(F.array(*reads.values()).alias("reads"), F.array(*writes).alias("writes"))
+        keys = F.array(*reads.values()).alias("reads")
+        trace = F.struct(keys, F.filter(F.array(*writes), lambda fact: fact["key"].isNotNull()).alias("writes"))
         nothing = F.lit(None).cast(f"struct<{', '.join(f'{name}: {kind}' for name, kind in self._fields.items())}>")
-        calls = calls.withColumns(dict.fromkeys(reads, nothing)).withColumn("_trace", F.lit(None))
-        facts = given = self.condense(given)
-        while True:
-            judged = self.look_up(calls, facts, reads).withColumn("outcome", outcome)
-            traced = judged.withColumnRenamed("_trace", "_before").withColumn("_trace", trace)
-            calls = materialize(traced.withColumn("_same", F.equal_null("_trace", "_before")).drop("_before"))
-            facts = given.unionByName(calls.select("turn", F.inline("_trace.writes")).dropna(subset="key"))
-            if calls.where(~F.col("_same")).isEmpty():
-                return calls.drop("_trace", "_same"), facts
+        given = self.condense(given)
+
+        def judge(informed: DataFrame) -> DataFrame:
+            judged = informed.withColumnRenamed("_trace", "_before").withColumn("outcome", outcome)
+            return materialize(judged.withColumn("_trace", trace))
+
+        def with_facts_of(rows: DataFrame) -> DataFrame:
+            return given.unionByName(rows.select("turn", F.inline("_trace.writes")).dropna(subset="key"))
+
+        no_writes = F.slice(F.array(self.fact(F.lit(""))), 1, 0).alias("writes")
+        unread = calls.withColumns(dict.fromkeys(reads, nothing)).withColumn("_trace", F.struct(keys, no_writes))
+        judged = judge(self.look_up(unread, given, reads))
+        current, guesses = Revised(judged.drop("_before"), ("turn",)), []
+        for pass_no in count(2):
+            before = current.rows()
+            turns = union_all([_overturned(before, judged), *(guessed.select("turn") for guessed in guesses)])
+            doubtful = materialize(before.join(turns, "turn", "left_semi"))
+            if doubtful.isEmpty():
+                return before.drop("_trace"), with_facts_of(before)
+            facts = among(with_facts_of(before), doubtful.select(F.explode("_trace.reads").alias("key")))
+            judged = judge(self.look_up(doubtful, materialize(facts), reads))
+            current = current.replacing(judged.drop("_before"))
+            guesses = [judge(look_ahead(before, current.rows()))] if look_ahead and pass_no > PLAIN_PASSES else []
+            for guessed in guesses:
+                current, judged = current.replacing(guessed.drop("_before")), judged.unionByName(guessed)
+
+
+def among(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The facts about the given keys."""
+    return join_summary(facts, keys.select("key").distinct(), "key", "left_semi")
+
+
+def readers_of(changes: DataFrame, questions: DataFrame) -> DataFrame:
+    """The questions `(turn, key, ...)` that come after one of the changes `(turn, key)` to their key."""
+    first = changes.groupBy("key").agg(F.min("turn").alias("_since"))
+    return join_summary(questions, first, "key", "inner").where(F.col("turn") > F.col("_since")).drop("key", "_since")
+
+
+def _overturned(calls: DataFrame, judged: DataFrame) -> DataFrame:
+    """The turns of the calls whose facts the newly judged ones have changed, or that now ask for other keys."""
+    now, before = F.col("_trace.writes"), F.col("_before.writes")
+    changed = F.concat(F.array_except(now, before), F.array_except(before, now))["key"]
+    changes = judged.select("turn", F.explode(changed).alias("key"))
+    readers = readers_of(changes, calls.select("turn", F.explode("_trace.reads").alias("key")))
+    return readers.union(judged.where(~F.equal_null("_trace.reads", "_before.reads")).select("turn"))

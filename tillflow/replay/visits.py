@@ -13,13 +13,14 @@ from tillflow.operators import live_carts
 from tillflow.operators.live_carts import ITEM, LOAD, ORDER, READ, SYNC
 from tillflow.operators.relational import REQUEST_ORDER, union_all
 from tillflow.operators.timeline import Timeline, latest, position, running_sum
-from tillflow.replay.ledger import Ledger, key_of
+from tillflow.replay.ledger import Ledger, Revised, among, key_of, readers_of
 from tillflow.sources.scratch import materialize
 from tillflow.sources.snapshots import replace_keys
 
 CART_OPS = ("cart_add", "cart_remove", "cart_read", "cart_load", "cart_sync", "checkout")
 
 _COUNTS = Ledger()
+_STEP = ("turn", "step_no")
 
 
 def authorise(requests: DataFrame, replayed_tokens: DataFrame) -> DataFrame:
@@ -50,33 +51,44 @@ def cart_effects(steps: DataFrame, stored: DataFrame) -> DataFrame:
     """What the steps order (`action` is ORDER) and store (SYNC), each with its `quantity`.
 
     The steps come with their request's `turn`. They are replayed on a guess of the stock and stored lines that each
-    finds, and the customers whose guesses the effects prove wrong are replayed again until there are none.
+    finds. A step is looked up again only if the effects have changed one of its keys before its turn, and a customer is
+    replayed again only if that proves a guess wrong.
     """
     product, item, cart = key_of("stock", "product_id"), key_of("item", *ITEM), key_of("cart", "customer_id")
     storing = [_COUNTS.fact(item, count=1), _COUNTS.fact(cart, count=1)]
     questions = {"sold": product, "stored": F.when(F.col("action").isin(LOAD, READ), cart).otherwise(item)}
+    asked = F.explode(F.array(*questions.values())).alias("key")
     turns = steps.where(F.col("step_no") == 0).select("request_id", "turn")
     exported = _COUNTS.condense(_COUNTS.record(stored, *storing))
 
     def guess(earlier: DataFrame, facts: DataFrame) -> DataFrame:
-        found = _COUNTS.look_up(earlier, facts, questions, ["turn", "step_no"])
+        found = _COUNTS.look_up(earlier, facts, questions, _STEP)
         # Only whether the stock covers an add is kept, so that other changes in stock don't count as a wrong guess.
         covered = F.when(F.col("quantity") <= F.col("available") - F.col("sold.count"), F.col("quantity"))
         finding = F.struct(covered.alias("available"), holds(F.col("stored.count") > 0).alias("is_stored"))
         return materialize(found.withColumns({"finding": finding, "was_right": finding.eqNullSafe(F.col("finding"))}))
 
-    guessed = guess(steps.withColumn("finding", F.lit(None)), exported)
-    effects = materialize(_replay(guessed, stored))
-    while True:
+    def facts_of(effects: DataFrame) -> DataFrame:
         dated = effects.join(turns, "request_id")
         sales = _COUNTS.record(dated.where(F.col("action") == ORDER), _COUNTS.fact(product, count=F.col("quantity")))
-        synced = _COUNTS.record(dated.where(F.col("action") == SYNC), *storing)
-        guessed = guess(guessed, union_all([exported, sales, synced]))
-        doubtful = guessed.where(~F.col("was_right")).select("customer_id")
+        return sales.unionByName(_COUNTS.record(dated.where(F.col("action") == SYNC), *storing))
+
+    guessed = Revised(guess(steps.withColumn("finding", F.lit(None)), exported), _STEP)
+    changed = effects = materialize(_replay(guessed.rows(), stored))
+    while True:
+        readers = readers_of(facts_of(changed), steps.select(*_STEP, asked))
+        affected = materialize(guessed.rows().join(readers, list(_STEP), "left_semi"))
+        facts = materialize(among(exported.unionByName(facts_of(effects)), affected.select(asked)))
+        checked = guess(affected, facts)
+        doubtful = checked.where(~F.col("was_right")).select("customer_id")
         if doubtful.isEmpty():
             return effects
-        doubtful = materialize(doubtful.distinct())
-        again = _replay(*(rows.join(doubtful, "customer_id", "left_semi") for rows in (guessed, stored)))
+        guessed, doubtful = guessed.replacing(checked), materialize(doubtful.distinct())
+        own_steps, own_lines, replaced = (
+            rows.join(doubtful, "customer_id", "left_semi") for rows in (guessed.rows(), stored, effects)
+        )
+        again = materialize(_replay(own_steps, own_lines))
+        changed = again.exceptAll(replaced).union(replaced.exceptAll(again))
         effects = materialize(replace_keys(effects, doubtful, again))
 
 
