@@ -1,34 +1,45 @@
 """Streams give the same result after a stop, and whatever the order and repetition of their deliveries."""
 
+from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.shops import at, write_table
-from tests.support import assert_matches_statement, query, rows
+from tests.support import assert_matches_statement, query, rows, settings
+from tillflow.operators.key_ranges import fetch, laid_out
 from tillflow.sources.shop import open_shop
 from tillflow.sources.snapshots import Draft
+from tillflow.statements import stated_jobs
 from tillflow.streaming import database, storefront
 
 HOUR = 3600
+BOTH = (False, True)
 
 
 @pytest.fixture
 def deliver(spark, tmp_path, out):
     """Put one more file into a live inbox and run a job on what is new."""
 
-    def run(job, shop: str, log: str, new_rows: list[dict]):
+    def run(job, shop: str, log: str, new_rows: list[dict], **options):
         inbox = tmp_path / "inbox"
         write_table(inbox / f"{len(list(inbox.glob('*')))}.parquet", log, new_rows)
-        return job(spark, shop, out, str(inbox))
+        return job(spark, shop, out, str(inbox), **options)
 
     return run
 
 
-@pytest.mark.parametrize("stops_after_commit", [False, True])
 @pytest.mark.parametrize(
-    "job", [storefront.stream_request_ingest, storefront.stream_sessions, database.stream_trending]
+    ("job", "stops_after_commit"),
+    [
+        *product([storefront.stream_request_ingest, storefront.stream_sessions, database.stream_trending], BOTH),
+        (database.stream_inventory, True),
+        (database.stream_order_totals, False),
+        (storefront.stream_cart_state, False),
+        (storefront.stream_failed_logins, True),
+        (storefront.stream_latency_monitor, True),
+    ],
 )
 def test_a_stopped_stream_resumes_without_losing_or_repeating_a_row(
     spark, crowded, out, monkeypatch, job, stops_after_commit
@@ -95,3 +106,65 @@ def test_a_late_delete_takes_back_an_update_that_came_before_it(spark, make_shop
     assert rows(deliver(database.stream_order_totals, shop, "db_calls", [update]), "order_id") == [(1,), (2,)]
     delete = {"op": "delete_line", "line_id": 1, "logged_at": at(99 * HOUR)}
     assert rows(deliver(database.stream_order_totals, shop, "db_calls", [delete]), "order_id") == [(1,)]
+
+
+@pytest.mark.parametrize(
+    ("job", "log"),
+    [
+        (database.stream_inventory, "db_calls"),
+        (storefront.stream_cart_state, "app_requests"),
+        (storefront.stream_sessions, "app_requests"),
+        (storefront.stream_failed_logins, "app_requests"),
+    ],
+)
+def test_an_inbox_holds_only_its_last_hour_and_gives_all_once_closed(spark, crowded, tmp_path, out, job, log):
+    inbox = str(tmp_path / "inbox")
+    open_shop(spark, crowded)[log].write.parquet(inbox)
+    job(spark, crowded, out, inbox)
+    state = open_shop(spark, out)
+    assert state["pending_rows"].count() < state["arrived_rows"].count()
+    assert_matches_statement_or_backfill(spark, job(spark, crowded, out, inbox, close=True), job, crowded)
+    assert open_shop(spark, out)["pending_rows"].isEmpty()
+
+
+def assert_matches_statement_or_backfill(spark, result, job, shop: str) -> None:
+    if job.__name__ in stated_jobs():
+        assert_matches_statement(result.toArrow(), job.__name__, shop)
+    else:
+        assert rows(result) == rows(job(spark, shop, batches=1))
+
+
+def test_closing_raises_the_alerts_of_the_last_windows(spark, make_shop, deliver):
+    shop, failures = make_shop(), [{"op": "login", "username": "nobody"}] * 6
+    assert deliver(storefront.stream_failed_logins, shop, "app_requests", failures).isEmpty()
+    alerts = deliver(storefront.stream_failed_logins, shop, "app_requests", [], close=True)
+    assert rows(alerts) == [("nobody", at(-300), 6, 0), ("nobody", at(0), 6, 0)]
+
+
+def test_the_monitor_counts_a_file_that_is_days_late_once(spark, make_shop, deliver):
+    def lookup(request_id: int, hour: float, seconds: float) -> dict:
+        return {"op": "lookup", "request_id": request_id, "ts": at(hour * HOUR), "elapsed_s": seconds}
+
+    shop = make_shop()
+    deliver(storefront.stream_latency_monitor, shop, "app_requests", [lookup(1, 0, 1.0), lookup(2, 96, 5.0)])
+    late = [lookup(1, 0, 1.0), lookup(3, 0.5, 2.0), lookup(3, 0.5, 2.0), lookup(4, 0.5, float("nan"))]
+    result = deliver(storefront.stream_latency_monitor, shop, "app_requests", late)
+    assert rows(result) == [(at(0), "lookup", 2, 1.5, 2.0), (at(96 * HOUR), "lookup", 1, 5.0, 5.0)]
+
+
+def test_the_ranking_expires_an_hour_after_the_time_that_the_log_has_reached(spark, make_shop, deliver, out):
+    shop = make_shop(products=[{}], shop_orders=[{}], order_detail=[{}])
+    received = {"op": "set_status", "order_id": 1, "status": "received", "ts": at(5 * HOUR)}
+    assert rows(deliver(database.stream_trending, shop, "db_calls", [received])) == [(1, 1, "thing", 1)]
+    assert rows(open_shop(spark, out)["ranking"], "expires_at") == [(at(6 * HOUR),)]
+
+
+def test_a_batch_reads_only_the_files_that_hold_its_ids(spark, out):
+    lines = spark.range(20_000).selectExpr("id * 7919 % 20000 AS order_id", "id AS line_id")
+    laid_out(lines).write.option("maxRecordsPerFile", 1000).parquet(out)
+    wanted = spark.createDataFrame([(3,), (3,), (None,), (19_998,)], "order_id bigint")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = fetch(spark.read.parquet(out), wanted)
+        assert sorted(row.order_id for row in found.collect()) == [3, 19_998]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2000

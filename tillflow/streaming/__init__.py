@@ -3,4 +3,7 @@
 Each job takes the shop's tables from `input_dir` and commits one snapshot to `output_dir` per batch. Given an
 `inbox`, it works off the files that have arrived there and can be run again as more come. Without one, it
 backfills: the log in `input_dir` is delivered in `batches` parts, in the order in which it was logged.
+
+Jobs that apply rows in the order of their events hold the last hour back, as rows for it may still come. Running one
+with `close` says that the log has ended, and settles that hour too. A backfill closes by itself.
 """

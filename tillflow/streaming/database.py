@@ -5,20 +5,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.amounts import sum_or_zero
+from tillflow.functions.amounts import or_zero
 from tillflow.functions.checks import is_one_of
 from tillflow.model.policy import EXPORT_TIME
 from tillflow.model.rules import ORDER_STATUSES
 from tillflow.operators import order_lines, ranking, stock
+from tillflow.operators.key_ranges import fetch, laid_out
 from tillflow.operators.orders import lines_of
-from tillflow.operators.pricing import with_total
-from tillflow.operators.relational import CALL_ORDER, join_summary, union_all
+from tillflow.operators.pricing import line_sums, with_total
+from tillflow.operators.relational import CALL_ORDER, join_summary
 from tillflow.sources.scratch import materialize
-from tillflow.sources.shop import Shop, open_shop
+from tillflow.sources.shop import Shop, applying, open_shop
 from tillflow.sources.snapshots import Append, Change, Empty, Upsert
 from tillflow.streaming.backfill import BACKFILL_BATCHES
 from tillflow.streaming.event_order import Period, run_in_event_order
-from tillflow.streaming.log_stream import LogStream
+from tillflow.streaming.log_stream import Feed, LogStream
 
 
 def stream_inventory(
@@ -27,26 +28,28 @@ def stream_inventory(
     output_dir: str | None = None,
     inbox: str | None = None,
     batches: int = BACKFILL_BATCHES,
+    close: bool = False,
 ) -> DataFrame:
     """Keep warehouse stock current under a stream of new order lines, and record the lines that were not filled."""
     shop = open_shop(spark, input_dir)
 
     def prepare(calls: DataFrame) -> DataFrame:
-        return stock.demand_of(calls).select(*CALL_ORDER, "product_id", "quantity")
+        return shop.unapplied("db_calls", stock.demand_of(calls)).select(*CALL_ORDER, "product_id", "quantity")
 
     def settle(state: Shop, period: Period) -> dict[str, Change]:
-        demand = materialize(period.rows())
+        demand = materialize(period.rows)
         products = demand.select("product_id").distinct()
         asked_for = join_summary(state["product_storage"], products, "product_id", "left_semi")
         allocation = materialize(stock.allocate(demand, asked_for, CALL_ORDER))
         return {
             "product_storage": Upsert(stock.closing_levels(allocation), ["stock_id"]),
             "shortfalls": Append(stock.shortfalls(allocation)),
+            **applying(demand),
         }
 
-    stream = LogStream(shop, "db_calls", ["insert_line"], output_dir, inbox, batches)
+    stream = LogStream(shop, Feed("db_calls", ["insert_line"], ["product_id", "quantity"]), output_dir, inbox, batches)
     opening = {"shortfalls": Empty("product_id bigint, ts timestamp_ntz, call_id bigint, units_short bigint")}
-    current = run_in_event_order(stream, opening, prepare, settle)["product_storage"]
+    current = run_in_event_order(stream, opening, prepare, settle, close)["product_storage"]
     left = current.select("stock_id", F.col("inventory").alias("inventory_after"))
     compared = shop["product_storage"].join(left, "stock_id")
     taken = (F.col("inventory") - F.col("inventory_after")).alias("taken")
@@ -63,36 +66,43 @@ def stream_order_totals(
     """Keep the totals of changed orders current under a stream of line inserts, updates and deletes.
 
     No call is too late. The edits of each line that a batch names are replayed from the start, and the orders
-    that the line was or now is found in are totalled again.
+    that the line was or now is found in are totalled again. The stored lines and their sums per order are laid out by
+    id once, so that a batch reads only the files that hold what it names.
     """
     shop = open_shop(spark, input_dir)
 
     def on_batch(state: Shop, calls: DataFrame) -> None:
-        orders, lines, discounts = state["shop_orders"], state["order_detail"], state["discounts"]
-        draft = stream.draft(state)
-        edits = draft.write("line_edits", Append(order_lines.line_edits(calls, orders, state["products"], discounts)))
-        named = calls.select("line_id").distinct()
-        history = join_summary(edits, named, "line_id", "left_semi").distinct()
-        effects = draft.write("line_effects", Upsert(order_lines.edit_effects(history, lines), named))
+        calls, discounts = shop.unapplied("db_calls", calls), state["discounts"]
+        draft, named = stream.draft(state), calls.select("line_id").distinct()
+        targets = fetch(state["order_sums"], calls.select("order_id"))
+        edits = draft.write("line_edits", Append(order_lines.line_edits(calls, targets, state["products"], discounts)))
+        history = materialize(join_summary(edits, named, "line_id", "left_semi").distinct())
+        replayed = order_lines.edit_effects(history, fetch(state["lines_by_id"], named))
+        effects = draft.write("line_effects", Upsert(replayed, named))
 
         old_and_new = join_summary(state["line_effects"].unionByName(effects), named, "line_id", "left_semi")
         affected = materialize(old_and_new.select("order_id").distinct())
         sums = (
-            union_all([effects, lines.select("order_id", F.col("subtotal").alias("change"))])
-            .join(affected, "order_id", "left_semi")
+            effects.join(affected, "order_id", "left_semi")
             .groupBy("order_id")
-            .agg(sum_or_zero("change").alias("line_sum"), F.max("changed_at").alias("changed_at"))
-            .dropna()
+            .agg(F.sum("change").alias("change"), F.max("changed_at").alias("changed_at"))
+            .join(fetch(state["order_sums"], affected), "order_id")
+            .withColumn("line_sum", or_zero("line_sum") + F.col("change"))
         )
-        totals = with_total(sums.join(orders, "order_id"), discounts, F.col("changed_at"))
+        totals = with_total(sums, discounts, F.col("changed_at"))
         draft.commit(changed_totals=Upsert(totals.select(state["changed_totals"].columns), affected))
 
+    stored_sums = shop["shop_orders"].join(line_sums(shop["order_detail"]), "order_id", "left")
     opening = {
+        "lines_by_id": laid_out(shop["order_detail"].select("line_id", "order_id", "subtotal")),
+        "order_sums": laid_out(stored_sums.select("order_id", "discount_order_id", "line_sum")),
         "line_edits": Empty("line_id bigint"),
         "line_effects": Empty("line_id bigint, order_id bigint, change decimal(38,2), changed_at timestamp_ntz"),
         "changed_totals": Empty("order_id bigint, line_sum decimal(38,2), total_amount decimal(38,2)"),
     }
-    stream = LogStream(shop, "db_calls", ["insert_line", "update_line", "delete_line"], output_dir, inbox, batches)
+    arguments = ["line_id", "order_id", "product_id", "quantity", "discount_id", "amount"]
+    feed = Feed("db_calls", ["insert_line", "update_line", "delete_line"], arguments)
+    stream = LogStream(shop, feed, output_dir, inbox, batches)
     return stream.run(opening, on_batch)["changed_totals"]
 
 
@@ -107,31 +117,44 @@ def stream_trending(
     """Keep the best-seller ranking current as orders enter and leave the received status.
 
     Spark's state holds each order's last call, so late and repeated calls do no harm. Only orders whose status
-    crosses into or out of received change the sales, and the ranking is published anew after every batch.
+    crosses into or out of received change the sales, and only their files of lines are read. The ranking is first
+    published at the clock's time, and anew after every batch at the time that the log has reached.
     """
     shop = open_shop(spark, input_dir)
 
     def last_calls(calls: DataFrame) -> DataFrame:
         valid = calls.where(F.col("order_id").isNotNull() & is_one_of("status", *ORDER_STATUSES))
         call = F.struct(*CALL_ORDER, F.lower("status").alias("status"))
-        return valid.groupBy("order_id").agg(F.max(call).alias("last"))
+        return valid.groupBy("order_id").agg(F.max(call).alias("last"), F.max("logged_at").alias("logged_at"))
+
+    def published(sales: DataFrame, now: datetime) -> DataFrame:
+        return ranking.ranking_documents(ranking.best_sellers(sales, shop["products"]), now)
 
-    def published(sales: DataFrame, state: Shop) -> DataFrame:
-        return ranking.ranking_documents(ranking.best_sellers(sales, state["products"]), clock)
+    def published_at(state: Shop) -> datetime:
+        return datetime.fromisoformat(state.notes.get("published_at", clock.isoformat()))
 
     def on_batch(state: Shop, calls: DataFrame) -> None:
         orders, wanted = state["shop_orders"], F.col("last.status")
         sign = (wanted == "received").cast("int") - is_one_of("status", "received").cast("int")
         moved = orders.join(calls, "order_id").where(F.lower("status") != wanted)
-        moved = materialize(moved.withColumns({"sign": sign, "status": wanted}).drop("last"))
+        moved = materialize(moved.withColumns({"sign": sign, "status": wanted}).drop("last", "logged_at"))
 
-        crossing = state["order_detail"].join(moved.where(F.col("sign") != 0), "order_id")
-        shifted = materialize(ranking.shifted_sales(state["sales"], crossing))
+        crossing = moved.where(F.col("sign") != 0).select("order_id", "sign")
+        lines = fetch(state["lines_by_order"], crossing).join(crossing, "order_id")
+        shifted = materialize(ranking.shifted_sales(state["sales"], lines))
+        now = max(published_at(state), calls.agg(F.max("logged_at")).first()[0] or datetime.min)
         draft = stream.draft(state)
+        draft.notes["published_at"] = now.isoformat()
         sales = draft.write("sales", Upsert(shifted.where(F.col("n_lines") > 0), shifted.select("product_id")))
-        draft.commit(shop_orders=Upsert(moved.drop("sign"), ["order_id"]), ranking=published(sales, state))
+        draft.commit(shop_orders=Upsert(moved.drop("sign"), ["order_id"]), ranking=published(sales, now))
 
     sales = ranking.sales_counts(lines_of(shop["shop_orders"], shop["order_detail"], "received"))
-    stream = LogStream(shop, "db_calls", ["set_status"], output_dir, inbox, batches)
-    state = stream.run({"sales": sales, "ranking": published(sales, shop)}, on_batch, last_calls)
-    return ranking.read_ranking(state["ranking"], clock).select("product_id", "position", "product_name", "sales_count")
+    opening = {
+        "lines_by_order": laid_out(shop["order_detail"].select("order_id", "line_id", "product_id", "quantity")),
+        "sales": sales,
+        "ranking": published(sales, clock),
+    }
+    stream = LogStream(shop, Feed("db_calls", ["set_status"], ["order_id", "status"]), output_dir, inbox, batches)
+    state = stream.run(opening, on_batch, last_calls)
+    current = ranking.read_ranking(state["ranking"], published_at(state))
+    return current.select("product_id", "position", "product_name", "sales_count")

@@ -22,14 +22,18 @@ from tillflow.sources.shop import Shop
 from tillflow.sources.snapshots import Append, Change, Empty
 from tillflow.streaming.log_stream import LogStream, unseen
 
-ARRIVED, LATE = "arrived_rows", "late_rows"
+# The rows that came since the snapshot that this one builds on, those that a later period needs, and the late ones.
+ARRIVED, PENDING, LATE = "arrived_rows", "pending_rows", "late_rows"
 
 
 @dataclass(frozen=True)
 class Period:
-    """The span of event time that a batch settles: from `start`, up to but not including `end`."""
+    """The span of event time that a batch settles: from `start`, up to but not including `end`.
 
-    arrived: DataFrame
+    `rows` has each row that happened in it once, and those of the job's look-back before it.
+    """
+
+    rows: DataFrame
     start: datetime
     end: datetime
 
@@ -37,11 +41,6 @@ class Period:
         """Whether a time lies in the period. Every time lies in exactly one batch's period."""
         return (moment >= instant(self.start)) & (moment < instant(self.end))
 
-    def rows(self, look_back: timedelta = timedelta()) -> DataFrame:
-        """Each row that happened in the period, or up to `look_back` before it, once."""
-        ts, since = F.col("ts"), instant(self.start) - interval(look_back)
-        return self.arrived.where((ts >= since) & (ts < instant(self.end))).distinct()
-
 
 def _settled_until(state: Shop) -> datetime:
     return datetime.fromisoformat(state.notes.get("settled_until", datetime.min.isoformat()))
@@ -52,24 +51,35 @@ def run_in_event_order(
     opening: dict[str, Change],
     prepare: Callable[[DataFrame], DataFrame],
     settle: Callable[[Shop, Period], dict[str, Change]],
+    close: bool,
+    look_back: timedelta = timedelta(),
 ) -> Shop:
-    """Keep what `prepare` makes of the rows that are on time, and let `settle` apply them period by period."""
+    """Keep what `prepare` makes of the rows that are on time, and let `settle` apply them period by period.
+
+    A row is let go once it lies more than `look_back` in the settled past. With `close`, everything is settled.
+    """
 
     def on_batch(state: Shop, batch: DataFrame) -> None:
-        earliest, log_time = batch.agg(F.min(F.when(~is_late(), F.col("ts"))), F.max("logged_at")).first()
+        ts = F.col("ts")
+        earliest, log_time = batch.agg(F.min(F.when(~is_late(), ts)), F.max("logged_at")).first()
         complete = datetime.max if stream.is_closing else log_time - LATE_AFTER if log_time else datetime.min
         end = max(_settled_until(state), complete)
 
-        base = state
+        base, arrived = state, prepare(batch.where(~is_late()))
         while earliest and earliest < _settled_until(base):
+            arrived = arrived.unionByName(base[ARRIVED])
             base = Shop.version(state.spark, stream.output.path, base.notes["base"])
-        received = {name: state.tables[name] for name in (ARRIVED, LATE)}
-        draft = stream.draft(replace(base, tables={**base.tables, **received}))
+        draft = stream.draft(replace(base, tables={**base.tables, LATE: state.tables[LATE]}))
         draft.notes |= {"settled_until": end.isoformat(), "base": base.notes["version"]}
 
-        arrived = draft.write(ARRIVED, Append(prepare(batch.where(~is_late()))))
-        late = Append(unseen(batch.where(is_late()).drop("password_hashed"), state[LATE]))
-        draft.commit(**settle(base, Period(arrived, _settled_until(base), end)), **{LATE: late})
-
-    kept = {ARRIVED: Empty.like(prepare(stream.no_rows)), LATE: Empty.like(stream.no_rows.drop("password_hashed"))}
-    return stream.run(opening | kept, on_batch)
+        rows = base[PENDING].unionByName(draft.write(ARRIVED, arrived))
+        kept = {
+            PENDING: rows.where(ts >= instant(end) - interval(look_back)),
+            LATE: Append(unseen(batch.where(is_late()).drop("password_hashed"), state[LATE])),
+        }
+        period = Period(rows.where(ts < instant(end)).distinct(), _settled_until(base), end)
+        draft.commit(**settle(base, period), **kept)
+
+    prepared, late = Empty.like(prepare(stream.no_rows)), Empty.like(stream.no_rows.drop("password_hashed"))
+    state = stream.run(opening | {ARRIVED: prepared, PENDING: prepared, LATE: late}, on_batch)
+    return stream.close(on_batch) if close and _settled_until(state) < datetime.max else state

@@ -1,31 +1,47 @@
 """Reading a log as a stream, and committing the effect of each batch exactly once."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.clock import instant
-from tillflow.model.schema import LOGS
+from tillflow.model.schema import primary_key
 from tillflow.sources.folders import Folder
-from tillflow.sources.scratch import materialize, scratch_path
+from tillflow.sources.scratch import materialize, scratch_path, working_tables
 from tillflow.sources.shop import Shop, empty_shop
 from tillflow.sources.snapshots import Change, Draft
 from tillflow.streaming.backfill import Backfill
 
+# A backlog is worked off in batches of about this much input.
+BATCH_BYTES_SETTING = "spark.tillflow.maxBatchBytes"
+BATCH_BYTES = 64 * 2**30
+
+
+@dataclass(frozen=True)
+class Feed:
+    """What a stream reads of a log: some ops, and some columns besides the id, the two times and `op`. None is all."""
+
+    log: str
+    ops: Sequence[str] | None = None
+    columns: Sequence[str] | None = None
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The wanted part of the log's rows."""
+        rows = rows if self.ops is None else rows.where(F.col("op").isin(*self.ops))
+        return rows if self.columns is None else rows[primary_key(self.log), "ts", "logged_at", "op", *self.columns]
+
 
 class LogStream:
-    """The rows of some ops of one log, or of all its ops, as they arrive in an inbox or from a backfill."""
+    """The rows of a feed, as they arrive in an inbox or from a backfill."""
 
-    def __init__(
-        self, shop: Shop, log: str, ops: Sequence[str] | None, output_dir: str | None, inbox: str | None, batches: int
-    ):
+    def __init__(self, shop: Shop, feed: Feed, output_dir: str | None, inbox: str | None, batches: int):
         self.output = Folder(shop.spark, output_dir or scratch_path(shop.spark))
-        self.no_rows = empty_shop(shop.spark)[log]
+        self.no_rows = feed.of(empty_shop(shop.spark)[feed.log])
         # True while the batch in hand is known to be the log's last.
         self.is_closing = False
-        self._shop, self._log, self._inbox, self._batches = shop, log, inbox, batches
-        self._is_wanted = F.lit(True) if ops is None else F.col("op").isin(*ops)
+        self._shop, self._feed, self._inbox, self._batches = shop, feed, inbox, batches
         self._batch_id = -1
 
     def state(self) -> Shop | None:
@@ -50,22 +66,24 @@ class LogStream:
         """Work off all that has arrived, and return the resulting tables.
 
         `opening` gives the job's tables before the first batch. `stateful` may aggregate the stream; `on_batch`
-        then gets the groups that changed. It must commit a `draft`.
+        then gets the groups that changed. It must commit a `draft`, as its intermediate tables go when it returns.
         """
         spark = self._shop.spark
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             state, self._batch_id = self.state(), batch_id
-            # Computing the batch commits Spark's own state, so it is done even for a repeated batch. Reading it
-            # back in the job's session restores adaptive execution, which a stateful stream switches off.
-            batch = materialize(batch, spark)
-            if batch_id > state.notes["batch_id"]:
-                on_batch(state, batch)
+            with working_tables(spark):
+                # Computing the batch commits Spark's own state, so it is done even for a repeated batch. Reading it
+                # back in the job's session restores adaptive execution, which a stateful stream switches off.
+                batch = materialize(batch, spark)
+                if batch_id > state.notes["batch_id"]:
+                    on_batch(state, batch)
 
         def work_off(inbox: str) -> None:
-            rows = spark.readStream.schema(LOGS[self._log]).option("recursiveFileLookup", "true").parquet(inbox)
+            batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+            files = spark.readStream.options(recursiveFileLookup="true", maxBytesPerTrigger=batch_bytes)
             query = (
-                stateful(rows.where(self._is_wanted))
+                stateful(self._feed.of(files.schema(self.no_rows.schema).parquet(inbox)))
                 .writeStream.outputMode("update")
                 .option("checkpointLocation", self.output / "_checkpoint")
                 .foreachBatch(apply_once)
@@ -79,12 +97,20 @@ class LogStream:
         if self._inbox:
             work_off(self._inbox)
         else:
-            backfill = Backfill(self._shop[self._log].where(self._is_wanted), self.output, self._batches)
+            backfill = Backfill(self._feed.of(self._shop[self._feed.log]), self.output, self._batches)
             for is_last in backfill.deliveries():
                 self.is_closing = is_last
                 work_off(backfill.inbox.path)
         return self.state()
 
+    def close(self, on_batch: Callable[[Shop, DataFrame], None]) -> Shop:
+        """Run one more batch, without rows, as the log's last."""
+        state = self.state()
+        self.is_closing, self._batch_id = True, state.notes["batch_id"]
+        with working_tables(state.spark):
+            on_batch(state, self.no_rows)
+        return self.state()
+
 
 def unseen(rows: DataFrame, *tables: DataFrame) -> DataFrame:
     """The log rows that are in none of the tables yet, each once.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import finite
-from tillflow.functions.clock import from_micros, interval, to_micros
+from tillflow.functions.clock import hour_of, interval
 from tillflow.model.policy import SESSION_TTL
 from tillflow.operators import live_carts, sessions, traffic
 from tillflow.operators.relational import REQUEST_ORDER, join_summary, union_all
@@ -15,7 +15,7 @@ from tillflow.sources.shop import WITHOUT_CREDENTIALS, Shop, open_shop
 from tillflow.sources.snapshots import Append, Change, Empty, Upsert
 from tillflow.streaming.backfill import BACKFILL_BATCHES
 from tillflow.streaming.event_order import Period, run_in_event_order
-from tillflow.streaming.log_stream import LogStream, unseen
+from tillflow.streaming.log_stream import Feed, LogStream, unseen
 
 # The ops that the storefront sends. They compare exactly.
 KNOWN_OPS = (
@@ -40,9 +40,6 @@ ALERT_SLIDE = timedelta(minutes=5)
 
 SESSION_OPS = ("login", "lookup", "logout")
 
-# The latency monitor forgets an hour once the log is this far past it.
-MONITOR_PATIENCE = "1 day"
-
 
 def stream_request_ingest(
     spark: SparkSession,
@@ -55,7 +52,7 @@ def stream_request_ingest(
 
     Requests with an unknown op are quarantined and counted as `unknown`. No row is dropped for being late.
     """
-    stream = LogStream(open_shop(spark, input_dir), "app_requests", None, output_dir, inbox, batches)
+    stream = LogStream(open_shop(spark, input_dir), Feed("app_requests"), output_dir, inbox, batches)
 
     def on_batch(state: Shop, requests: DataFrame) -> None:
         fresh, is_known = unseen(requests, state["app_requests"], state["quarantine"]), F.col("op").isin(*KNOWN_OPS)
@@ -74,6 +71,7 @@ def stream_cart_state(
     output_dir: str | None = None,
     inbox: str | None = None,
     batches: int = BACKFILL_BATCHES,
+    close: bool = False,
 ) -> DataFrame:
     """Keep each customer's live cart, as it stands after their last add or remove, with its sliding expiry."""
     shop = open_shop(spark, input_dir)
@@ -82,15 +80,16 @@ def stream_cart_state(
         return requests.dropna(subset="customer_id").select(*REQUEST_ORDER, "op", *live_carts.CART_ARGUMENTS)
 
     def settle(state: Shop, period: Period) -> dict[str, Change]:
-        requests = period.rows()
+        requests = period.rows
         active = requests.select("customer_id").distinct()
         earlier = live_carts.steps_rebuilding(join_summary(state["live_carts"], active, "customer_id", "left_semi"))
         steps = live_carts.cart_steps(requests, live_carts.offers(state["products"], state["product_storage"]))
         replayed = materialize(live_carts.replay(union_all([steps, earlier])).rows())
         return {"live_carts": Upsert(live_carts.last_carts(replayed), active)}
 
-    stream = LogStream(shop, "app_requests", ["cart_add", "cart_remove"], output_dir, inbox, batches)
-    state = run_in_event_order(stream, {"live_carts": Empty(live_carts.LAST_CARTS)}, prepare, settle)
+    feed = Feed("app_requests", ["cart_add", "cart_remove"], live_carts.CART_ARGUMENTS)
+    stream = LogStream(shop, feed, output_dir, inbox, batches)
+    state = run_in_event_order(stream, {"live_carts": Empty(live_carts.LAST_CARTS)}, prepare, settle, close)
     return state["live_carts"].drop("price")
 
 
@@ -100,6 +99,7 @@ def stream_sessions(
     output_dir: str | None = None,
     inbox: str | None = None,
     batches: int = BACKFILL_BATCHES,
+    close: bool = False,
 ) -> DataFrame:
     """Track sessions from login to logout, replacement or expiry. Each is written once, when nothing can change it."""
     shop = open_shop(spark, input_dir)
@@ -110,12 +110,13 @@ def stream_sessions(
         return sessions.token_events(union_all([logins, requests.where(~is_login)]))
 
     def settle(_: Shop, period: Period) -> dict[str, Change]:
-        spans = sessions.session_spans(sessions.replay_tokens(period.rows(look_back=SESSION_TTL)))
+        spans = sessions.session_spans(sessions.replay_tokens(period.rows))
         return {"ended_sessions": Append(spans.where(period.contains(F.col("opened_at") + interval(SESSION_TTL))))}
 
-    stream = LogStream(shop, "app_requests", SESSION_OPS, output_dir, inbox, batches)
-    opening = {"ended_sessions": Empty(sessions.SPANS)}
-    return run_in_event_order(stream, opening | WITHOUT_CREDENTIALS, prepare, settle)["ended_sessions"]
+    feed = Feed("app_requests", SESSION_OPS, ["token", *sessions.CREDENTIALS])
+    stream = LogStream(shop, feed, output_dir, inbox, batches)
+    opening = {"ended_sessions": Empty(sessions.SPANS)} | WITHOUT_CREDENTIALS
+    return run_in_event_order(stream, opening, prepare, settle, close, look_back=SESSION_TTL)["ended_sessions"]
 
 
 def stream_failed_logins(
@@ -124,6 +125,7 @@ def stream_failed_logins(
     output_dir: str | None = None,
     inbox: str | None = None,
     batches: int = BACKFILL_BATCHES,
+    close: bool = False,
 ) -> DataFrame:
     """Raise an alert when one identifier fails to log in five times within ten minutes.
 
@@ -138,18 +140,19 @@ def stream_failed_logins(
         )
 
     def settle(_: Shop, period: Period) -> dict[str, Change]:
+        window = F.window("ts", f"{ALERT_WINDOW.seconds} seconds", f"{ALERT_SLIDE.seconds} seconds")
         counts = (
-            period.rows(look_back=ALERT_WINDOW)
-            .groupBy("identifier", F.window("ts", f"{ALERT_WINDOW.seconds} seconds", f"{ALERT_SLIDE.seconds} seconds"))
+            period.rows.groupBy("identifier", window)
             .agg(F.count_if("failed").alias("n_failed"), F.count_if(~F.col("failed")).alias("n_succeeded"))
             .where(period.contains(F.col("window.end")) & (F.col("n_failed") >= ALERT_FAILURES))
         )
         start = F.col("window.start").alias("window_start")
         return {"alerts": Append(counts.select("identifier", start, "n_failed", "n_succeeded"))}
 
-    stream = LogStream(shop, "app_requests", ["login"], output_dir, inbox, batches)
+    stream = LogStream(shop, Feed("app_requests", ["login"], sessions.CREDENTIALS), output_dir, inbox, batches)
     opening = {"alerts": Empty("identifier string, window_start timestamp_ntz, n_failed bigint, n_succeeded bigint")}
-    return run_in_event_order(stream, opening | WITHOUT_CREDENTIALS, prepare, settle)["alerts"]
+    opening |= WITHOUT_CREDENTIALS
+    return run_in_event_order(stream, opening, prepare, settle, close, look_back=ALERT_WINDOW)["alerts"]
 
 
 def stream_latency_monitor(
@@ -161,24 +164,27 @@ def stream_latency_monitor(
 ) -> DataFrame:
     """Keep the mean and longest time of logins, lookups and logouts current, per hour of logging time.
 
-    Files that are delivered more than a day out of order are not counted.
+    Every request counts once, however late or often its file is delivered.
     """
+    hour = ["hour_start", "op"]
 
-    def hourly(requests: DataFrame) -> DataFrame:
-        logged = F.timestamp_micros(to_micros(F.col("logged_at"))).alias("logged")
-        return (
-            requests.select("request_id", "op", logged, finite(F.col("elapsed_s")).alias("seconds"))
-            .dropna()
-            .withWatermark("logged", MONITOR_PATIENCE)
-            .dropDuplicates(["request_id", "logged"])
-            .groupBy(F.window("logged", "1 hour"), "op")
-            .agg(F.count("*"), F.avg("seconds"), F.max("seconds"))
+    def on_batch(state: Shop, requests: DataFrame) -> None:
+        timed = requests.select("request_id", "logged_at", "op", finite(F.col("elapsed_s")).alias("seconds")).dropna()
+        fresh = materialize(unseen(timed, state["counted_requests"]))
+        added = fresh.select(hour_of(F.col("logged_at")), "op", F.lit(1), "seconds", "seconds")
+        added = added.toDF(*state["latency"].columns)
+        both = added.union(join_summary(state["latency"], added.select(*hour).distinct(), hour, "left_semi"))
+        totals = both.groupBy(*hour).agg(F.sum("n_timed"), F.sum("sum_seconds"), F.max("max_seconds"))
+        stream.draft(state).commit(
+            latency=Upsert(totals.toDF(*added.columns), hour),
+            counted_requests=Append(fresh.select("request_id", "logged_at")),
         )
 
-    def on_batch(state: Shop, hours: DataFrame) -> None:
-        hours = hours.withColumn("window", from_micros(F.unix_micros("window.start"))).toDF(*state["latency"].columns)
-        stream.draft(state).commit(latency=Upsert(hours, ["hour_start", "op"]))
-
-    stream = LogStream(open_shop(spark, input_dir), "app_requests", SESSION_OPS, output_dir, inbox, batches)
-    latency = Empty("hour_start timestamp_ntz, op string, n_timed bigint, mean_seconds double, max_seconds double")
-    return stream.run({"latency": latency}, on_batch, hourly)["latency"]
+    feed = Feed("app_requests", SESSION_OPS, ["elapsed_s"])
+    stream = LogStream(open_shop(spark, input_dir), feed, output_dir, inbox, batches)
+    opening = {
+        "latency": Empty("hour_start timestamp_ntz, op string, n_timed bigint, sum_seconds double, max_seconds double"),
+        "counted_requests": Empty("request_id bigint, logged_at timestamp_ntz"),
+    }
+    mean = (F.col("sum_seconds") / F.col("n_timed")).alias("mean_seconds")
+    return stream.run(opening, on_batch)["latency"].select(*hour, "n_timed", mean, "max_seconds")
