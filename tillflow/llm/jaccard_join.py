@@ -15,7 +15,7 @@ cover all pairs that this has not connected yet.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.shingles import may_have_partner, spell_out_sets, summarize_sets, unmatched_probes
+from tillflow.llm.shingles import matched_probes, may_have_partner, spell_out_sets, summarize_sets
 from tillflow.llm.tables import broadcast_if_few, without_documents
 from tillflow.llm.tasks import valid_text
 from tillflow.operators.linking import component_roots
@@ -91,8 +91,8 @@ def _prepare(docs: DataFrame, percent: int, width: int) -> tuple[DataFrame, Data
     first_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id")).alias("first_id")
     documents = materialize(summaries.join(sets, _SET, "left").select("doc_id", "size", first_id))
 
-    unmatched = unmatched_probes(texts, width, percent, summaries.agg(F.sum("size")).first()[0] or 0)
-    wanted = may_have_partner(sets, unmatched, percent).select(F.col("first_id").alias("doc_id"))
+    matched = matched_probes(texts, width, percent, summaries.agg(F.sum("size")).first()[0] or 0)
+    wanted = may_have_partner(sets, matched, percent).select(F.col("first_id").alias("doc_id"))
     remaining = materialize(spell_out_sets(texts.join(broadcast_if_few(wanted), "doc_id", "left_semi"), width))
     return documents, materialize(_members(remaining, percent))
 

@@ -71,11 +71,12 @@ def spell_out_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(spell_out, "doc_id bigint, set_key bigint, shingles array<bigint>")
 
 
-def unmatched_probes(texts: DataFrame, width: int, percent: int, n_shingles: int) -> DataFrame:
-    """Per `set_key`: how many of the set's probes no other set has, at least. All sets hold `n_shingles` together.
+def matched_probes(texts: DataFrame, width: int, percent: int, n_shingles: int) -> DataFrame:
+    """Per `set_key`: `n_matched`, at least the number of its probes that other sets have too, unless there are none.
 
-    A probe travels as its bucket and 32 more bits. A collision can only make it look shared, which loses no link. A
-    batch sends each distinct probe once, however many of its documents have it, so common passages cause no skew.
+    All sets hold `n_shingles` together. A probe travels as its bucket and 32 more bits. A collision can only make it
+    look shared, which loses no link. A batch sends each distinct probe once, however many of its documents have it, so
+    common passages cause no skew. What it has matched by itself rides along, spread evenly over the buckets.
     """
     n_buckets = max(shuffle_partitions(texts.sparkSession), _probe_count(n_shingles, percent) // PROBES_PER_BUCKET)
 
@@ -83,32 +84,39 @@ def unmatched_probes(texts: DataFrame, width: int, percent: int, n_shingles: int
         for batch in batches:
             parts = [_probes(batch["text"][part], width, percent) for part in text_slices(batch["text"])]
             hashes, owners = map(np.concatenate, zip(*parts, strict=True))
-            slots, owners = _sole_owners(hashes % (n_buckets << 32), owners)
+            slots = hashes % (n_buckets << 32)
+            by_slot, is_shared = _grouped(slots, hashes ^ owners)
+            matched = owners[by_slot.values[by_slot.spread(is_shared)]]
+
+            distinct = by_slot.values[by_slot.offsets[:-1]]
+            slots, owners = slots[distinct], np.where(is_shared, _SEVERAL_OWNERS, owners[distinct])
             buckets = runs(slots.astype(np.int32), run_starts(slots >> 32))
             yield pa.record_batch({
                 "bucket": slots[buckets.offsets[:-1]] >> 32,
                 "slots": buckets.to_bytes(),
                 "owners": buckets.holding(owners).to_bytes(),
+                "matched": Ragged(matched, np.linspace(0, len(matched), len(buckets) + 1, dtype=np.int64)).to_bytes(),
             })
 
-    def count(bucket: pa.Table) -> pa.Table:
-        slots = Ragged.of_bytes(bucket["slots"].combine_chunks(), np.int32).values
-        _, owners = _sole_owners(slots, Ragged.of_bytes(bucket["owners"].combine_chunks(), np.int64).values)
-        keys, counts = np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True)
-        return pa.table({"set_key": keys, "n_unmatched": counts})
+    def match(bucket: pa.Table) -> pa.Table:
+        slots, owners, matched = (
+            Ragged.of_bytes(bucket[name].combine_chunks(), dtype).values
+            for name, dtype in (("slots", np.int32), ("owners", np.int64), ("matched", np.int64))
+        )
+        by_slot, is_shared = _grouped(slots, owners)
+        met = owners[by_slot.values[by_slot.spread(is_shared)]]
+        return pa.table({"set_key": np.concatenate([matched, met[met != _SEVERAL_OWNERS]])})
 
-    sent = texts.select("text").mapInArrow(send, "bucket bigint, slots binary, owners binary")
-    counted = sent.groupBy("bucket").applyInArrow(count, "set_key bigint, n_unmatched bigint")
-    return counted.groupBy("set_key").agg(F.sum("n_unmatched").alias("n_unmatched"))
+    sent = texts.select("text").mapInArrow(send, "bucket bigint, slots binary, owners binary, matched binary")
+    matches = sent.groupBy("bucket").applyInArrow(match, "set_key bigint")
+    return matches.groupBy("set_key").agg(F.count("*").alias("n_matched"))
 
 
-def may_have_partner(sets: DataFrame, unmatched: DataFrame, percent: int) -> DataFrame:
+def may_have_partner(sets: DataFrame, matched: DataFrame, percent: int) -> DataFrame:
     """The rows of `(set_key, size, ...)` with enough matched probes for the smallest set that could be similar."""
     smallest = F.ceil(F.col("size") * percent / 100)
-    n_probes = F.col("size") - smallest + F.least(smallest, F.ceil(F.col("size") / PROBE_MARGIN_DIVISOR))
-    n_matched = n_probes - F.coalesce("n_unmatched", F.lit(0))
     needed = F.least(F.ceil(smallest * percent / 100), F.ceil(smallest / PROBE_MARGIN_DIVISOR))
-    return sets.join(unmatched, "set_key", "left").where(n_matched >= needed).select(*sets.columns)
+    return sets.join(matched, "set_key").where(F.col("n_matched") >= needed).select(*sets.columns)
 
 
 def _probe_count(size: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -122,10 +130,9 @@ def _probes(texts: pa.Array, width: int, percent: int) -> tuple[np.ndarray, np.n
     return sets.values[places.values], places.spread(_digests(sets)[0])
 
 
-def _sole_owners(slots: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct slots in order, each with the one set that has it or with `_SEVERAL_OWNERS`."""
+def _grouped(slots: np.ndarray, marks: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """The places of each distinct slot, in the order of the slots, and whether they bear different marks."""
     order = np.argsort(slots)
-    slots = slots[order]
-    by_slot = runs(owners[order], run_starts(slots))
-    lowest, highest = by_slot.reduce(np.minimum), by_slot.reduce(np.maximum)
-    return slots[by_slot.offsets[:-1]], np.where(lowest == highest, lowest, _SEVERAL_OWNERS)
+    by_slot = runs(order, run_starts(slots[order]))
+    marked = by_slot.holding(marks[order])
+    return by_slot, marked.reduce(np.minimum) != marked.reduce(np.maximum)
