@@ -60,7 +60,7 @@ def test_a_merge_that_unlocks_an_earlier_one_is_applied_in_the_order_of_the_libr
 
 
 def test_a_full_word_cache_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 1)
+    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 60)
     limited = merging_encoder(tokenizing.read_definition(WORD_BPE))
     for text in (prose(1, 50), prose(2, 50), prose(1, 90)):
         assert limited.ids(pa.array([text])).values.tolist() == ids_of(text)

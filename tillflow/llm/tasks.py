@@ -27,7 +27,9 @@ def text_slices(texts: pa.Array) -> list[slice]:
 
 def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that hold a few megabytes of the given column."""
-    return (batch[part] for batch in batches if len(batch) for part in text_slices(batch[column]))
+    for batch in filter(len, batches):
+        yield from (batch[part] for part in text_slices(batch[column]))
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], column: str, return_type: str) -> Column:

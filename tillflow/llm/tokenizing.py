@@ -14,8 +14,8 @@ from tillflow.llm.words import split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# A worker stops remembering new words at this size. The frequent ones come early.
-CACHE_BYTES = 64 * 2**20
+# A worker remembers at most this many words, in about 50 bytes each. The frequent ones come early.
+CACHED_WORDS = 2_000_000
 
 # How much text becomes Python objects at a time.
 _PORTION_BYTES = 2**18
@@ -46,14 +46,36 @@ def ignores_white_space(tokenizer: Tokenizer) -> bool:
     return by_word.ids == tokenizer.encode(_PROBE, add_special_tokens=False).ids
 
 
+class _Store:
+    """Rows in memory that is set aside once. Arrays that grow by copying would leave ever larger holes in the heap."""
+
+    def __init__(self, dtype: type, values_per_row: int):
+        self._values = np.empty(CACHED_WORDS * values_per_row, dtype)
+        self._offsets = np.zeros(CACHED_WORDS + 1, np.int64)
+        self._n_rows = 0
+
+    def rows(self) -> Ragged:
+        return Ragged(self._values[: self._offsets[self._n_rows]], self._offsets[: self._n_rows + 1])
+
+    def has_room_for(self, more: Ragged) -> bool:
+        n_values = self._offsets[self._n_rows] + len(more.values)
+        return self._n_rows + len(more) < len(self._offsets) and n_values <= len(self._values)
+
+    def append(self, more: Ragged) -> None:
+        start = self._offsets[self._n_rows]
+        self._values[start : start + len(more.values)] = more.values
+        self._offsets[self._n_rows : self._n_rows + len(more) + 1] = start + more.offsets
+        self._n_rows += len(more)
+
+
 class TextEncoder:
     """Encodes texts with a function from strings to ids: word by word if the tokenizer allows it, else whole."""
 
     def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], Ragged]):
         self._encode = encode
         self._by_word = ignores_white_space(tokenizer)
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = Ragged.of_lists([])
+        self._known_words = _Store(np.uint8, values_per_row=16)
+        self._known_ids = _Store(np.int32, values_per_row=5)
 
     def ids(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
@@ -71,24 +93,24 @@ class TextEncoder:
             return Ragged(np.arange(len(texts)), np.arange(len(texts) + 1)), self._encode_all(texts)
 
         words, spellings = split_words(texts)
-        uses = pc.index_in(self._known_words, spellings).fill_null(-1).to_numpy()
+        uses = pc.index_in(self._known_words.rows().to_bytes(), spellings.cast(pa.binary())).fill_null(-1).to_numpy()
         known = np.flatnonzero(uses >= 0)
         piece_numbers = np.full(len(spellings), -1)
         piece_numbers[uses[known]] = np.arange(len(known))
         new = np.flatnonzero(piece_numbers < 0)
         piece_numbers[new] = len(known) + np.arange(len(new))
 
-        new_words = spellings.take(new).cast(pa.string())
+        new_words = spellings.take(new)
         new_ids = self._encode_all(new_words)
-        piece_ids = Ragged.stacked([self._known_ids.take(known), new_ids])
-        self._remember(new_words, new_ids)
+        piece_ids = Ragged.stacked([self._known_ids.rows().take(known), new_ids])
+        self._remember(Ragged.of_bytes(new_words), new_ids)
         return words.holding(piece_numbers[words.values]), piece_ids
 
     def _encode_all(self, strings: pa.Array) -> Ragged:
         parts = portions(pc.binary_length(strings).to_numpy(), _PORTION_BYTES)
         return Ragged.stacked([self._encode(strings[part].to_numpy(zero_copy_only=False).tolist()) for part in parts])
 
-    def _remember(self, words: pa.Array, ids: Ragged) -> None:
-        if self._known_words.nbytes + self._known_ids.values.nbytes < CACHE_BYTES:
-            self._known_words = pa.concat_arrays([self._known_words, words])
-            self._known_ids = Ragged.stacked([self._known_ids, ids])
+    def _remember(self, words: Ragged, ids: Ragged) -> None:
+        if self._known_words.has_room_for(words) and self._known_ids.has_room_for(ids):
+            self._known_words.append(words)
+            self._known_ids.append(ids)
