@@ -4,12 +4,14 @@ import random
 from datetime import datetime
 from decimal import Decimal
 from itertools import accumulate
+from unittest.mock import patch
 
 import pytest
 
 from tests.models.storefront import Storefront
 from tests.shops import at
 from tests.support import assert_rows, for_jobs, rows, stored_tables
+from tillflow.operators import live_carts
 from tillflow.plans import carts
 from tillflow.sources.shop import open_shop
 
@@ -139,3 +141,12 @@ def test_a_customer_who_keeps_polling_settles_in_two_passes(spark, make_shop, sp
     with stored_tables("tillflow.operators.folding") as handovers:
         assert rows(carts.cart_read_through(spark, shop), "request_id", "origin") == expected
     assert handovers[0].count() >= 20 and len(handovers) <= 3
+
+
+def test_visits_that_only_add_never_reach_python(spark, make_shop):
+    only_adds = [request("cart_add", second, 1) for second in (0, 100, 279)]
+    mixed = [request("cart_add", 459, 1), request("cart_add", 460, 2), request("cart_remove", 461, 1)]
+    with patch.object(live_carts, "fold", wraps=live_carts.fold) as folded:
+        abandoned = carts.abandoned_carts(spark, make_shop(**CATALOGUE, app_requests=only_adds + mixed))
+    assert folded.call_args.args[0].rows().count() == len(mixed)
+    assert rows(abandoned, "expired_at", "n_items", "units") == [(at(459), 1, 3), (at(641), 1, 1)]

@@ -8,12 +8,13 @@ cart's content is ever held in one place.
 
 from bisect import bisect_left
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import money, or_zero, sum_or_zero
@@ -234,6 +235,31 @@ class CartLife(Machine):
         return result
 
 
+def _with_carts(steps: Timeline, ttl: timedelta) -> Timeline:
+    """Add what `CartLife` writes. No cart outlives a pause of `ttl`, and visits that only add need no machine."""
+    now, life = F.col("_micros"), ttl // MICROSECOND
+    visits = replace(steps, split=None).running(_earlier=previous(now))
+    visits = visits.running(_visit=latest(F.when(fails(now < F.col("_earlier") + life), position()))).whole
+    only_adds = F.every(_is(ADD, LOOK, SYNC)).over(Window.partitionBy("customer_id", "_visit"))
+    flagged = visits.withColumn("_only_adds", only_adds)
+    plain, mixed = (flagged.where(F.col("_only_adds") == flag).select(steps.whole.columns) for flag in (True, False))
+
+    is_live = holds(now < F.col("_expires"))
+    plain = (
+        Timeline(steps.key, steps.order, plain)
+        .running(_expires=previous(F.when(_is(ADD), now + life)))
+        .running(cart_id=latest(F.when(_is(ADD) & ~is_live, position())))
+        .with_columns(
+            cart_id=F.when(_is(ADD) | is_live, F.col("cart_id")),
+            _expires=F.when(_is(ADD), now + life).when(is_live, F.col("_expires")),
+            restored=F.lit(0),
+            had_item=(_is(ADD) & (F.col("_last_add") >= F.col("cart_id"))).cast("int"),
+        )
+    )
+    folded = fold(replace(steps, whole=mixed), CartLife(ttl))
+    return replace(folded, whole=folded.whole.unionByName(plain.whole))
+
+
 def replay(steps: DataFrame, ttl: timedelta = CART_TTL) -> Timeline:
     """Run each customer's steps in order, starting without a cart. Each step gains:
 
@@ -253,7 +279,7 @@ def replay(steps: DataFrame, ttl: timedelta = CART_TTL) -> Timeline:
         _last_add=or_zero("_last_add"), _last_removal=or_zero("_last_removal"), _micros=to_micros(F.col("ts"))
     )
     restored = holds(F.col("restored") == 1)
-    carts = fold(items, CartLife(ttl)).with_columns(
+    carts = _with_carts(items, ttl).with_columns(
         opens=holds(position() == F.col("cart_id")),
         expires_at=from_micros(F.col("_expires")),
         restored=restored,
