@@ -1,5 +1,6 @@
 """Streams give the same result after a stop, and whatever the order and repetition of their deliveries."""
 
+from functools import cache
 from itertools import product
 from pathlib import Path
 
@@ -7,17 +8,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.shops import at, write_table
-from tests.support import assert_matches_statement, query, rows, settings
+from tests.support import assert_matches_statement, assert_rows, query, rows, settings
 from tillflow.operators.key_ranges import fetch, laid_out
 from tillflow.sources.shop import open_shop
 from tillflow.sources.snapshots import Draft
-from tillflow.statements import stated_jobs
+from tillflow.statements import stated_jobs, statement
 from tillflow.streaming import database, storefront
 
 HOUR = 3600
 BOTH = (False, True)
 
 
+@cache
+def expected_rows(spark, job, shop: str) -> list[tuple]:
+    """What the job's statement gives, or else an undisturbed backfill, which other tests hold against a model."""
+    if job.__name__ in stated_jobs():
+        return query(shop, statement(job.__name__)).fetchall()
+    return rows(job(spark, shop, batches=1))
+
+
 @pytest.fixture
 def deliver(spark, tmp_path, out):
     """Put one more file into a live inbox and run a job on what is new."""
@@ -56,7 +65,7 @@ def test_a_stopped_stream_resumes_without_losing_or_repeating_a_row(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
         patch.setattr(Draft, "commit", stop_in_second_batch)
         job(spark, crowded, out)
-    assert_matches_statement(job(spark, crowded, out).toArrow(), job.__name__, crowded)
+    assert_rows(job(spark, crowded, out), expected_rows(spark, job, crowded))
 
     versions = sorted(Path(out).iterdir())
     job(spark, crowded, out)
@@ -123,17 +132,10 @@ def test_an_inbox_holds_only_its_last_hour_and_gives_all_once_closed(spark, crow
     job(spark, crowded, out, inbox)
     state = open_shop(spark, out)
     assert state["pending_rows"].count() < state["arrived_rows"].count()
-    assert_matches_statement_or_backfill(spark, job(spark, crowded, out, inbox, close=True), job, crowded)
+    assert_rows(job(spark, crowded, out, inbox, close=True), expected_rows(spark, job, crowded))
     assert open_shop(spark, out)["pending_rows"].isEmpty()
 
 
-def assert_matches_statement_or_backfill(spark, result, job, shop: str) -> None:
-    if job.__name__ in stated_jobs():
-        assert_matches_statement(result.toArrow(), job.__name__, shop)
-    else:
-        assert rows(result) == rows(job(spark, shop, batches=1))
-
-
 def test_closing_raises_the_alerts_of_the_last_windows(spark, make_shop, deliver):
     shop, failures = make_shop(), [{"op": "login", "username": "nobody"}] * 6
     assert deliver(storefront.stream_failed_logins, shop, "app_requests", failures).isEmpty()
