@@ -1,7 +1,9 @@
 """From raw documents to token files: keep known languages, drop near copies and benchmark leaks, mix, and encode.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but the
-last return documents, which are stored and read again, so that a lost executor costs at most part of one stage.
+last return documents, which are stored and read again, so that a lost executor costs at most part of one stage. Every
+stage reads texts of any length whole, passes extra columns through whatever their names, and turns an empty table into
+an empty one.
 """
 
 import argparse
@@ -21,28 +23,45 @@ from tillflow.sources.scratch import materialize, scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop the documents that fit none of them."""
+    """Learn the languages of the labelled documents, and drop the documents that fit none of them.
+
+    Null and empty texts have no language and go. A null `lang` only keeps a row out of the learning. Repeated rows stay
+    or go together.
+    """
     judged = identify_languages(docs.select("text", F.struct("*").alias("row")), fit_languages(docs))
     return judged.where(~F.col("rejected")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the lowest id."""
+    """Of each group of exact and near copies, keep the document with the lowest id.
+
+    Of rows that repeat an id, one stays. Null and blank texts, and rows without an id, are no copies of anything.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an exact or edited copy of an item in the table `benchmark`."""
+    """Drop the documents that hold an exact or edited copy of an item in the table `benchmark`.
+
+    Null and empty texts stay, and null or empty items match nothing. Rows that share an id, null included, go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source until the sources weigh 1, 2 and 3 in turn, and shuffle them into shards."""
+    """Thin out or repeat each source until the sources weigh 1, 2 and 3 in turn, and shuffle them into shards.
+
+    A document comes up to three times under its own id. Null is a source of its own, and null and blank texts are never
+    drawn. Rows that share a source and an id are drawn together.
+    """
     return mix_sources(docs, cycling_weights(docs)).apply(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the documents as token files in the order of the mix, and list them as read back."""
+    """Write the documents as token files in the order of the mix, and list them as read back.
+
+    Every row is written, also a repeated one or one without an id. A null or empty text is just the end id.
+    """
     output_dir = output_dir or scratch_path(spark)
     write_token_files(docs, output_dir, END_ID, order=stored_order())
     return token_file_listing(spark, output_dir)
@@ -60,10 +79,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table `documents`. Without `output_dir`, the files last as long as the application."""
     *preparations, (_, encode) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in preparations:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return encode(spark, docs, sf_dir, output_dir)
+    docs, output_dir = read_table(spark, sf_dir, "documents"), output_dir or scratch_path(spark)
+    with working_tables(spark):
+        for _, stage in preparations:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return encode(spark, docs, sf_dir, output_dir)
 
 
 if __name__ == "__main__":
