@@ -76,7 +76,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) ->
     single = without_documents(docs, components.where(~is_lowest).select("doc_id").union(repeated))
     if repeated.isEmpty():
         return single
-    copies = docs.join(repeated, "doc_id", "left_semi").select("doc_id", F.struct(*docs.columns).alias("row"))
+    copies = docs.select("doc_id", F.struct("*").alias("row")).join(repeated, "doc_id", "left_semi")
     return single.unionByName(top_per_group(copies, ["doc_id"], [F.xxhash64(F.to_json("row"))], 1).select("row.*"))
 
 
