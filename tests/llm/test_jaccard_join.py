@@ -1,7 +1,7 @@
 """The join finds exactly the links that comparing all pairs does."""
 
 import random
-from itertools import combinations
+from itertools import chain, combinations
 
 import pytest
 
@@ -17,7 +17,9 @@ def shingles(text: str | None, width: int) -> frozenset:
 
 
 def links(sets: list[frozenset], percent: int) -> list[tuple]:
-    pairs = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2))
+    numbers = {shingle: number for number, shingle in enumerate(dict.fromkeys(chain(*sets)))}
+    masks = list(enumerate(sum(1 << numbers[shingle] for shingle in one) for one in sets))
+    pairs = ((a, b, (x & y).bit_count(), (x | y).bit_count()) for (a, x), (b, y) in combinations(masks, 2))
     return [(a, b, both / either) for a, b, both, either in pairs if both and 100 * both >= percent * either]
 
 
@@ -62,12 +64,38 @@ def test_no_link_between_different_sets_is_lost(spark, make_documents, percent,
     assert_rows(pairs, [link for link in links(sets, percent) if link[0] in first_ids and link[1] in first_ids])
 
 
-def test_a_crowd_of_near_copies_costs_few_comparisons_and_leaves_one_row(spark, make_corpus, monkeypatch):
-    base, generator, n_compared = words(1, 150), random.Random(2), []
-    crowd = [
+def crowd_with(n_edits: int) -> list[str]:
+    """Versions of one text of 150 words, each with some words of its own."""
+    base, generator = words(1, 150), random.Random(2)
+    return [
         " ".join(f"{word}{number}" if place in edits else word for place, word in enumerate(base))
-        for number, edits in enumerate(generator.sample(range(150), 2) for _ in range(2000))
+        for number, edits in enumerate(generator.sample(range(5, 150, 5), n_edits) for _ in range(2000))
     ]
+
+
+@pytest.fixture
+def n_compared(monkeypatch) -> list[int]:
+    """How many pairs of sets each exact comparison is given."""
+    counts, verified = [], jaccard_join._verified
+
+    def counting(pairs, *arguments):
+        counts.append(pairs.distinct().count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    return counts
+
+
+def test_a_crowd_of_near_misses_is_filtered_without_losing_its_few_links(make_documents, n_compared):
+    crowd = crowd_with(n_edits=4)[:1000]
+    expected = components([shingles(text, 5) for text in crowd], 75)
+    assert rows(jaccard_join.near_duplicate_components(make_documents(crowd))) == expected
+    assert 900 < len({label for *_, label in expected}) < 1000
+    assert sum(n_compared) < 10 * len(crowd)
+
+
+def test_a_crowd_of_near_copies_costs_few_comparisons_and_leaves_one_row(spark, make_corpus, n_compared):
+    crowd = crowd_with(n_edits=2)
     others = [
         *[{"doc_id": 5000, "text": "a repeated row"}] * 3,
         *({"doc_id": 5001, "text": text} for text in ("one id", "two texts")),
@@ -75,13 +103,6 @@ def test_a_crowd_of_near_copies_costs_few_comparisons_and_leaves_one_row(spark,
         *[{"doc_id": None, "text": crowd[0]}] * 2,
         *({"doc_id": doc_id} for doc_id in (5003, 5004)),
     ]
-    verified = jaccard_join._verified
-
-    def counting(pairs, *arguments):
-        n_compared.append(pairs.distinct().count())
-        return verified(pairs, *arguments)
-
-    monkeypatch.setattr(jaccard_join, "_verified", counting)
     docs = read_table(spark, make_corpus(documents=texts_as_rows(crowd) + others), "documents")
     kept = jaccard_join.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -4,7 +4,7 @@
 2. The shingles of the others are ordered from rare to common. Similar sets must share one in their prefixes.
 3. Sets of equal size and equal prefix form a group. Shingles that only one set has are counted there but not named, so
    copies that differ in edits of their own fall into the same group.
-4. Groups meet on prefix shingles, and their pairs are filtered by size and position.
+4. Groups meet on prefix shingles, and their pairs are filtered by size, position and a bitmap of their shingles.
 5. The pairs that pass are expanded to their members, whose overlap is counted exactly.
 
 A crowd of near copies has quadratically many links, but few are needed to connect it. So for components, every group
@@ -12,18 +12,24 @@ is first tried against one leader per prefix shingle, and every member against i
 cover all pairs that this has not connected yet.
 """
 
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.checks import fails
 from tillflow.llm.shingles import matched_probes, may_have_partner, spell_out_sets, summarize_sets
 from tillflow.llm.tables import broadcast_if_few, without_documents
 from tillflow.llm.tasks import valid_text
 from tillflow.operators.linking import component_roots
-from tillflow.operators.relational import join_summary, top_per_group
+from tillflow.operators.relational import fan_out, join_summary, top_per_group
 from tillflow.sources.scratch import materialize, working_tables
 
 # The groups that share a prefix shingle are met in tiles of about this many, each of which can go to another task.
-TILE_SIZE = 256
+TILE_SIZE = 1024
+
+# The length of the bitmap filter of Sandes, Teodoro and Melo (2020), in 64-bit words.
+BITMAP_WORDS = 8
 
 _SET = ["set_key", "set_check", "size"]
 
@@ -130,6 +136,7 @@ def _postings(cells: DataFrame) -> DataFrame:
         "group",
         "component",
         "size",
+        "n_shared",
         (F.col("n_shared") - F.col("place")).alias("remain"),
         F.get("prefix", F.col("place") - 1).alias("before"),
     )
@@ -155,45 +162,75 @@ def _star_pairs(members: DataFrame, groups: DataFrame, percent: int) -> DataFram
 
 
 def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs of members in different components that pass the filters.
+    """All pairs of members in different components that pass the filters."""
+    members = members.withColumn("cell", F.struct("group", "component"))
+    contested = materialize(_contested(_postings(materialize(_cells(members)))))
+    bitmaps = materialize(_bitmaps(members.join(contested, "cell", "left_semi")))
+    contested = contested.join(bitmaps, "cell").withColumn("entry", F.struct("entry.*", "cell", "in_all", "in_any"))
+
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile")
+    outsiders = contested.where(~F.col("in_block")).select("shingle", F.col("entry").alias("other"), every_tile)
+    tiled = contested.select("shingle", "entry", "in_block", F.pmod("entry.head", "n_tiles").alias("tile"))
+    meetings = fan_out(outsiders, "shingle", "tile").join(fan_out(tiled, "shingle", "tile"), ["shingle", "tile"])
+    cell_pairs = meetings.where(
+        (F.col("in_block") | (F.col("entry.head") < F.col("other.head")))
+        & (F.col("entry.component") != F.col("other.component"))
+        & fails(F.col("entry.before") == F.col("other.before"))
+        & _could_link(percent)
+        & _bitmaps_allow(percent)
+    )
+
+    expanded = cell_pairs.select("entry.cell", "other.cell").toDF("entry", "other").distinct()
+    for side in ("entry", "other"):
+        expanded = expanded.join(members.select("cell", "set_key").toDF(side, f"{side}_key"), side)
+    return expanded.select("entry_key", "other_key")
+
 
-    The cells of the largest component on a shingle are never paired with each other, not even to be filtered out.
+def _contested(postings: DataFrame) -> DataFrame:
+    """The postings of the shingles on which some cells have yet to meet, and whether each is `in_block`.
+
+    Cells need not meet if they are of one component, or have met on the same shingle before this one. A shingle's
+    largest such block is never paired with itself, not even to be filtered out.
     """
-    postings = _postings(materialize(_cells(members)))
-    crowds = (
-        postings.groupBy("shingle", "entry.component")
-        .count()
-        .groupBy("shingle")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("n_cells"))
-        .where(F.col("largest.count") < F.col("n_cells"))
-    )
-    contested = materialize(
-        join_summary(postings, crowds, "shingle", "inner").select(
-            "shingle",
-            "entry",
-            (F.col("entry.component") == F.col("largest.component")).alias("in_largest"),
-            F.ceil(F.col("n_cells") / TILE_SIZE).alias("n_tiles"),
-        )
+    ties = F.array("entry.component", "entry.before")
+    tied = postings.select("shingle", F.posexplode(ties).alias("kind", "tie"))
+    blocks = tied.groupBy(*tied.columns).count()
+    largest = F.max(F.when(F.col("tie").isNotNull(), F.struct("count", "kind", "tie"))).alias("block")
+    crowds = blocks.groupBy("shingle").agg(largest, (F.sum("count") / 2).alias("n_cells"))
+    return join_summary(postings, crowds.where(F.col("block.count") < F.col("n_cells")), "shingle", "inner").select(
+        "shingle",
+        "entry",
+        F.struct("entry.group", "entry.component").alias("cell"),
+        F.get(ties, "block.kind").eqNullSafe(F.col("block.tie")).alias("in_block"),
+        F.ceil(F.col("n_cells") / TILE_SIZE).alias("n_tiles"),
     )
-    outsiders = contested.where(~F.col("in_largest")).select(
-        "shingle", F.col("entry").alias("other"), F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile")
-    )
-    tiled = contested.withColumn("tile", F.pmod("entry.head", "n_tiles"))
-    cell_pairs = tiled.join(outsiders, ["shingle", "tile"]).where(
-        (F.col("in_largest") | (F.col("entry.component") < F.col("other.component")))
-        # With the same shingle before this one, the two have met already.
-        & F.coalesce(F.col("entry.before") != F.col("other.before"), F.lit(True))
-        & _could_link(percent)
+
+
+def _bitmaps(members: DataFrame) -> DataFrame:
+    """Per cell: the bits that are set `in_all` and `in_any` of its members, if each shared shingle flips one."""
+
+    def flip(words: Column, shingle: Column) -> Column:
+        chosen, bit = F.pmod(F.shiftright(shingle, 6), F.lit(BITMAP_WORDS)), shingle.bitwiseAND(63).cast("int")
+        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+        return F.transform(words, lambda word, number: F.when(number == chosen, word.bitwiseXOR(mask)).otherwise(word))
+
+    bitmap = F.aggregate("shared", F.lit([0] * BITMAP_WORDS).cast("array<bigint>"), flip)
+    words = members.select("cell", F.posexplode(bitmap).alias("number", "word"))
+    by_number = [F.when(F.col("number") == number, F.col("word")) for number in range(BITMAP_WORDS)]
+    return words.groupBy("cell").agg(
+        F.array(*map(F.bit_and, by_number)).alias("in_all"), F.array(*map(F.bit_or, by_number)).alias("in_any")
     )
 
-    def cell(side: str) -> Column:
-        return F.struct(f"{side}.group", f"{side}.component").alias(side)
 
-    listed = members.select(F.struct("group", "component"), "set_key")
-    expanded = cell_pairs.select(cell("entry"), cell("other")).distinct()
-    for side in ("entry", "other"):
-        expanded = expanded.join(listed.toDF(side, f"{side}_key"), side)
-    return expanded.select("entry_key", "other_key")
+def _bitmaps_allow(percent: int) -> Column:
+    """Whether `entry` and `other` can be similar, as each bit in which they differ needs a shingle that one lacks."""
+    n_different = sum(
+        F.bit_count(F.col(f"{one}.in_all")[number].bitwiseAND(F.bitwise_not(F.col(f"{another}.in_any")[number])))
+        for one, another in permutations(["entry", "other"])
+        for number in range(BITMAP_WORDS)
+    )
+    overlap = (F.col("entry.n_shared") + F.col("other.n_shared") - n_different) / 2
+    return _is_enough(overlap, F.col("entry.size") + F.col("other.size"), percent)
 
 
 def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
