@@ -74,7 +74,7 @@ def test_a_fold_that_never_forgets_is_still_exact(spark, events, either_way):
             self.checksum = (31 * self.checksum + time) % 1_000_003
             return [(self.checksum,)] * (time % 3)
 
-        def estimate(self, start, tried, result):
+        def estimate(self, start, tried, result, outline=()):
             return result
 
     events, checksums, expected = events[:45], Counter(), []
