@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose
 from tests.support import rows, settings
-from tillflow.llm import queries
+from tillflow.llm import mixing, queries
 from tillflow.llm.mixing import capped_shares, mix_sources, split_quotas
 from tillflow.llm.tables import MAX_BROADCAST_ROWS_SETTING, read_table
-from tillflow.operators.sizing import MIN_BLOCK_ROWS_SETTING
 
 
 def test_what_exceeds_a_cap_is_shared_again():
@@ -56,7 +55,7 @@ def test_odd_rows_get_the_targets_of_their_sources(spark, make_corpus):
     ]
 
 
-def test_the_mix_meets_its_targets_whatever_the_partitioning(spark, make_corpus):
+def test_the_mix_meets_its_targets_whatever_the_partitioning(spark, make_corpus, monkeypatch):
     generator, sources = random.Random(4), ["hot"] * 8 + ["rare", "unwanted"]
     documents = [{"source": generator.choice(sources), "text": prose(seed, 1 + seed % 20)} for seed in range(3000)]
     docs = read_table(spark, make_corpus(documents=documents), "documents")
@@ -78,7 +77,8 @@ def test_the_mix_meets_its_targets_whatever_the_partitioning(spark, make_corpus)
         assert sum(size for _, size in sizes) == pytest.approx(31_500 / 4, rel=0.06)
         assert sum(size for source, size in sizes if source == "rare") == pytest.approx(31_500 / 16, rel=0.35)
 
-    with settings(spark, {MIN_BLOCK_ROWS_SETTING: "4", MAX_BROADCAST_ROWS_SETTING: "0"}):
+    monkeypatch.setattr(mixing, "shuffle_partitions", lambda _: 97)
+    with settings(spark, {MAX_BROADCAST_ROWS_SETTING: "0"}):
         again = mix_sources(docs.repartition(3), **recipe).apply(docs)
         assert again.columns == docs.columns
         assert [row.doc_id for row in again.collect()] == [row.doc_id for row in mixed]

@@ -12,14 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.ragged import Ragged
 from tillflow.llm.tables import broadcast_if_few
 from tillflow.llm.words import WORD_PATTERN
-from tillflow.operators.timeline import Timeline, running_sum
-from tillflow.sources.scratch import materialize, working_tables
+from tillflow.operators.sizing import shuffle_partitions
+from tillflow.sources.scratch import materialize
 
 # A mix names at most this many sources. One row for each is collected and broadcast.
 MAX_SOURCES = 200_000
@@ -89,9 +89,8 @@ def mix_sources(
     n_shards = max(1, math.ceil(targets.sum() / shard_words))
     block_words = max(1, math.ceil(targets.sum() / min(n_shards * BLOCKS_PER_SHARD, _MAX_BLOCKS)))
     blocks = _dealt_blocks(spark, np.ceil(targets / block_words).astype(np.int64), n_shards, seed)
-    with working_tables(spark) as keep:
-        drawn = _copies(documents, block_words, seed).join(blocks, ["number", "block"])
-        draws = keep(drawn.select("key", "epoch", "shard", F.xxhash64(F.lit(seed), "key", "epoch").alias("turn")))
+    drawn = _copies(_laid_out(documents, seed), block_words).join(blocks, ["number", "block"])
+    draws = materialize(drawn.select("key", "epoch", "shard", F.xxhash64(F.lit(seed), "key", "epoch").alias("turn")))
     return Mix(documents.drop("number"), draws, n_shards)
 
 
@@ -157,11 +156,23 @@ def _sizes_of(sources: DataFrame, names: list[str | None]) -> np.ndarray:
     return np.array([sizes.get(number, 0) for number in range(len(names))], float)
 
 
-def _copies(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
+def _laid_out(documents: DataFrame, seed: int) -> DataFrame:
+    """The documents that can be drawn, each with its `end`: the words of its source up to it, in a random order.
+
+    The order is that of a hash, whose ranges cut every source into even strata. No source is ever in one task.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11)
+    stratum = F.floor(lot / 2**53 * shuffle_partitions(documents.sparkSession))
+    lots = documents.where((F.col("size") > 0) & (F.col("target") > 0)).withColumns({"lot": lot, "stratum": stratum})
+    strata = lots.groupBy("number", "stratum").agg(F.sum("size").alias("words"))
+    before = F.sum("words").over(Window.partitionBy("number").orderBy("stratum")) - F.col("words")
+    inside = F.sum("size").over(Window.partitionBy("number", "stratum").orderBy("lot", "key"))
+    placed = lots.join(strata.withColumn("before", before), ["number", "stratum"])
+    return placed.withColumn("end", F.col("before") + inside)
+
+
+def _copies(laid_out: DataFrame, block_words: int) -> DataFrame:
     """A row for each copy whose middle word comes before the target, with the `block` that holds this word."""
-    wanted = documents.where((F.col("size") > 0) & (F.col("target") > 0))
-    lots = wanted.select("key", "number", "size", "source_size", "target", F.xxhash64(F.lit(seed), "key").alias("lot"))
-    laid_out = Timeline.of(lots, ["number"], ["lot", "key"]).running(end=running_sum(F.col("size"))).rows()
     epochs = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")) - 1)
     middle = F.col("epoch") * F.col("source_size") + F.col("end") - F.col("size") / 2
     return (
