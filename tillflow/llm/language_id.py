@@ -123,7 +123,8 @@ def _count_ngrams(examples: DataFrame, order: int) -> DataFrame:
 def _commonest(counts: DataFrame, max_ngrams: int) -> DataFrame:
     """At most `max_ngrams` rows. The cut-offs come from a histogram, so no language's n-grams meet in one task."""
     share = max_ngrams // max(1, counts.select("lang").distinct().count())
-    standing = F.struct("uses", F.pmod(F.xxhash64("ngram"), F.lit(16)).alias("lot"))
+    # Eight steps per doubling keep the histogram short. A fraction drawn from the hash spreads equal counts over them.
+    standing = F.floor(8 * F.log2(F.col("uses") + F.pmod(F.xxhash64("ngram"), F.lit(64)) / 64))
     commoner = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("standing")))
     histogram = counts.groupBy("lang", standing.alias("standing")).count().withColumn("commoner", commoner)
     cutoffs = histogram.where(F.col("commoner") <= share).groupBy("lang").agg(F.min("standing").alias("cutoff"))
