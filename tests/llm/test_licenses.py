@@ -66,3 +66,9 @@ def test_priority_and_containment_decide_between_overlapping_matches(make_docume
     for doc_id, _, label in rows(find_licenses(make_documents(texts)).where("!suppressed"), "doc_id", "start", "label"):
         found[texts[doc_id]].append(label)
     assert found == cases
+
+
+def test_very_many_repeats_of_a_row_are_resolved_as_one(spark, make_corpus):
+    corpus = make_corpus(documents=[{"doc_id": None, "text": "the MIT license"}] * 100_000)
+    report = queries.license_report(spark, corpus).groupBy("n_base", "first_word", "labels").count()
+    assert rows(report) == [(1, 1, "mit", 100_000)]

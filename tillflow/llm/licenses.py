@@ -39,7 +39,8 @@ def find_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Texts of any length are searched whole; a null or empty one has no matches, nor has an empty table. A repeated row
     is reported once, and a null id like any other. Other columns are ignored.
     """
-    matches = materialize(_matches(docs, rules))
+    # Repeats of a row share its key. Left in, they would all pair up with each other.
+    matches = materialize(_matches(docs, rules).distinct())
     contains = (F.col("other.start") <= F.col("start")) & (F.col("end") <= F.col("other.end"))
     is_longer = F.col("other.end") - F.col("other.start") > F.col("end") - F.col("start")
     goes_first = (F.col("other.priority") > F.col("priority")) | (
