@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +15,27 @@ from tillflow.llm.ragged import portions
 # Spark's Arrow batches are sized by rows. Working arrays are many times the text, so batches are cut by bytes.
 SLICE_BYTES = 3 * 2**20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Just under two slices, as Spark ends a batch only with the row that passes its limit.
+SMALL_BATCH_BYTES = 2 * SLICE_BYTES - 2**18
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs of a block send small Arrow batches, unless the owner of the session has chosen their size.
+
+    A batch is held several times outside the Java heap, which leaves little room for a worker's own tables.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(BATCH_BYTES_SETTING, SMALL_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+
 
 def valid_text(column: str) -> Column:
     """A text column that Python can read: null is empty, and bytes that are not UTF-8 become U+FFFD."""

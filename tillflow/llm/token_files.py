@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillflow.llm.ragged import Ragged
-from tillflow.llm.tasks import PerWorker, sliced, valid_text
+from tillflow.llm.tasks import PerWorker, sliced, small_batches, valid_text
 from tillflow.llm.token_frames import CLOSING, DOCUMENT, Frame, encode_numbers, read_frames
 from tillflow.llm.tokenizing import TextEncoder, load_tokenizer, read_definition
 from tillflow.sources.folders import Folder
@@ -69,7 +69,7 @@ def write_token_files(
         F.col("doc_id").cast("bigint"),
         valid_text("text").alias("text"),
     )
-    with working_tables(spark):
+    with working_tables(spark), small_batches(spark):
         schema = texts.drop("text").schema.add("ids", "binary")
         encoded = materialize(texts.mapInArrow(encode, schema), compression="zstd")
         ids_by_rank = _ids_by_frequency(encoded, id_type, n_ids)
