@@ -74,3 +74,7 @@ def test_every_page_gets_a_row_however_odd(spark, make_corpus):
         (1, None, "", 0),
         (2, None, "\n".join(paragraphs), len("\n".join(paragraphs))),
     ]
+
+
+def test_a_page_of_very_many_unclosed_quotes_is_read_whole():
+    assert main_text("<blockquote>some words here " * 60_000) == "\n".join(["some words here"] * 60_000)

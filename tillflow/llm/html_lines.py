@@ -15,6 +15,8 @@ _LAYOUT = frozenset(
     " summary table thead tbody tfoot tr td th br hr".split()
 )
 _BLOCKS = PROSE | _LAYOUT
+# The lines in these flow with those of the element around them.
+FLOWING = PROSE | frozenset("table thead tbody tfoot tr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
     "script style title noscript template svg iframe object canvas audio video select textarea button".split()
@@ -44,7 +46,8 @@ _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 class Element:
     """An element, with the numbers of the lines from `first` up to `end` that it encloses.
 
-    Elements have the same `path` if their tags and classes, and those of all their ancestors, are the same.
+    Elements have the same `path` if their tags and classes, and those of all their ancestors, are the same. The
+    `container` is the nearest ancestor that is not `FLOWING`.
     """
 
     tag: str
@@ -52,6 +55,7 @@ class Element:
     first: int
     end: int = 0
     path: int = 0
+    container: Element | None = None
     is_unread: bool = False
     is_furniture: bool = False
     is_article: bool = False
@@ -135,6 +139,7 @@ class _LineReader(HTMLParser):
         if tag == "a" and "href" not in attributes:
             return
         element = Element(tag, self._open_blocks[-1], len(self.lines))
+        element.container = element.parent.container if element.parent.tag in FLOWING else element.parent
         element.path = hash((element.parent.path, tag, attributes.get("class")))
         # Highlighted source code uses class names such as `comment` for its own ends.
         element.is_furniture = _is_furniture(tag, attributes) and not self._open_tags["pre"] + self._open_tags["code"]

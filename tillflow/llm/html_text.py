@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillflow.llm.html_lines import HEADINGS, PROSE, Element, Line, read_lines
+from tillflow.llm.html_lines import FLOWING, HEADINGS, Element, Line, read_lines
 from tillflow.llm.tasks import map_texts
 
 # The content lies in the innermost element that holds this share of the text in the higher cluster.
@@ -24,8 +24,6 @@ TITLED_SHARE = 0.25
 # A line that has more link text than this is part of a menu, unless it is a paragraph or heading inside the content.
 MAX_LINK_SHARE = 0.6
 
-_TABLE_PARTS = frozenset("table thead tbody tfoot tr".split())
-
 
 def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = 1.0) -> DataFrame:
     """Add `text`: the blocks of each page's article in page order, one per line.
@@ -140,7 +138,7 @@ def _enclosing_element(elements: list[Element], content: np.ndarray) -> Element:
     before = np.concatenate([[0], np.cumsum(content)]).tolist()
     enclosing = [box for box in elements if before[box.end] - before[box.first] >= ENCLOSED_SHARE * before[-1]]
     articles = [box for box in enclosing if box.is_article]
-    layout = [box for box in enclosing if box.tag not in PROSE and box.tag not in _TABLE_PARTS]
+    layout = [box for box in enclosing if box.tag not in FLOWING]
     return (articles or [box for box in layout if box.end - box.first > 1] or layout)[-1]
 
 
@@ -171,6 +169,4 @@ def _holder(line: Line) -> Element:
     element = line.block
     if element.tag in ("td", "th") and element.end - element.first == 1:
         element = element.parent
-    while element.tag in PROSE or element.tag in _TABLE_PARTS:
-        element = element.parent
-    return element
+    return element.container if element.tag in FLOWING else element
