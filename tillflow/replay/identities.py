@@ -14,7 +14,7 @@ from tillflow.model.schema import primary_key
 from tillflow.operators import cascades
 from tillflow.operators.orders import order_outcome
 from tillflow.operators.relational import join_summary, union_all
-from tillflow.replay.ledger import EXPORTED, NEVER, Ledger, among, key_of, on_outcome
+from tillflow.replay.ledger import EXPORTED, NEVER, Ledger, among, key_of, key_of_name, on_outcome
 from tillflow.replay.rekey_chains import RekeyChains
 from tillflow.sources.snapshots import Snapshot
 
@@ -56,6 +56,10 @@ def _new_key() -> Column:
     return key_of(F.col("table_name"), "new_id")
 
 
+def _transaction_key() -> Column:
+    return key_of_name("transaction", F.lower("transaction_id"))
+
+
 def _removal_outcome(blocked: Column) -> Column:
     is_rekey = F.col("op").isin(*cascades.REKEY_OPS)
     return first_of(
@@ -109,7 +113,7 @@ def exported_parties(shop: Snapshot, named_keys: DataFrame) -> DataFrame:
         PARTIES.record(
             shop["accounts"],
             _exported(PARTIES, "accounts", name_key=name, **records),
-            PARTIES.fact(key_of("username", name), count=1),
+            PARTIES.fact(key_of_name("username", name), count=1),
         ),
         PARTIES.record(
             shop["shop_orders"],
@@ -117,7 +121,7 @@ def exported_parties(shop: Snapshot, named_keys: DataFrame) -> DataFrame:
             PARTIES.fact(key_of("accounts", "customer_id"), count=1),
         ),
         PARTIES.record(shop["warehouses"], PARTIES.fact(key_of("accounts", "manager_id"), count=1)),
-        PARTIES.record(shop["bills"], PARTIES.fact(key_of("transaction", F.lower("transaction_id")), count=1)),
+        PARTIES.record(shop["bills"], PARTIES.fact(_transaction_key(), count=1)),
         PARTIES.record(
             shop["bills"].join(shop["shop_orders"], "order_id", "left_semi"),
             PARTIES.fact(key_of("shop_orders", "order_id"), billed=True),
@@ -159,7 +163,7 @@ def settle_catalogue(changes: DataFrame, removals: DataFrame, given: DataFrame)
 
 def product_lapses(judged: DataFrame, facts: DataFrame) -> DataFrame:
     """The turn `until` which each product tenure lasted, for those that a delete, a rekey or their category ended."""
-    starts = facts.where(F.col("key").startswith("products:")).select("tenure", "turn", "until")
+    starts = facts.where(F.col("key.space") == "products").select("tenure", "turn", "until")
     until = F.coalesce(on_outcome(F.col("turn"), "deleted", "rekeyed"), on_outcome(F.col("until"), "updated"))
     revisions = judged.where(F.col("table_name") == "products").select("old.tenure", "turn", until)
     lasted = starts.union(revisions).dropna().groupBy("tenure").agg(F.max_by("until", "turn").alias("until"))
@@ -173,7 +177,7 @@ def party_reads() -> dict[str, Column]:
         "new": _new_key(),
         "customer": key_of("accounts", "customer_id"),
         "employee": key_of("accounts", "employee_id"),
-        "rivals": F.coalesce(key_of("username", "name_key"), key_of("transaction", F.lower("transaction_id"))),
+        "rivals": F.coalesce(key_of_name("username", "name_key"), _transaction_key()),
     }
 
 
@@ -212,7 +216,7 @@ def settle_parties(calls: DataFrame, given: DataFrame) -> tuple[DataFrame, DataF
         PARTIES.fact(on_outcome(_old_key(), "rekeyed"), billed=False),
         PARTIES.fact(on_outcome(party_reads()["rivals"], "created", "inserted"), count=1),
         PARTIES.fact(on_outcome(party_reads()["customer"], "created"), count=1),
-        PARTIES.fact(on_outcome(key_of("username", "old.name_key"), "deleted"), count=-1),
+        PARTIES.fact(on_outcome(key_of_name("username", "old.name_key"), "deleted"), count=-1),
         PARTIES.fact(on_outcome(key_of("accounts", "old.owner"), "deleted"), count=-1),
         *_removal_writes(PARTIES, PARTY_FIELDS),
     ]
@@ -227,10 +231,9 @@ def endings(facts: DataFrame) -> DataFrame:
         return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("turn")))
 
     holders = facts.groupBy("key").agg(F.when(last("until") == NEVER, last("tenure")).alias("holder"))
-    table, row_id = (F.split_part("key", F.lit(":"), F.lit(part)) for part in (1, 2))
-    final_id = F.when(F.col("holder") == F.col("tenure"), row_id.cast("bigint"))
+    final_id = F.when(F.col("holder") == F.col("tenure"), F.col("key.id"))
     tenures = join_summary(facts.dropna(subset="tenure"), holders, "key")
-    return tenures.select(table.alias("table_name"), "handle", "tenure", final_id.alias("final_id"))
+    return tenures.select(F.col("key.space").alias("table_name"), "handle", "tenure", final_id.alias("final_id"))
 
 
 def with_final_ids(table: str, rows: DataFrame, ends: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.checks import any_of
 from tillflow.operators.relational import join_summary, union_all
 from tillflow.operators.timeline import Timeline, latest, running_sum
 from tillflow.sources.scratch import materialize
@@ -21,11 +22,24 @@ NEVER = 2**62
 # Ordinary logs settle within this many passes.
 PLAIN_PASSES = 4
 
+# Keys of all spaces have one type, so that a single sort answers all of a call's questions.
+_KEY_FIELDS = {"id": "bigint", "second_id": "bigint", "name": "string", "space": "string"}
 
-def key_of(space: str | Column, *parts: Column | str) -> Column:
-    """The key of something in a space of keys, or null if a part is null."""
-    pieces = [piece for part in parts for piece in (F.lit(":"), part)]
-    return F.concat(F.lit(space), *pieces)
+
+def key_of(space: str | Column, *ids: Column | str) -> Column:
+    """The key of what one or two ids stand for in a space of keys, or null if an id is null."""
+    return _key(space=F.lit(space), **dict(zip(("id", "second_id")[: len(ids)], ids, strict=True)))
+
+
+def key_of_name(space: str, name: Column | str) -> Column:
+    """The key of a name in a space of keys, or null if the name is null."""
+    return _key(space=F.lit(space), name=name)
+
+
+def _key(**given: Column | str) -> Column:
+    parts = {name: F.col(part) if isinstance(part, str) else part for name, part in given.items()}
+    fields = (F.lit(parts.get(name)).cast(data_type).alias(name) for name, data_type in _KEY_FIELDS.items())
+    return F.when(~any_of(part.isNull() for part in parts.values()), F.struct(*fields))
 
 
 def on_outcome(value: Column, *outcomes: str) -> Column:
@@ -125,7 +139,7 @@ class Ledger:
         def with_facts_of(rows: DataFrame) -> DataFrame:
             return given.unionByName(rows.select("turn", F.inline("_trace.writes")).dropna(subset="key"))
 
-        no_writes = F.slice(F.array(self.fact(F.lit(""))), 1, 0).alias("writes")
+        no_writes = F.slice(F.array(self.fact(key_of(""))), 1, 0).alias("writes")
         unread = calls.withColumns(dict.fromkeys(reads, nothing)).withColumn("_trace", F.struct(keys, no_writes))
         judged = judge(self.look_up(unread, given, reads))
         current, guesses = Revised(judged.drop("_before"), ("turn",)), []
