@@ -8,12 +8,13 @@ import pytest
 
 from tests.models.database import Database
 from tests.models.storefront import Storefront
-from tests.support import assert_rows, for_jobs, rows
+from tests.support import assert_rows, for_jobs, rows, stored_tables
 from tillflow.model.schema import TABLES
 from tillflow.operators.stored_carts import cart_lines
 from tillflow.plans.replay import replay_database_calls
 from tillflow.replay import database
 from tillflow.replay.ledger import Ledger
+from tillflow.replay.statuses import received_steps
 from tillflow.sources.shop import Shop, open_shop
 
 
@@ -119,3 +120,14 @@ def test_long_chains_of_rekeys_settle_in_a_few_passes_that_leave_other_calls_alo
         ("rekeyed", 1, 10, 500),
         ("rekeyed", 2, 10, 1000),
     ]
+
+
+def test_a_busy_orders_line_moves_are_not_multiplied_by_its_status_changes(spark, split_hot_keys):
+    # Every four turns, a line comes, the order closes, the line goes and the order opens again.
+    turns = spark.range(4000).selectExpr("1 AS order_id", "id AS turn", "IF(id % 4 < 2, 1, -1) AS step")
+    moves = turns.where("turn % 2 = 0").selectExpr("*", "step AS lines", "2 AS customer_id", "3 AS product_id")
+    with stored_tables("tillflow.replay.statuses") as stored:
+        steps = received_steps(moves, turns.where("turn % 2 = 1").toDF("order_id", "at", "closed"))
+    expected = [step for turn in range(0, 4000, 4) for step in ((turn + 1, 1), (turn + 2, -1))]
+    assert rows(steps, "turn", "received") == expected
+    assert [table.count() for table in stored] == [4000]

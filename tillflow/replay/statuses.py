@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.amounts import sum_or_zero
 from tillflow.functions.checks import first_of, holds, is_one_of
 from tillflow.model.rules import CLOSED_STATUSES
 from tillflow.operators import fulfilment
 from tillflow.operators.changes import accepted
 from tillflow.operators.intake import review_flaw
 from tillflow.operators.relational import join_summary, top_per_group, union_all, with_claimed
+from tillflow.operators.timeline import Timeline, running_sum
 from tillflow.replay.ledger import Ledger, key_of
+from tillflow.sources.scratch import materialize
 
 
 def order_files(orders: DataFrame, bills: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -80,6 +83,21 @@ def _closings(orders: DataFrame, changes: DataFrame, order_deletes: DataFrame) -
     return steps.unionByName(undone).where(F.col("closed") != 0)
 
 
+def received_steps(moves: DataFrame, closings: DataFrame) -> DataFrame:
+    """Every `turn` at which lines * closed changes for an order and a product, and by how many `received` lines.
+
+    Both factors are running sums along one timeline, so an order's moves are never paired with its status changes.
+    """
+    item = ["order_id", "customer_id", "product_id"]
+    flips = moves.select(item).distinct().join(closings.withColumnRenamed("at", "turn"), "order_id")
+    sums = (sum_or_zero(F.col(name)).alias(name) for name in ("lines", "closed"))
+    steps = materialize(union_all([moves, flips]).groupBy(*item, "turn").agg(*sums))
+    lines, closed, n_lines, is_closed = map(F.col, ("lines", "closed", "n_lines", "is_closed"))
+    timeline = Timeline.of(steps, item, ["turn"]).running(n_lines=running_sum(lines), is_closed=running_sum(closed))
+    received = n_lines * is_closed - (n_lines - lines) * (is_closed - closed)
+    return timeline.rows().where(received != 0).select(*item, "turn", received.alias("received"))
+
+
 def judge_reviews(
     calls: DataFrame,
     reviews: DataFrame,
@@ -90,20 +108,15 @@ def judge_reviews(
 ) -> DataFrame:
     """Add each review's `outcome`, by what its author had received at its turn.
 
-    A customer's received lines of a product number the sum over their orders of lines * closed. Both factors change
-    in steps, so every pair of steps adds its product to that number from the later of the two turns on.
+    A customer's received lines of a product number the sum over their orders of lines * closed.
     """
     ledger = Ledger()
     reviewed = calls.select("customer_id", F.col("product_tenure").alias("product_id")).distinct()
     owned = moves.join(orders.select("order_id", "customer_id"), "order_id")
-    steps = (
-        join_summary(owned, reviewed, reviewed.columns, "left_semi")
-        .groupBy("order_id", *reviewed.columns, "turn")
-        .agg(F.sum("lines").alias("lines"))
-        .join(_closings(orders, changes, order_deletes), "order_id")
-    )
-    received = ledger.fact(key_of("received", "customer_id", "product_id"), count=F.col("lines") * F.col("closed"))
-    facts = ledger.condense(ledger.record(steps.withColumn("turn", F.greatest("turn", "at")), received))
+    closings = _closings(orders, changes, order_deletes)
+    steps = received_steps(materialize(join_summary(owned, reviewed, reviewed.columns, "left_semi")), closings)
+    received = ledger.fact(key_of("received", "customer_id", "product_id"), count=F.col("received"))
+    facts = ledger.condense(ledger.record(steps, received))
     found = ledger.look_up(calls, facts, {"received": key_of("received", "customer_id", "product_tenure")})
     judged = found.withColumn("has_bought", holds(F.col("received.count") > 0))
     judged = with_claimed(judged, ["customer_id", "product_id"], review_flaw().isNull(), reviews)
