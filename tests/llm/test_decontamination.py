@@ -75,3 +75,20 @@ def test_odd_rows_long_texts_and_crowds_of_copies(spark, make_corpus):
         (2, 2, 1.0, 64, 1, 33),
         *((doc_id, 0, 1.0, 60, 0, 30) for doc_id in range(99, 3000)),
     ]
+
+
+def scores_found(spark, make_corpus, docs: list[list[str]], items: list[list[str]]) -> list[tuple]:
+    tables = {"documents": docs, "benchmark": items}
+    corpus = make_corpus(**{name: texts_as_rows(list(map(" ".join, texts))) for name, texts in tables.items()})
+    return rows(queries.benchmark_leaks(spark, corpus), "doc_id", "item_id", "score")
+
+
+def test_text_that_many_items_share_is_found_for_each_of_them(spark, make_corpus):
+    passage, before, after = words(1, 100), words(2, 15), words(3, 15)
+    items = [passage + words(10 + number, 10) for number in range(17)]
+    items += [[*before, str(number), *after] for number in range(40)]
+    docs = [words(4, 20) + passage + words(5, 20), [*before, "changed", *after], items[3], words(6, 100)]
+    scores = {(d, i): best_score(item, doc) for d, doc in enumerate(docs) for i, item in enumerate(items)}
+    expected = [(d, i, score) for (d, i), score in scores.items() if score >= min(len(items[i]), 50)]
+    assert len(expected) == 17 + 40 + 17
+    assert scores_found(spark, make_corpus, docs, items) == expected

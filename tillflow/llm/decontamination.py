@@ -34,9 +34,6 @@ PASSAGE_STRIDE = 192
 # Word frequencies are shrunk as if this many other words had been seen too, so that a few uses prove nothing.
 PRIOR_WORDS = 1_000_000
 
-# An n-gram is part of a question template if it is in this many times more passages than a passage's least shared one.
-TEMPLATE_FACTOR = 16
-
 # How many seed hits or window words are worked on at a time.
 _PORTION = 2**19
 
@@ -197,19 +194,15 @@ class SeedIndex:
 
     @classmethod
     def of(cls, passages: Passages, word_bits: np.ndarray, sensitivity: Sensitivity) -> SeedIndex:
-        """Choose the seeds. Every passage that has an n-gram keeps at least one."""
+        """Choose the seeds, however many passages share them. Every passage that has an n-gram keeps at least one."""
         words = passages.words
         starts, hashes = _ngrams(words, sensitivity.seed_words)
         by_passage = Ragged(np.arange(len(starts)), np.searchsorted(starts, words.offsets))
 
-        _, kind, uses = np.unique(hashes, return_inverse=True, return_counts=True)
-        least_shared = by_passage.holding(uses[kind]).reduce(np.minimum)
-        specific = by_passage.where(uses[kind] <= TEMPLATE_FACTOR * by_passage.spread(least_shared))
-
-        seed_words = words.values[starts[specific.values][:, None] + np.arange(sensitivity.seed_words)]
+        seed_words = words.values[starts[:, None] + np.arange(sensitivity.seed_words)]
         bits = np.floor(word_bits[seed_words].sum(axis=1))
-        average = specific.holding(bits).reduce(np.add) / np.maximum(specific.lengths(), 1)
-        rare = specific.where(bits >= specific.spread(np.minimum(average, sensitivity.seed_bits)))
+        average = by_passage.holding(bits).reduce(np.add) / np.maximum(by_passage.lengths(), 1)
+        rare = by_passage.where(bits >= by_passage.spread(np.minimum(average, sensitivity.seed_bits)))
 
         order = np.argsort(hashes[rare.values], kind="stable")
         seeds, holders = hashes[rare.values][order], rare.row_numbers()[order]
