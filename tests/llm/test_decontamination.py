@@ -92,3 +92,12 @@ def test_text_that_many_items_share_is_found_for_each_of_them(spark, make_corpus
     expected = [(d, i, score) for (d, i), score in scores.items() if score >= min(len(items[i]), 50)]
     assert len(expected) == 17 + 40 + 17
     assert scores_found(spark, make_corpus, docs, items) == expected
+
+
+def test_every_unbroken_run_of_thirteen_words_is_a_copy_even_of_common_words(spark, make_corpus):
+    common = [f"common{number}" for number in range(15)]
+    item = words(1, 30) + common + words(2, 30)
+    excerpts = [["before", *item[start : start + 13], "after"] for start in range(len(item) - 12)]
+    others = [item[:12], [*item[:10], "other", *item[11:21]], common[::-1] * 20_000]
+    expected = [(number, 0, 26) for number in range(len(excerpts))]
+    assert scores_found(spark, make_corpus, excerpts + others, [item]) == expected

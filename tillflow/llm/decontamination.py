@@ -40,7 +40,10 @@ _PORTION = 2**19
 # Kana and Chinese characters are written without spaces, so each counts as a word.
 _UNSPACED = (0x3040, 0x9FFF)
 
-_MATCHES = "doc_id bigint, item_id bigint, similarity double, score bigint, first_word bigint, end_word bigint"
+_MATCHES = (
+    "doc_id bigint, item_id bigint, similarity double, score bigint, first_word bigint, end_word bigint,"
+    " is_copy boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,8 @@ class Sensitivity:
 
     A seed is a run of `seed_words` words whose chance is below `2 ** -seed_bits`, or below its passage's average. A
     copy's score, in matched words, reaches `min_similarity` of the passage or `enough_words`, and never less than
-    `least_words` unless the item is shorter than that and copied whole.
+    `least_words` unless the item is shorter than that and copied whole. An unbroken run of `exact_words` words is a
+    copy too, however long the item and however common the words.
     """
 
     seed_words: int = 3
@@ -57,9 +61,10 @@ class Sensitivity:
     min_similarity: float = 0.5
     least_words: int = 10
     enough_words: int = 25
+    exact_words: int = 13
 
     def required_scores(self, lengths: np.ndarray) -> np.ndarray:
-        """The lowest score that makes a copy of passages of these lengths."""
+        """The lowest score that makes a copy of passages of these lengths without an unbroken run."""
         words = np.clip(self.min_similarity * lengths, self.least_words, self.enough_words)
         return np.ceil(MATCH * np.minimum(words, lengths)).astype(np.int64)
 
@@ -80,7 +85,8 @@ def find_contamination(
     matches = union_all(_search(texts, block, sensitivity or Sensitivity()) for block in _blocks(items, block_chars))
     details = ("similarity", "score", "first_word", "end_word")
     best = F.min_by(F.struct(*details), F.struct(-F.col("score"), "end_word", -F.col("first_word"), "similarity"))
-    return matches.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    pairs = matches.groupBy("doc_id", "item_id").agg(best.alias("best"), F.bool_or("is_copy").alias("is_copy"))
+    return pairs.where("is_copy").select("doc_id", "item_id", "best.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity | None = None) -> DataFrame:
@@ -159,6 +165,25 @@ def _ngrams(words: Ragged, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(is_known), hashes[is_known]
 
 
+def _rarest_of_each_run(bits: Ragged, sensitivity: Sensitivity) -> np.ndarray:
+    """The place of the rarest n-gram in every run of `exact_words` words, so that no such run is without a seed."""
+    width = max(1, sensitivity.exact_words - sensitivity.seed_words + 1)
+    firsts = Ragged.ranges(bits.offsets[:-1], np.maximum(bits.lengths() - width + 1, 0)).values
+    return firsts + bits.values[firsts[:, None] + np.arange(width)].argmax(axis=1)
+
+
+def _share_a_run(patterns: Ragged, texts: Ragged, width: int) -> np.ndarray:
+    """Whether each pattern has `width` words in a row in common with the text of the same number."""
+
+    def keyed_runs(words: Ragged) -> Ragged:
+        keyed = scrambled(words.values.view(np.uint64) + scrambled(words.row_numbers().view(np.uint64)))
+        hashes, fits = ngram_hashes(words.holding(keyed), width)
+        return words.holding(hashes).where(fits)
+
+    wanted = keyed_runs(patterns)
+    return wanted.holding(np.isin(wanted.values, keyed_runs(texts).values)).reduce(np.logical_or)
+
+
 @dataclass(frozen=True)
 class Passages:
     """The passages of a block of items, as places in the sorted hashes of their words."""
@@ -202,7 +227,9 @@ class SeedIndex:
         seed_words = words.values[starts[:, None] + np.arange(sensitivity.seed_words)]
         bits = np.floor(word_bits[seed_words].sum(axis=1))
         average = by_passage.holding(bits).reduce(np.add) / np.maximum(by_passage.lengths(), 1)
-        rare = by_passage.where(bits >= by_passage.spread(np.minimum(average, sensitivity.seed_bits)))
+        is_seed = bits >= by_passage.spread(np.minimum(average, sensitivity.seed_bits))
+        is_seed[_rarest_of_each_run(by_passage.holding(bits), sensitivity)] = True
+        rare = by_passage.where(is_seed)
 
         order = np.argsort(hashes[rare.values], kind="stable")
         seeds, holders = hashes[rare.values][order], rare.row_numbers()[order]
@@ -237,11 +264,13 @@ class SeedIndex:
         places = Ragged.ranges(windows["low"], windows["length"])
         texts = places.holding(words.values[places.values])
         required = self.sensitivity.required_scores(patterns.lengths())
+        least = np.minimum(required, MATCH * self.sensitivity.exact_words)
 
         # No alignment matches more of a passage's words than occur anywhere in the window.
         is_present = np.isin(patterns.values << 32 | patterns.row_numbers(), texts.values << 32 | texts.row_numbers())
-        hopeful = np.flatnonzero(MATCH * patterns.holding(is_present).reduce(np.add) >= required)
+        hopeful = np.flatnonzero(MATCH * patterns.holding(is_present).reduce(np.add) >= least)
         found = align(patterns.take(hopeful), texts.take(hopeful))
+        has_run = _share_a_run(patterns.take(hopeful), texts.take(hopeful), self.sensitivity.exact_words)
 
         windows = windows[hopeful]
         window_start = windows["low"] - words.offsets[windows["doc"]]
@@ -252,4 +281,5 @@ class SeedIndex:
             "score": found.score,
             "first_word": window_start + found.start,
             "end_word": window_start + found.end,
-        }).filter(found.score >= required[hopeful])
+            "is_copy": has_run | (found.score >= required[hopeful]),
+        }).filter(found.score >= least[hopeful])
