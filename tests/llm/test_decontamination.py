@@ -101,3 +101,23 @@ def test_every_unbroken_run_of_thirteen_words_is_a_copy_even_of_common_words(spa
     others = [item[:12], [*item[:10], "other", *item[11:21]], common[::-1] * 20_000]
     expected = [(number, 0, 26) for number in range(len(excerpts))]
     assert scores_found(spark, make_corpus, excerpts + others, [item]) == expected
+
+
+def test_the_benchmark_stays_on_the_executors(spark, make_corpus, monkeypatch):
+    items = [prose(seed, 30) for seed in range(300)]
+    corpus = make_corpus(documents=texts_as_rows(items[::100]), benchmark=texts_as_rows(items))
+    frame, fetched = type(spark.range(0)), set()
+
+    def recording(fetch):
+        def record(table, *arguments, **options):
+            fetched.update(kind for _, kind in table.dtypes)
+            return fetch(table, *arguments, **options)
+
+        return record
+
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toLocalIterator", "toArrow", "toPandas"):
+            patch.setattr(frame, name, recording(getattr(frame, name)))
+        found = queries.benchmark_leaks(spark, corpus)
+    assert fetched <= {"int", "bigint"}
+    assert rows(found, "doc_id", "item_id", "score") == [(0, 0, 60), (1, 100, 60), (2, 200, 60)]

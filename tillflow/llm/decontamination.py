@@ -5,8 +5,8 @@ which tells how rare each of its n-grams is. Rarity comes from the words rather
 because an item that leaked into very many documents would otherwise hide itself. A second pass joins all n-grams of the
 corpus to the rare ones, and aligns the passage around each hit with the item that it points to.
 
-The join happens where the documents are read, so no text is shuffled. The benchmark is taken in blocks of bounded size,
-each of which is broadcast in turn.
+Passages, word counts and seeds are Spark tables, so the benchmark may be of any size. Bloom filters of its words and
+seeds are applied where the documents are read, so only the words around likely hits are shuffled.
 """
 
 from __future__ import annotations
@@ -16,16 +16,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.alignment import MATCH, align
-from tillflow.llm.ragged import Ragged, find, portions, run_starts, runs
-from tillflow.llm.tables import without_documents
-from tillflow.llm.tasks import PerWorker, sliced, valid_text
+from tillflow.llm.hash_filter import HashFilter
+from tillflow.llm.ragged import Ragged, portions, run_starts, runs
+from tillflow.llm.tables import broadcast_if_few, without_documents
+from tillflow.llm.tasks import PerWorker, sliced, small_batches, valid_text
 from tillflow.llm.words import folded_characters, ngram_hashes, scrambled, split_words
-from tillflow.operators.relational import union_all
-from tillflow.sources.scratch import materialize
+from tillflow.sources.scratch import materialize, working_tables
 
 # Longer items are aligned as overlapping passages, which keeps the work linear in their length.
 PASSAGE_WORDS = 256
@@ -34,12 +35,19 @@ PASSAGE_STRIDE = 192
 # Word frequencies are shrunk as if this many other words had been seen too, so that a few uses prove nothing.
 PRIOR_WORDS = 1_000_000
 
-# How many seed hits or window words are worked on at a time.
-_PORTION = 2**19
+# The hits in this many words of a document share one excerpt, which bounds the size of a row.
+_EXCERPT_WORDS = 2048
+
+# An alignment that scores above 0 spans less than this many times the words of its passage.
+_REACH = MATCH + 1
+
+# Words are 64-bit hashes. In documents, 0 stands for any word that the benchmark does not use.
+_WORD_BYTES = 8
 
 # Kana and Chinese characters are written without spaces, so each counts as a word.
 _UNSPACED = (0x3040, 0x9FFF)
 
+_EXCERPTS = "doc_id bigint, first_word bigint, words binary, seed array<bigint>, place array<int>"
 _MATCHES = (
     "doc_id bigint, item_id bigint, similarity double, score bigint, first_word bigint, end_word bigint,"
     " is_copy boolean"
@@ -78,15 +86,16 @@ def find_contamination(
     one), its `similarity` (1 for a whole copy) and the document's words from `first_word` up to `end_word`. Among equal
     ones the first is given. Texts of any length are searched whole. Null and empty texts, and items with fewer words
     than a seed, match nothing. Rows that repeat an id, null included, are reported together. If either table is empty,
-    so is the result. Other columns are ignored. `block_chars` bounds what is broadcast at a time.
+    so is the result. Other columns are ignored. `block_chars` bounds the item text that a task cuts up at a time.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text"))
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text("text").alias("text")).distinct()
-    matches = union_all(_search(texts, block, sensitivity or Sensitivity()) for block in _blocks(items, block_chars))
     details = ("similarity", "score", "first_word", "end_word")
     best = F.min_by(F.struct(*details), F.struct(-F.col("score"), "end_word", -F.col("first_word"), "similarity"))
-    pairs = matches.groupBy("doc_id", "item_id").agg(best.alias("best"), F.bool_or("is_copy").alias("is_copy"))
-    return pairs.where("is_copy").select("doc_id", "item_id", "best.*")
+    with working_tables(docs.sparkSession) as keep, small_batches(docs.sparkSession):
+        matches = _search(texts, _passages(items, block_chars), sensitivity or Sensitivity())
+        pairs = matches.groupBy("doc_id", "item_id").agg(best.alias("best"), F.bool_or("is_copy").alias("is_copy"))
+        return keep(pairs.where("is_copy").select("doc_id", "item_id", "best.*"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity | None = None) -> DataFrame:
@@ -94,47 +103,152 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensit
     return without_documents(docs, find_contamination(docs, benchmark, sensitivity))
 
 
-def _blocks(items: DataFrame, block_chars: int) -> Iterator[Passages]:
-    """One or more blocks of items. Without its last item, each is smaller than `block_chars`."""
-    block, size = [], 0
-    for item in items.orderBy("item_id", "text").toLocalIterator():
-        if size >= block_chars:
-            yield Passages.of(block)
-            block, size = [], 0
-        block.append(item)
-        size += len(item.text) + 1
-    yield Passages.of(block)
+def _passages(items: DataFrame, block_chars: int) -> DataFrame:
+    """The numbered passages of all items. An item of ordinary length is a single one."""
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            for block in portions(pc.utf8_length(batch["text"]).to_numpy(), block_chars):
+                pieces, hashes = _hashed_words(batch["text"][block])
+                words = pieces.expanded(hashes)
+                last_start = np.maximum(words.lengths() - PASSAGE_WORDS, 0)
+                steps = Ragged.ranges(np.zeros_like(last_start), -(-last_start // PASSAGE_STRIDE) + 1)
+                item = steps.row_numbers()
+                starts = words.offsets[item] + np.minimum(steps.values * PASSAGE_STRIDE, last_start[item])
+                places = Ragged.ranges(starts, (words.lengths() - last_start)[item])
+                yield pa.record_batch({
+                    "item_id": batch["item_id"][block].take(item),
+                    "pattern": places.holding(words.values[places.values]).to_lists(),
+                })
 
-def _search(texts: DataFrame, passages: Passages, sensitivity: Sensitivity) -> DataFrame:
-    index = SeedIndex.of(passages, _word_bits(texts, passages.vocabulary), sensitivity)
-    shared = PerWorker(texts.sparkSession, lambda: index)
+    passages = items.mapInArrow(cut, "item_id bigint, pattern array<bigint>")
+    return materialize(passages.withColumn("passage", F.monotonically_increasing_id()))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            yield from shared.get().matches(batch)
 
-    matches = materialize(texts.mapInArrow(search, _MATCHES))
-    shared.release()
-    return matches
+def _search(texts: DataFrame, passages: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """The alignments of passages with the text around their seeds."""
+    n_words, longest = (size or 0 for size in passages.agg(F.sum(F.size("pattern")), F.max(F.size("pattern"))).first())
+    vocabulary = _shared_filter(passages.select(F.explode("pattern")), n_words)
+    seeds = broadcast_if_few(_seeds(passages, _word_uses(texts, vocabulary), sensitivity))
+    likely_seeds = _shared_filter(seeds.select("seed"), n_words)
+    excerpts = _excerpts(texts, vocabulary, likely_seeds, sensitivity.seed_words, _REACH * longest)
+    vocabulary.release()
+    likely_seeds.release()
+
+    hits = excerpts.select("excerpt", F.inline(F.arrays_zip("seed", "place"))).join(seeds, "seed")
+    spans = hits.groupBy("excerpt", "passage").agg(
+        F.greatest(F.min(F.col("place") - F.col("reach")), F.lit(0)).alias("low"),
+        F.max(F.col("place") + F.col("reach")).alias("high"),
+    )
+    window = F.substr("words", _WORD_BYTES * F.col("low") + 1, _WORD_BYTES * (F.col("high") - F.col("low")))
+    windows = spans.join(excerpts, "excerpt").select(
+        "doc_id", "passage", (F.col("first_word") + F.col("low")).alias("first_word"), window.alias("words")
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_alignments(batch, sensitivity) for batch in sliced(batches, "words"))
 
+    return windows.join(passages, "passage").mapInArrow(compare, _MATCHES)
 
-def _word_bits(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """How surprising each word of the vocabulary is in the whole corpus. Each task sends one count per word."""
-    shared = PerWorker(texts.sparkSession, lambda: vocabulary)
+
+def _shared_filter(hashes: DataFrame, expected: int) -> PerWorker:
+    built = HashFilter.of(hashes, expected)
+    return PerWorker(hashes.sparkSession, lambda: built)
+
+
+def _word_uses(texts: DataFrame, vocabulary: PerWorker) -> DataFrame:
+    """How often each word of the vocabulary is used in the whole corpus. All others are counted together."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros(len(shared.get()) + 1, np.int64)
         for batch in sliced(batches):
-            uses += np.bincount(_numbered_words(batch["text"], shared.get()).values + 1, minlength=len(uses))
-        yield pa.record_batch({"word": np.flatnonzero(uses) - 1, "uses": uses[uses > 0]})
-
-    counted = texts.select("text").mapInArrow(count, "word bigint, uses bigint").groupBy("word").sum("uses")
-    words, totals = (column.to_numpy() for column in counted.toArrow().columns)
-    shared.release()
-    uses = np.zeros(len(vocabulary) + 1)
-    uses[words] = totals
-    return -np.log2((uses[:-1] + 1) / (uses.sum() + PRIOR_WORDS))
+            pieces, hashes = _known_words(batch["text"], vocabulary.get())
+            uses = hashes.spread(np.bincount(pieces.values, minlength=len(hashes)))
+            words, word_of = np.unique(hashes.values, return_inverse=True)
+            yield pa.record_batch({"word": words, "uses": np.bincount(word_of, uses).astype(np.int64)})
+
+    counted = texts.select("text").mapInArrow(count, "word bigint, uses bigint")
+    return broadcast_if_few(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
+
+
+def _seeds(passages: DataFrame, word_uses: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """The rare n-grams of each passage, however many others share them. A passage with n-grams keeps at least one."""
+    n_words = (word_uses.agg(F.sum("uses")).first()[0] or 0) + PRIOR_WORDS
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            words = _ragged(batch["word"])
+            word_bits = -np.log2((_ragged(batch["uses"]).values + 1) / n_words)
+            starts, hashes = _ngrams(words, sensitivity.seed_words)
+            bits = np.floor(word_bits[starts[:, None] + np.arange(sensitivity.seed_words)].sum(axis=1))
+            by_passage = Ragged(bits, np.searchsorted(starts, words.offsets))
+
+            average = by_passage.reduce(np.add) / np.maximum(by_passage.lengths(), 1)
+            is_seed = bits >= by_passage.spread(np.minimum(average, sensitivity.seed_bits))
+            is_seed[_rarest_of_each_run(by_passage, sensitivity)] = True
+            holders = by_passage.row_numbers()[is_seed]
+            yield pa.record_batch({
+                "seed": hashes[is_seed],
+                "passage": batch["passage"].take(holders),
+                "reach": (_REACH * words.lengths()[holders]).astype(np.int32),
+            })
+
+    placed = passages.select("passage", F.posexplode("pattern").alias("place", "word")).join(word_uses, "word", "left")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word", F.coalesce("uses", F.lit(0)).alias("uses"))))
+    counted = placed.groupBy("passage").agg(in_order.alias("words")).select("passage", "words.word", "words.uses")
+    return counted.mapInArrow(choose, "seed bigint, passage bigint, reach int")
+
+
+def _excerpts(texts: DataFrame, vocabulary: PerWorker, seeds: PerWorker, width: int, reach: int) -> DataFrame:
+    """The numbered stretches of text around likely seeds, wide enough for any alignment through one of them."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            pieces, known = _known_words(batch["text"], vocabulary.get())
+            words = pieces.expanded(known)
+            starts, hashes = _ngrams(words, width)
+            is_hit = seeds.get().may_hold(hashes)
+            starts, hashes = starts[is_hit], hashes[is_hit]
+
+            doc = np.searchsorted(words.offsets, starts, "right") - 1
+            begins = run_starts(doc, (starts - words.offsets[doc]) // _EXCERPT_WORDS)
+            begins |= starts - np.roll(starts, 1) > 2 * reach
+            hits, doc = runs(starts, begins), doc[begins]
+            low = np.maximum(starts[begins] - reach, words.offsets[doc])
+            places = Ragged.ranges(low, np.minimum(hits.reduce(np.maximum) + reach, words.offsets[doc + 1]) - low)
+            yield pa.record_batch({
+                "doc_id": batch["doc_id"].take(doc),
+                "first_word": low - words.offsets[doc],
+                "words": places.holding(words.values[places.values]).to_bytes(),
+                "seed": hits.holding(hashes).to_lists(),
+                "place": hits.holding((starts - hits.spread(low)).astype(np.int32)).to_lists(),
+            })
+
+    return materialize(texts.mapInArrow(scan, _EXCERPTS).withColumn("excerpt", F.monotonically_increasing_id()))
+
+
+def _alignments(windows: pa.RecordBatch, sensitivity: Sensitivity) -> pa.RecordBatch:
+    """The best alignment of each window with its passage, unless it scores less than any copy does."""
+    patterns, texts = _ragged(windows["pattern"]), Ragged.of_bytes(windows["words"], np.int64)
+    required = sensitivity.required_scores(patterns.lengths())
+    least = np.minimum(required, MATCH * sensitivity.exact_words)
+
+    # No alignment matches more of a passage's words than occur anywhere in the window.
+    hopeful = np.flatnonzero(MATCH * _shared_runs(patterns, texts, 1) >= least)
+    windows, patterns, texts = windows.take(hopeful), patterns.take(hopeful), texts.take(hopeful)
+    found = align(patterns, texts)
+    return pa.record_batch({
+        "doc_id": windows["doc_id"],
+        "item_id": windows["item_id"],
+        "similarity": found.score / (MATCH * patterns.lengths()),
+        "score": found.score,
+        "first_word": windows["first_word"].to_numpy() + found.start,
+        "end_word": windows["first_word"].to_numpy() + found.end,
+        "is_copy": (found.score >= required[hopeful]) | (_shared_runs(patterns, texts, sensitivity.exact_words) > 0),
+    }).filter(found.score >= least[hopeful])
+
+
+def _ragged(lists: pa.ListArray) -> Ragged:
+    return Ragged.of(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
 
 
 def _hashed_words(texts: pa.Array) -> tuple[Ragged, Ragged]:
@@ -148,21 +262,21 @@ def _hashed_words(texts: pa.Array) -> tuple[Ragged, Ragged]:
     words = runs(points[points != 0].astype(np.int64), starts[points != 0])
     place = np.arange(len(words.values)) - words.spread(words.offsets[:-1])
     hashes = words.holding(scrambled((place << 32 | words.values).view(np.uint64))).reduce(np.add)
-    return pieces, Ragged(hashes, characters.where(starts).offsets)
+    return pieces, Ragged(hashes.view(np.int64), characters.where(starts).offsets)
 
 
-def _numbered_words(texts: pa.Array, vocabulary: np.ndarray) -> Ragged:
-    """The words of each text as places in the vocabulary, or -1."""
+def _known_words(texts: pa.Array, vocabulary: HashFilter) -> tuple[Ragged, Ragged]:
+    """Like `_hashed_words`, with 0 for the words that are certainly not in the vocabulary."""
     pieces, hashes = _hashed_words(texts)
-    return pieces.expanded(hashes.holding(find(vocabulary, hashes.values)))
+    return pieces, hashes.holding(hashes.values * vocabulary.may_hold(hashes.values))
 
 
 def _ngrams(words: Ragged, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The start and the hash of each run of `width` words that are all in the vocabulary."""
     hashes, is_known = ngram_hashes(words.holding(words.values.view(np.uint64)), width)
     for offset in range(width):
-        is_known &= np.roll(words.values >= 0, -offset)
-    return np.flatnonzero(is_known), hashes[is_known]
+        is_known &= np.roll(words.values != 0, -offset)
+    return np.flatnonzero(is_known), hashes[is_known].view(np.int64)
 
 
 def _rarest_of_each_run(bits: Ragged, sensitivity: Sensitivity) -> np.ndarray:
@@ -172,114 +286,14 @@ def _rarest_of_each_run(bits: Ragged, sensitivity: Sensitivity) -> np.ndarray:
     return firsts + bits.values[firsts[:, None] + np.arange(width)].argmax(axis=1)
 
 
-def _share_a_run(patterns: Ragged, texts: Ragged, width: int) -> np.ndarray:
-    """Whether each pattern has `width` words in a row in common with the text of the same number."""
+def _shared_runs(patterns: Ragged, texts: Ragged, width: int) -> np.ndarray:
+    """How many of each pattern's runs of `width` words occur in the text of the same number."""
 
     def keyed_runs(words: Ragged) -> Ragged:
-        keyed = scrambled(words.values.view(np.uint64) + scrambled(words.row_numbers().view(np.uint64)))
-        hashes, fits = ngram_hashes(words.holding(keyed), width)
-        return words.holding(hashes).where(fits)
+        starts, hashes = _ngrams(words, width)
+        by_row = Ragged(hashes, np.searchsorted(starts, words.offsets))
+        return by_row.holding(hashes + by_row.row_numbers())
 
     wanted = keyed_runs(patterns)
-    return wanted.holding(np.isin(wanted.values, keyed_runs(texts).values)).reduce(np.logical_or)
-
-
-@dataclass(frozen=True)
-class Passages:
-    """The passages of a block of items, as places in the sorted hashes of their words."""
-
-    vocabulary: np.ndarray
-    words: Ragged
-    item_ids: pa.Array
-
-    @classmethod
-    def of(cls, items: list[Row]) -> Passages:
-        """Cut rows of `(item_id, text)` into passages. An item of ordinary length is a single one."""
-        pieces, hashes = _hashed_words(pa.array([item.text for item in items], pa.string()))
-        vocabulary, numbers = np.unique(hashes.values, return_inverse=True)
-        words = pieces.expanded(hashes.holding(numbers))
-
-        last_start = np.maximum(words.lengths() - PASSAGE_WORDS, 0)
-        steps = Ragged.ranges(np.zeros_like(last_start), -(-last_start // PASSAGE_STRIDE) + 1)
-        item = steps.row_numbers()
-        starts = words.offsets[item] + np.minimum(steps.values * PASSAGE_STRIDE, last_start[item])
-        places = Ragged.ranges(starts, (words.lengths() - last_start)[item])
-        item_ids = pa.array([item.item_id for item in items], pa.int64()).take(item)
-        return cls(vocabulary, places.holding(words.values[places.values]), item_ids)
-
-
-@dataclass(frozen=True)
-class SeedIndex:
-    """The sorted hashes of the rare n-grams of some passages, and for each the passages that it occurs in."""
-
-    passages: Passages
-    sensitivity: Sensitivity
-    seeds: np.ndarray
-    holders: Ragged
-
-    @classmethod
-    def of(cls, passages: Passages, word_bits: np.ndarray, sensitivity: Sensitivity) -> SeedIndex:
-        """Choose the seeds, however many passages share them. Every passage that has an n-gram keeps at least one."""
-        words = passages.words
-        starts, hashes = _ngrams(words, sensitivity.seed_words)
-        by_passage = Ragged(np.arange(len(starts)), np.searchsorted(starts, words.offsets))
-
-        seed_words = words.values[starts[:, None] + np.arange(sensitivity.seed_words)]
-        bits = np.floor(word_bits[seed_words].sum(axis=1))
-        average = by_passage.holding(bits).reduce(np.add) / np.maximum(by_passage.lengths(), 1)
-        is_seed = bits >= by_passage.spread(np.minimum(average, sensitivity.seed_bits))
-        is_seed[_rarest_of_each_run(by_passage.holding(bits), sensitivity)] = True
-        rare = by_passage.where(is_seed)
-
-        order = np.argsort(hashes[rare.values], kind="stable")
-        seeds, holders = hashes[rare.values][order], rare.row_numbers()[order]
-        distinct = runs(holders, run_starts(seeds)).where(run_starts(seeds, holders))
-        return cls(passages, sensitivity, seeds[run_starts(seeds)], distinct)
-
-    def matches(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The alignments in a batch of `(doc_id, text)` that are good enough."""
-        words = _numbered_words(batch["text"], self.passages.vocabulary)
-        starts, hashes = _ngrams(words, self.sensitivity.seed_words)
-        seeds = find(self.seeds, hashes)
-        starts, seeds = starts[seeds >= 0], seeds[seeds >= 0]
-        for hits in portions(self.holders.lengths()[seeds], _PORTION):
-            holders = self.holders.take(seeds[hits])
-            windows = self._windows(words, holders.spread(starts[hits]), holders.values)
-            for some in portions(windows["length"], _PORTION):
-                yield self._copies(batch["doc_id"], words, windows[some])
-
-    def _windows(self, words: Ragged, place: np.ndarray, passage: np.ndarray) -> np.ndarray:
-        """The stretches of text around the hits of each passage, wide enough for any alignment through a hit."""
-        order = np.argsort(passage, kind="stable")
-        place, passage = place[order], passage[order]
-        doc = np.searchsorted(words.offsets, place, "right") - 1
-        reach = (MATCH + 1) * self.passages.words.lengths()[passage]
-        low, high = np.maximum(place - reach, words.offsets[doc]), np.minimum(place + reach, words.offsets[doc + 1])
-        begins = run_starts(passage, doc) | (low > np.roll(high, 1))
-        length = runs(high, begins).reduce(np.maximum) - low[begins]
-        return np.rec.fromarrays([passage[begins], doc[begins], low[begins], length], names="passage,doc,low,length")
-
-    def _copies(self, doc_ids: pa.Array, words: Ragged, windows: np.ndarray) -> pa.RecordBatch:
-        patterns = self.passages.words.take(windows["passage"])
-        places = Ragged.ranges(windows["low"], windows["length"])
-        texts = places.holding(words.values[places.values])
-        required = self.sensitivity.required_scores(patterns.lengths())
-        least = np.minimum(required, MATCH * self.sensitivity.exact_words)
-
-        # No alignment matches more of a passage's words than occur anywhere in the window.
-        is_present = np.isin(patterns.values << 32 | patterns.row_numbers(), texts.values << 32 | texts.row_numbers())
-        hopeful = np.flatnonzero(MATCH * patterns.holding(is_present).reduce(np.add) >= least)
-        found = align(patterns.take(hopeful), texts.take(hopeful))
-        has_run = _share_a_run(patterns.take(hopeful), texts.take(hopeful), self.sensitivity.exact_words)
-
-        windows = windows[hopeful]
-        window_start = windows["low"] - words.offsets[windows["doc"]]
-        return pa.record_batch({
-            "doc_id": doc_ids.take(windows["doc"].copy()),
-            "item_id": self.passages.item_ids.take(windows["passage"].copy()),
-            "similarity": found.score / (MATCH * patterns.lengths()[hopeful]),
-            "score": found.score,
-            "first_word": window_start + found.start,
-            "end_word": window_start + found.end,
-            "is_copy": has_run | (found.score >= required[hopeful]),
-        }).filter(found.score >= least[hopeful])
+    is_shared = pc.is_in(pa.array(wanted.values), pa.array(keyed_runs(texts).values))
+    return wanted.where(is_shared.to_numpy(zero_copy_only=False)).lengths()
