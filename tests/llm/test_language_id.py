@@ -87,3 +87,18 @@ def test_nothing_is_learned_from_held_out_documents(spark, make_corpus):
         (None, False, "und", 0.0, True),
         (held_out_id, True, "und", 0.0, True),
     ]
+
+
+def test_a_bounded_model_is_estimated_from_all_ngrams(spark, make_corpus):
+    examples = labelled("soft", "hard")
+    identifier = fit_languages(read_table(spark, make_corpus(documents=examples), "documents"), max_ngrams=100)
+    for language in ("soft", "hard"):
+        ngrams = kneser_ney.Ngrams.of(pa.array([row["text"] for row in examples if row["lang"] == language]), 5)
+        bounded, whole = identifier.models[language], kneser_ney.estimate(ngrams.characters, ngrams.counts())
+        assert 0 < len(bounded[-1].ngrams) <= 50 < len(whole[-1].ngrams)
+        for kept, level in zip(bounded, whole, strict=True):
+            shares = level.discounted_shares[np.searchsorted(level.ngrams, kept.ngrams)]
+            assert kept.discounted_shares[:-1] == pytest.approx(shares)
+        for context in ngrams.characters[::10, :-1]:
+            followers = np.column_stack([np.tile(context, (4096, 1)), np.arange(4096, dtype=np.uint32)])
+            assert np.exp2(-kneser_ney.code_lengths([bounded], followers)).sum() == pytest.approx(1)

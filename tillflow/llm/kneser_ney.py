@@ -68,6 +68,11 @@ def _hashes(characters: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def discount_for(once: int, twice: int) -> float:
+    """The discount of a level in which so many n-grams have the counts 1 and 2."""
+    return (once + 1) / (once + 2 * twice + 2)
+
+
 @dataclass(frozen=True)
 class Level:
     """The n-grams of one length. Each array of values has one more entry, which holds for hashes that are absent."""
@@ -80,13 +85,17 @@ class Level:
     @classmethod
     def estimate(cls, characters: np.ndarray, counts: np.ndarray) -> Level:
         """Take a fixed discount off every count, and leave what that frees in each context to the shorter n-grams."""
-        once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-        discount = (once + 1) / (once + 2 * twice + 2)
+        discount = discount_for(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
+        _, context_of = np.unique(_hashes(characters[:, :-1]), return_inverse=True)
+        return cls.of(characters, counts, np.bincount(context_of, counts)[context_of], discount)
+
+    @classmethod
+    def of(cls, characters: np.ndarray, counts: np.ndarray, totals: np.ndarray, discount: float) -> Level:
+        """A level from some n-grams and the full totals of their contexts. The share of all others backs off too."""
         contexts, context_of = np.unique(_hashes(characters[:, :-1]), return_inverse=True)
-        totals = np.bincount(context_of, counts)
         ngrams, by_hash = np.unique(_hashes(characters), return_index=True)
-        shares = ((counts - discount) / totals[context_of])[by_hash]
-        weights = discount * np.bincount(context_of) / totals
+        discounted = (counts - discount) / totals
+        shares, weights = discounted[by_hash], 1 - np.bincount(context_of, discounted)
         return cls(ngrams, np.append(shares, 0).astype(np.float32), contexts, np.append(weights, 1).astype(np.float32))
 
 

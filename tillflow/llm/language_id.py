@@ -8,6 +8,7 @@ were unknown. Short texts vary more, and get an allowance that shrinks with the
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from tillflow.llm import kneser_ney
 from tillflow.llm.kneser_ney import UNIFORM_BITS, Level, Ngrams
 from tillflow.llm.ragged import Ragged
 from tillflow.llm.tasks import PerWorker, map_texts, text_slices, valid_text
-from tillflow.operators.relational import join_summary
+from tillflow.operators.relational import join_summary, union_all
 from tillflow.sources.scratch import materialize, working_tables
 
 UNDETERMINED = "und"
@@ -32,6 +33,11 @@ MIN_ALLOWANCE = 8.0
 
 _VERDICT = "lang_pred string, score double, rejected boolean"
 
+# An n-gram is counted in all texts, and in those that are not held out.
+_COUNTS = ("uses", "uses_in_trial")
+
+_CHARACTER_BYTES = 4
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
@@ -63,9 +69,9 @@ def fit_languages(
 ) -> LanguageIdentifier:
     """Learn from all rows of `(text, lang)` that have a language and a letter. Repeated rows count repeatedly.
 
-    `max_ngrams` bounds the model, and with it all that is collected and broadcast: each language keeps its commonest
-    n-grams up to an equal share, and leaves the rest to smoothing. `false_rejections` is the share of held-out texts
-    that the limits may reject.
+    `max_ngrams` bounds the n-grams of each length in the model, and with it all that is collected and broadcast: each
+    language keeps its commonest up to an equal share. Their probabilities are estimated from all n-grams, and the mass
+    of the others goes to shorter ones. `false_rejections` is the share of held-out texts that the limits may reject.
     """
     examples = labelled.where(F.col("lang").isNotNull()).select(
         valid_text("text").alias("text"),
@@ -74,10 +80,9 @@ def fit_languages(
         (F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0).alias("held_out"),
     )
     with working_tables(labelled.sparkSession):
-        counts = _commonest(materialize(_count_ngrams(examples, order)), max_ngrams).toArrow()
-        trial_models = _estimate(counts, "uses_in_trial", order)
+        counts = materialize(_with_shorter(materialize(_count_ngrams(examples, order)), order))
+        models, trial_models = _estimate(counts, order, max_ngrams)
         limits, allowance = _calibrate(examples.where("held_out"), trial_models, order, false_rejections)
-    models = _estimate(counts, "uses", order)
     return LanguageIdentifier(order, models, dict.fromkeys(models, UNIFORM_BITS) | limits, allowance)
 
 
@@ -120,25 +125,52 @@ def _count_ngrams(examples: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _commonest(counts: DataFrame, max_ngrams: int) -> DataFrame:
-    """At most `max_ngrams` rows. The cut-offs come from a histogram, so no language's n-grams meet in one task."""
-    share = max_ngrams // max(1, counts.select("lang").distinct().count())
+def _with_shorter(counts: DataFrame, order: int) -> DataFrame:
+    """The n-grams of every `length`. A shorter one counts once for each different character that was seen before it."""
+    levels = [counts]
+    for _ in range(order - 1):
+        suffixes = levels[-1].groupBy("lang", F.substr("ngram", F.lit(_CHARACTER_BYTES + 1)).alias("ngram"))
+        levels.append(suffixes.agg(*(F.count_if(F.col(name) > 0).alias(name) for name in _COUNTS)))
+    return union_all(level.withColumn("length", F.lit(order - number)) for number, level in enumerate(levels))
+
+
+def _commonest(counts: DataFrame, share: int) -> DataFrame:
+    """At most `share` rows per language and length. Cut-offs come from a histogram, so these never meet in one task."""
+    level = ["lang", "length"]
     # Eight steps per doubling keep the histogram short. A fraction drawn from the hash spreads equal counts over them.
     standing = F.floor(8 * F.log2(F.col("uses") + F.pmod(F.xxhash64("ngram"), F.lit(64)) / 64))
-    commoner = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("standing")))
-    histogram = counts.groupBy("lang", standing.alias("standing")).count().withColumn("commoner", commoner)
-    cutoffs = histogram.where(F.col("commoner") <= share).groupBy("lang").agg(F.min("standing").alias("cutoff"))
-    return join_summary(counts, cutoffs, "lang", "inner").where(standing >= F.col("cutoff")).drop("cutoff")
-
-
-def _estimate(counts: pa.Table, uses: str, order: int) -> dict[str, list[Level]]:
-    counts = counts.filter(pc.field(uses) > 0)
-    models = {}
-    for language in sorted(counts["lang"].unique().to_pylist()):
-        own = counts.filter(pc.field("lang") == language)
-        characters = Ragged.of_bytes(own["ngram"].combine_chunks(), np.uint32).values.reshape(-1, order)
-        models[language] = kneser_ney.estimate(characters, own[uses].to_numpy())
-    return models
+    commoner = F.sum("count").over(Window.partitionBy(*level).orderBy(F.desc("standing")))
+    histogram = counts.groupBy(*level, standing.alias("standing")).count().withColumn("commoner", commoner)
+    cutoffs = histogram.where(F.col("commoner") <= share).groupBy(*level).agg(F.min("standing").alias("cutoff"))
+    return counts.join(F.broadcast(cutoffs), level).where(standing >= F.col("cutoff")).drop("cutoff")
+
+
+def _estimate(counts: DataFrame, order: int, max_ngrams: int) -> list[dict[str, list[Level]]]:
+    """The models by language for each of `_COUNTS`. Discounts and context totals are taken before pruning."""
+    tallies = [
+        F.array(*(F.count_if(test) for test in (F.col(name) > 0, F.col(name) == 1, F.col(name) == 2))).alias(name)
+        for name in _COUNTS
+    ]
+    levels = {(row.lang, row.length): row for row in counts.groupBy("lang", "length").agg(*tallies).collect()}
+    languages = sorted({language for language, _ in levels})
+
+    counts = counts.withColumn("context", F.substr("ngram", F.lit(1), _CHARACTER_BYTES * (F.col("length") - 1)))
+    totals = counts.groupBy("lang", "context").agg(*(F.sum(name).alias(f"total_{name}") for name in _COUNTS))
+    commonest = _commonest(counts, max_ngrams // max(1, len(languages)))
+    kept = materialize(join_summary(commonest, totals, ["lang", "context"], "inner").drop("context"))
+
+    models = {name: {} for name in _COUNTS}
+    for length in range(1, order + 1):
+        ngrams = kept.where(F.col("length") == length).drop("length").toArrow()
+        for name, language in product(_COUNTS, languages):
+            seen, once, twice = levels[language, length][name]
+            if seen:
+                own = ngrams.filter((pc.field("lang") == language) & (pc.field(name) > 0))
+                characters = Ragged.of_bytes(own["ngram"].combine_chunks(), np.uint32).values.reshape(-1, length)
+                uses, total = own[name].to_numpy(), own[f"total_{name}"].to_numpy()
+                level = Level.of(characters, uses, total, kneser_ney.discount_for(once, twice))
+                models[name].setdefault(language, []).append(level)
+    return list(models.values())
 
 
 def _calibrate(
