@@ -78,3 +78,47 @@ def test_every_page_gets_a_row_however_odd(spark, make_corpus):
 
 def test_a_page_of_very_many_unclosed_quotes_is_read_whole():
     assert main_text("<blockquote>some words here " * 60_000) == "\n".join(["some words here"] * 60_000)
+
+
+def paragraphs_of(*texts: str) -> str:
+    return "".join(f"<p>{text}</p>" for text in texts)
+
+
+LEAD, CLOSING, BODY = prose(5, 20), prose(6, 35), [prose(seed, 72) for seed in range(10, 16)]
+THREAD = f"<div>{f'<div><b>Reader</b><p>{ASIDE}</p></div>' * 2}</div>"
+SPLIT_STORIES = {
+    "lead beside the body": (f"<h1>Title</h1><p>{LEAD}</p><div>{paragraphs_of(*BODY[:2])}</div>", [LEAD, *BODY[:2]]),
+    "lead, body and closing": (
+        f"""<div class="a1"><h1>Title</h1><p>{LEAD}</p></div><div><div class="a2">{paragraphs_of(*BODY)}</div></div>
+        <div class="ad-slot">{ASIDE}</div><div class="a3"><h2>Last</h2><p>{CLOSING}</p><p>End.</p></div>""",
+        [LEAD, *BODY, "Last", CLOSING, "End."],
+    ),
+    "opening with the title": (
+        f"""<div class="a1"><h1>Title</h1>{paragraphs_of(ONE, TWO)}</div>
+        <div class="a2">{paragraphs_of(*BODY[:4])}</div>""",
+        [ONE, TWO, *BODY[:4]],
+    ),
+    "opening, body and comments": (
+        f"""<div class="a1"><h1>Title</h1>{paragraphs_of(ONE, TWO)}</div>
+        <div class="a2">{paragraphs_of(BODY[0])}</div>{THREAD}""",
+        [ONE, TWO, BODY[0]],
+    ),
+    "links between lead and body": (
+        f"""<div class="a1"><h1>Title</h1><p>{ONE}</p></div><ul>{LINKS}</ul>
+        <div class="a2">{paragraphs_of(*BODY)}</div>""",
+        [ONE, *BODY],
+    ),
+}
+
+
+@pytest.mark.parametrize("story", SPLIT_STORIES)
+def test_an_article_in_unequal_boxes_is_kept_whole(story):
+    html, wanted = SPLIT_STORIES[story]
+    page = f"<ul>{LINKS}</ul><div>{html}</div><ul>{LINKS}</ul><div><p>{prose(7, 15)}</p></div>"
+    assert main_text(page).split("\n") == ["Title", *wanted]
+
+
+def test_a_short_lead_beside_a_body_with_most_of_the_text_is_kept():
+    lead, *body = (prose(seed, 90)[:size].strip() for seed, size in enumerate([150, 500, 500], start=1))
+    page = f"<div><h1>Title</h1><p>{lead}</p><div>{paragraphs_of(*body)}</div></div>"
+    assert main_text(page).split("\n") == ["Title", lead, *body]

@@ -3,7 +3,8 @@
 Each line of a page gets the ratio of its text to its tags. Link text does not count, nor does text that the markup
 itself declares to be a menu, advert, comment or the like. The ratios are smoothed with a Gaussian, and split into two
 clusters at the best threshold. The lines of the higher cluster locate the content. Its region is then widened to the
-element that encloses them, which brings back headings, lists and short paragraphs.
+element that encloses them, which brings back headings, lists and short paragraphs. Unless the markup says
+where the article ends, the region goes on into the boxes beside that element, which may hold a lead or more sections.
 """
 
 from collections import defaultdict
@@ -12,18 +13,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillflow.llm.html_lines import FLOWING, HEADINGS, Element, Line, read_lines
+from tillflow.llm.html_lines import FLOWING, HEADINGS, PROSE, Element, Line, read_lines
 from tillflow.llm.tasks import map_texts
 
-# The content lies in the innermost element that holds this share of the text in the higher cluster.
+# The core of the content is the innermost element that holds this share of the text in the higher cluster.
 ENCLOSED_SHARE = 0.8
 
-# The element around the title and the text that follows it is preferred even with this little of that text.
+# The element around the title and the text that follows it is the core even with this little of that text.
 TITLED_SHARE = 0.25
 
 # A line that has more link text than this is part of a menu, unless it is a paragraph or heading inside the content.
 MAX_LINK_SHARE = 0.6
 
+# A line of at most this many characters may be the author or date of a comment.
+MAX_LABEL_CHARS = 60
+
 
 def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = 1.0) -> DataFrame:
     """Add `text`: the blocks of each page's article in page order, one per line.
@@ -53,9 +57,23 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     # On a log scale, one very long paragraph does not push all the others into the lower cluster.
     ratios = np.log1p(own_text / [max(1, line.n_tags) for line in lines])
     smoothed = gaussian_smoothed(ratios, sigma) * (own_text > 0)
-    content = own_text * (smoothed >= cluster_threshold(np.append(smoothed, 0)))
-    content = _under_title(lines, elements, own_text, content)
-    region = _widened(lines, _enclosing_element(elements, content), content)
+    threshold = cluster_threshold(np.append(smoothed, 0))
+    clustered = own_text * (smoothed >= threshold)
+    title = next((number for number in np.flatnonzero(own_text) if lines[number].block.tag == "h1"), len(lines))
+    content = _under_title(lines, elements, title, clustered)
+    box = _enclosing_element(elements, content)
+    region = _widened(lines, box, content)
+
+    if not box.is_article:
+        content = content * _covered([box], len(lines))
+        is_comment = _unmarked_comments(lines, elements, box, title)
+        # Smoothing sinks a lone paragraph among short lines, and lifts a label that stands next to a paragraph.
+        is_dense = (np.maximum(ratios, smoothed) >= threshold) & [line.block.tag in PROSE for line in lines]
+        is_dense |= clustered > MAX_LABEL_CHARS
+        if more := _continuation(lines, elements, box, title, is_dense, eligible, is_comment):
+            content[more] = own_text[more]
+            wider = _widened(lines, _enclosing_element(elements, content > 0, share=1), content)
+            region = sorted({*region, *(number for number in wider if not is_comment[number])})
     return "\n".join(lines[number].text for number in region if eligible[number])
 
 
@@ -115,12 +133,11 @@ def _wrappers(elements: list[Element]) -> set[Element]:
     return forms | {element for element in around_article if element and element.tag != "aside"}
 
 
-def _under_title(lines: list[Line], elements: list[Element], own_text: np.ndarray, content: np.ndarray) -> np.ndarray:
+def _under_title(lines: list[Line], elements: list[Element], title: int, content: np.ndarray) -> np.ndarray:
     """The content in the element around the title and the first lines after it that are laid out alike.
 
     This leaves out comments and teasers that are as dense as the article, and that no markup gives away.
     """
-    title = next((number for number in np.flatnonzero(own_text) if lines[number].block.tag == "h1"), len(lines))
     alike = defaultdict(list)
     for number in np.flatnonzero(content):
         if number > title and lines[number].block.tag not in HEADINGS:
@@ -133,10 +150,64 @@ def _under_title(lines: list[Line], elements: list[Element], own_text: np.ndarra
     return titled if titled.sum() >= TITLED_SHARE * content.sum() else content
 
 
-def _enclosing_element(elements: list[Element], content: np.ndarray) -> Element:
+def _unmarked_comments(lines: list[Line], elements: list[Element], core: Element, title: int) -> np.ndarray:
+    """Whether each line lies in a series of like boxes beside the core that each open with a name, date or link."""
+
+    def is_label(line: Line) -> bool:
+        is_short = len(line.text) <= MAX_LABEL_CHARS and line.block.tag not in ("h1", "h2", "h3", "li")
+        return is_short or line.link_share > MAX_LINK_SHARE
+
+    alike = defaultdict(list)
+    for box in elements:
+        is_beside = (box.end <= core.first or core.end <= box.first) and not box.first <= title < box.end
+        if is_beside and (box.tag == "li" or box.tag not in FLOWING) and box.end - box.first > 1:
+            if is_label(lines[box.first]):
+                alike[box.parent, box.path].append(box)
+    return _covered([box for series in alike.values() if len(series) > 1 for box in series], len(lines))
+
+
+def _continuation(
+    lines: list[Line],
+    elements: list[Element],
+    core: Element,
+    title: int,
+    is_dense: np.ndarray,
+    eligible: np.ndarray,
+    is_comment: np.ndarray,
+) -> list[int]:
+    """The title and the dense lines before and after the core that belong to the same article.
+
+    An article begins at its title and ends at a menu, footer or thread of comments. Beyond those, only a lead beside
+    the title and boxes laid out like the core beside it are taken.
+    """
+    is_link = np.array([line.link_share > MAX_LINK_SHARE for line in lines]) & eligible
+    is_menu = is_link & (np.append(is_link[1:], False) | np.append(False, is_link[:-1]))
+    ends = is_comment | is_menu | _covered([box for box in elements if box.tag in ("nav", "footer")], len(lines))
+    is_prose = is_dense & ~is_comment & np.array([line.block.tag not in HEADINGS for line in lines])
+
+    # At the top of a page, boxes without a class look alike whatever they hold.
+    is_nested = core.parent is not None and core.parent.tag not in ("", "html", "body")
+    homes = {box for box in elements if is_nested and box.parent is core.parent and box.path == core.path}
+    if title < core.first:
+        homes.add(_holder(lines[title]))
+
+    found = []
+    for numbers in (range(title if title < core.end else 0, core.first)[::-1], range(core.end, len(lines))):
+        adjoins = True
+        for number in numbers:
+            if ends[number]:
+                adjoins = False
+            elif is_prose[number] and lines[number].block.tag == "p" and _holder(lines[number]) in homes:
+                adjoins = True
+            if adjoins and (is_prose[number] or number == title < core.first):
+                found.append(number)
+    return found
+
+
+def _enclosing_element(elements: list[Element], content: np.ndarray, share: float = ENCLOSED_SHARE) -> Element:
     """The marked article around most of the content, or else the innermost layout element around it."""
     before = np.concatenate([[0], np.cumsum(content)]).tolist()
-    enclosing = [box for box in elements if before[box.end] - before[box.first] >= ENCLOSED_SHARE * before[-1]]
+    enclosing = [box for box in elements if before[box.end] - before[box.first] >= share * before[-1]]
     articles = [box for box in enclosing if box.is_article]
     layout = [box for box in enclosing if box.tag not in FLOWING]
     return (articles or [box for box in layout if box.end - box.first > 1] or layout)[-1]
