@@ -2,16 +2,20 @@
 
 import re
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.shops import write_shop
 from tests.support import rows, settings, stored_tables
 from tillflow.functions.clock import from_micros
 from tillflow.operators.ranking import rebuild_times
 from tillflow.operators.relational import join_summary, numbered, top_per_group
+from tillflow.operators.sizing import TASK_INPUT_BYTES_SETTING
 from tillflow.plans import carts, pricing, ranking, reports, sessions, stock, views
+from tillflow.sources.scratch import materialize
 
 NOTHING_FITS_A_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -73,3 +77,16 @@ def test_a_highly_compressed_file_is_not_sent_through_one_task(spark, out):
         assert len(numbered(requests, ["ts"], "number").inputFiles()) > 1
         assert rows(rebuild_times(requests, timedelta(seconds=0.1))) == [(0,), (100_000,)]
     assert blocks
+
+
+def test_revenue_counts_more_orders_in_more_tasks(spark, tmp_path):
+    def n_tasks(n_orders: int) -> int:
+        lines = [{"order_id": order + 1, "product_id": product} for order in range(n_orders) for product in (1, 2)]
+        tables = {"products": [{}], "shop_orders": [{"status": "received"}] * n_orders, "order_detail": lines}
+        with patch("tillflow.operators.reports.materialize", side_effect=materialize) as stored:
+            report = reports.revenue_report(spark, write_shop(tmp_path / str(n_orders), **tables))
+        assert rows(report, "n_orders") == [(n_orders,)] * 4
+        return int(re.search(r"hashpartitioning\(order_id.*?, (\d+)\)", plan_of(stored.call_args.args[0]))[1])
+
+    with settings(spark, {TASK_INPUT_BYTES_SETTING: "4000"}):
+        assert n_tasks(6000) >= 3 * n_tasks(1500)

@@ -9,6 +9,7 @@ from tillflow.functions.clock import month_of
 from tillflow.model.rules import RANGES
 from tillflow.operators.pricing import gross_amount, line_sums
 from tillflow.operators.relational import union_all
+from tillflow.operators.sizing import partitions_for
 from tillflow.sources.scratch import materialize
 
 # The oldest age in days that each band of overdue bills takes. Anything older is `over_90`.
@@ -19,21 +20,32 @@ SKETCH_LOG2_BUCKETS = 14
 
 
 def revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales by month and category, by month, and overall. `net` is after line codes and before order codes."""
+    """Sales by month and category, by month, and overall. `net` is after line codes and before order codes.
+
+    Distinct orders are counted in tasks whose number follows the input. An order is first reduced to one row per
+    category, and the first of those rows counts it for its month.
+    """
     dated = lines.withColumn("order_month", month_of(F.col("order_date")))
     sold = dated.join(products.select("product_id", "category_id"), "product_id", "left")
-    order, cell = ["order_id", "order_month"], ["order_id", "order_month", "category_id"]
-    per_order = sold.groupingSets([cell, order], *cell).agg(
-        first_of(month=F.grouping("category_id") == 1).otherwise("category").alias("grain"),
-        F.lit(1).alias("n_orders"),
-        F.sum("quantity").alias("units"),
-        F.sum(gross_amount()).alias("gross"),
-        F.sum("subtotal").alias("net"),
+    n_tasks, cell = partitions_for(sold), ["order_month", "category_id"]
+    sums = [sum_or_zero("units").alias("units"), *(money(sum_or_zero(name)).alias(name) for name in ("gross", "net"))]
+    is_first = F.row_number().over(Window.partitionBy("order_id", "order_month").orderBy("category_id")) == 1
+    cells = materialize(
+        sold.repartition(n_tasks, "order_id", "category_id")
+        .groupBy("order_id", *cell)
+        .agg(F.sum("quantity").alias("units"), F.sum(gross_amount()).alias("gross"), F.sum("subtotal").alias("net"))
+        .repartition(n_tasks, "order_id")
+        .withColumn("is_first", is_first)
+        .groupBy(*cell)
+        .agg(F.count("*").alias("n_orders"), *sums, F.count_if("is_first").alias("n_first"))
     )
-    sums = [sum_or_zero(name).alias(name) for name in ("n_orders", "units")]
-    sums += [money(sum_or_zero(name)).alias(name) for name in ("gross", "net")]
-    cells = materialize(per_order.groupBy("grain", "order_month", "category_id").agg(*sums))
-    return union_all([cells, cells.where(F.col("grain") == "month").agg(F.lit("all").alias("grain"), *sums)])
+    totals = [sum_or_zero("n_first").alias("n_orders"), *sums]
+    grains = {
+        "category": cells.drop("n_first"),
+        "month": cells.groupBy("order_month").agg(*totals),
+        "all": cells.agg(*totals),
+    }
+    return union_all(rows.select(F.lit(grain).alias("grain"), "*") for grain, rows in grains.items())
 
 
 def buyer_estimates(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -9,6 +9,13 @@ MIN_BLOCK_ROWS = 50_000
 # By default Spark cuts no file into smaller pieces than this.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
+# A task that holds its rows in memory gets those from this many bytes of files. They take many times as much there.
+TASK_INPUT_BYTES_SETTING = "spark.tillflow.taskInputBytes"
+TASK_INPUT_BYTES = 8 * 2**20
+
+# The size that Spark gives a source about which it knows nothing.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def min_block_rows(spark: SparkSession) -> int:
     """The number of rows that is never split."""
@@ -29,3 +36,10 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan before costly per-row work, if its files are too small for Spark to give every core a part."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, rows.columns[0]) if _input_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """A number of partitions that grows with the files behind the rows, so that the share of each does not."""
+    spark, n_bytes = rows.sparkSession, _input_bytes(rows)
+    task_bytes = int(spark.conf.get(TASK_INPUT_BYTES_SETTING, str(TASK_INPUT_BYTES)))
+    return max(shuffle_partitions(spark), n_bytes // task_bytes if n_bytes < _UNKNOWN_BYTES else 0)
