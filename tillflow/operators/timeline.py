@@ -24,6 +24,9 @@ BLOCKS_PER_PARTITION = 3
 # However few the shuffle partitions are, a block stays small enough for one task's memory.
 MAX_BLOCK_ROWS = 2_000_000
 
+# Keys are first counted in buckets, so many to a block that one without a hot key seldom outgrows it.
+BUCKETS_PER_BLOCK = 4
+
 BLOCK = "_block"
 
 # A number that rises along each key's rows. It is not consecutive.
@@ -111,7 +114,7 @@ class Timeline:
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
         """Arrange rows by `key` and then by the ascending columns `order`, which must have no ties.
 
-        This runs one small job to count the keys, so materialize `rows` first if they are costly to compute.
+        This counts the keys in one or two small jobs, so materialize `rows` first if they are costly to compute.
         """
         key, order = tuple(key), tuple(order)
         key_hash = F.xxhash64(*key)
@@ -155,14 +158,17 @@ class Timeline:
 def _plan_blocks(rows: DataFrame, key_hash: Column) -> tuple[list[int], int]:
     """The hashes of the keys that are larger than a block, and how many blocks they fill.
 
-    There are at most a few such keys per shuffle partition, whatever the size of the data.
+    There are at most a few such keys per shuffle partition, whatever the size of the data. Only the keys of buckets
+    that are larger than a block are counted one by one.
     """
     most_blocks = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    min_rows = min_block_rows(rows.sparkSession)
-    counts = rows.select(key_hash.alias("key")).rollup("key").count().where(F.col("count") > min_rows)
-    sizes = dict(counts.orderBy(F.desc("count"), "key").limit(most_blocks + 1).collect())
-    block_rows = max(min_rows, sizes.pop(None, 0) / most_blocks)
-    hot = {key: size for key, size in sizes.items() if size > block_rows}
+    bucket = F.pmod(key_hash, F.lit(BUCKETS_PER_BLOCK * most_blocks))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    block_rows = max(min_block_rows(rows.sparkSession), sum(sizes.values()) / most_blocks)
+    crowded = [number for number, size in sizes.items() if size > block_rows]
+    if not crowded:
+        return [], 0
+    hot = dict(rows.where(bucket.isin(crowded)).groupBy(key_hash).count().where(F.col("count") > block_rows).collect())
     return list(hot), math.ceil(sum(hot.values()) / min(block_rows, MAX_BLOCK_ROWS))
 
 

@@ -46,19 +46,20 @@ def storefront_visit_replay(spark: SparkSession, input_dir: str, output_dir: str
     """
     shop = open_shop(spark, input_dir)
     products, table = shop["products"], shop["customer_products"]
-    tokens = materialize(replayed_tokens(shop, "lookup", "logout", *visits.CART_OPS))
+    tokens = materialize(replayed_tokens(shop, "lookup", "logout", *visits.CART_OPS).drop("token", "last_change"))
     requests = shop.requests(["logout", *visits.CART_OPS], *live_carts.CART_ARGUMENTS)
-    judged = visits.authorise(shop.unapplied("app_requests", requests), tokens)
-    served = numbered(accepted(judged, "served"), REQUEST_ORDER, "turn")
+    judged = materialize(visits.authorise(shop.unapplied("app_requests", requests), tokens))
+    # From here on a request goes by its turn, so its steps and effects need no join to know when they happened.
+    served = numbered(accepted(judged, "served"), REQUEST_ORDER, "request_id")
 
     offered = live_carts.offers(products, shop["product_storage"])
     steps = live_carts.proposed_steps(visits.as_cart_requests(served), offered)
     steps = live_carts.for_customers_only(steps, shop["accounts"])
-    steps = steps.join(served.select("request_id", "turn"), "request_id")
     stored = materialize(stored_carts.cart_lines(table).join(products, "product_id", "left_semi"))
-    effects = visits.cart_effects(materialize(steps), stored)
+    effects = visits.cart_effects(steps, stored)
 
-    items = checkout.priced_items(effects.where(F.col("action") == live_carts.ORDER).join(products, "product_id"))
+    ordered = effects.where(F.col("action") == live_carts.ORDER)
+    items = materialize(checkout.priced_items(ordered.join(products, "product_id")))
     placed = checkout.new_orders(items, shop["shop_orders"])
     written = materialize(stored_carts.overwritten(effects.where(F.col("action") == live_carts.SYNC), stored))
     return shop.publish(

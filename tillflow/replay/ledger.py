@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.checks import any_of
 from tillflow.operators.relational import join_summary, union_all
+from tillflow.operators.sieve import BROADCAST_WORDS, Sieve, bit_at, matching
 from tillflow.operators.timeline import Timeline, latest, running_sum
 from tillflow.sources.scratch import materialize
-from tillflow.sources.snapshots import replace_keys
 
 # The turn of what the export already holds, and a turn that no log reaches.
 EXPORTED = 0
@@ -47,24 +47,54 @@ def on_outcome(value: Column, *outcomes: str) -> Column:
     return F.when(F.col("outcome").isin(*outcomes), value)
 
 
+@dataclass(frozen=True)
+class Turns:
+    """A set of turns, 64 to a row. Even that of a long log can be broadcast, which leaves its wide rows unshuffled."""
+
+    words: DataFrame
+    is_empty: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Turns:
+        """The turns of the rows."""
+        turn = F.col("turn")
+        by_word = rows.groupBy(F.shiftright(turn, 6).alias("_word"))
+        words = materialize(by_word.agg(F.bit_or(bit_at(turn)).alias("_bits")))
+        n_words = words.count()
+        return cls(F.broadcast(words) if n_words <= BROADCAST_WORDS else words, n_words == 0)
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        """The rows at these turns."""
+        return self._join(rows, "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The rows at all other turns."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        turn = F.col("turn")
+        is_member = (F.shiftright(turn, 6) == F.col("_word")) & (bit_at(turn).bitwiseAND(F.col("_bits")) != 0)
+        return rows.join(self.words, is_member, how)
+
+
 @dataclass(frozen=True)
 class Revised:
-    """A stored table of which some rows have been replaced. Only these are ever written again."""
+    """A stored table in which the rows of some turns have been replaced. Only these are ever written again."""
 
     original: DataFrame
-    key: tuple[str, ...]
     newer: DataFrame | None = None
+    turns: Turns | None = None
 
     def rows(self) -> DataFrame:
         """The table as it now is."""
-        return self.original if self.newer is None else self._over(self.original, self.newer)
-
-    def replacing(self, stored: DataFrame) -> Revised:
-        """The table with these rows in place of those that have their keys."""
-        return replace(self, newer=stored if self.newer is None else materialize(self._over(self.newer, stored)))
+        return self.original if self.newer is None else self.turns.outside(self.original).unionByName(self.newer)
 
-    def _over(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return replace_keys(older, newer.select(*self.key), newer)
+    def replacing(self, turns: Turns, stored: DataFrame) -> Revised:
+        """The table with these rows, which are at the given turns, in place of those that it has there."""
+        if self.newer is not None:
+            stored = materialize(turns.outside(self.newer).unionByName(stored))
+            turns = Turns.of(stored)
+        return Revised(self.original, stored, turns)
 
 
 class Ledger:
@@ -99,7 +129,9 @@ class Ledger:
         questions = rows.select(*row_id, F.posexplode(F.array(*keys.values())).alias("slot", "key"))
         mixed = union_all([facts, questions.dropna(subset="key")]).withColumn("is_fact", F.col("slot").isNull())
         carried = {name: (running_sum if name == "count" else latest)(F.col(name)) for name in self._fields}
-        found = Timeline.of(mixed, ["key"], ["turn", "is_fact"]).running(**carried).rows().where(~F.col("is_fact"))
+        # Spark sorts by plain columns much faster than by a struct.
+        timeline = Timeline.of(mixed.select("*", "key.*").drop("key"), list(_KEY_FIELDS), ["turn", "is_fact"])
+        found = timeline.running(**carried).rows().where(~F.col("is_fact"))
         answers = found.groupBy(*row_id).agg(
             *(
                 F.any_value(F.when(F.col("slot") == slot, F.struct(*self._fields)), True).alias(name)
@@ -142,29 +174,31 @@ class Ledger:
         no_writes = F.slice(F.array(self.fact(key_of(""))), 1, 0).alias("writes")
         unread = calls.withColumns(dict.fromkeys(reads, nothing)).withColumn("_trace", F.struct(keys, no_writes))
         judged = judge(self.look_up(unread, given, reads))
-        current, guesses = Revised(judged.drop("_before"), ("turn",)), []
+        current, guesses = Revised(judged.drop("_before")), []
         for pass_no in count(2):
             before = current.rows()
-            turns = union_all([_overturned(before, judged), *(guessed.select("turn") for guessed in guesses)])
-            doubtful = materialize(before.join(turns, "turn", "left_semi"))
-            if doubtful.isEmpty():
+            turns = Turns.of(union_all([_overturned(before, judged), *(guessed.select("turn") for guessed in guesses)]))
+            if turns.is_empty:
                 return before.drop("_trace"), with_facts_of(before)
-            facts = among(with_facts_of(before), doubtful.select(F.explode("_trace.reads").alias("key")))
+            doubtful = materialize(turns.inside(before))
+            facts = Sieve.of(doubtful.select(F.explode("_trace.reads").alias("key"))).sift(with_facts_of(before))
             judged = judge(self.look_up(doubtful, materialize(facts), reads))
-            current = current.replacing(judged.drop("_before"))
+            current = current.replacing(turns, judged.drop("_before"))
             guesses = [judge(look_ahead(before, current.rows()))] if look_ahead and pass_no > PLAIN_PASSES else []
             for guessed in guesses:
-                current, judged = current.replacing(guessed.drop("_before")), judged.unionByName(guessed)
+                current = current.replacing(Turns.of(guessed), guessed.drop("_before"))
+                judged = judged.unionByName(guessed)
 
 
 def among(facts: DataFrame, keys: DataFrame) -> DataFrame:
     """The facts about the given keys."""
-    return join_summary(facts, keys.select("key").distinct(), "key", "left_semi")
+    return matching(facts, keys.select("key"))
 
 
 def readers_of(changes: DataFrame, questions: DataFrame) -> DataFrame:
     """The questions `(turn, key, ...)` that come after one of the changes `(turn, key)` to their key."""
     first = changes.groupBy("key").agg(F.min("turn").alias("_since"))
+    questions = Sieve.of(changes.select("key")).sift(questions)
     return join_summary(questions, first, "key", "inner").where(F.col("turn") > F.col("_since")).drop("key", "_since")
 
 
