@@ -98,6 +98,19 @@ class Level:
         shares, weights = discounted[by_hash], 1 - np.bincount(context_of, discounted)
         return cls(ngrams, np.append(shares, 0).astype(np.float32), contexts, np.append(weights, 1).astype(np.float32))
 
+    @classmethod
+    def merged(cls, pieces: Sequence[Level]) -> Level:
+        """One level from pieces that share no context."""
+        shares = _merged([(piece.ngrams, piece.discounted_shares) for piece in pieces], absent=0)
+        return cls(*shares, *_merged([(piece.contexts, piece.backoff_weights) for piece in pieces], absent=1))
+
+
+def _merged(tables: Sequence[tuple[np.ndarray, np.ndarray]], absent: int) -> tuple[np.ndarray, np.ndarray]:
+    hashes = np.concatenate([np.empty(0, np.uint64), *(hashes for hashes, _ in tables)])
+    values = np.concatenate([*(values[:-1] for _, values in tables), np.float32([absent])])
+    by_hash = hashes.argsort()
+    return hashes[by_hash], values[np.append(by_hash, -1)]
+
 
 def estimate(characters: np.ndarray, counts: np.ndarray) -> list[Level]:
     """A model, shortest level first, from the counts of distinct n-grams of the highest order."""
