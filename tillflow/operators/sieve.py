@@ -42,8 +42,15 @@ class Sieve:
         """The rows that pass, by their columns of the same names as the keys'."""
         return rows.join(self.words, self._passes([F.col(name) for name in self.key_types]), "left_semi")
 
+    def residue(self, rows: DataFrame) -> DataFrame:
+        """The rows that `sift` leaves out."""
+        return rows.join(self.words, self._passes([F.col(name) for name in self.key_types]), "left_anti")
+
     def split(self, rows: DataFrame, *keys: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
-        """The rows that pass by at least one of the given keys, and all others."""
+        """The rows that pass by at least one of the given keys, and all others.
+
+        Prefer `sift` before a semi or anti join, which Spark would move ahead of this split.
+        """
         passes = F.col("_passes")
         marked = rows.withColumn("_passes", F.lit(False))
         for key in keys:
@@ -70,5 +77,5 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def change_matching(rows: DataFrame, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows after a change that concerns only those with one of the keys. The others go around it."""
-    concerned, others = Sieve.of(keys).split(rows, [F.col(name) for name in keys.columns])
-    return others.unionByName(change(concerned).select(rows.columns))
+    sieve = Sieve.of(keys)
+    return sieve.residue(rows).unionByName(change(sieve.sift(rows)).select(rows.columns))

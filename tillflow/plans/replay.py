@@ -9,6 +9,7 @@ from tillflow.operators.relational import REQUEST_ORDER, numbered
 from tillflow.plans.carts import cart_upsert, order_changes
 from tillflow.plans.sessions import replayed_tokens
 from tillflow.replay import database, visits
+from tillflow.session import compact_files
 from tillflow.sources.scratch import materialize, scratch_path, working_tables
 from tillflow.sources.shop import applying, open_shop
 from tillflow.sources.snapshots import Snapshot
@@ -27,15 +28,16 @@ def replay_database_calls(spark: SparkSession, input_dir: str, output_dir: str |
     done = Snapshot.latest(spark, progress_dir)
     if done is None or done.notes["source"] != source:
         done = Snapshot(spark, notes={"n_stages": 0})
-    for stage in database.STAGES[done.notes["n_stages"] :]:
-        progress = done.draft(progress_dir)
-        progress.notes |= {"source": source, "n_stages": done.notes["n_stages"] + 1}
-        with working_tables(spark):
-            done = progress.commit(**stage(shop, done))
-    outcomes = draft.write("outcomes", database.outcomes(done))
-    changes = shop.without_derived_tables() | database.final_tables(shop, done) | applying(outcomes)
-    changes.pop("outcomes", None)
-    draft.commit(**changes | {"refused": refusals(outcomes, *database.SUCCESSES)})
+    with compact_files(spark):
+        for stage in database.STAGES[done.notes["n_stages"] :]:
+            progress = done.draft(progress_dir)
+            progress.notes |= {"source": source, "n_stages": done.notes["n_stages"] + 1}
+            with working_tables(spark):
+                done = progress.commit(**stage(shop, done))
+        outcomes = draft.write("outcomes", database.outcomes(done))
+        changes = shop.without_derived_tables() | database.final_tables(shop, done) | applying(outcomes)
+        changes.pop("outcomes", None)
+        draft.commit(**changes | {"refused": refusals(outcomes, *database.SUCCESSES)})
     return outcomes
 
 

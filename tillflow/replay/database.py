@@ -24,6 +24,7 @@ from tillflow.operators.changes import accepted, as_rows_of, assign_ids, update_
 from tillflow.operators.discounts import raised_counters
 from tillflow.operators.pricing import TOTALS, gross_amount
 from tillflow.operators.relational import CALL_ORDER, numbered, union_all
+from tillflow.operators.sieve import Sieve, change_matching
 from tillflow.operators.views import entries
 from tillflow.replay import identities, lines, statuses
 from tillflow.replay.identities import CATALOGUE, PARTIES, exists, field_of
@@ -62,9 +63,20 @@ def _extended(table: DataFrame, new_rows: DataFrame) -> DataFrame:
     return table.unionByName(as_rows_of(table, new_rows))
 
 
+def _updated(table: DataFrame, changes: DataFrame) -> DataFrame:
+    return change_matching(table, changes.select(table.columns[0]), lambda rows: update_rows(rows, changes))
+
+
+def _without_arguments(calls: DataFrame, **ops: str) -> DataFrame:
+    """Blank each named argument in the calls of its op, once a stage has read it and no later one will."""
+    return calls.withColumns({name: F.when(F.col("op") != op, F.col(name)) for name, op in ops.items()})
+
+
 def catalogue_stage(shop: Shop, _: Snapshot) -> dict[str, DataFrame]:
     """Number the calls, settle the catalogue's, and find the product and code that every call and basket means."""
-    calls = numbered(shop.unapplied("db_calls", shop["db_calls"].drop("logged_at").distinct()), CALL_ORDER, "turn")
+    # Copies of a call fall into the same range, so one shuffle serves both to drop them and to sort the log.
+    log = shop["db_calls"].drop("logged_at").repartitionByRange(*CALL_ORDER).distinct()
+    calls = numbered(shop.unapplied("db_calls", log), CALL_ORDER, "turn")
     order_calls = _of(calls, "create_order").select(*HEADER, "user_id", "employee_id", "status", "discount_id", "body")
     order_calls = materialize(orders.read_order_calls(order_calls))
     items = orders.basket_items(order_calls, HEADER)
@@ -86,6 +98,7 @@ def catalogue_stage(shop: Shop, _: Snapshot) -> dict[str, DataFrame]:
         "unit_price": field_of("product", "price"),
     }
     items = CATALOGUE.look_up(items, facts, {"product": product}, ["turn", "item_no"]).withColumns(stamped)
+    calls = _without_arguments(calls.drop("product_args"), body="create_order")
     return {
         "calls": CATALOGUE.look_up(calls, facts, {"product": product, "code": code}),
         "order_calls": order_calls,
@@ -103,7 +116,7 @@ def party_stage(shop: Shop, done: Snapshot) -> dict[str, DataFrame]:
         return rows.withColumnRenamed(shop[table].columns[0], "row_id").withColumn("table_name", F.lit(table))
 
     sign_ups = accounts.read_sign_ups(_of(calls, "create_user").select(*HEADER, "user_args"))
-    codes = calls.select("turn", "code", exists("code").alias("known_discount"))
+    codes = _of(calls, "create_order").select("turn", "code", exists("code").alias("known_discount"))
     baskets = orders.basket_sums(done["basket_lines"])
     order_calls = done["order_calls"].join(codes, "turn").join(baskets, "call_id", "left")
     party_calls = materialize(
@@ -119,6 +132,7 @@ def party_stage(shop: Shop, done: Snapshot) -> dict[str, DataFrame]:
     mentions = {"user": key_of("accounts", "user_id"), "order": key_of("shop_orders", "order_id")}
     named = _keys(party_calls, *identities.party_reads().values()).union(_keys(calls, *mentions.values()))
     judged, facts = identities.settle_parties(party_calls, identities.exported_parties(shop, named))
+    calls = _without_arguments(calls, user_args="create_user", body="insert_bill")
     resolved = PARTIES.look_up(calls, facts, mentions).withColumns(
         {
             "user_id": field_of("user"),
@@ -211,8 +225,8 @@ def status_stage(shop: Shop, done: Snapshot) -> dict[str, DataFrame]:
     """Judge payments, status changes and reviews, and take the new lines from the warehouses."""
     calls, all_orders = done["calls"], _all_orders(shop, done)
     papers = (_extended(_at_export(shop[name]), done[f"new_{name}"]) for name in ("bills", "deliveries"))
-    files = statuses.order_files(all_orders, *papers)
-    files = materialize(files.join(calls.select("order_id").distinct(), "order_id", "left_semi"))
+    named = Sieve.of(_of(calls, "complete_payment", "set_status").select("order_id"))
+    files = materialize(statuses.order_files(*map(named.sift, (all_orders, *papers))))
     payments = materialize(statuses.judge_payments(_of(calls, "complete_payment").select(*HEADER, "order_id"), files))
     status_calls = _of(calls, "set_status").select(*HEADER, "order_id", "status")
     changes = materialize(statuses.judge_status_changes(status_calls, payments, files))
@@ -244,20 +258,22 @@ def _profile_calls(done: Snapshot) -> DataFrame:
 def _final_accounts(shop: Shop, done: Snapshot) -> DataFrame:
     signed_up = accounts.new_accounts(_successes(done, "create_user", "user_id"))
     updates = accepted(_profile_calls(done), "updated")
-    return accounts.apply_profile_updates(_extended(shop["accounts"], signed_up), updates)
+    everyone, named = _extended(shop["accounts"], signed_up), updates.select("user_id")
+    return change_matching(everyone, named, lambda rows: accounts.apply_profile_updates(rows, updates))
 
 
 def _final_bills(shop: Shop, done: Snapshot) -> DataFrame:
     paid = accepted(done["payment_calls"], "paid").withColumns({"status": F.lit("paid"), "paid_date": F.col("ts")})
-    return update_rows(_extended(shop["bills"], done["new_bills"]), paid.select("bill_id", "status", "paid_date"))
+    return _updated(_extended(shop["bills"], done["new_bills"]), paid.select("bill_id", "status", "paid_date"))
 
 
 def _final_entries(shop: Shop, done: Snapshot) -> DataFrame:
     new_reviews = assign_ids(accepted(done["review_calls"], "accepted"), shop["customer_products"], ["turn"])
     reviewed = _extended(shop["customer_products"], intake.review_entries(new_reviews))
     changed = stored_carts.accumulated(accepted(done["cart_calls"], "accepted"), stored_carts.cart_lines(reviewed))
-    cart_entries = stored_carts.as_entries(reviewed, materialize(changed))
-    return replace_keys(reviewed, cart_entries.select("entry_id"), cart_entries)
+    cart_entries = materialize(stored_carts.as_entries(reviewed, materialize(changed)))
+    replaced = cart_entries.select("entry_id")
+    return change_matching(reviewed, replaced, lambda rows: replace_keys(rows, replaced, cart_entries))
 
 
 def _final_totals(shop: Shop, done: Snapshot, final_lines: DataFrame) -> DataFrame:
@@ -280,7 +296,7 @@ def final_tables(shop: Shop, done: Snapshot) -> dict[str, DataFrame]:
         "products": catalogue.merge(shop["products"], accepted(done["catalogue_calls"], "inserted", "updated")),
         "product_storage": stock.closing_stock(shop["product_storage"], done["allocation"]),
         "discounts": update_rows(shop["discounts"], counters),
-        "shop_orders": update_rows(_all_orders(shop, done), last_statuses),
+        "shop_orders": _updated(_all_orders(shop, done), last_statuses),
         "order_detail": lines.surviving_lines(_all_lines(shop, done), done["line_calls"]),
         "bills": _final_bills(shop, done),
         "deliveries": _extended(shop["deliveries"], done["new_deliveries"]),
@@ -289,12 +305,10 @@ def final_tables(shop: Shop, done: Snapshot) -> dict[str, DataFrame]:
     totals = _final_totals(shop, done, by_handle["order_detail"])
     unfilled = stock.shortfalls(done["allocation"]).join(done["calls"].select("turn", "call_id"), "turn")
 
-    ends = materialize(identities.endings(union_all([done["catalogue_facts"], done["party_facts"]])))
-    tables = {
-        name: identities.with_final_ids(name, rows.select(shop[name].columns), ends) for name, rows in by_handle.items()
-    }
+    final_ids = identities.FinalIds(identities.endings(union_all([done["catalogue_facts"], done["party_facts"]])))
+    tables = {name: final_ids.put_into(name, rows.select(shop[name].columns)) for name, rows in by_handle.items()}
     return tables | {
-        "order_totals": identities.with_final_ids("shop_orders", totals, ends),
+        "order_totals": final_ids.put_into("shop_orders", totals),
         "shortfalls": unfilled.select("call_id", "line_id", "units_short"),
     }
 

@@ -5,6 +5,8 @@ a row under one id: references that a rekey clears hold the tenure, and those th
 For an exported row both equal its exported id, so the exported tables need no translation on the way in.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from tillflow.model.schema import primary_key
 from tillflow.operators import cascades
 from tillflow.operators.orders import order_outcome
 from tillflow.operators.relational import join_summary, union_all
+from tillflow.operators.sieve import Sieve
 from tillflow.replay.ledger import EXPORTED, NEVER, Ledger, among, key_of, key_of_name, on_outcome
 from tillflow.replay.rekey_chains import RekeyChains
+from tillflow.sources.scratch import materialize
 from tillflow.sources.snapshots import Snapshot
 
 # `until` is the turn up to which the id is in use.
@@ -236,15 +240,26 @@ def endings(facts: DataFrame) -> DataFrame:
     return tenures.select(F.col("key.space").alias("table_name"), "handle", "tenure", final_id.alias("final_id"))
 
 
-def with_final_ids(table: str, rows: DataFrame, ends: DataFrame) -> DataFrame:
-    """Turn a table's handles and tenures back into ids, deleting or clearing where the row referred to is gone."""
-    columns = rows.columns
-    for key in (key for key in cascades.references(table, cascades.TARGETS.values()) if key.column in columns):
+class FinalIds:
+    """What handles and tenures end up as, by their `endings`. Most are their own final id, and need no join."""
+
+    def __init__(self, ends: DataFrame):
+        ends, tokens = materialize(ends), ("handle", "tenure")
+        listed = ends.select("table_name", F.explode(F.array(*tokens)).alias("token"), "final_id")
+        self._moved = Sieve.of(listed.where(~F.equal_null("token", "final_id")).drop("final_id"))
+        self._ends = materialize(self._moved.split(ends, *([F.col("table_name"), F.col(name)] for name in tokens))[0])
+
+    def put_into(self, table: str, rows: DataFrame) -> DataFrame:
+        """Turn a table's handles and tenures back into ids, deleting or clearing where the row referred to is gone."""
+        keys = [key for key in cascades.references(table, cascades.TARGETS.values()) if key.column in rows.columns]
+        moved, others = self._moved.split(rows, *([F.lit(key.parent), F.col(key.column)] for key in keys))
+        return others.unionByName(reduce(self._follow, keys, moved))
+
+    def _follow(self, rows: DataFrame, key: rules.ForeignKey) -> DataFrame:
         token = "tenure" if key.on_update is rules.SET_NULL else "handle"
-        parents = ends.where(F.col("table_name") == key.parent).groupBy(F.col(token).alias(key.column))
+        parents = self._ends.where(F.col("table_name") == key.parent).groupBy(F.col(token).alias(key.column))
         rows = join_summary(rows, parents.agg(F.struct(F.max("final_id").alias("id")).alias("end")), key.column)
         end = F.col("end")
         if key.on_delete is rules.CASCADE:
             rows = rows.where(end.isNull() | end["id"].isNotNull())
-        rows = rows.withColumn(key.column, F.when(end.isNull(), F.col(key.column)).otherwise(end["id"])).select(columns)
-    return rows
+        return rows.withColumn(key.column, F.when(end.isNull(), F.col(key.column)).otherwise(end["id"])).drop("end")

@@ -12,7 +12,8 @@ from tillflow.operators.changes import accepted, update_rows
 from tillflow.operators.discounts import with_line_discount
 from tillflow.operators.order_lines import line_flaw
 from tillflow.operators.pricing import gross_amount, line_sums, with_total
-from tillflow.operators.relational import join_summary, union_all
+from tillflow.operators.relational import union_all
+from tillflow.operators.sieve import change_matching, matching
 from tillflow.replay.identities import CATALOGUE, field_of
 from tillflow.replay.ledger import EXPORTED, NEVER, Ledger, key_of, on_outcome
 
@@ -64,8 +65,8 @@ def settle_lines(calls: DataFrame, lines: DataFrame, order_deletes: DataFrame, l
         return rows.join(order_deletes.toDF("order_id", "until"), "order_id", "left").fillna(NEVER, ["until"])
 
     placement = {"order_id": F.col("order_id"), "until": F.col("until")}
-    named = with_order_end(lines.join(calls.select("line_id").distinct(), "line_id", "left_semi"))
-    neighbours = join_summary(lines, calls.select("order_id").distinct(), "order_id", "left_semi")
+    named = with_order_end(matching(lines, calls.select("line_id")))
+    neighbours = matching(lines, calls.select("order_id"))
     given = union_all(
         [
             LINES.record(named, LINES.fact(_line_key(), present=True, content=_content(), **placement)),
@@ -120,11 +121,16 @@ def price_inserts(inserted: DataFrame, discounts: DataFrame, code_uses: DataFram
 def surviving_lines(created: DataFrame, judged: DataFrame) -> DataFrame:
     """All lines ever created, without the deleted ones, and with the order and subtotal of their last update."""
     life = ["line_id", "turn"]
-    edits = accepted(judged, "updated", "deleted").groupBy("line_id", F.col("line.content.born"))
-    last = edits.agg(F.max_by(F.struct("outcome", "order_id", "amount"), "turn").alias("last"))
+    edits = accepted(judged, "updated", "deleted")
+    by_line = edits.groupBy("line_id", F.col("line.content.born"))
+    last = by_line.agg(F.max_by(F.struct("outcome", "order_id", "amount"), "turn").alias("last"))
     last = last.select("line_id", "born", "last.*").toDF(*life, "outcome", "order_id", "subtotal")
-    kept = created.join(accepted(last, "deleted"), life, "left_anti")
-    return update_rows(kept, accepted(last, "updated").drop("outcome"), life)
+
+    def edit(lines: DataFrame) -> DataFrame:
+        kept = lines.join(accepted(last, "deleted"), life, "left_anti")
+        return update_rows(kept, accepted(last, "updated").drop("outcome"), life)
+
+    return change_matching(created, edits.select("line_id"), edit)
 
 
 def line_moves(created: DataFrame, judged: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from tillflow.model.rules import CLOSED_STATUSES
 from tillflow.operators import fulfilment
 from tillflow.operators.changes import accepted
 from tillflow.operators.intake import review_flaw
-from tillflow.operators.relational import join_summary, top_per_group, union_all, with_claimed
+from tillflow.operators.relational import top_per_group, union_all, with_claimed
+from tillflow.operators.sieve import Sieve, matching
 from tillflow.operators.timeline import Timeline, running_sum
 from tillflow.replay.ledger import Ledger, key_of
 from tillflow.sources.scratch import materialize
@@ -112,9 +113,11 @@ def judge_reviews(
     """
     ledger = Ledger()
     reviewed = calls.select("customer_id", F.col("product_tenure").alias("product_id")).distinct()
-    owned = moves.join(orders.select("order_id", "customer_id"), "order_id")
+    of_authors = Sieve.of(Sieve.of(calls.select("customer_id")).sift(orders).select("order_id"))
+    orders = of_authors.sift(orders)
+    owned = of_authors.sift(moves).join(orders.select("order_id", "customer_id"), "order_id")
     closings = _closings(orders, changes, order_deletes)
-    steps = received_steps(materialize(join_summary(owned, reviewed, reviewed.columns, "left_semi")), closings)
+    steps = received_steps(materialize(matching(owned, reviewed)), closings)
     received = ledger.fact(key_of("received", "customer_id", "product_id"), count=F.col("received"))
     facts = ledger.condense(ledger.record(steps, received))
     found = ledger.look_up(calls, facts, {"received": key_of("received", "customer_id", "product_tenure")})

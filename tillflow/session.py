@@ -1,7 +1,12 @@
 """Spark settings that the jobs rely on."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
+
 RUNTIME_DEFAULTS = {
     # Otherwise adaptive execution leaves a skewed join alone whenever splitting it would cost a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -18,6 +23,19 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def compact_files(spark: SparkSession) -> Iterator[None]:
+    """Let a block write its Parquet tables with zstd, unless the owner of the session has chosen a codec."""
+    if spark.conf.get(CODEC_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(CODEC_SETTING, "zstd")
+    try:
+        yield
+    finally:
+        spark.conf.unset(CODEC_SETTING)
+
+
 def build_session(name: str = "tillflow", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Master and resources come from `spark-submit` or `settings`."""
     defaults = {
