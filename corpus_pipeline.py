@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.decontamination import drop_contaminated
 from tillflow.llm.jaccard_join import drop_near_duplicates
-from tillflow.llm.language_id import fit_languages, identify_languages
+from tillflow.llm.language_id import drop_unknown_languages, fit_languages
 from tillflow.llm.mixing import cycling_weights, mix_sources
 from tillflow.llm.queries import END_ID, token_file_listing
 from tillflow.llm.tables import read_table
@@ -28,8 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and empty texts have no language and go. A null `lang` only keeps a row out of the learning. Repeated rows stay
     or go together.
     """
-    judged = identify_languages(docs.select("text", F.struct("*").alias("row")), fit_languages(docs))
-    return judged.where(~F.col("rejected")).select("row.*")
+    return drop_unknown_languages(docs, fit_languages(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

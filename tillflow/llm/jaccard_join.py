@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.checks import fails
 from tillflow.llm.shingles import matched_probes, may_have_partner, spell_out_sets, summarize_sets
 from tillflow.llm.tables import broadcast_if_few, without_documents
-from tillflow.llm.tasks import valid_text
+from tillflow.llm.tasks import small_batches, valid_text
 from tillflow.operators.linking import component_roots
 from tillflow.operators.relational import fan_out, join_summary, top_per_group
 from tillflow.sources.scratch import materialize, working_tables
@@ -43,7 +43,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75, width: int = 5
     rows that share an id share a component. A row without an id links with nothing and has a null component. An empty
     table gives an empty result, and other columns are ignored.
     """
-    with working_tables(docs.sparkSession) as keep:
+    with working_tables(docs.sparkSession) as keep, small_batches(docs.sparkSession):
         documents, members = _prepare(docs, percent, width)
         groups = materialize(_cells(members.withColumn("component", F.lit(0))))
         early = component_roots(_edges(_verified(_star_pairs(members, groups, percent), members, percent)))
@@ -66,7 +66,7 @@ def similar_pairs(docs: DataFrame, percent: int = 75, width: int = 5) -> tuple[D
     A set goes by the lowest id that has it. The results are `(left_id, right_id, jaccard)`, with the lower id on the
     left, and `(doc_id, first_id)`. There can be quadratically many links, so prefer components where they will do.
     """
-    with working_tables(docs.sparkSession) as keep:
+    with working_tables(docs.sparkSession) as keep, small_batches(docs.sparkSession):
         documents, members = _prepare(docs, percent, width)
         links = _verified(_open_pairs(members.withColumn("component", F.col("set_key")), percent), members, percent)
         pairs = links.select(F.col("low").alias("left_id"), F.col("high").alias("right_id"), "jaccard")

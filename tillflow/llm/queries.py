@@ -12,9 +12,10 @@ from tillflow.llm.licenses import find_licenses, word_count
 from tillflow.llm.mixing import cycling_weights, mix_sources
 from tillflow.llm.secrets import SIGNATURES, find_secrets
 from tillflow.llm.tables import join_by_document, read_table
+from tillflow.llm.tasks import small_batches
 from tillflow.llm.token_counts import count_tokens
 from tillflow.llm.token_files import read_token_files, write_token_files
-from tillflow.sources.scratch import scratch_path
+from tillflow.sources.scratch import materialize, scratch_path
 
 CONTEXT_TOKENS = 2048
 END_ID = 2
@@ -59,7 +60,8 @@ def language_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     in_test_fold = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     docs = read_table(spark, input_dir, "documents").withColumn("held_out", in_test_fold)
     predicted = identify_languages(docs, fit_languages(docs.where(~F.col("held_out"))))
-    return predicted.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+    with small_batches(spark):
+        return materialize(predicted.select("doc_id", "held_out", "lang_pred", "score", "rejected"))
 
 
 def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:

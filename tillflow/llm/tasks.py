@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code inside Spark tasks, in bounded memory."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -37,6 +39,14 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(BATCH_BYTES_SETTING)
 
 
+def return_freed_memory() -> None:
+    """Give back to the system what a worker has freed. Workers are reused, and would carry it into all later jobs."""
+    pa.default_memory_pool().release_unused()
+    # By itself, the GNU C library shrinks its heap only from the top.
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(ctypes.c_size_t(0))
+
+
 def valid_text(column: str) -> Column:
     """A text column that Python can read: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
@@ -49,6 +59,7 @@ def text_slices(texts: pa.Array) -> list[slice]:
 
 def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that hold a few megabytes of the given column."""
+    return_freed_memory()
     for batch in filter(len, batches):
         yield from (batch[part] for part in text_slices(batch[column]))
         pa.default_memory_pool().release_unused()
