@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.shops import at
-from tests.support import rows
+from tests.support import rows, stored_tables
 from tillflow.model.database import DATABASE_TABLES
 from tillflow.model.schema import TABLES
 from tillflow.operators.reshaping import to_database
 from tillflow.plans.fulfilment import complete_payments
 from tillflow.plans.pricing import with_stored_totals
 from tillflow.plans.transfer import append_rows, copy_snapshot, dump_database, dumped_tables, restore_database
-from tillflow.sources import jdbc
+from tillflow.sources import exchange, jdbc
+from tillflow.sources.scratch import materialize
 from tillflow.sources.shop import open_shop
 
 
@@ -59,6 +60,50 @@ def test_stored_totals_survive_a_restore_and_clashing_entry_ids_are_told_apart(s
     assert dumped_orders(out, "second")[1] == [lines[0], without_lines, header]
 
 
+def test_a_restore_copies_only_the_tables_that_it_puts_together(spark, make_shop, tmp_path, out):
+    shop = make_shop(accounts=[{}], shop_orders=[{}] * 20, order_detail=[{}] * 50, customer_products=[{}])
+    dump_database(spark, shop, str(tmp_path / "dumped"))
+    with stored_tables("tillflow.plans.transfer") as copies, stored_tables("tillflow.sources.exchange") as read_again:
+        restore_database(spark, open_shop(spark, str(tmp_path / "dumped")).notes["dump_dir"], out)
+    assert sum(copy.count() for copy in copies) == 3
+    assert not read_again
+    assert_same_tables(spark, out, shop)
+
+
+def test_a_restore_quarantines_damage_and_keeps_null_and_repeated_ids(spark, tmp_path, out):
+    # The damaged records are made up for the test. Most tables have no file at all, and there is no user.
+    files = {
+        "product_storage": "id,product_id,storage_id,inventory\n1,2,3,4\n1,2,3,4\n,,3,\n2,2,3,many\n3,2\n4,2,3,4,5\n",
+        "categories": 'id,name\n1,""\n2,\n',
+        "customers": "id,address,dob,loyalty_points\n1,Road,never,0\n",
+        "wish_list": "id,customer_id,product_id\n1,5,6\nx,5,6\nx,5,6\n",
+    }
+    for name in DATABASE_TABLES:
+        (tmp_path / "dump" / name).mkdir(parents=True)
+    for name, text in files.items():
+        (tmp_path / "dump" / name / "rows.csv").write_text(text)
+    controls = {row[:2]: row[2:] for row in rows(restore_database(spark, str(tmp_path / "dump"), out))}
+    restored = open_shop(spark, out)
+    assert rows(restored["product_storage"]) == [(None, None, 3, None), (1, 2, 3, 4), (1, 2, 3, 4)]
+    assert rows(restored["categories"]) == [(1, ""), (2, None)]
+    assert (controls["product_storage", "inventory"], controls["bills", "bill_id"]) == ((3, 2, 8), (0, 0, 0))
+    assert rows(restored["quarantine"]) == [
+        ("customers", "1,Road,never,0"),
+        ("product_storage", "2,2,3,many"),
+        ("product_storage", "3,2"),
+        ("product_storage", "4,2,3,4,5"),
+        *[("wish_list", "x,5,6")] * 2,
+    ]
+
+
+def test_a_load_of_json_lines_sets_the_damaged_ones_apart(spark, tmp_path):
+    # The damaged records are made up for the test.
+    (tmp_path / "rows.json").write_text('{"id":1}\n{}\n{"id":"x"}\n{"id"\n')
+    load = exchange.Load(exchange.read_files(spark, str(tmp_path), "id bigint", "json"))
+    assert rows(materialize(load.sound)) == [(None,), (1,)]
+    assert rows(load.damaged(), exchange.RAW_RECORD) == [('{"id"',), ('{"id":"x"}',)]
+
+
 def test_tables_from_a_database_are_restored_by_column_name(spark, crowded, out, monkeypatch):
     def read_table(_spark, _url, name: str):
         stored = to_database(DATABASE_TABLES[name], tables[DATABASE_TABLES[name].home])

@@ -51,3 +51,6 @@ DATABASE_TABLES = {
         "customer_products", kind="cart", renamed={"entry_date": "date"}, without=("kind", "rating", "content")
     ),
 }
+
+# The exported tables that the database splits into several.
+SPLIT_TABLES = {table.home for table in DATABASE_TABLES.values() if table.record or table.kind}

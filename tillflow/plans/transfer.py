@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import money
 from tillflow.functions.clock import instant
-from tillflow.model.database import DATABASE_TABLES
+from tillflow.model.database import DATABASE_TABLES, SPLIT_TABLES
 from tillflow.model.policy import EXPORT_TIME
 from tillflow.model.schema import CATEGORY_LIST, LOGS, TABLES, primary_key
 from tillflow.operators.changes import as_rows_of, assign_ids, with_defaults
@@ -73,24 +73,29 @@ def restore_database(spark: SparkSession, input_dir: str, output_dir: str, file_
     shop = empty_shop(spark)
     layouts = dumped_tables(shop, shop["shop_orders"].withColumn("total_amount", money(F.lit(None))))
 
-    def read(name: str) -> tuple[DataFrame, DataFrame | None]:
+    def read(name: str) -> tuple[DataFrame, exchange.Load | None]:
         declared = to_database(DATABASE_TABLES[name], layouts[DATABASE_TABLES[name].home])
         if input_dir.startswith("jdbc:"):
             typed = [F.col(column).cast(data_type) for column, data_type in declared.dtypes]
             return jdbc.read_table(spark, input_dir, name).select(*typed), None
         records = exchange.read_files(spark, f"{input_dir}/{name}", schema_text(declared), file_format)
-        sound, unreadable = exchange.split_damaged(materialize(records))
-        return sound, unreadable.select(F.lit(name).alias("table_name"), exchange.RAW_RECORD)
+        load = exchange.Load(records)
+        # Putting a split table together reads its parts several times, or skips some. The others are just written.
+        return materialize(load.sound) if DATABASE_TABLES[name].home in SPLIT_TABLES else load.sound, load
 
-    loaded, damaged = zip(*concurrently(spark, (partial(read, name) for name in DATABASE_TABLES)), strict=True)
+    def unreadable(name: str, load: exchange.Load) -> DataFrame:
+        return load.damaged().select(F.lit(name).alias("table_name"), exchange.RAW_RECORD)
+
+    loaded, loads = zip(*concurrently(spark, (partial(read, name) for name in DATABASE_TABLES)), strict=True)
     tables = from_database(dict(zip(DATABASE_TABLES, loaded, strict=True)))
     draft = shop.draft(output_dir)
     writes = (partial(draft.write, name, as_rows_of(layouts[name], rows)) for name, rows in tables.items())
     written = concurrently(spark, writes)
+    damaged = (partial(unreadable, name, load) for name, load in zip(DATABASE_TABLES, loads, strict=True))
     draft.commit(
         shop_orders=ColumnsOf("shop_orders", TABLES["shop_orders"]),
         order_totals=ColumnsOf("shop_orders", TOTALS_SCHEMA),
-        quarantine=None if damaged[0] is None else union_all(damaged),
+        quarantine=None if loads[0] is None else union_all(concurrently(spark, damaged)),
     )
     return union_all(map(control_totals, tables, written))
 

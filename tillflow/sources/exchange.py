@@ -2,9 +2,11 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.sources.scratch import materialize
+
 FORMATS = ("csv", "json")
 
 # The column that holds the text of a record which could not be parsed.
@@ -47,3 +49,19 @@ def split_damaged(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The parsed records and the damaged ones. Materialize them first: a pruned scan would miss some damage."""
     is_damaged = F.col(RAW_RECORD).isNotNull()
     return records.where(~is_damaged).drop(RAW_RECORD), records.where(is_damaged)
+
+
+class Load:
+    """Records on their way from files into a table, without a copy in between.
+
+    The write of `sound` counts the damaged records as it parses. It must use every column, or it would miss some.
+    """
+
+    def __init__(self, records: DataFrame):
+        self._records, self._counts = records, Observation()
+        self.sound, _ = split_damaged(records.observe(self._counts, F.count(RAW_RECORD).alias("damaged")))
+
+    def damaged(self) -> DataFrame:
+        """The damaged records, once `sound` has been written. The files are read again only if there are any."""
+        _, damaged = split_damaged(self._records)
+        return materialize(damaged) if self._counts.get["damaged"] else damaged.limit(0)
