@@ -50,6 +50,18 @@ def test_the_op_filter_and_the_column_list_reach_the_scan(spark, sample):
     assert not re.search("password_hashed|description", plan)
 
 
+def test_the_order_view_looks_up_only_lines_with_a_code_and_only_accounts_of_staff(spark, sample):
+    with settings(spark, NOTHING_FITS_A_BROADCAST | {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(views.order_full_info(spark, sample))
+    assert re.search(r"Exchange hashpartitioning\(discount_product_id.*\n.*isnotnull\(discount_product_id", plan)
+    assert "IsNull(discount_product_id)" in plan
+    assert re.search(r"Join \[user_id#\w+\], \[employee_id#\w+\], LeftSemi", plan)
+
+
+def test_the_order_view_does_not_split_the_lines_for_codes_that_are_broadcast(spark, sample):
+    assert "Union" not in plan_of(views.order_full_info(spark, sample))
+
+
 def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark):
     lines = spark.range(300_000).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
     low_thresholds = {

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests.shops import LONG_AGO
-from tests.support import rows
+from tests.support import rows, settings
 from tillflow.plans import accounts, fulfilment, integrity, views
 
 JOB = {"department": "IT", "internal_id": 7, "hire_date": LONG_AGO}
@@ -71,6 +71,31 @@ def test_the_total_on_a_line_includes_lines_that_are_not_shown(spark, shop):
     ]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_order_lines_keep_missing_references_and_repeat_with_repeated_ids(spark, make_shop, broadcast_limit):
+    shop = make_shop(
+        accounts=[{}, {"fullname": "Clerk"}, {"user_id": 2, "fullname": "Twin"}, {"user_id": None}],
+        products=[{}],
+        discounts=[{"discount_id": key, "discount_code": code} for key, code in [(1, "A"), (1, "B"), (None, "C")]],
+        shop_orders=[{}, {"employee_id": 2}, {"employee_id": 9}, {"order_id": 3, "employee_id": 9}, {"order_id": None}],
+        order_detail=[
+            *({"discount_product_id": code} for code in (None, 1, 9)),
+            *({"order_id": order} for order in (2, 3, None)),
+            {"line_id": 1},
+        ],
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert rows(views.order_full_info(spark, shop), "line_id", "employee_name", "discount_applied") == [
+            *[(1, None, None)] * 2,
+            (2, None, "A"),
+            (2, None, "B"),
+            (3, None, None),
+            (4, "Clerk", None),
+            (4, "Twin", None),
+            *[(5, None, None)] * 2,
+        ]
+
+
 def test_every_bill_shows_the_whole_gross_amount(spark, shop):
     summary = rows(views.bill_summary(spark, shop), "bill_id", "employee_name", "total_bill_amount")
     assert summary == [(1, "Clerk", 13), (2, "Clerk", 13), (3, "Some One", None)]

@@ -33,6 +33,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], h
     return rows.join(summary.select(F.stack(F.lit(1), *key).alias(*key), *values), key, how)
 
 
+def join_optional(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """Left-join by a reference that may be null. The rows without one go around the join and its shuffle.
+
+    The rows are read twice, so they should come straight from a scan.
+    """
+    return union_all([rows.where(F.col(on).isNotNull()).join(table, on, "left"), rows.where(F.col(on).isNull())])
+
+
 def fan_out(rows: DataFrame, *key: str) -> DataFrame:
     """Spread rows over all shuffle partitions before a step that multiplies them.
 

@@ -32,6 +32,12 @@ def _input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the rows' size is within the session's limit for a broadcast."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan before costly per-row work, if its files are too small for Spark to give every core a part."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -7,7 +7,8 @@ from tillflow.functions.amounts import money
 from tillflow.functions.checks import is_one_of, listed_spelling
 from tillflow.model.rules import ROLES
 from tillflow.operators.pricing import line_sums
-from tillflow.operators.relational import join_summary
+from tillflow.operators.relational import join_optional, join_summary
+from tillflow.operators.sizing import fits_broadcast
 
 
 def entries(customer_products: DataFrame, kind: str) -> DataFrame:
@@ -24,15 +25,23 @@ def order_full_info(
 ) -> DataFrame:
     """One row per line of a known customer's order and a known product. `total_amount` repeats: don't sum it."""
     customers = accounts.where(F.col("customer_info").isNotNull())
-    orders = (
-        totals.select("order_id", "order_date", "status", "total_amount", "customer_id", "employee_id")
-        .join(customers.select(F.col("user_id").alias("customer_id"), "customer_info.address"), "customer_id")
-        .join(_employee_names(accounts), "employee_id", "left")
-    )
+    addresses = customers.select(F.col("user_id").alias("customer_id"), "customer_info.address")
+    # Few accounts ever handle an order. While they pass Spark's size check, the orders are not shuffled to meet them.
+    staff = _employee_names(accounts).join(totals.select("employee_id").distinct(), "employee_id", "left_semi")
+    orders = totals.select("order_id", "order_date", "status", "total_amount", "customer_id", "employee_id")
+    orders = join_summary(orders.join(addresses, "customer_id"), staff, "employee_id")
     codes = discounts.select("discount_id", "discount_code").toDF("discount_product_id", "discount_applied")
     names = products.select("product_id", "product_name")
-    named = lines.join(names, "product_id").join(codes, "discount_product_id", "left")
-    return join_summary(named, orders, "order_id", "inner").select(
+
+    def described(rows: DataFrame) -> DataFrame:
+        return join_summary(rows.join(names, "product_id"), orders, "order_id", "inner")
+
+    # Codes that are broadcast can wait until all shuffles are over. Otherwise they meet the lines at their narrowest.
+    if fits_broadcast(codes):
+        shown = described(lines).join(codes, "discount_product_id", "left")
+    else:
+        shown = described(join_optional(lines, codes, "discount_product_id"))
+    return shown.select(
         "line_id",
         "order_id",
         "order_date",
