@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.shops import write_shop
 from tests.support import rows, settings, stored_tables
 from tillflow.functions.clock import from_micros
+from tillflow.operators.baskets import top_partners
 from tillflow.operators.ranking import rebuild_times
 from tillflow.operators.relational import join_summary, numbered, top_per_group
 from tillflow.operators.sizing import TASK_INPUT_BYTES_SETTING
@@ -75,6 +76,16 @@ def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark):
         assert "skew=true" in plan_of(total)
 
 
+def test_baskets_are_gathered_in_place_and_their_partners_shuffled_as_lists(spark, monkeypatch):
+    monkeypatch.setattr("tillflow.operators.baskets.TASK_MEETINGS", 45)
+    lines = spark.range(200).select((F.col("id") % 20).alias("order_id"), F.col("id").alias("product_id"))
+    with patch("tillflow.operators.baskets.materialize", side_effect=materialize) as stored:
+        plan = plan_of(top_partners(lines.repartition("order_id"), 5))
+    gathering = plan_of(stored.call_args_list[0].args[0])
+    assert "collect_set" in gathering and gathering.count("Exchange") == 1
+    assert re.search(r"Generate explode\(higher.*\n.*Exchange hashpartitioning\(product_id#\w+, 20\)", plan)
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark):
     leaders = top_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 3)
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(leaders))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.shops import at, write_shop
-from tests.support import rows, stored_tables
+from tests.support import assert_rows, rows, stored_tables
 from tillflow.functions.clock import from_micros
 from tillflow.operators.baskets import top_partners
 from tillflow.operators.ranking import rebuild_times
@@ -64,6 +64,31 @@ def test_top_partners_do_not_depend_on_which_baskets_count_as_large(spark, ordin
     assert rows(result, "product_id", "position", "partner_id", "n_together") == expected
 
 
+@pytest.mark.parametrize("stretch_lines", [3, 1000])
+def test_top_partners_ignore_nulls_and_repeats_however_lines_are_cut(spark, monkeypatch, stretch_lines):
+    monkeypatch.setattr("tillflow.operators.baskets.STRETCH_LINES", stretch_lines)
+    orders = {1: [1, 2, 3, 2, 2, None], 2: [3, 2, 1, 4], 3: [1, 2], 4: [1, 1], 5: [None], None: [1, 4]}
+    lines = [(order, product) for order, products in orders.items() for product in products]
+    with stored_tables("tillflow.operators.baskets") as stored:
+        result = top_partners(spark.createDataFrame(lines, "order_id bigint, product_id bigint").coalesce(2), 5)
+    assert_rows(
+        result,
+        [
+            (1, 1, 2, 3, 3 / 4, 1.0),
+            (1, 2, 3, 2, 2 / 4, 1.0),
+            (2, 1, 1, 3, 1.0, 1.0),
+            (2, 2, 3, 2, 2 / 3, 4 / 3),
+            (3, 1, 1, 2, 1.0, 1.0),
+            (3, 2, 2, 2, 1.0, 4 / 3),
+        ],
+    )
+    assert max(len(piece) for (piece,) in rows(stored[0], "basket")) <= stretch_lines
+
+
+def test_no_lines_give_no_partners(spark):
+    assert not rows(top_partners(spark.createDataFrame([], "order_id bigint, product_id bigint"), 5))
+
+
 def test_two_huge_baskets_are_never_expanded_into_pairs(spark):
     lines = spark.range(400_000).select(
         (F.col("id") % 2).alias("order_id"), F.floor(F.col("id") / 2).alias("product_id")

bought_together: keep baskets as lists until their pairs are counted

Symptom: The job shuffled well over twice the size of its input.
Evidence: On 0.04 GB it wrote and read 89 MB of shuffle. 42 MB were 4,475,128 pair counts, which hardly combine before a shuffle. Another 14 MB regrouped by order the items that the join had already brought together.
Fix: Baskets are gathered where the join leaves them, in pieces of bounded size. Each product's partners travel as a list and become pairs only in the task that counts them. The number of those tasks grows with the pairs, and hot products are still spread by order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 396 -> 420 s, shuffle 1.00 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.60 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 453 -> 285 MB; at 6 GB of input CPU 1227 -> 1176 s, shuffle 6.09 -> 4.25 GB, spill 0.23 -> 0.00 GB, read 2.02 -> 3.69 GB, longest task 17 -> 25 s, peak JVM execution memory of a task 1510 -> 872 MB; with hot keys, at 1 GB of input CPU 701 -> 747 s, shuffle 1.74 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.87 GB, longest task 52 -> 50 s, peak JVM execution memory of a task 1309 -> 1309 MB.

@@ -1,7 +1,7 @@
 """Products that are bought together, counted exactly without listing the pairs of a large basket.
 
-In an ordinary basket each product meets a bounded number of partners, and those meetings are summed inside the
-task before any shuffle. Three things keep large baskets from being expanded:
+In an ordinary basket each product meets a bounded number of partners. They are shuffled as one list, which is expanded
+into pairs only in the task that counts them. Three things keep large baskets from being expanded:
 
 - A pair needs two baskets, so it is found without looking into a product's largest one. That basket is only asked
   afterwards whether it holds a given partner.
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.amounts import or_zero
+from tillflow.functions.amounts import or_zero, sum_or_zero
 from tillflow.operators.relational import fan_out, join_summary, top_per_group, union_all
 from tillflow.operators.sizing import shuffle_partitions
 from tillflow.sources.scratch import materialize
@@ -29,6 +29,12 @@ MIN_TOGETHER = 2
 # The most products in a basket that is still expanded. It changes the cost, never the result.
 ORDINARY_BASKET_SIZE = 200
 
+# The most lines that are gathered into one array, however long their order is.
+STRETCH_LINES = 100_000
+
+# About the most meetings that a task counts in memory.
+TASK_MEETINGS = 250_000
+
 # About the most rows that each side of a tile holds.
 TILE_ROWS = 4_000_000
 
@@ -38,19 +44,22 @@ CLASS_PAIR = ["class", "partner_class"]
 
 def top_partners(lines: DataFrame, count: int, ordinary_size: int = ORDINARY_BASKET_SIZE) -> DataFrame:
     """Each product's first `count` partners by the number of orders holding both, with confidence and lift."""
-    items = materialize(lines.select("order_id", "product_id").dropna().distinct())
-    sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
-    n_baskets, largest = sizes.agg(F.count("*"), or_zero(F.max("size"))).first()
-    if largest <= ordinary_size:
-        together = _meetings(items)
-    else:
-        large = materialize(sizes.where(F.col("size") > ordinary_size))
-        ordinary = _meetings(items.join(large, "order_id", "left_anti"))
-        together = _add_large_baskets(ordinary, items.join(large, "order_id"), count)
+    baskets, large_items = _baskets(lines.select("order_id", "product_id").dropna(), ordinary_size)
+    size = F.array_size("basket").cast("bigint")
+    n_ordinary, n_meetings = baskets.agg(F.count("*"), sum_or_zero(size * (size - 1) / 2)).first()
+    n_large = large_items.select("order_id").distinct().count()
+    n_baskets = n_ordinary + n_large
+
+    members = _members(baskets)
+    tallies = F.count("*").alias("baskets"), F.sum(F.array_size("higher")).alias("meetings")
+    products = materialize(union_all([members, large_items]).groupBy("product_id").agg(*tallies))
+    together = _meetings(members, products, n_meetings)
+    if n_large:
+        together = _add_large_baskets(together, large_items, count)
 
     frequent = together.where(F.col("n_together") >= MIN_TOGETHER)
     leaders = top_per_group(frequent, ["product_id"], [F.desc("n_together"), "partner_id"], count)
-    support = items.groupBy("product_id").agg(F.count("*").alias("baskets"))
+    support = products.select("product_id", "baskets")
     leaders = leaders.join(support, "product_id")
     leaders = join_summary(leaders, support.toDF("partner_id", "partner_baskets"), "partner_id")
     confidence = F.col("n_together") / F.col("baskets")
@@ -60,13 +69,49 @@ def top_partners(lines: DataFrame, count: int, ordinary_size: int = ORDINARY_BAS
     )
 
 
-def _meetings(items: DataFrame) -> DataFrame:
-    """How often two products share one of the given baskets, whose size must be bounded."""
-    basket = F.sort_array(F.collect_list("product_id")).alias("basket")
-    baskets = fan_out(items, "order_id").groupBy("order_id").agg(basket)
-    members = baskets.select("basket", F.posexplode("basket").alias("at", "low"))
+def _baskets(lines: DataFrame, ordinary_size: int) -> tuple[DataFrame, DataFrame]:
+    """The ordinary baskets as sorted arrays, and the large ones as a row per product with the basket's `size`.
+
+    Lines that come partitioned by order are gathered where they lie, a stretch at a time. Only the orders that span
+    several stretches or turn out large are taken apart and shuffled.
+    """
+    basket = F.sort_array(F.collect_set("product_id")).alias("basket")
+    # The sort keeps an order's lines together, and makes a retried task cut them at the same places.
+    stretch = F.floor(F.monotonically_increasing_id() / STRETCH_LINES)
+    stretches = lines.sortWithinPartitions("order_id", "product_id").withColumn("stretch", stretch)
+    pieces = materialize(stretches.groupBy("order_id", "stretch").agg(basket).drop("stretch"))
+
+    is_done = (F.count("*") == 1) & F.every(F.array_size("basket") <= ordinary_size)
+    others = materialize(pieces.groupBy("order_id").agg(is_done.alias("is_done")).where(~F.col("is_done")))
+    items = pieces.join(others, "order_id", "left_semi").select("order_id", F.explode("basket").alias("product_id"))
+    items = materialize(items.distinct())
+    large = materialize(items.groupBy("order_id").agg(F.count("*").alias("size")).where(F.col("size") > ordinary_size))
+    rejoined = items.join(large, "order_id", "left_anti").groupBy("order_id").agg(basket)
+    ordinary = pieces.join(others, "order_id", "left_anti").unionByName(rejoined)
+    return materialize(ordinary), items.join(large, "order_id")
+
+
+def _members(baskets: DataFrame) -> DataFrame:
+    """Each product of each basket, with the `higher` ids that it meets there."""
+    members = baskets.select("order_id", "basket", F.posexplode("basket").alias("at", "product_id"))
     higher = F.slice("basket", F.col("at") + 2, F.size("basket"))
-    counts = members.select("low", F.explode(higher).alias("high")).groupBy("low", "high").count()
+    return members.select("order_id", "product_id", higher.alias("higher"))
+
+
+def _meetings(members: DataFrame, products: DataFrame, n_meetings: float) -> DataFrame:
+    """How often two products share an ordinary basket.
+
+    A product's lists go to one task, so their counts are final without a shuffle of pairs. Those of a hot product,
+    whose `meetings` would fill over a quarter of a shuffle partition, are spread by order and their counts added up.
+    """
+    n_partitions = shuffle_partitions(members.sparkSession)
+    n_tasks = max(n_partitions, math.ceil(n_meetings / TASK_MEETINGS))
+    hot = materialize(products.where(F.col("meetings") > n_meetings / n_partitions / 4).select("product_id"))
+    lists = members.where(F.array_size("higher") > 0)
+    by_product = lists.join(hot, "product_id", "left_anti").repartition(n_tasks, "product_id")
+    by_order = fan_out(lists.join(hot, "product_id", "left_semi"), "order_id")
+    pair = F.col("product_id").alias("low"), F.explode("higher").alias("high")
+    counts = union_all(part.select(*pair).groupBy("low", "high").count() for part in (by_product, by_order))
     both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias(*PAIR)
     return counts.select(both_ways, F.col("count").alias("n_together"))
 
